@@ -1,0 +1,7 @@
+SELECT * EXCLUDE (file_name, account)
+FROM archive
+WHERE host = 'finance.example.org' AND path = '/OA_HTML/AppsLogin'
+  AND file_name IN (
+      SELECT strftime(h, '%Y%m%d%H') || '.nginx.access.csv'
+      FROM generate_series(
+          TIMESTAMP '2024-01-22 00:00', TIMESTAMP '2024-02-26 23:00', INTERVAL 1 HOUR) hours(h))

@@ -1,0 +1,73 @@
+WITH
+-- The archive with wall-clock times, and its signed-in users.
+archive AS (
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(left(timestamp, 19),
+                '\s*\d{4}(-\d\d?(-\d\d?([T ]\d\d?(:\d\d?(:\d\d?)?)?)?)?)?\s*')
+              AND NOT starts_with(trim(timestamp), '0000')
+        THEN try_strptime(replace(left(timestamp, 19), 'T', ' '),
+            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d %H', '%Y-%m-%d', '%Y-%m', '%Y'])
+        END AS timestamp),
+        nullif(lower(trim(email, ' ')), '') AS account
+    FROM access_records
+),
+-- The archived requests that traffic figures count.
+traffic AS (
+    SELECT *, timestamp::DATE AS date, hour(timestamp)::INT AS hour
+    FROM archive
+    WHERE remote_ip <> '10.6.20.97' AND user_agent <> 'monitor-bot/1.0'
+      AND contains(host, '.') AND timestamp IS NOT NULL
+),
+-- Every raw line with its CSV fields, and its file's hour if that is an hourly file.
+line_fields AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(file_name, '\d{10}\.nginx\.access\.csv')
+              AND NOT starts_with(file_name, '0000')
+        THEN try_strptime(left(file_name, 10), '%Y%m%d%H') END AS file_hour,
+        list_transform(
+            regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+            lambda token: nullif(
+                CASE WHEN starts_with(token, '"')
+                THEN replace(regexp_extract(token, '^"((?:[^"]|"")*)', 1), '""', '"')
+                ELSE token END, '')
+        ) AS f
+    FROM access_lines
+),
+-- The same with named fields, numbers still as text, and the reason why a line is malformed.
+judged_lines AS (
+    SELECT line_id, file_name, file_hour, line_text, len(f) AS field_count,
+        trim(line_text, ' ') = '' AS blank,
+        CASE WHEN regexp_full_match(left(f[1], 19),
+                '\s*\d{4}(-\d\d?(-\d\d?([T ]\d\d?(:\d\d?(:\d\d?)?)?)?)?)?\s*')
+              AND NOT starts_with(trim(f[1]), '0000')
+        THEN try_strptime(replace(left(f[1], 19), 'T', ' '),
+            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d %H', '%Y-%m-%d', '%Y-%m', '%Y'])
+        END AS timestamp,
+        f[2] AS remote_ip, f[3] AS host, f[4] AS path, f[5] AS params, f[6] AS method,
+        f[7] AS protocol, f[8] AS status, f[9] AS request_time, f[10] AS bytes_sent,
+        f[11] AS user_agent, f[12] AS email,
+        CASE WHEN len(f) <> 12 THEN 'field_count'
+        ELSE ['status', 'request_time', 'bytes_sent'][list_position(list_transform(
+            f[8:10],
+            lambda n: n IS NULL
+                OR (regexp_full_match(n, '[+-]?\d+') AND TRY_CAST(n AS INT) IS NOT NULL)
+        ), false)]
+        END AS reason
+    FROM line_fields
+),
+-- The well-formed lines of the hourly files.
+recent AS (
+    SELECT line_id, file_name, file_hour, timestamp, remote_ip, host, path, params, method,
+        protocol, TRY_CAST(status AS INT) AS status, TRY_CAST(request_time AS INT) AS request_time,
+        TRY_CAST(bytes_sent AS INT) AS bytes_sent, user_agent, email
+    FROM judged_lines
+    WHERE file_hour IS NOT NULL AND reason IS NULL
+),
+recent_real AS (
+    SELECT * FROM recent WHERE remote_ip <> '10.6.20.97' AND user_agent <> 'monitor-bot/1.0'
+),
+recent_traffic AS (
+    SELECT *, timestamp::DATE AS date, hour(timestamp)::INT AS hour
+    FROM recent_real
+    WHERE contains(host, '.') AND timestamp IS NOT NULL
+)
