@@ -10,12 +10,21 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import column
+from logtally.functions.columns import column, matches
 
 _EPOCH = datetime(1970, 1, 1)
 _TIME_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 _STARTS_WITH_YEAR = r"\A\s*(?!0000)[0-9]{4}(?![0-9])"
 
+# A real hour as yyyyMMddHH. Matching this is several times cheaper than building the time.
+_DAY_OF_ANY_YEAR = (
+    "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+)
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+HOUR_KEY_PATTERN = (
+    f"(?!0000)(?:[0-9]{{4}}(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})0229)(?:[01][0-9]|2[0-3])"
+)
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal time that no zone shifts."""
@@ -86,4 +95,4 @@ def hour_of_key(key: Column | str) -> Column:
         for position, length in ((1, 4), (5, 2), (7, 2), (9, 2))
     )
     start = F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0))
-    return F.when(column(key).rlike(r"\A(?!0000)[0-9]{10}\z"), start)
+    return F.when(matches(key, HOUR_KEY_PATTERN), start)

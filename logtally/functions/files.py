@@ -1,9 +1,11 @@
 """What a log file's name tells, and how to name a folder after untrusted text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import hour_of_key
+from logtally.functions.clock import HOUR_KEY_PATTERN, hour_of_key
 from logtally.functions.columns import column, matches
 from logtally.schema import FILE_SUFFIX
 
@@ -24,7 +26,7 @@ def file_date(file_name: Column | str = "file_name") -> Column:
 
 def is_hourly(file_name: Column | str = "file_name") -> Column:
     """Whether the name is exactly that of a real hour's file."""
-    return file_hour(file_name).isNotNull()
+    return matches(file_name, HOUR_KEY_PATTERN + re.escape(FILE_SUFFIX))
 
 
 def file_day(file_name: Column | str = "file_name") -> Column:

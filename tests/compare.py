@@ -35,12 +35,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> int:
-    """Check column names, types and rows, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Check column names and types as well as the rows."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
-    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[str]:
