@@ -14,7 +14,6 @@ from logtally.functions.columns import column, matches
 
 _EPOCH = datetime(1970, 1, 1)
 _TIME_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
-_STARTS_WITH_YEAR = r"\A\s*(?!0000)[0-9]{4}(?![0-9])"
 
 # A real hour as yyyyMMddHH. Matching this is several times cheaper than building the time.
 _DAY_OF_ANY_YEAR = (
@@ -36,8 +35,7 @@ def logged_time(text: Column | str) -> Column:
 
     The zone that follows is ignored. Missing trailing fields mean the start of the period.
     """
-    head = F.substring(text, 1, _TIME_LENGTH)
-    return F.when(head.rlike(_STARTS_WITH_YEAR), head.try_cast("timestamp_ntz"))
+    return F.substring(text, 1, _TIME_LENGTH).try_cast("timestamp_ntz")
 
 
 def date_of(time: Column | str) -> Column:

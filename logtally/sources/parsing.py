@@ -2,34 +2,24 @@
 
 One rule decides whether a line is well-formed: it has exactly twelve fields, and its three
 numbers are empty or fit their type. Spark's CSV reader cannot promise that, because it judges a
-line only by the columns that a query happens to use. So lines are read as text, split by
-``from_csv`` into twelve strings, and only then typed.
+line only by the columns that a query happens to use. So lines are read as text, split into
+strings, and only then typed.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import logged_time
+from logtally.functions.clock import logged_time, wall_clock
 from logtally.functions.columns import evaluated_once, matches
-from logtally.schema import LOG_COLUMNS, NUMBER_COLUMNS, RECORD_FIELDS, ddl
+from logtally.functions.csv_fields import quote_pieces, token_value, tokens
+from logtally.schema import LOG_COLUMNS, NUMBER_COLUMNS, RECORD_FIELDS
 
 STANDARD_NUMBERS = {name: RECORD_FIELDS[name] for name in NUMBER_COLUMNS}
 WIDE_NUMBERS = {**STANDARD_NUMBERS, "request_time": "double", "bytes_sent": "bigint"}
 
-# RFC 4180: a quote inside quotes is doubled, and a backslash is an ordinary character.
-_MAX_FIELDS = 20_000
-_CSV_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "maxColumns": str(_MAX_FIELDS),
-    "columnNameOfCorruptRecord": "miscounted",
-}
-_TEXT_SCHEMA = ddl(dict.fromkeys([*LOG_COLUMNS, "miscounted"], "string"))
-# A comma and its field, quoted or not. A line that was cut short may lack the closing quote.
-_FIELD = r',(?>"([^"]*+(?:""[^"]*+)*+)"?|([^,"]*))'
 _INTEGER = "[+-]?[0-9]+"
 _SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "double": _INTEGER + r"(?:\.[0-9]+)?"}
 
@@ -48,18 +38,19 @@ def may_hold(value: str) -> Column:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add the twelve log columns as text, empty and missing ones as null.
-
-    ``miscounted`` says whether the line has more or fewer fields than that.
-    """
-    fields = F.from_csv(_splittable(F.col("line_text")), _TEXT_SCHEMA, _CSV_OPTIONS)
-    split = lines.select("*", F.inline_outer(F.array(fields)))
-    return split.withColumn("miscounted", F.isnotnull("miscounted"))
+    """Add ``field_count`` and the twelve log columns as text; empty and missing ones are null."""
+    fields = {name: token_value(F.get("_tokens", index)) for index, name in enumerate(LOG_COLUMNS)}
+    return (
+        lines.withColumn("_pieces", evaluated_once(quote_pieces("line_text")))
+        .withColumn("_tokens", evaluated_once(tokens("line_text", "_pieces")))
+        .withColumns({"field_count": F.size("_tokens"), **fields})
+        .drop("_pieces", "_tokens")
+    )
 
 
 def defect(numbers: Mapping[str, str] = STANDARD_NUMBERS) -> Column:
     """Why a split line is malformed: 'field_count' or its first bad number's column, else null."""
-    reason = F.when(F.col("miscounted"), "field_count")
+    reason = F.when(F.col("field_count") != len(LOG_COLUMNS), "field_count")
     for name, kind in numbers.items():
         text = F.col(name)
         fits = matches(text, _SPELLINGS[kind]) & text.try_cast(kind).isNotNull()
@@ -68,8 +59,14 @@ def defect(numbers: Mapping[str, str] = STANDARD_NUMBERS) -> Column:
 
 
 def with_time(records: DataFrame) -> DataFrame:
-    """Turn ``timestamp`` into a wall-clock time. Rows with an unreadable one stay, with null."""
-    return records.withColumn("timestamp", evaluated_once(logged_time("timestamp")))
+    """Turn ``timestamp`` into a wall-clock time. Rows with an unreadable one stay, with null.
+
+    Spark takes a bare number such as 170674 for a year, so years beyond four digits are refused.
+    """
+    time = F.col("timestamp")
+    in_calendar = time.between(wall_clock(datetime.min), wall_clock(datetime.max))
+    parsed = records.withColumn("timestamp", evaluated_once(logged_time("timestamp")))
+    return parsed.withColumn("timestamp", F.when(in_calendar, time))
 
 
 def well_formed(fields: DataFrame, numbers: Mapping[str, str] = STANDARD_NUMBERS) -> DataFrame:
@@ -77,7 +74,7 @@ def well_formed(fields: DataFrame, numbers: Mapping[str, str] = STANDARD_NUMBERS
     return (
         fields.where(defect(numbers).isNull())
         .withColumns({name: F.col(name).try_cast(kind) for name, kind in numbers.items()})
-        .drop("line_text", "miscounted")
+        .drop("line_text", "field_count")
     )
 
 
@@ -95,17 +92,3 @@ def parse_lines_wide(lines: DataFrame) -> DataFrame:
 def parse_lines_leniently(lines: DataFrame) -> DataFrame:
     """Make what can be made of every line, marking the ``malformed`` ones. Numbers stay text."""
     return with_time(split_fields(lines).withColumn("malformed", defect().isNotNull()))
-
-
-def _splittable(line: Column) -> Column:
-    """The line, respelled with the same fields in the rare cases that ``from_csv`` gets wrong.
-
-    It takes an opening quote at the very end for a value and an unquoted U+FFFF for the line's
-    end, and it fails the whole job on too many fields. Such lines get every field quoted, and
-    end with the thirteenth, which is enough to show that there are too many.
-    """
-    rare = line.endswith(',"') | line.contains("￿") | (F.octet_length(line) >= _MAX_FIELDS)
-    first_fields = rf"(?:{_FIELD}[^,]*+){{1,{len(LOG_COLUMNS) + 1}}}"
-    kept = F.regexp_extract(F.concat(F.lit(","), line), first_fields, 0)
-    quoted = F.regexp_replace(kept, rf"\G{_FIELD}(?=,|\z)", ',"$1$2"')
-    return F.when(rare | (line == '"'), F.substr(quoted, F.lit(2))).otherwise(line)
