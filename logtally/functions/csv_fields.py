@@ -1,8 +1,8 @@
 """The fields of a CSV line under RFC 4180.
 
 A quote inside quotes is doubled, a backslash is an ordinary character, and a quote that is never
-closed runs to the end of the line. Unlike ``from_csv``, these expressions tell how many fields a
-line has, and no line can make them fail.
+closed runs to the end of the line. Callers choose much of what a log line holds, and ``from_csv``
+is not safe against them: it drops NUL, stops at U+FFFF and fails the job on a flood of commas.
 """
 
 from pyspark.sql import Column
@@ -10,34 +10,35 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import column
 
-# A comma and the field after it. A quoted field is captured with its opening quote but without
-# the closing one, which a line that was cut short may lack.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?=",|"?\z)|[^,]*)'
+# A comma and the field after it: the inside of a quoted field, or else an unquoted one.
+_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)(?:"(?=,|\z)|\z)|([^,]*+))'
 
 
 def quote_pieces(line: Column | str) -> Column:
-    """The line cut at its quotes, which is the first half of the work of ``tokens``."""
+    """The line cut at its quotes, which is the first half of the work of ``field_values``."""
     return F.split(line, '"', 4)
 
 
-def tokens(line: Column | str, pieces: Column | str) -> Column:
-    """An array with one token per field of the line. ``pieces`` are its ``quote_pieces``.
+def field_values(line: Column | str, pieces: Column | str) -> Column:
+    """An array with the text of each field of the line. ``pieces`` are its ``quote_pieces``.
 
     Nearly all log lines have no quoted field or just one, the user agent. Cutting those at their
     commas is several times faster than the regular expression that takes all other lines.
     """
     before, quoted, after = (F.get(pieces, index) for index in range(3))
     one_quoted = (F.size(pieces) == 3) & before.endswith(",") & after.startswith(",")
-    leading = F.split(F.left(before, F.length(before) - 1), ",")
-    trailing = F.split(F.substr(after, F.lit(2)), ",")
+    # Cutting bytes spares counting the characters.
+    leading = F.substr(before.cast("binary"), F.lit(1), F.octet_length(before) - 1).cast("string")
+    trailing = F.substr(after, F.lit(2))
+    around_quoted = F.concat(F.split(leading, ","), F.array(quoted), F.split(trailing, ","))
     return (
         F.when(F.size(pieces) == 1, F.split(line, ","))
-        .when(one_quoted, F.concat(leading, F.array(quoted), trailing))
-        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), column(line)), F.lit(_FIELD)))
+        .when(one_quoted, around_quoted)
+        .otherwise(_any_fields(column(line)))
     )
 
 
-def token_value(token: Column) -> Column:
-    """The text that a token stands for. An empty field, quoted or not, is null."""
-    unquoted = F.replace(F.substr(token, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(token.isin("", '"'), None).when(token.startswith('"'), unquoted).otherwise(token)
+def _any_fields(line: Column) -> Column:
+    """Put each field on a line of its own, where no comma needs quotes any more, and cut there."""
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    return F.split(F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"')), "\n")

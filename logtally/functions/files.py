@@ -20,8 +20,9 @@ def file_hour(file_name: Column | str = "file_name") -> Column:
 
 
 def file_date(file_name: Column | str = "file_name") -> Column:
-    """The date of an hourly file, or null for any other name."""
-    return file_hour(file_name).cast("date")
+    """The date that a name starts with, or null if it starts otherwise."""
+    fields = (F.substring(file_name, start, length) for start, length in ((1, 4), (5, 2), (7, 2)))
+    return F.concat_ws("-", *fields).try_cast("date")
 
 
 def is_hourly(file_name: Column | str = "file_name") -> Column:

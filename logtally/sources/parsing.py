@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import logged_time, wall_clock
 from logtally.functions.columns import evaluated_once, matches
-from logtally.functions.csv_fields import quote_pieces, token_value, tokens
+from logtally.functions.csv_fields import field_values, quote_pieces
 from logtally.schema import LOG_COLUMNS, NUMBER_COLUMNS, RECORD_FIELDS
 
 STANDARD_NUMBERS = {name: RECORD_FIELDS[name] for name in NUMBER_COLUMNS}
@@ -39,12 +39,13 @@ def may_hold(value: str) -> Column:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``field_count`` and the twelve log columns as text; empty and missing ones are null."""
-    fields = {name: token_value(F.get("_tokens", index)) for index, name in enumerate(LOG_COLUMNS)}
+    values = {name: F.get("_values", index) for index, name in enumerate(LOG_COLUMNS)}
+    fields = [F.when(value != "", value).alias(name) for name, value in values.items()]
+    field_count = F.size("_values").alias("field_count")
     return (
         lines.withColumn("_pieces", evaluated_once(quote_pieces("line_text")))
-        .withColumn("_tokens", evaluated_once(tokens("line_text", "_pieces")))
-        .withColumns({"field_count": F.size("_tokens"), **fields})
-        .drop("_pieces", "_tokens")
+        .withColumn("_values", evaluated_once(field_values("line_text", "_pieces")))
+        .select(*lines.columns, F.inline_outer(F.array(F.struct(field_count, *fields))))
     )
 
 
