@@ -46,46 +46,54 @@ def hop_distances(edges: DataFrame, start: DataFrame, max_hops: int) -> DataFram
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of many graphs at once, as ``graph``, ``node`` and ``score``.
 
-    ``nodes`` has ``graph`` and a non-null ``node``. ``links`` has ``graph``, ``source``,
-    ``target`` and ``share``, the fraction of the source's weight.
+    ``nodes`` has ``graph`` and ``node``. ``links`` has ``graph``, ``source``, ``target`` and
+    ``weight``. Nodes are numbered first, so that the iterations shuffle no text.
 
     The score that lies evenly on all nodes of a graph (the start, the random jumps, and what
-    dead ends hand out) is kept in one pool, the null node, which moves on as the average node
-    does. An iteration is then one join and one sum, with no extra pass for dead ends.
+    dead ends hand out) is kept in one extra node, the graph's pool, which moves on as the average
+    node does. An iteration is then one join and one sum, with no extra pass for dead ends.
     """
-    nodes = materialized(nodes)
-    sizes = nodes.groupBy("graph").agg(F.count("*").alias("size"))
-    pool = F.lit(None).cast(nodes.schema["node"].dataType)
-
-    followed = links.select("graph", "source", "target", (damping * F.col("share")).alias("rate"))
-    followed = materialized(followed)
-    linked = followed.groupBy("graph", "source").agg(F.sum("rate").alias("linked"))
-    pooled = lookup(nodes.withColumnRenamed("node", "source"), linked, ["graph", "source"]).select(
-        "graph", "source", pool.alias("target"), (1 - F.coalesce("linked", F.lit(0))).alias("rate")
-    )
-    from_nodes = followed.union(pooled)
-    arriving = from_nodes.groupBy("graph", "target").agg(F.sum("rate").alias("rate"))
-    from_pool = lookup(arriving, sizes, ["graph"]).select(
-        "graph", pool.alias("source"), "target", (F.col("rate") / F.col("size")).alias("rate")
-    )
-    steps = materialized(from_nodes.union(from_pool))
+    nodes = materialized(nodes.withColumn("id", F.monotonically_increasing_id()))
+    pools = nodes.groupBy("graph").agg((-1 - F.min("id")).alias("pool"), F.count("*").alias("size"))
+    nodes = materialized(lookup(nodes, pools, ["graph"]))
+    steps = materialized(_rank_steps(nodes, links, damping))
 
-    mass = sizes.select("graph", pool.alias("source"), F.lit(1.0).alias("mass"))
+    mass = nodes.select(F.col("pool").alias("source"), F.lit(1.0).alias("mass")).distinct()
     for iteration in range(1, iterations + 1):
         mass = (
-            lookup(steps, mass, ["graph", "source"], "inner")
-            .groupBy("graph", F.col("target").alias("source"))
+            lookup(steps, mass, ["source"], "inner")
+            .groupBy(F.col("target").alias("source"))
             .agg(F.sum(F.col("rate") * F.col("mass")).alias("mass"))
         )
         if iteration % _STEPS_PER_TABLE == 0 or iteration == iterations:
             mass = materialized(mass)
 
-    even = lookup(sizes, mass.where(F.isnull("source")), ["graph"]).select(
-        "graph", (F.col("mass") / F.col("size")).alias("even")
+    scored = lookup(nodes, mass.toDF("id", "received"), ["id"])
+    scored = lookup(scored, mass.where(F.col("source") < 0).toDF("pool", "pooled"), ["pool"])
+    score = F.coalesce("received", F.lit(0)) + F.col("pooled") / F.col("size")
+    return scored.select("graph", "node", score.alias("score"))
+
+
+def _rank_steps(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The ``rate`` at which score passes from each numbered ``source`` to each ``target``."""
+    for end in ("source", "target"):
+        numbers = nodes.select("graph", F.col("node").alias(end), "id")
+        links = lookup(links, numbers, ["graph", end]).withColumn(end, F.col("id")).drop("id")
+    links = materialized(links.drop("graph"))
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    followed = lookup(links, outgoing, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("rate")
+    )
+    places = nodes.select(F.col("id").alias("source"), "pool", "size")
+    unfollowed = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
+    source, pool, size = F.col("source"), F.col("pool"), F.col("size")
+    into_pool = places.join(outgoing, "source", "left").select(
+        F.stack(F.lit(2), source, pool, unfollowed, pool, pool, unfollowed / size)
     )
-    received = lookup(nodes, mass.withColumnRenamed("source", "node"), ["graph", "node"])
-    score = F.col("even") + F.coalesce("mass", F.lit(0))
-    return lookup(received, even, ["graph"]).select("graph", "node", score.alias("score"))
+    arriving = followed.groupBy(F.col("target").alias("source")).agg(F.sum("rate").alias("rate"))
+    from_pool = places.join(arriving, "source").select(pool, source, F.col("rate") / size)
+    pooled = into_pool.toDF(*followed.columns).groupBy("source", "target").sum("rate")
+    return followed.union(pooled).union(from_pool)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

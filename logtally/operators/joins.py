@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of up to three numbers take about 50 MB.
+BROADCAST_ROWS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -26,6 +29,6 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return lookup(rows, rows.groupBy(*keys).agg(*named), keys)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a stored table of fixed-width columns for broadcast, unless it has too many rows."""
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcast, unless it has too many rows."""
     return F.broadcast(table) if table.count() <= max_rows else table

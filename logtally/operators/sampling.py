@@ -9,9 +9,6 @@ from logtally.operators.joins import broadcast_if_small, lookup
 from logtally.operators.ranking import top_per_group
 from logtally.workspace import materialized
 
-# Drawn fingerprints are three numbers each, so this many take about 50 MB.
-_BROADCAST_ROWS = 2_000_000
-
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, and add the ``group_size``.
@@ -34,7 +31,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     group_sizes = copies.groupBy(*keys).agg(F.sum("_copies").alias("group_size"))
     wanted = materialized(lookup(drawn, group_sizes, keys).drop(*keys))
     return (
-        marked.join(broadcast_if_small(wanted, _BROADCAST_ROWS), "_fingerprint")
+        marked.join(broadcast_if_small(wanted), "_fingerprint")
         .distinct()
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
         .select(*rows.columns, "group_size")

@@ -39,18 +39,23 @@ def page_views(traffic: DataFrame) -> DataFrame:
     )
 
 
-def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """How often visitors moved from one page straight to another, and that move's share."""
+def moves(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """How often visitors went from one page straight to another, as ``move_count``."""
     before, after = F.col("previous"), F.col("current")
-    moves = (
+    return (
         consecutive(page_views(traffic), VISITOR, ["path"])
         .where(before["path"] != after["path"])
         .where(after["timestamp"] <= plus_seconds(before["timestamp"], gap_seconds))
         .groupBy("host", before["path"].alias("from_path"), after["path"].alias("to_path"))
         .agg(F.count("*").alias("move_count"))
     )
+
+
+def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """The moves, each with its ``share`` of all moves from the same page."""
+    origin = ["host", "from_path"]
     return (
-        with_group_values(moves, ["host", "from_path"], departures=F.sum("move_count"))
+        with_group_values(moves(traffic, gap_seconds), origin, departures=F.sum("move_count"))
         .withColumn("share", F.col("move_count") / F.col("departures"))
         .drop("departures")
     )
@@ -59,5 +64,5 @@ def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
 def page_importance(traffic: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """Each viewed page's PageRank within its host, with the visitors' moves as weighted links."""
     pages = page_views(traffic).select("host", "path").distinct().toDF("graph", "node")
-    links = transitions(traffic).drop("move_count").toDF("graph", "source", "target", "share")
+    links = moves(traffic).toDF("graph", "source", "target", "weight")
     return page_rank(pages, links, iterations, damping).toDF("host", "path", "score")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import hour_key, plus_seconds, wall_clock
+from logtally.functions.clock import hour_key, period_number, plus_seconds, wall_clock
 from logtally.functions.files import file_hour, is_hourly
 from logtally.functions.measures import request_count
 from logtally.operators.filters import counted
@@ -55,14 +55,14 @@ def file_quality(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     usable = ~F.col("malformed")
-    logged, filed = F.col("logged_hour"), hour_key(file_hour())
+    logged, filed = F.col("logged_hour"), period_number(file_hour(), _HOUR)
     return (
         parse_lines_leniently(lines)
         .groupBy(
             "file_name",
             "malformed",
             is_blank().alias("blank"),
-            hour_key("timestamp").alias("logged_hour"),
+            period_number("timestamp", _HOUR).alias("logged_hour"),
         )
         .count()
         .groupBy("file_name")

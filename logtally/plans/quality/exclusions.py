@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from logtally.functions.files import file_day
 from logtally.functions.http import has_valid_host
 from logtally.functions.measures import request_count
-from logtally.operators.joins import lookup
+from logtally.operators.joins import broadcast_if_small, lookup
 from logtally.schema import LOG_COLUMNS
 from logtally.settings import HOUSE_NOISE, Noise
+from logtally.workspace import materialized
 
 RULE_FIELDS = ("remote_ip", "user_agent")
 
@@ -47,14 +48,26 @@ def without_listed_noise(requests: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def distinct_requests(records: DataFrame) -> DataFrame:
-    """One row per distinct record, with its first file and the numbers of its copies and files."""
+    """One row per distinct record, with its first file and the numbers of its copies and files.
+
+    Few records have copies, so a first pass shuffles only fingerprints. A record whose
+    fingerprint occurs once needs no more work; the others are grouped by their full content.
+    """
+    marked = records.withColumn("fingerprint", F.xxhash64(*LOG_COLUMNS))
+    repeated = marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    repeated = broadcast_if_small(materialized(repeated))
+    once = F.lit(1).cast("bigint")
+    single = lookup(marked, repeated, ["fingerprint"], "left_anti")
     return (
-        records.groupBy(*LOG_COLUMNS, "file_name")
+        lookup(marked, repeated, ["fingerprint"], "left_semi")
+        .groupBy("fingerprint", *LOG_COLUMNS, "file_name")
         .count()
-        .groupBy(*LOG_COLUMNS)
+        .groupBy("fingerprint", *LOG_COLUMNS)
         .agg(
             F.min("file_name").alias("first_file"),
             F.sum("count").alias("copy_count"),
             F.count("*").alias("file_count"),
         )
+        .drop("fingerprint")
+        .union(single.select(*LOG_COLUMNS, "file_name", once, once))
     )

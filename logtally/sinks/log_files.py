@@ -1,36 +1,44 @@
 """Lay out a table of raw lines as the files that it was taken from."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from logtally.functions.files import safe_name
 from logtally.storage import Storage, join
 
+_PARALLEL_RENAMES = 8
+
 
 def restore_log_files(lines: DataFrame, folder: str) -> list[str]:
     """Write each ``file_name``'s lines, in ``line_id`` order, and return the log folders.
 
-    Usually there is one. A file too large for one task is cut into pieces that lie under the
-    same name in further folders, as if several proxies had shared that hour.
+    Every task writes an equal share of the lines, however large one file is. A file that spans
+    tasks thus has pieces, which lie under the same name in further folders, as if several
+    proxies had shared that hour.
     """
     storage = Storage(lines.sparkSession)
-    log_folders = [join(folder, "logs-0")]
-    storage.make_folder(log_folders[0])
     with storage.scratch(folder) as scratch:
         (
-            lines.select(safe_name("file_name").alias("file"), "line_id", "line_text")
-            .hint("rebalance", "file")
+            lines.repartitionByRange("file_name", "line_id")
+            .select(safe_name("file_name").alias("file"), "line_id", "line_text")
             .sortWithinPartitions("file", "line_id")
             .drop("line_id")
             .write.mode("append")
             .partitionBy("file")
             .text(scratch)
         )
-        pieces_seen: dict[str, int] = {}
+        piece_counts: Counter[str] = Counter()
+        places = {}
         for piece in storage.matching(join(scratch, "file=*", "part-*")):
             name = piece.split("/")[-2].removeprefix("file=")
-            number = pieces_seen[name] = pieces_seen.get(name, -1) + 1
-            if number == len(log_folders):
-                log_folders.append(join(folder, f"logs-{number}"))
-                storage.make_folder(log_folders[number])
-            storage.move(piece, join(log_folders[number], name))
+            places[piece] = join(folder, f"logs-{piece_counts[name]}", name)
+            piece_counts[name] += 1
+        folder_count = max(piece_counts.values(), default=1)
+        log_folders = [join(folder, f"logs-{number}") for number in range(folder_count)]
+        for log_folder in log_folders:
+            storage.make_folder(log_folder)
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(storage.move, places, places.values()))
     return log_folders

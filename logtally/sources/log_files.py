@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import evaluated_once
 from logtally.functions.files import is_hourly
 from logtally.schema import FILE_SUFFIX, LOG_COLUMNS
 from logtally.sources.hours import HourWindow
@@ -46,8 +47,8 @@ def hourly_requests(
 
 def hourly_file_names(files: DataFrame) -> list[str]:
     """The hourly names in a ``file_name`` column, sorted. There are at most 24 a day."""
-    names = files.select("file_name").distinct().where(is_hourly())
-    return sorted(row.file_name for row in names.collect())
+    names = files.select("file_name").distinct().withColumn("hourly", evaluated_once(is_hourly()))
+    return sorted(row.file_name for row in names.where("hourly").collect())
 
 
 def read_access_log(
