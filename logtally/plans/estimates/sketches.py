@@ -28,7 +28,8 @@ class VisitorSummaries:
     def store(self, traffic: DataFrame) -> None:
         """Summarise the dates in ``traffic``, in place of their earlier summaries."""
         sketch = F.hll_sketch_agg(F.xxhash64("remote_ip"), _SKETCH_BITS).alias("sketch")
-        self._table.overwrite([], traffic.groupBy("date", "host").agg(request_count(), sketch))
+        summaries = traffic.groupBy("date", "host").agg(request_count(), sketch)
+        self._table.overwrite(self._table.clustered(summaries))
 
     def estimates(self) -> DataFrame:
         """Exact requests and estimated callers per host, by day, by week and over all time."""

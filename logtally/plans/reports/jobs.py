@@ -3,6 +3,9 @@
 ``lines`` comes from ``sources.log_files.read_lines``, or is any table with ``file_name`` and
 ``line_text``. A job opens only the files of its window. The file's hour decides whether a request
 is in the window, not the request's own time. Running a job again replaces its report.
+
+Malformed lines are dropped. The count reports can instead be ``lenient``, and count each line that
+still has a time, an address, a host and an agent, as a plain Spark CSV scan of those columns does.
 """
 
 from datetime import date, datetime
@@ -13,7 +16,8 @@ from logtally.plans.reports import contents
 from logtally.settings import FINANCE_LOGIN, HOUSE_NOISE, LoginPage, Noise
 from logtally.sinks.csv_reports import Report, write_report
 from logtally.sources.hours import HourWindow
-from logtally.sources.log_files import hourly_requests
+from logtally.sources.log_files import hourly_lines, hourly_requests
+from logtally.sources.parsing import parse_lines, parse_lines_leniently
 from logtally.storage import join
 
 
@@ -25,9 +29,10 @@ def report_daily_counts(
     start_date: date | None = None,
     now: datetime | None = None,
     noise: Noise = HOUSE_NOISE,
+    lenient: bool = False,
 ) -> Report:
     """Requests per day and host, for the days before ``start_date`` or else before now."""
-    requests = hourly_requests(lines, HourWindow.last_days(days_ago, start_date, now))
+    requests = _countable(lines, HourWindow.last_days(days_ago, start_date, now), lenient)
     counts = contents.daily_counts(requests, noise)
     return write_report(counts, out_dir, file_name, contents.daily_order())
 
@@ -39,9 +44,10 @@ def report_hourly_counts(
     hours_ago: int,
     now: datetime | None = None,
     noise: Noise = HOUSE_NOISE,
+    lenient: bool = False,
 ) -> Report:
     """Requests per hour and host, for the last full hours before now."""
-    requests = hourly_requests(lines, HourWindow.last_hours(hours_ago, now))
+    requests = _countable(lines, HourWindow.last_hours(hours_ago, now), lenient)
     counts = contents.hourly_counts(requests, noise)
     return write_report(counts, out_dir, file_name, contents.HOURLY_ORDER)
 
@@ -94,3 +100,8 @@ def store_login_audit(
     rows = contents.login_requests(requests, page)
     name = f"{page.audit_name}_{window.start_hour}_{window.end_hour}.csv"
     return write_report(rows, join(out_dir, page.audit_name), name, contents.TIME_ORDER)
+
+
+def _countable(lines: DataFrame, window: HourWindow, lenient: bool) -> DataFrame:
+    parse = parse_lines_leniently if lenient else parse_lines
+    return parse(hourly_lines(lines, window))

@@ -71,14 +71,14 @@ def login_audit(
     return jobs.report_login_audit(lines, out_dir, start_hour, end_hour).read()
 
 
-def csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily host report over the whole archive, whose hourly files are no longer kept."""
     counts = contents.daily_counts(archived_requests(spark, data_dir))
     out_dir = run_folder(spark, "reports")
     return write_report(counts, out_dir, "daily.csv", contents.daily_order()).read()
 
 
-def csv_report_window(
+def archive_login_audit(
     spark: SparkSession, data_dir: str, start_hour: str = "2024012200", end_hour: str = "2024022623"
 ) -> DataFrame:
     """The login audit of an archived window, stored under that window's name."""

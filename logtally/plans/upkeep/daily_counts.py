@@ -59,7 +59,7 @@ class DailyCountTable:
         applied = self._uploads.read().where(F.col("change") < change)
         due = uploads.where(F.col("uploaded_at") <= wall_clock(until)) if until else uploads
         new = due.join(applied, "upload_id", "left_anti").withColumn("change", F.lit(change))
-        self._uploads.overwrite([str(change)], new)
+        self._uploads.overwrite(new, [str(change)])
 
         arrivals = (
             self._uploads.read([str(change)])

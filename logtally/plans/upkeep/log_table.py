@@ -9,7 +9,7 @@ from logtally.functions.measures import bytes_total, time_range
 from logtally.schema import REQUEST_FIELDS
 from logtally.sinks.file_table import FileTable
 from logtally.sinks.ledger import Ledger
-from logtally.sources.hours import hour_of_file
+from logtally.sources.hours import HourWindow, hour_of_file
 from logtally.sources.log_files import hourly_file_names, read_lines
 from logtally.sources.parsing import parse_lines, with_time
 from logtally.storage import Storage, join
@@ -25,9 +25,13 @@ class LogTable:
         self._table = FileTable(spark, folder, FIELDS)
         self._loaded = Ledger(spark, join(folder, "loaded_files"), "file_name string")
 
-    def read(self) -> DataFrame:
-        """All requests. A filter on ``log_date`` leaves the other days unread."""
-        return self._table.read()
+    def read(self, window: HourWindow | None = None) -> DataFrame:
+        """All requests, or those of a window's files, for which only its days are opened."""
+        if window is None:
+            return self._table.read()
+        first, last = window.first.date().isoformat(), window.last.date().isoformat()
+        days = [day for day in self._table.partitions() if first <= day <= last]
+        return self._table.read(days).where(window.holds_file())
 
     def describe_files(self) -> DataFrame:
         """The rows, bytes and time range that the table holds of each file."""

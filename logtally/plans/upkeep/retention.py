@@ -25,7 +25,7 @@ class Archive:
     def store(self, records: DataFrame) -> None:
         """Make ``records`` the content of their days."""
         rows = records.withColumns({"masked": F.lit(False), "file_day": day_to_folder(file_day())})
-        self._table.overwrite([], rows)
+        self._table.overwrite(rows)
 
     def age(self, delete_before: date, mask_before: date) -> None:
         """Empty the days before one date, and mask those before another.

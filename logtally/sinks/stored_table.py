@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,14 +39,14 @@ class StoredTable:
         self.location = join(folder, "data")
         self._changes = join(folder, "changes")
         self._storage = Storage(spark)
-        self._storage.make_folder(self.location)
+        self._claim_folder()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some partitions."""
-        rows = self._load(self.location)
+        """The rows of the whole table, or of some partitions; the others are not even listed."""
         if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_by).cast("string").isin(list(partitions)))
+            return self._load(self.location)
+        stored = sorted(self.partitions().intersection(partitions))
+        return self._load(*map(self._partition_folder, stored), basePath=self.location)
 
     def partitions(self) -> set[str]:
         """The partitions that the table has."""
@@ -61,7 +62,7 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.location)
 
-    def overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the content of their partitions; listed ones without rows become empty.
 
         ``rows`` must not depend on this table, so that repeating the call repairs a failure.
@@ -77,10 +78,7 @@ class StoredTable:
         columns = [F.lit(None).cast(kind).alias(name) for name, kind in self.fields.items()]
         nothing = self.spark.range(0, numPartitions=1).select(*columns).drop(self.partition_by)
         for value in sorted(self.partitions().intersection(partitions)):
-            if not _PARTITION_VALUE.fullmatch(value):
-                raise ValueError(f"{value!r} is not a partition that this library writes")
-            folder = join(self.location, f"{self.partition_by}={value}")
-            nothing.write.mode("overwrite").parquet(folder)
+            nothing.write.mode("overwrite").parquet(self._partition_folder(value))
 
     def rewrite(self, partitions: Collection[str], change: Transform) -> None:
         """Replace the rows of ``partitions`` by ``change(rows)``, as the table's next change.
@@ -101,26 +99,62 @@ class StoredTable:
         Only the partitions that ``delta`` falls into are read and written. It is used twice,
         so it is worth caching.
         """
-        self.rewrite(self.partitions_of(delta), lambda old: combine(old.unionByName(delta)))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return self.clustered(combine(stored.unionByName(delta)))
+
+        self.rewrite(self.partitions_of(delta), merged)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange shuffled rows so that a partition gets a few large files, not one per task."""
+        return rows.hint("rebalance", self.partition_by)
 
     def recover(self) -> int:
         """Finish an interrupted change, if any, and return the number of changes made so far."""
-        names = self._storage.names(self._changes)
-        count = sum(name.endswith(".staged") for name in names)
+        count = self._staged_count()
         if count and not self._storage.exists(self._marker(count - 1, "done")):
             self._publish(count - 1)
         return count
 
+    def _claim_folder(self) -> None:
+        """Make sure that the only files which this table can overwrite are its own."""
+        marker = join(self.folder, "table.json")
+        layout = {"fields": dict(self.fields), "partition_by": self.partition_by}
+        if not self._storage.exists(marker):
+            if self._storage.names(self.location):
+                raise FileExistsError(f"{self.location} holds files that belong to no table")
+            self._storage.make_folder(self.location)
+            self._storage.write_marker(marker, json.dumps(layout))
+        elif json.loads(self._storage.read_marker(marker)) != layout:
+            raise FileExistsError(f"{self.folder} holds a different kind of table")
+
+    def _staged_count(self) -> int:
+        """Search for the first unused number. A stream makes too many changes to list them."""
+
+        def unused(number: int) -> bool:
+            return not self._storage.exists(self._marker(number, "staged"))
+
+        bound = 0
+        while not unused(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, bound // 2, key=unused)
+
     def _publish(self, number: int) -> None:
         note = json.loads(self._storage.read_marker(self._marker(number, "staged")))
-        self.overwrite(note["partitions"], self._load(note["rows"]))
+        self.overwrite(self._load(note["rows"]), note["partitions"])
         self._storage.write_marker(self._marker(number, "done"))
 
     def _marker(self, number: int, state: str) -> str:
         return join(self._changes, f"{number:010}.{state}")
 
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.fields)).parquet(folder).select(*self.fields)
+    def _partition_folder(self, value: str) -> str:
+        if not _PARTITION_VALUE.fullmatch(value):
+            raise ValueError(f"{value!r} is not a partition that this library writes")
+        return join(self.location, f"{self.partition_by}={value}")
+
+    def _load(self, *folders: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.fields)).options(**options)
+        return reader.parquet(*folders).select(*self.fields)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.fields).write.partitionBy(self.partition_by)

@@ -1,6 +1,7 @@
 """The hourly CSV files that the proxy ships to storage."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from logtally.schema import FILE_SUFFIX, LOG_COLUMNS
 from logtally.sources.hours import HourWindow
 from logtally.sources.parsing import STANDARD_NUMBERS, may_hold, parse_lines
 
+# By default a stream skips a file that is a week older than the newest, as a late copy may be.
+_FOREVER = "36500d"
+
 
 def read_lines(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     """The lines of the files in one log folder, or in several (one per proxy, say).
@@ -18,14 +22,18 @@ def read_lines(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     A folder is any path or URI that Spark can reach. It is listed once, and any filter on
     ``file_name`` is applied to that listing, so files that a job does not need are never opened.
     """
-    paths = [folders] if isinstance(folders, str) else list(folders)
-    return _named_lines(spark.read.text(paths))
+    return _named_lines(spark.read.text(_listed(folders)))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 24) -> DataFrame:
-    """The lines of a log folder as a stream, each file once, as it arrives."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(folder, pathGlobFilter=f"*{FILE_SUFFIX}"))
+def stream_lines(
+    spark: SparkSession, folders: str | Sequence[str], files_per_batch: int = 24
+) -> DataFrame:
+    """The lines of one or several log folders as a stream, each file once, as it arrives."""
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, pathGlobFilter=f"*{FILE_SUFFIX}", maxFileAge=_FOREVER
+    )
+    streams = (_named_lines(reader.text(folder)) for folder in _listed(folders))
+    return reduce(DataFrame.union, streams)
 
 
 def hourly_lines(lines: DataFrame, window: HourWindow | None = None) -> DataFrame:
@@ -68,6 +76,10 @@ def read_access_log(
     return parse_lines(lines, numbers).select(*LOG_COLUMNS)
 
 
+def _listed(folders: str | Sequence[str]) -> list[str]:
+    return [folders] if isinstance(folders, str) else list(folders)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_name").alias("file_name", metadata={}),

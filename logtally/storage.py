@@ -22,7 +22,7 @@ class Storage:
     """The session's Hadoop file systems. Errors of access or of the network are never hidden."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = spark._jvm.org.apache.hadoop.fs.Path
 
@@ -39,12 +39,12 @@ class Storage:
         system, target = self._locate(folder)
         if not system.exists(target):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(target))
+        return [path.rpartition("/")[2] for path in self._paths(system.listStatus(target))]
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern."""
         system, target = self._locate(pattern)
-        return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
+        return self._paths(system.globStatus(target))
 
     def make_folder(self, folder: str) -> None:
         system, target = self._locate(folder)
@@ -72,8 +72,8 @@ class Storage:
 
     def read_marker(self, path: str) -> str:
         system, target = self._locate(path)
-        content = self._spark._jvm.java.io.ByteArrayOutputStream()
-        copier = self._spark._jvm.org.apache.hadoop.io.IOUtils
+        content = self._jvm.java.io.ByteArrayOutputStream()
+        copier = self._jvm.org.apache.hadoop.io.IOUtils
         copier.copyBytes(system.open(target), content, self._conf, True)
         return content.toString("UTF-8")
 
@@ -89,6 +89,13 @@ class Storage:
         system, target = self._locate(folder)
         system.delete(target, True)
 
+    def _paths(self, listing) -> list[str]:
+        """Fetch a listing from the JVM as one text, rather than with three calls per entry."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
+        if not paths:
+            return []
+        return sorted(self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0").split("\0"))
+
     def _locate(self, path: str):
         target = self._path(path)
         return target.getFileSystem(self._conf), target

@@ -118,7 +118,7 @@ def _start_alerting(
 
     def refresh_alerts(summary: DataFrame) -> None:
         dates = evidence.partitions_of(summary)
-        alerts.overwrite(dates, judge(evidence.read(dates)))
+        alerts.overwrite(judge(evidence.read(dates)), dates)
 
     query = start_merging(
         rows, evidence, summarise, lambda new: evidence.merge(new, add_up), every, refresh_alerts

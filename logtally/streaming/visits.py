@@ -43,9 +43,9 @@ def live_visits(
     def merge(spans: DataFrame) -> None:
         def extended(stored: DataFrame) -> DataFrame:
             both = stored.drop("dates").unionByName(spans)
-            return merge_spans(both, VISITOR, gap_seconds, *summed("request_count")).withColumn(
-                "dates", F.concat_ws("_", date_of("started_at"), date_of("ended_at"))
-            )
+            merged = merge_spans(both, VISITOR, gap_seconds, *summed("request_count"))
+            dates = F.concat_ws("_", date_of("started_at"), date_of("ended_at"))
+            return table.clustered(merged.withColumn("dates", dates))
 
         reached = _dates_in_reach(spans, gap_seconds)
         table.rewrite([name for name in table.partitions() if _covers(name, reached)], extended)

@@ -9,9 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.storage import join
+from logtally.storage import Storage, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WORKSPACE_SETTING = "spark.logtally.workspace"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder for the files of one run."""
-    return join(shared_folder(spark), f"{label}-{uuid4().hex}")
+    parent = spark.conf.get(_WORKSPACE_SETTING, None) or shared_folder(spark)
+    return join(parent, f"{label}-{uuid4().hex}")
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Put the session's run folders into one new folder, which goes when the block succeeds.
+
+    Results must be stored or collected inside the block, because they may read those folders.
+    """
+    outer = spark.conf.get(_WORKSPACE_SETTING, "")
+    with Storage(spark).scratch(shared_folder(spark)) as folder:
+        spark.conf.set(_WORKSPACE_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_WORKSPACE_SETTING, outer)
 
 
 def materialized(rows: DataFrame) -> DataFrame:
