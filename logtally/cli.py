@@ -30,6 +30,7 @@ _COMMANDS = (
     commands.ingest,
     commands.reload,
     commands.update_counts,
+    commands.archive,
     commands.age,
     commands.watch,
     commands.query,
@@ -93,8 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, and only then start Spark and run the command."""
     given = _parser().parse_args(argv)
     if given.command is None:
-        for name, query in QUERIES.items():
-            print(f"{name:31}{_summary(query)}")
+        print("\n".join(f"{name:31}{_summary(query)}" for name, query in QUERIES.items()))
         return
     spark = open_session(f"logtally {given.command.__name__}", given.local_cores)
     with temporary_workspace(spark):

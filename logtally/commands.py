@@ -15,6 +15,7 @@ from logtally.settings import LoginPage, Noise
 from logtally.sinks.csv_reports import Report
 from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_lines, hourly_requests, read_lines, stream_lines
+from logtally.sources.parsing import parse_records
 from logtally.sources.tables import read_table
 from logtally.streaming import alerts, tallies, trails, visits
 
@@ -154,6 +155,14 @@ def update_counts(
     print(f"counted {len(counted)} files")
 
 
+def archive(
+    spark: SparkSession, logs: list[str], table: str, first_day: date, last_day: date
+) -> None:
+    """Store whole days of log files in the archive, in place of what it has of those days."""
+    lines = hourly_lines(read_lines(spark, logs), HourWindow.whole_days(first_day, last_day))
+    Archive(spark, table).store(parse_records(lines))
+
+
 def age(spark: SparkSession, table: str, delete_before: date, mask_before: date) -> None:
     """Empty the oldest days of the stored archive, and mask personal fields in older ones."""
     Archive(spark, table).age(delete_before, mask_before)

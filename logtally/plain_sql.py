@@ -12,7 +12,10 @@ def plain_sql(query: Callable) -> str | None:
     """The statement that lies beside a query under the query's name, if it has one."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement that can use ``archive``, ``traffic``, ``recent`` and the other shared views."""
     shared = files("logtally.sources") / "sql" / "requests.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"

@@ -26,7 +26,7 @@ def access_log_read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of all hourly files as records, in the layout of the archive."""
     lines = log_files.hourly_lines(read_table(spark, data_dir, "access_lines"))
-    return parsing.well_formed(parsing.split_fields(lines)).select("file_name", *LOG_COLUMNS)
+    return parsing.parse_records(lines).select("file_name", *LOG_COLUMNS)
 
 
 def hour_window_scan(

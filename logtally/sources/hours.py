@@ -57,6 +57,10 @@ class HourWindow:
     def between(cls, start_hour: str, end_hour: str) -> "HourWindow":
         return cls(parse_hour(start_hour), parse_hour(end_hour))
 
+    @classmethod
+    def whole_days(cls, first_day: date, last_day: date) -> "HourWindow":
+        return cls(datetime.combine(first_day, time(0)), datetime.combine(last_day, time(23)))
+
     @classmethod
     def last_hours(cls, hours: int, now: datetime | None = None) -> "HourWindow":
         """The latest full hours. The running hour's file is not complete yet."""

@@ -70,26 +70,30 @@ def with_time(records: DataFrame) -> DataFrame:
     return parsed.withColumn("timestamp", F.when(in_calendar, time))
 
 
-def well_formed(fields: DataFrame, numbers: Mapping[str, str] = STANDARD_NUMBERS) -> DataFrame:
-    """The records among split lines, with typed numbers."""
-    return (
-        fields.where(defect(numbers).isNull())
-        .withColumns({name: F.col(name).try_cast(kind) for name, kind in numbers.items()})
-        .drop("line_text", "field_count")
-    )
+def parse_records(lines: DataFrame, numbers: Mapping[str, str] = STANDARD_NUMBERS) -> DataFrame:
+    """One record per well-formed line. Other columns, such as ``file_name``, are kept."""
+    return _well_formed(split_fields(lines), numbers)
 
 
 def parse_lines(lines: DataFrame, numbers: Mapping[str, str] = STANDARD_NUMBERS) -> DataFrame:
     """One request per well-formed line. Other columns, such as ``file_name``, are kept."""
-    return with_time(well_formed(split_fields(lines), numbers))
+    return with_time(parse_records(lines, numbers))
 
 
 def parse_lines_wide(lines: DataFrame) -> DataFrame:
     """Also accept fractional request times and responses over 2 GB, marked as ``recovered``."""
     fields = split_fields(lines).withColumn("recovered", defect().isNotNull())
-    return with_time(well_formed(fields, WIDE_NUMBERS))
+    return with_time(_well_formed(fields, WIDE_NUMBERS))
 
 
 def parse_lines_leniently(lines: DataFrame) -> DataFrame:
     """Make what can be made of every line, marking the ``malformed`` ones. Numbers stay text."""
     return with_time(split_fields(lines).withColumn("malformed", defect().isNotNull()))
+
+
+def _well_formed(fields: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
+    return (
+        fields.where(defect(numbers).isNull())
+        .withColumns({name: F.col(name).try_cast(kind) for name, kind in numbers.items()})
+        .drop("line_text", "field_count")
+    )

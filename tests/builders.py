@@ -83,7 +83,7 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), TABLE_SCHEMAS.get(schema, schema))
 
 
 def lines_of(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:

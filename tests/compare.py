@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logtally.plain_sql import with_shared_views
 from logtally.sources.tables import TABLE_SCHEMAS
 
 
@@ -19,6 +20,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The sorted result of a statement on the shared views."""
+    return rows_of(run_sql(with_shared_views(statement), data_dir))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples. Fractions sort last, so that their rounding cannot reorder."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

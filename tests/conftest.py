@@ -1,3 +1,5 @@
+"""The session and the data folders that all tests share."""
+
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -6,6 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from logtally.session import open_session
+from tests.hostile import write_hostile_dir
+
+# Thousands of tiny jobs never earn back the time of the optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         local_cores=8,
         settings={
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -31,6 +39,11 @@ def sample_dir() -> Callable[[str], str]:
     return lambda scale: str(root / scale)
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_hostile_dir(tmp_path_factory.mktemp("hostile"))
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -8,17 +8,16 @@ from logtally.catalog import QUERIES
 from logtally.plain_sql import plain_sql
 from tests.builders import write_data_dir
 from tests.compare import assert_same_table, run_sql
-from tests.hostile import write_hostile_dir
 
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
 INEXACT = [name for name in QUERIES if name not in EXACT]
 
 
 @pytest.fixture(scope="module")
-def data_dirs(sample_dir, tmp_path_factory):
+def data_dirs(sample_dir, hostile_dir, tmp_path_factory):
     return {
         "realistic": sample_dir("sf0.01"),
-        "hostile": write_hostile_dir(tmp_path_factory.mktemp("hostile")),
+        "hostile": hostile_dir,
         "empty": write_data_dir(tmp_path_factory.mktemp("empty")),
     }
 
