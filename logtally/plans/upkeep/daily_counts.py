@@ -41,7 +41,7 @@ class DailyCountTable:
 
     def __init__(self, spark: SparkSession, folder: str, noise: Noise = HOUSE_NOISE):
         self._noise = noise
-        self._counts = StoredTable(spark, join(folder, "counts"), _COUNT_FIELDS, "date")
+        self._counts = StoredTable(spark, folder, _COUNT_FIELDS, "date")
         self._uploads = StoredTable(spark, join(folder, "uploads"), _UPLOAD_FIELDS, "change")
 
     def read(self) -> DataFrame:
