@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import column, matches
 
+HOUR_SECONDS = 3600
+
 _EPOCH = datetime(1970, 1, 1)
 _TIME_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 
@@ -64,6 +66,11 @@ def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return column(time) + F.lit(seconds).cast("interval second")
 
 
+def hours_after_day(date: Column | str, hours: Column | int) -> Column:
+    """The time so many hours after the end of a date."""
+    return plus_seconds(column(date).cast("timestamp_ntz"), (24 + hours) * HOUR_SECONDS)
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """The number of the clock period of the given length that holds the time."""
     return F.floor(to_seconds(time) / seconds)

@@ -1,7 +1,7 @@
 """The queries' results stated in plain SQL (DuckDB's dialect), as a second opinion on them.
 
 The statements aim to be obviously right rather than fast. They read the tables of a data folder
-as views, through the shared definitions in ``logtally/sources/sql/requests.sql``.
+as views, through the shared definitions in ``logtally/sources/sql/shared_views.sql``.
 """
 
 from collections.abc import Callable
@@ -17,5 +17,5 @@ def plain_sql(query: Callable) -> str | None:
 
 def with_shared_views(statement: str) -> str:
     """A statement that can use ``archive``, ``traffic``, ``recent`` and the other shared views."""
-    shared = files("logtally.sources") / "sql" / "requests.sql"
+    shared = files("logtally.sources") / "sql" / "shared_views.sql"
     return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"

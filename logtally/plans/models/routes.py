@@ -12,6 +12,8 @@ from logtally.functions.measures import first_peak, request_count, summed
 from logtally.operators.joins import lookup, with_group_values
 from logtally.workspace import materialized
 
+NO_ROUTE = "(no route)"
+
 _EXTENSION = r"(?:\.[A-Za-z][A-Za-z0-9]{0,4})?"
 # A number, a UUID or a long hexadecimal value is an identifier without further evidence.
 _IDENTIFIER = (
@@ -34,7 +36,8 @@ def route_templates(
     A slot needs ``min_numbered`` values with a digit to become ``{id}``, or ``min_named`` values
     without one to become ``{name}``. A value with over ``max_share`` of the slot's requests is a
     route of its own, like ``/people/search``. Each pass sees the templates of the one before, so
-    that slots behind a variable one pool their evidence.
+    that slots behind a variable one pool their evidence. Templates that the host has never
+    served are guesses and typing errors, and share the one row ``NO_ROUTE``.
     """
     routes = (
         traffic.where(F.isnotnull("path"))
@@ -48,7 +51,9 @@ def route_templates(
         segments = _segments(routes)
         variables = _variable_values(segments, min_numbered, min_named, max_share)
         routes = _with_variables(routes, lookup(segments, variables, [*_SLOT, "value"], "inner"))
-    return _merged(routes).select("host", "template", "request_count", "path_count", "example_path")
+    known = F.when(F.col("served_count") > 0, F.col("template")).otherwise(NO_ROUTE)
+    routes = _merged(_merged(routes).withColumn("template", known))
+    return routes.select("host", "template", "request_count", "path_count", "example_path")
 
 
 def _merged(routes: DataFrame) -> DataFrame:

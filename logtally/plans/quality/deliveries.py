@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import hour_key, period_number, plus_seconds, wall_clock
+from logtally.functions.clock import HOUR_SECONDS, hour_key, period_number, plus_seconds, wall_clock
 from logtally.functions.files import file_hour, is_hourly
 from logtally.functions.measures import request_count
 from logtally.operators.filters import counted
@@ -15,7 +15,6 @@ from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_file_names, hourly_lines
 from logtally.sources.parsing import defect, is_blank, parse_lines_leniently, split_fields
 
-_HOUR = 3600
 _QUARANTINE_FIELDS = {"file_name": "string", "line_text": "string", "reason": "string"}
 
 
@@ -55,14 +54,14 @@ def file_quality(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     usable = ~F.col("malformed")
-    logged, filed = F.col("logged_hour"), period_number(file_hour(), _HOUR)
+    logged, filed = F.col("logged_hour"), period_number(file_hour(), HOUR_SECONDS)
     return (
         parse_lines_leniently(lines)
         .groupBy(
             "file_name",
             "malformed",
             is_blank().alias("blank"),
-            period_number("timestamp", _HOUR).alias("logged_hour"),
+            period_number("timestamp", HOUR_SECONDS).alias("logged_hour"),
         )
         .count()
         .groupBy("file_name")
@@ -84,7 +83,7 @@ def missing_hours(logged: DataFrame, uploads: DataFrame, window: HourWindow) ->
 
     ``empty_file_count`` tells the hours whose file did arrive, but without a line.
     """
-    start = plus_seconds(wall_clock(window.first), F.col("id") * _HOUR)
+    start = plus_seconds(wall_clock(window.first), F.col("id") * HOUR_SECONDS)
     hours = logged.sparkSession.range(window.hour_count, numPartitions=1).select(
         start.alias("started_at"),
         start.alias("ended_at"),
@@ -94,7 +93,7 @@ def missing_hours(logged: DataFrame, uploads: DataFrame, window: HourWindow) ->
         uploads.groupBy("file_name").agg(F.count("*").alias("upload_count")), "file_name", "left"
     )
     counts = F.count("*").alias("hour_count"), F.count("upload_count").alias("empty_file_count")
-    return merge_spans(uncovered, [], _HOUR, *counts).select(
+    return merge_spans(uncovered, [], HOUR_SECONDS, *counts).select(
         hour_key("started_at").alias("first_hour"),
         hour_key("ended_at").alias("last_hour"),
         "hour_count",

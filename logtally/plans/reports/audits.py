@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import date_of, hour_key, plus_seconds
+from logtally.functions.clock import date_of, hour_key, hours_after_day
 from logtally.functions.files import file_date, file_day, safe_name
 from logtally.functions.http import is_page
 from logtally.functions.measures import time_range
@@ -17,6 +17,7 @@ from logtally.settings import FINANCE_LOGIN, LoginPage
 from logtally.sinks.csv_reports import read_csv, write_reports
 from logtally.sinks.ledger import Ledger
 from logtally.sources.log_files import hourly_requests
+from logtally.sources.uploads import first_uploads
 from logtally.storage import join
 
 _DAILY_LEDGER = (
@@ -99,13 +100,13 @@ def missed_requests(
     That audit runs at ``run_hour`` on the next day, over the date's files uploaded by then. It
     misses a request that lies in an 'other_day_file', or whose file was a 'late_upload'.
     """
-    arrivals = uploads.groupBy("file_name").agg(F.min("uploaded_at").alias("first_uploaded_at"))
+    logins = with_readable_time(requests.where(is_page(page)))
     own_date = date_of("timestamp")
-    run_at = plus_seconds(own_date.cast("timestamp_ntz"), (24 + run_hour) * 3600)
+    run_at = hours_after_day(own_date, run_hour)
     late = F.isnull("first_uploaded_at") | (F.col("first_uploaded_at") > run_at)
     reason = F.when(file_date() != own_date, "other_day_file").when(late, "late_upload")
     return (
-        lookup(with_readable_time(requests.where(is_page(page))), arrivals, ["file_name"])
+        lookup(logins, first_uploads(uploads), ["file_name"])
         .withColumn("reason", reason)
         .where(F.isnotnull("reason"))
         .select("file_name", "timestamp", "remote_ip", "email", "reason", "first_uploaded_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.plans.inputs import archived_requests, restored_folders
-from logtally.plans.reports import audits, contents, exports, jobs, run_queue
+from logtally.plans.reports import audits, contents, exports, jobs, run_queue, run_windows
 from logtally.settings import FINANCE_LOGIN
 from logtally.sinks.csv_reports import write_report
 from logtally.sources.hours import HourWindow
@@ -121,7 +121,7 @@ def login_audit_missed_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour window of each requested report, or what is wrong with its arguments."""
-    return run_queue.run_windows(read_table(spark, data_dir, "report_runs"))
+    return run_windows.describe_windows(read_table(spark, data_dir, "report_runs"))
 
 
 def report_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
-"""A queue of requested reports: check the arguments as typed, then serve all runs together."""
+"""A queue of requested reports of all five kinds, served together."""
+
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import hour_key, hour_of_key, period_start, plus_seconds, to_seconds
-from logtally.functions.columns import any_of, labelled, matches
-from logtally.functions.files import file_date, file_hour, safe_name
+from logtally.functions.clock import hour_key
+from logtally.functions.columns import any_of
+from logtally.functions.files import safe_name
 from logtally.functions.http import is_page, is_real
-from logtally.functions.measures import request_count, summed
+from logtally.functions.measures import summed
 from logtally.operators.filters import counted
 from logtally.plans.reports import contents
 from logtally.plans.reports.audits import audit_report_name
-from logtally.schema import FILE_SUFFIX, LOG_COLUMNS
+from logtally.plans.reports.run_windows import in_run_windows, monthly_windows, plan_runs
+from logtally.schema import LOG_COLUMNS
 from logtally.settings import FINANCE_LOGIN, HOUSE_NOISE, LoginPage, Noise
 from logtally.sinks.csv_reports import write_reports
 from logtally.sinks.ledger import Ledger
@@ -19,55 +23,19 @@ from logtally.sources.log_files import hourly_requests
 from logtally.storage import join
 from logtally.workspace import materialized
 
-# The kinds of report, and the arguments that each one needs.
-NEEDED_ARGUMENTS = {
-    "daily_counts": ("days_ago", "out_name"),
-    "hourly_counts": ("hours_ago", "out_name"),
-    "by_ip": ("start_hour", "end_hour", "remote_ip", "out_name"),
-    "by_host": ("start_hour", "end_hour", "host", "out_name"),
-    "login_audit": ("start_hour", "end_hour"),
-}
-
-_HOUR = 3600
 _LEDGER = "run_id bigint, row_count bigint, request_count bigint, location string"
+_COUNT_KINDS = frozenset({"daily_counts", "hourly_counts"})
 
 
-def plan_runs(runs: DataFrame) -> DataFrame:
-    """Add each run's ``problem``, or else the ``first`` and ``last`` hour of its window."""
-    kind = F.col("report")
-    daily, hourly = kind == "daily_counts", kind == "hourly_counts"
-    hours_back = F.when(daily, 24 * _count("days_ago")).otherwise(_count("hours_ago"))
-    from_date = daily & F.isnotnull("start_date")
-    end = F.when(from_date, _midnight("start_date")).otherwise(period_start("submitted_at", _HOUR))
-    first = F.when(daily | hourly, plus_seconds(end, -_HOUR * hours_back))
-    last = F.when(daily | hourly, plus_seconds(end, -_HOUR))
-
-    incomplete = any_of(
-        (kind == name) & any_of(map(F.isnull, needed)) for name, needed in NEEDED_ARGUMENTS.items()
-    )
-    problem = (
-        F.when(kind.isNull() | ~kind.isin(*NEEDED_ARGUMENTS), "unknown_report")
-        .when(incomplete, "missing_argument")
-        .when(F.isnull("first") | F.isnull("last"), "bad_argument")
-    )
-    return (
-        runs.withColumn("first", first.otherwise(hour_of_key("start_hour")))
-        .withColumn("last", last.otherwise(hour_of_key("end_hour")))
-        .withColumn("problem", problem)
-        .withColumns({name: F.when(F.isnull("problem"), F.col(name)) for name in ("first", "last")})
-    )
-
+@dataclass(frozen=True)
+class _Family:
+    """The reports that share their columns, and can therefore be written in one pass."""
 
-def run_windows(runs: DataFrame) -> DataFrame:
-    """Each run's ``problem``, or its window as hour keys with its length; 0 if it is reversed."""
-    length = F.floor((to_seconds("last") - to_seconds("first")) / _HOUR) + 1
-    return plan_runs(runs).select(
-        "run_id",
-        "problem",
-        hour_key("first").alias("first_hour"),
-        hour_key("last").alias("last_hour"),
-        F.when(length < 0, 0).otherwise(length).alias("hour_count"),
-    )
+    folder: str
+    kinds: Collection[str]
+    rows: DataFrame
+    order_by: Sequence[Column | str]
+    request_count: Column
 
 
 def serve_runs(
@@ -84,55 +52,22 @@ def serve_runs(
     enter the ledger once their report is stored, so a restart neither loses nor repeats one.
     """
     ledger = Ledger(runs.sparkSession, join(out_dir, "ledger"), _LEDGER)
-    planned = materialized(_named(plan_runs(runs), page))
-    pending = planned.where(F.isnull("problem")).join(ledger.entries(), "run_id", "left_anti")
+    planned = materialized(_named(plan_runs(runs), page).join(ledger.entries(), "run_id", "left"))
+    pending = planned.where(F.isnull("problem") & F.isnull("location"))
+    windows = monthly_windows(pending.select("kind", "subject", "report", "first", "last"))
+    spans = windows.groupBy("month").agg(F.min("first_file"), F.max("last_file")).collect()
+    wanted = any_of(F.col("file_name").between(*span) for span in {row[1:] for row in spans})
     kinds = {row.kind for row in pending.select("kind").distinct().collect()}
-    claims = materialized(_monthly_claims(pending))
-    requests = hourly_requests(lines.where(_in_claimed_files(claims)))
 
-    def publish(rows: DataFrame, folder: str, of: set[str], order, request_total: Column) -> None:
-        reports = pending.where(F.col("kind").isin(*of)).select("report", "run_id")
-        measures = [request_total.alias("request_count")]
-        written = write_reports(rows, join(out_dir, folder), reports, order, measures)
+    for family in _families(hourly_requests(lines.where(wanted)), windows, kinds, noise, page):
+        reports = pending.where(F.col("kind").isin(*family.kinds)).select("report", "run_id")
+        measures = [family.request_count.alias("request_count")]
+        folder = join(out_dir, family.folder)
+        written = write_reports(family.rows, folder, reports, family.order_by, measures)
         ledger.record(written.fillna(0, "request_count"))
 
-    count_kinds = kinds & {"daily_counts", "hourly_counts"}
-    if count_kinds:
-        traffic = counted(requests, noise)
-        counts = materialized(traffic.groupBy("file_name", "date", "hour", "host").count())
-    if "daily_counts" in kinds:
-        rows = _claimed(counts, claims, daily_counts=F.lit("")).groupBy("report", "date", "host")
-        rows = rows.agg(F.sum("count").alias("request_count"))
-        publish(rows, "daily", {"daily_counts"}, contents.daily_order(), F.sum("request_count"))
-    if "hourly_counts" in kinds:
-        rows = _claimed(counts, claims, hourly_counts=F.lit(""))
-        rows = rows.groupBy("report", "date", "hour", "host").agg(*summed("count"))
-        publish(rows, "hourly", {"hourly_counts"}, contents.HOURLY_ORDER, F.sum("count"))
-    if kinds - count_kinds:
-        rows = _claimed(
-            requests,
-            claims,
-            by_ip=F.when(is_real(noise), F.col("remote_ip")),
-            by_host=F.when(is_real(noise), F.col("host")),
-            login_audit=F.when(is_page(page), ""),
-        ).select("report", *LOG_COLUMNS)
-        publish(rows, "requests", kinds - count_kinds, contents.TIME_ORDER, request_count())
-
-    state = F.when(F.isnull("problem"), "done").otherwise("rejected")
-    return planned.join(ledger.entries(), "run_id", "left").select(
-        "run_id", state.alias("state"), "problem", "row_count", "request_count", "location"
-    )
-
-
-def _count(argument: str) -> Column:
-    """A typed count of one to four digits above zero, else null."""
-    return F.when(matches(argument, r"(?!0+\z)[0-9]{1,4}"), F.col(argument).try_cast("int"))
-
-
-def _midnight(argument: str) -> Column:
-    """The start of a typed, real ``yyyy-MM-dd``, else null."""
-    spelled_right = matches(argument, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
-    return F.when(spelled_right, F.col(argument).try_cast("timestamp_ntz"))
+    state = F.when(F.isnull("problem"), "done").otherwise("rejected").alias("state")
+    return planned.select("run_id", state, "problem").join(ledger.entries(), "run_id", "left")
 
 
 def _named(planned: DataFrame, page: LoginPage) -> DataFrame:
@@ -149,27 +84,36 @@ def _named(planned: DataFrame, page: LoginPage) -> DataFrame:
     )
 
 
-def _monthly_claims(pending: DataFrame) -> DataFrame:
-    """One row per run and month of its window, so that rows find their runs by equal keys."""
-    first, last = (F.trunc(F.col(name).cast("date"), "month") for name in ("first", "last"))
-    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    return pending.where(F.col("first") <= F.col("last")).withColumn("month", F.explode(months))
-
-
-def _in_claimed_files(claims: DataFrame) -> Column:
-    """A filter that leaves the files outside all windows unopened; one range a month at most."""
-    spans = claims.groupBy("month").agg(hour_key(F.min("first")), hour_key(F.max("last")))
-    return any_of(
-        F.col("file_name").between(first + FILE_SUFFIX, last + FILE_SUFFIX)
-        for first, last in spans.drop("month").distinct().collect()
-    )
-
-
-def _claimed(rows: DataFrame, claims: DataFrame, **subjects: Column) -> DataFrame:
-    """Each row once per run that wants it. ``subjects`` is what a row offers to each kind."""
-    return (
-        rows.select("*", F.explode(labelled(**subjects)).alias("kind", "subject"))
-        .withColumn("month", F.trunc(file_date(), "month"))
-        .join(claims, ["kind", "subject", "month"])
-        .where(file_hour().between(F.col("first"), F.col("last")))
+def _families(
+    requests: DataFrame, windows: DataFrame, kinds: set[str], noise: Noise, page: LoginPage
+) -> Iterator[_Family]:
+    """The rows of all reports of these kinds, each with the ``report`` that it belongs to."""
+    if kinds & _COUNT_KINDS:
+        per_file = counted(requests, noise).groupBy("file_name", "date", "hour", "host").count()
+        counts = in_run_windows(materialized(per_file), windows)
+    if "daily_counts" in kinds:
+        days = counts.where(F.col("kind") == "daily_counts").groupBy("report", "date", "host")
+        rows = days.agg(F.sum("count").alias("request_count"))
+        order = contents.daily_order()
+        yield _Family("daily", ["daily_counts"], rows, order, F.sum("request_count"))
+    if "hourly_counts" in kinds:
+        hours = counts.where(F.col("kind") == "hourly_counts")
+        rows = hours.groupBy("report", "date", "hour", "host").agg(*summed("count"))
+        yield _Family("hourly", ["hourly_counts"], rows, contents.HOURLY_ORDER, F.sum("count"))
+    if kinds - _COUNT_KINDS:
+        rows = _extracts(requests, windows, noise, page)
+        yield _Family("requests", kinds - _COUNT_KINDS, rows, contents.TIME_ORDER, F.count("*"))
+
+
+def _extracts(requests: DataFrame, windows: DataFrame, noise: Noise, page: LoginPage) -> DataFrame:
+    """Each request once per run that asks for its address, its host or its login page."""
+    real = is_real(noise)
+    subjects = {
+        "by_ip": F.when(real, F.col("remote_ip")),
+        "by_host": F.when(real, F.col("host")),
+        "login_audit": F.when(is_page(page), ""),
+    }
+    offers = requests.withColumns(subjects).unpivot(
+        ["file_name", *LOG_COLUMNS], list(subjects), "kind", "subject"
     )
+    return in_run_windows(offers, windows, ["kind", "subject"]).select("report", *LOG_COLUMNS)

@@ -1,43 +1,4 @@
-WITH typed AS (
-    SELECT *,
-        CASE WHEN regexp_full_match(start_hour, '\d{10}') AND start_hour >= '0001'
-             THEN try_strptime(start_hour, '%Y%m%d%H') END AS start_at,
-        CASE WHEN regexp_full_match(end_hour, '\d{10}') AND end_hour >= '0001'
-             THEN try_strptime(end_hour, '%Y%m%d%H') END AS end_at,
-        CASE WHEN report = 'daily_counts' AND regexp_full_match(days_ago, '\d{1,4}')
-             THEN 24 * TRY_CAST(days_ago AS INT)
-             WHEN report = 'hourly_counts' AND regexp_full_match(hours_ago, '\d{1,4}')
-             THEN TRY_CAST(hours_ago AS INT) END AS hours_back,
-        CASE WHEN report = 'hourly_counts' OR start_date IS NULL
-             THEN date_trunc('hour', submitted_at)
-             WHEN regexp_full_match(start_date, '\d{4}-\d\d-\d\d') AND start_date >= '0001'
-             THEN try_strptime(start_date, '%Y-%m-%d') END AS anchor,
-        report IN ('daily_counts', 'hourly_counts') AS relative
-    FROM report_runs
-),
-bounded AS (
-    SELECT *,
-        CASE WHEN relative THEN anchor - to_hours(nullif(hours_back, 0)) ELSE start_at END AS lo,
-        CASE WHEN relative THEN anchor - INTERVAL 1 HOUR ELSE end_at END AS hi
-    FROM typed
-),
-runs AS (
-    SELECT *,
-        CASE WHEN coalesce(report, '')
-                  NOT IN ('daily_counts', 'hourly_counts', 'by_ip', 'by_host', 'login_audit')
-             THEN 'unknown_report'
-             WHEN (report = 'daily_counts' AND days_ago IS NULL)
-               OR (report = 'hourly_counts' AND hours_ago IS NULL)
-               OR (NOT relative AND (start_hour IS NULL OR end_hour IS NULL))
-               OR (report = 'by_ip' AND remote_ip IS NULL)
-               OR (report = 'by_host' AND host IS NULL)
-               OR (report <> 'login_audit' AND out_name IS NULL)
-             THEN 'missing_argument'
-             WHEN lo IS NULL OR hi IS NULL THEN 'bad_argument'
-        END AS problem
-    FROM bounded
-),
-listed AS (
+WITH listed AS (
     SELECT run_id, count(*) AS request_count,
         CASE report
             WHEN 'daily_counts' THEN count(DISTINCT (r.timestamp::DATE, r.host))

@@ -14,6 +14,7 @@ from logtally.sinks.stored_table import StoredTable
 from logtally.sources.hours import among_files
 from logtally.sources.log_files import hourly_file_names
 from logtally.sources.parsing import parse_lines
+from logtally.sources.uploads import first_uploads
 from logtally.storage import join
 from logtally.workspace import cached
 
@@ -61,12 +62,8 @@ class DailyCountTable:
         new = due.join(applied, "upload_id", "left_anti").withColumn("change", F.lit(change))
         self._uploads.overwrite(new, [str(change)])
 
-        arrivals = (
-            self._uploads.read([str(change)])
-            .join(applied, "file_name", "left_anti")
-            .groupBy("file_name")
-            .agg(F.min("uploaded_at").alias("complete_at"))
-        )
+        unseen = self._uploads.read([str(change)]).join(applied, "file_name", "left_anti")
+        arrivals = first_uploads(unseen).withColumnRenamed("first_uploaded_at", "complete_at")
         file_names = hourly_file_names(arrivals)
         per_file = (
             counted(parse_lines(lines.where(among_files(file_names))), self._noise)

@@ -111,7 +111,7 @@ def test_ids_and_names_become_placeholders_but_fixed_pages_and_guesses_do_not(sp
     records += [record(path=f"/{word}", status=404) for word in words]
     found = routes.route_templates(traffic_of(spark, records)).select("template", "request_count")
     expected = {template: len(group) for template, group in paths.items()}
-    assert dict(rows_of(found)) == expected | {f"/{word}": 1 for word in words}
+    assert dict(rows_of(found)) == expected | {routes.NO_ROUTE: len(words)}
 
 
 def test_routes_account_for_every_request_in_far_fewer_rows(spark, sample_dir):
