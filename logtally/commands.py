@@ -205,10 +205,11 @@ def query(
 def _typed(standing: Query, assignment: str) -> tuple[str, object]:
     """Read ``name=value`` as an argument of the query."""
     name, _, text = assignment.partition("=")
-    parameter = inspect.signature(standing).parameters.get(name)
-    if not parameter or parameter.default is parameter.empty or parameter.annotation not in _READERS:
+    _, _, *own = inspect.signature(standing).parameters.values()
+    readers = {parameter.name: _READERS.get(parameter.annotation) for parameter in own}
+    if not readers.get(name):
         raise ValueError(f"{standing.__name__} has no argument {name!r} that can be set")
-    return name, _READERS[parameter.annotation](text)
+    return name, readers[name](text)
 
 
 def _tell(report: Report, preview: bool = False) -> None:

@@ -22,6 +22,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def fingerprint(*values: Column | str) -> Column:
+    """A 64-bit hash. Unlike plain ``xxhash64``, it tells which of the values are null."""
+    return F.xxhash64(*(part for value in values for part in (F.isnull(value), column(value))))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
     return column(text).rlike(rf"\A(?:{pattern})\z")

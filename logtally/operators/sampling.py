@@ -5,48 +5,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import fingerprint
 from logtally.operators.joins import broadcast_if_small, lookup
 from logtally.operators.ranking import top_per_group
 from logtally.workspace import materialized
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], size: int, seed: int, buckets: int = 2048
+) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, and add the ``group_size``.
 
     Every row is equally likely, equal rows included. The draw depends only on the rows' content
-    and the seed, so it survives task retries and a new file layout. Only fingerprints are
-    shuffled; the drawn rows are then fetched in a second pass.
+    and the seed, so it survives task retries and a new file layout.
+
+    A first pass counts each group's rows in hash ``buckets`` and draws how many rows each bucket
+    gives. A second pass shuffles only those few buckets, and draws their rows.
     """
-    content = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
-    marked = rows.withColumn("_fingerprint", F.xxhash64(*content))
-    copies = marked.groupBy(*keys, "_fingerprint").agg(F.count("*").alias("_copies"))
-    contenders = copies.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
-    ).withColumn("_lot", _ordered_lot(seed))
-    drawn = (
-        top_per_group(contenders, keys, ["_lot", "_fingerprint"], size)
-        .groupBy(*keys, "_fingerprint")
-        .agg(F.count("*").alias("_times"))
+    marked = rows.withColumn("_row", fingerprint(*rows.columns))
+    marked = marked.withColumn("_bucket", F.pmod("_row", buckets))
+    cell = [*keys, "_bucket"]
+    cell_hash = F.xxhash64(*cell)
+
+    cells = marked.groupBy(*cell).agg(F.count("*").alias("_tickets"))
+    group_sizes = cells.groupBy(*keys).agg(F.sum("_tickets").alias("group_size"))
+    quotas = _draw(cells, keys, fingerprint(F.lit(seed), *cell), size).groupBy(*cell)
+    quotas = materialized(lookup(quotas.agg(F.count("*").alias("_quota")), group_sizes, keys))
+
+    drawn_cells = broadcast_if_small(quotas.select(cell_hash.alias("_drawn")))
+    candidates = (
+        marked.join(drawn_cells, cell_hash == F.col("_drawn"), "left_semi")
+        .groupBy(*marked.columns)
+        .agg(F.count("*").alias("_tickets"))
     )
-    group_sizes = copies.groupBy(*keys).agg(F.sum("_copies").alias("group_size"))
-    wanted = materialized(lookup(drawn, group_sizes, keys).drop(*keys))
     return (
-        marked.join(broadcast_if_small(wanted), "_fingerprint")
-        .distinct()
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+        lookup(_draw(candidates, cell, fingerprint(F.lit(seed), "_row"), size), quotas, cell)
+        .where(F.col("rank") <= F.col("_quota"))
         .select(*rows.columns, "group_size")
     )
 
 
-def _ordered_lot(seed: int) -> Column:
-    """The ``_copy``-th least of the exponential lots of a row's ``_copies``.
+def _draw(holders: DataFrame, keys: Sequence[str], identity: Column, size: int) -> DataFrame:
+    """Draw ``size`` of each group's ``_tickets``: a holder appears once per win, with its ``rank``.
 
-    The gaps between such ordered lots are exponential again, so a row with a billion copies
-    needs only as many draws as it could win.
+    Each ticket has an exponential lot, and the least lots win. The gaps between one holder's
+    ordered lots are exponential again, so a billion tickets need no more than ``size`` of them.
     """
 
     def add_gap(lot: Column, number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_fingerprint", number), 11)
-        return lot - F.ln((bits + 1) / 2**53) / (F.col("_copies") - number + 1)
+        bits = F.shiftrightunsigned(F.xxhash64("_identity", number), 11)
+        return lot - F.ln((bits + 1) / 2**53) / (F.col("_tickets") - number + 1)
 
-    return F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_gap)
+    tickets = (
+        holders.withColumn("_identity", identity)
+        .withColumn("_number", F.explode(F.sequence(F.lit(1), F.least("_tickets", F.lit(size)))))
+        .withColumn("_lot", F.aggregate(F.sequence(F.lit(1), "_number"), F.lit(0.0), add_gap))
+    )
+    return top_per_group(tickets, keys, ["_lot", "_identity"], size)

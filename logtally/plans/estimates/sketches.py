@@ -1,8 +1,9 @@
 """Distinct callers, response-time quantiles and heavy URLs from fixed-size summaries."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import monday_of
@@ -13,6 +14,11 @@ from logtally.sinks.stored_table import StoredTable
 
 # 2^14 registers: at most 8 KB a summary, and a standard error of 0.8%.
 _SKETCH_BITS = 14
+# At most 15,000 kept values, and a rank error of 0.06% with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 5000
+_COUNTERS_PER_FREQUENT_VALUE = 12
+_MERGE_GROUPS = 256
+
 _SUMMARY_FIELDS = {"date": "date", "host": "string", "request_count": "bigint", "sketch": "binary"}
 
 
@@ -47,21 +53,23 @@ class VisitorSummaries:
         )
 
 
-def request_time_quantiles(
-    traffic: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Quantiles of ``request_time`` per host and for all hosts, from mergeable summaries.
+def request_time_quantiles(traffic: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Quantiles of ``request_time`` per host and for all hosts, from KLL sketches.
 
-    Each is a logged value whose rank is off by at most ``rank_error`` of the group's size.
+    Each is a logged value, whose rank is off by less than a thousandth of the group's size.
     """
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("request_time", fractions, round(1 / rank_error))
+    fractions = F.lit([percent / 100 for percent in percents])
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, fractions).cast("array<int>")
+    sketch = F.kll_sketch_agg_bigint("request_time", _QUANTILE_SKETCH_SIZE).alias("sketch")
     return (
         traffic.where(F.col("request_time") >= 0)
+        .groupBy("host", _merge_group())
+        .agg(request_count(), sketch)
         .withColumn("host", F.explode(F.array("host", F.lit(ALL_HOSTS))))
         .groupBy("host")
         .agg(
-            request_count(),
+            *summed("request_count"),
             *(quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
         )
     )
@@ -70,13 +78,11 @@ def request_time_quantiles(
 def heavy_urls(traffic: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The hosts and paths with at least ``min_share`` of all requests.
 
-    A first pass keeps ``2 / min_share`` counters, which is enough not to miss any of them (Karp
-    et al., "A Simple Algorithm for Finding Frequent Elements", 2003). A second pass counts those
-    candidates exactly, and all other URLs as one. The distinct URLs are never held or shuffled.
+    A first pass finds candidates with a fixed number of counters. A second pass counts those
+    exactly, and all other URLs as one. The distinct URLs are never held or shuffled.
     """
     urls = traffic.where(F.isnotnull("path")).withColumn("url", F.xxhash64("host", "path"))
-    candidates = urls.stat.freqItems(["url"], min_share / 2).first()[0]
-    is_candidate = F.col("url").isin(candidates)
+    is_candidate = F.col("url").isin(_frequent_values(urls, "url", min_share))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         urls.groupBy(*(F.when(is_candidate, F.col(name)).alias(name) for name in ("host", "path")))
@@ -85,3 +91,30 @@ def heavy_urls(traffic: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where(F.isnotnull("host"))
         .where(F.col("request_estimate") / F.col("total_count") >= min_share)
     )
+
+
+def _frequent_values(rows: DataFrame, name: str, min_share: float) -> list:
+    """All values with ``min_share`` of the rows, and perhaps some with over three quarters of it.
+
+    A frequent-items sketch never counts too low (Misra and Gries, "Finding Repeated Elements",
+    1982), and with this many counters never much too high. So the list is complete and short.
+    """
+    counters = F.lit(math.ceil(_COUNTERS_PER_FREQUENT_VALUE / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(name), counters).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch")
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
+    frequent = (
+        rows.groupBy(_merge_group())
+        .agg(F.count("*").alias("total"), sketch)
+        # With a constant key, no rows give no group, rather than a merge of no sketches.
+        .groupBy(F.lit("all"))
+        .agg(*summed("total"), merged)
+        .select("total", F.inline_outer(estimates))
+        .where(F.col("count") / F.col("total") >= min_share)
+    )
+    return [row.item for row in frequent.collect()]
+
+
+def _merge_group() -> Column:
+    """Merge the sketches of the reading tasks in groups first, so that no task gets them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -3,46 +3,39 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import from_millis, to_seconds
+from logtally.functions.clock import HOUR_SECONDS, from_millis, to_seconds
 from logtally.functions.http import is_server_error
 from logtally.functions.measures import first_peak, summed, time_range
 from logtally.operators.filters import with_readable_time, with_valid_host
 from logtally.operators.timeline import with_earliest
 from logtally.settings import MONITOR_AGENT
 
-_SLICE_MILLIS = 600_000
-
 
 def peak_concurrency(requests: DataFrame) -> DataFrame:
     """The most requests that each host had in progress at once, and the first such instant.
 
-    A request is logged when it ends, so it ran for ``request_time`` milliseconds before. The
-    sweep over starts and ends runs on ten-minute slices in parallel. Each slice yields its own
-    peak and its net change, and only those are added up along the host.
+    A request ends on the whole second at which it is logged. Within a second the load therefore
+    only rises, up to the last start, and one row per host and second is enough to sweep over.
+    Hours are swept in parallel; only their peaks and net changes are added up along the host.
     """
-    end = to_seconds("timestamp") * 1000
-    start_and_end = F.stack(F.lit(2), end - F.col("request_time"), F.lit(1), end, F.lit(-1))
-    in_slice = Window.partitionBy("host", "slice").orderBy("at")
-    slices = (
-        with_readable_time(with_valid_host(requests).where(F.col("request_time") > 0))
-        .select("host", start_and_end.alias("at", "change"))
-        .groupBy("host", "at")
-        .agg(F.count_if(F.col("change") > 0).alias("request_count"), *summed("change"))
-        .withColumn("slice", F.floor(F.col("at") / _SLICE_MILLIS))
-        .withColumn("level", F.sum("change").over(in_slice))
-        .groupBy("host", "slice")
-        .agg(*summed("request_count", "change"), first_peak("level", "at").alias("peak"))
+    in_hour = Window.partitionBy("host", "hour").orderBy("second")
+    hours = (
+        _starts_and_ends(requests)
+        .withColumn("hour", F.floor(F.col("second") / HOUR_SECONDS))
+        .withColumn("change", F.col("starts") - F.col("ends"))
+        .withColumn("level", F.sum("change").over(in_hour) + F.col("ends"))
+        .groupBy("host", "hour")
+        .agg(*summed("starts", "change"), first_peak("level", "fullest_at").alias("peak"))
     )
-    carried = F.sum("change").over(Window.partitionBy("host").orderBy("slice")) - F.col("change")
+    carried = F.sum("change").over(Window.partitionBy("host").orderBy("hour")) - F.col("change")
+    peak = first_peak("level", "peak.at")
     return (
-        slices.withColumn("level", carried + F.col("peak.height"))
+        hours.withColumn("level", carried + F.col("peak.height"))
         .groupBy("host")
-        .agg(*summed("request_count"), first_peak("level", "peak.at").alias("peak"))
-        .select(
-            "host",
-            "request_count",
-            F.col("peak.height").alias("peak_count"),
-            from_millis("peak.at").alias("peak_at"),
+        .agg(
+            F.sum("starts").alias("request_count"),
+            peak["height"].alias("peak_count"),
+            from_millis(peak["at"]).alias("peak_at"),
         )
     )
 
@@ -67,3 +60,23 @@ def outages(requests: DataFrame, monitor_agent: str = MONITOR_AGENT) -> DataFram
         .agg(*time_range("started_at", "last_failed_at"), *summed("failed_count"))
         .select("host", "started_at", "last_failed_at", "recovered_at", "failed_count")
     )
+
+
+def _starts_and_ends(requests: DataFrame) -> DataFrame:
+    """Per host and second: the requests that start in it, and those that end when it is over.
+
+    ``fullest_at`` is the millisecond of its last start, or its first one if it has none.
+    """
+    start, last_second = F.col("end") - F.col("request_time"), F.col("end") - 1000
+    events = F.stack(F.lit(2), start, F.lit(True), last_second, F.lit(False))
+    return (
+        with_readable_time(with_valid_host(requests).where(F.col("request_time") > 0))
+        .withColumn("end", to_seconds("timestamp") * 1000)
+        .select("host", events.alias("at", "is_start"))
+        .groupBy("host", F.floor(F.col("at") / 1000).alias("second"))
+        .agg(
+            F.count_if("is_start").alias("starts"),
+            F.count_if(~F.col("is_start")).alias("ends"),
+            F.max("at").alias("fullest_at"),
+        )
+    )

@@ -5,12 +5,11 @@ as the history supports. It works on the square roots of the counts, whose noise
 whose mean lies near the median count, the best guess under absolute error.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.measures import request_count
 from logtally.plans.traffic.rhythm import daily_series
 
 # Each week weighs this much of the one after it.
@@ -22,15 +21,15 @@ _MIN_DEVIATION = 0.5
 
 
 def weekly_forecast(
-    traffic: DataFrame, first_day: date, last_day: date, min_days: int = 7
+    counts: DataFrame, first_day: date, last_day: date, min_days: int = 7
 ) -> DataFrame:
     """The ``forecast`` for the seven dates after ``last_day``, learned from the dates up to it.
 
-    Only hosts with requests on ``min_days`` of those dates are forecast.
+    ``counts`` are ``day_counts``. Only hosts used on ``min_days`` of those dates are forecast.
     """
     if (last_day - first_day).days < 6:
         raise ValueError("a forecast needs at least a week to learn from")
-    history = daily_series(traffic, first_day, last_day, min_days).withColumns(
+    history = daily_series(counts, first_day, last_day, min_days).withColumns(
         {
             "root": F.sqrt("request_count"),
             "weeks_ago": F.floor(F.datediff(F.lit(last_day), "date") / 7),
@@ -45,11 +44,9 @@ def weekly_forecast(
     )
 
 
-def with_actual_counts(forecasts: DataFrame, traffic: DataFrame, last_day: date) -> DataFrame:
-    """Add what really happened in the week after ``last_day``, as ``actual_count``."""
-    week = F.col("date").between(last_day + timedelta(1), last_day + timedelta(7))
-    actual = traffic.where(week).groupBy("host", "date").agg(request_count())
-    return forecasts.join(actual, ["host", "date"], "left").select(
+def with_actual_counts(forecasts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add what really happened on each forecast date, as ``actual_count``."""
+    return forecasts.join(counts, ["host", "date"], "left").select(
         *forecasts.columns, F.coalesce("request_count", F.lit(0)).alias("actual_count")
     )
 

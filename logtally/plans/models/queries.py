@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.plans.inputs import archived_requests, archived_traffic
 from logtally.plans.models import clusters, forecast, oddities, robots, routes
+from logtally.plans.traffic.rhythm import day_counts
 from logtally.sources.tables import read_table
+from logtally.workspace import materialized
 
 
 def automated_address_classifier(
@@ -24,9 +26,9 @@ def host_traffic_forecast(
     last_day: date = date(2024, 2, 18),
 ) -> DataFrame:
     """Each host's daily requests in the week after a training period: forecast and actual."""
-    traffic = archived_traffic(spark, data_dir)
-    forecasts = forecast.weekly_forecast(traffic, first_day, last_day)
-    return forecast.with_actual_counts(forecasts, traffic, last_day)
+    counts = materialized(day_counts(archived_traffic(spark, data_dir)))
+    forecasts = forecast.weekly_forecast(counts, first_day, last_day)
+    return forecast.with_actual_counts(forecasts, counts)
 
 
 def host_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT timestamp, nullif(COLUMNS(['remote_ip', 'host', 'path', 'params', 'method', 'protocol']), ''),
+SELECT timestamp,
+    nullif(COLUMNS(['remote_ip', 'host', 'path', 'params', 'method', 'protocol']), ''),
     status, request_time, bytes_sent, nullif(COLUMNS(['user_agent', 'email']), '')
 FROM archive
 WHERE host = 'finance.example.org' AND path = '/OA_HTML/AppsLogin'

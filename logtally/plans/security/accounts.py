@@ -79,9 +79,7 @@ def account_groups(records: DataFrame, max_accounts: int = MAX_ACCOUNTS_PER_ADDR
     A group is named after its least account. Each address is owned by its least account and
     ties the others to that one, so the graph has only accounts, and only those that share.
     """
-    links = materialized(
-        with_group_values(_links(records), ["remote_ip"], users=F.count("*"), owner=F.min("account"))
-    )
+    links = materialized(_links(records))
     usable = F.col("users") <= max_accounts
     ties = links.where(usable).select("account", "owner").toDF("source", "target")
     members = (
@@ -111,7 +109,7 @@ def incident_reach(
 
     place, user = node("address", F.col("remote_ip")), node("account", F.col("account"))
     edges = (
-        with_group_values(_links(records), ["remote_ip"], users=F.count("*"))
+        _links(records)
         .where((F.col("users") <= max_accounts) | (F.col("remote_ip") == address))
         .select(F.stack(F.lit(2), place, user, user, place).alias("source", "target"))
     )
@@ -121,6 +119,7 @@ def incident_reach(
 
 
 def _links(records: DataFrame) -> DataFrame:
-    """The distinct pairs of an account and an address that it has used."""
+    """Each account's addresses, with how many ``users`` they have and their ``owner``."""
     used = signed_in(records.where(F.isnotnull("remote_ip")))
-    return used.select("account", "remote_ip").distinct()
+    links = used.select("account", "remote_ip").distinct()
+    return with_group_values(links, ["remote_ip"], users=F.count("*"), owner=F.min("account"))

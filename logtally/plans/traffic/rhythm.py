@@ -1,11 +1,11 @@
 """Each host's traffic over time. A host's rows here are bounded by the period, not its traffic."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import plus_seconds, wall_clock
+from logtally.functions.clock import HOUR_SECONDS, plus_seconds
 from logtally.functions.columns import evaluated_once
 from logtally.functions.files import file_hour
 from logtally.functions.measures import request_count, summed
@@ -14,20 +14,22 @@ from logtally.workspace import materialized
 _HOURS_PER_WEEK = 7 * 24
 
 
-def daily_series(traffic: DataFrame, first_day: date, last_day: date, min_days: int) -> DataFrame:
-    """A ``request_count`` for every date, for the hosts with requests on ``min_days`` of them."""
-    counts = (
-        traffic.where(F.col("date").between(first_day, last_day))
-        .groupBy("host", "date")
-        .agg(request_count())
+def day_counts(traffic: DataFrame) -> DataFrame:
+    return traffic.groupBy("host", "date").agg(request_count())
+
+
+def daily_series(counts: DataFrame, first_day: date, last_day: date, min_days: int) -> DataFrame:
+    """The ``day_counts`` for every date, of the hosts with requests on ``min_days`` of them."""
+    by_date = F.map_from_entries(F.collect_list(F.struct("date", "request_count")))
+    count = F.coalesce(F.try_element_at("by_date", "date"), F.lit(0))
+    return (
+        counts.where(F.col("date").between(first_day, last_day))
         .groupBy("host")
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "request_count"))).alias("counts"))
-        .where(F.size("counts") >= min_days)
+        .agg(by_date.alias("by_date"))
+        .where(F.size("by_date") >= min_days)
+        .withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .select("host", "date", count.alias("request_count"))
     )
-    count = F.coalesce(F.try_element_at("counts", "date"), F.lit(0))
-    return counts.withColumn(
-        "date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    ).select("host", "date", count.alias("request_count"))
 
 
 def hourly_series(
@@ -52,7 +54,7 @@ def hourly_series(
     )
     files = logged.select("file_name").distinct()
     files = files.withColumn("hour_start", evaluated_once(file_hour()))
-    start = plus_seconds(wall_clock(datetime.combine(first_day, time.min)), F.col("slot") * 3600)
+    start = plus_seconds(F.lit(first_day).cast("timestamp_ntz"), F.col("slot") * HOUR_SECONDS)
     last_24 = Window.partitionBy("host").orderBy("slot").rowsBetween(-23, 0)
     return (
         grid.join(counts, ["host", "slot"], "left")
@@ -81,7 +83,7 @@ def anomalous_days(
     deviation = F.col("request_count") - F.col("usual_count")
     spread = F.greatest(F.median(F.abs(deviation)).over(like_days), F.lit(min_spread))
     return (
-        daily_series(traffic, first_day, last_day, min_days)
+        daily_series(day_counts(traffic), first_day, last_day, min_days)
         .withColumn("weekend", F.weekday("date") >= 5)
         .withColumn("usual_count", F.median("request_count").over(like_days))
         .withColumn("score", deviation / spread)

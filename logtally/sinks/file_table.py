@@ -17,6 +17,7 @@ class FileTable(StoredTable):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days of their files."""
+        self.recover()
         self.overwrite(rows.withColumn("log_date", file_date()))
 
     def replace_files(self, file_names: Collection[str], rows: DataFrame) -> None:

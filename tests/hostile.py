@@ -16,6 +16,7 @@ _ADDRESSES = ("10.6.20.42", "10.6.20.97", "203.0.113.66", *(f"198.51.100.{n}" fo
 _HOSTS = ("www.example.org", "reports.example.org", LOGIN["host"], "ａ.org", "\U0001f600.org")
 _PATHS = ("/", "/a", "/a/", "/a/b", "/a/b/c/d", "/b.css", "/ａ", "/\U0001f600")
 _ACCOUNTS = (None, None, None, "ann@example.org", " ANN@example.org ", "Öz@example.org", "cy@x.org")
+_VERDICTS = (True, False, None)
 _ODD_VALUES = {
     "file_name": (
         *("", "readme", "../../up", "2024/02/", "größe.csv", "__HIVE_D", "20240230", "x3230"),
@@ -84,8 +85,8 @@ def write_hostile_dir(folder: Path, seed: int = 7) -> str:
         ),
         address_labels=_numbered(
             *(
-                (chance.choice(_ADDRESSES), chance.choice((True, False, None)), datetime(2024, 3, d))
-                for d in chance.choices(range(1, 9), k=25)
+                (chance.choice(_ADDRESSES), chance.choice(_VERDICTS), datetime(2024, 3, day))
+                for day in chance.choices(range(1, 9), k=25)
             )
         ),
     )
@@ -152,7 +153,8 @@ def _damaged(chance: random.Random, row: dict) -> str:
 
 
 def _uploads(chance: random.Random, file_names: list[str]) -> list[tuple]:
-    times = [datetime(2024, 2, 26, 5) + timedelta(day, late) for day in range(16) for late in (0, 1)]
+    first_audit = datetime(2024, 2, 26, 5)
+    times = [first_audit + timedelta(day, late) for day in range(16) for late in (0, 1)]
     names = [*file_names, "2024030713.nginx.access.csv"]
     return _numbered(
         *((name, chance.choice(times)) for name in names for _ in range(chance.randrange(4)))

@@ -4,8 +4,16 @@ import pytest
 
 from logtally import cli
 from logtally.catalog import QUERIES
-from tests.builders import LOGIN, NOON, at, file_of, record, report_rows
-from tests.builders import write_data_dir, write_log_files
+from tests.builders import (
+    LOGIN,
+    NOON,
+    at,
+    file_of,
+    record,
+    report_rows,
+    write_data_dir,
+    write_log_files,
+)
 
 WINDOW = "--start 2024030100 --end 2024030123"
 DAYS = "--first-day 2024-03-01 --last-day 2024-03-01"
@@ -110,4 +118,5 @@ def test_a_bad_hour_is_refused_before_anything_is_written(run, tmp_path, capsys)
 
 
 def test_every_query_is_listed_with_its_purpose(run):
-    assert dict(line.split(maxsplit=1) for line in run("list").splitlines()).keys() == QUERIES.keys()
+    purposes = dict(line.split(maxsplit=1) for line in run("list").splitlines())
+    assert purposes.keys() == QUERIES.keys()

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.plans.estimates import queries, sketches
 from logtally.schema import LOG_COLUMNS
@@ -73,3 +74,17 @@ def test_a_heavy_url_is_found_behind_a_flood_of_rare_ones(spark):
     paths = ["/heavy"] * 10 + ["/nearly"] * 9 + [f"/{number}" for number in range(4981)]
     found = sketches.heavy_urls(traffic_of(spark, [record(path=path) for path in paths]))
     assert rows_of(found) == [("www.example.org", "/heavy", 10, 5000)]
+
+
+def test_the_sketches_hold_when_they_have_to_forget_most_values(spark):
+    number = F.col("id")
+    path = F.when(number < 400, "/heavy").when(number < 799, "/nearly")
+    traffic = spark.range(200_000, numPartitions=5).select(
+        F.lit("a.org").alias("host"),
+        path.otherwise(number.cast("string")).alias("path"),
+        number.cast("int").alias("request_time"),
+    )
+    assert rows_of(sketches.heavy_urls(traffic)) == [("a.org", "/heavy", 400, 200_000)]
+    for _, count, *quantiles in rows_of(sketches.request_time_quantiles(traffic)):
+        assert count == 200_000
+        assert quantiles == pytest.approx([100_000, 180_000, 198_000], abs=0.001 * count)

@@ -17,7 +17,8 @@ from tests.compare import rows_of
 
 def evaluate(spark, field: str, values, expression: Column) -> dict:
     """The expression's result for each value of the one input column."""
-    return dict(rows_of(frame(spark, field, [(value,) for value in values]).select("*", expression)))
+    rows = frame(spark, field, [(value,) for value in values])
+    return dict(rows_of(rows.select("*", expression)))
 
 
 def test_hourly_names_agree_with_the_calendar(spark):
@@ -67,7 +68,8 @@ def test_any_day_comes_back_from_its_folder_name(spark):
 
 def test_only_plain_ipv4_addresses_have_a_number(spark):
     plain = ["0.0.0.0", "10.6.20.42", "128.0.0.1", "255.255.255.255"]
-    others = ["010.6.20.42", " 1.1.1.1", "1.1.1.1\n", "256.1.1.1", "1.2.3", "1.2.3.4.5", "::1", None]
+    others = ["010.6.20.42", " 1.1.1.1", "1.1.1.1\n", "256.1.1.1"]
+    others += ["1.2.3", "1.2.3.4.5", "::1", None]
     numbers = {text: int(ipaddress.ip_address(text)) for text in plain} | dict.fromkeys(others)
     assert evaluate(spark, "ip string", numbers, network.ipv4_number("ip")) == numbers
 
@@ -98,7 +100,10 @@ def test_the_first_kind_of_agent_that_applies_wins(spark):
     ("noise", "kept"),
     [
         (Noise(("scanner",), ("monitor",)), ["person"]),
-        (Noise(("scanner",), ("monitor",), keep_unknown=True), ["no address", "no agent", "person"]),
+        (
+            Noise(("scanner",), ("monitor",), keep_unknown=True),
+            ["no address", "no agent", "person"],
+        ),
         (Noise(), ["person", "probe", "scan"]),
     ],
 )

@@ -46,7 +46,8 @@ def test_relative_windows_end_with_the_last_full_hour():
     now = datetime(2024, 3, 10, 18, 20)
     assert bounds(HourWindow.last_hours(312, now)) == ("2024022618", "2024031017", 312)
     assert bounds(HourWindow.last_days(1, now=now)) == ("2024030918", "2024031017", 24)
-    assert bounds(HourWindow.last_days(2, date(2024, 3, 1), now)) == ("2024022800", "2024022923", 48)
+    before_march = HourWindow.last_days(2, date(2024, 3, 1), now)
+    assert bounds(before_march) == ("2024022800", "2024022923", 48)
     with pytest.raises(ValueError, match="at least one hour"):
         HourWindow.last_hours(0, now)
 

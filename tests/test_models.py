@@ -9,6 +9,7 @@ from statistics import fmean
 import pytest
 
 from logtally.plans.models import clusters, forecast, oddities, queries, robots, routes
+from logtally.plans.traffic.rhythm import day_counts
 from tests.builders import NOON, at, frame, record, requests_of, traffic_of
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
@@ -48,7 +49,8 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, scale):
     counted = sql_rows("SELECT host, date, count(*) FROM traffic GROUP BY ALL", sample_dir(scale))
     counts = {(host, day): count for host, day, count in counted}
     error = naive_error = 0
-    for host, day, guess, actual in rows_of(queries.host_traffic_forecast(spark, sample_dir(scale))):
+    forecasts = queries.host_traffic_forecast(spark, sample_dir(scale))
+    for host, day, guess, actual in rows_of(forecasts):
         assert actual == counts.get((host, day), 0) and 0 <= guess < math.inf
         error += abs(guess - actual)
         naive_error += abs(counts.get((host, day - timedelta(7)), 0) - actual)
@@ -65,7 +67,8 @@ def test_the_forecast_keeps_the_week_and_ignores_spikes_launches_and_the_future(
         for day, count in enumerate(counts)
         for _ in range(count)
     ]
-    found = forecast.weekly_forecast(traffic_of(spark, records), monday.date(), date(2024, 1, 28))
+    counts = day_counts(traffic_of(spark, records))
+    found = forecast.weekly_forecast(counts, monday.date(), date(2024, 1, 28))
     assert [guess for *_, guess in rows_of(found)] == pytest.approx(steady[:7] * 2, rel=0.1)
 
 
@@ -116,9 +119,8 @@ def test_ids_and_names_become_placeholders_but_fixed_pages_and_guesses_do_not(sp
 
 def test_routes_account_for_every_request_in_far_fewer_rows(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
-    [(requests, paths)] = sql_rows(
-        "SELECT count(*), count(DISTINCT (host, path)) FROM traffic WHERE path IS NOT NULL", data_dir
-    )
+    statement = "SELECT count(*), count(DISTINCT (host, path)) FROM traffic WHERE path IS NOT NULL"
+    [(requests, paths)] = sql_rows(statement, data_dir)
     found = queries.path_template_discovery(spark, data_dir).collect()
     assert sum(route.request_count for route in found) == requests
     assert sum(route.path_count for route in found) == paths

@@ -184,10 +184,12 @@ def test_an_address_gets_its_most_specific_block(spark, chance):
     assert dict(rows_of(found.select("remote_ip", "block.block_id"))) == expected
 
 
-def test_a_sample_is_uniform_over_rows_and_their_copies(spark):
+@pytest.mark.parametrize("buckets", [3, 2048])
+def test_a_sample_is_uniform_over_rows_and_their_copies(spark, buckets):
     copies = {0: 20, 1: 3, **dict.fromkeys(range(2, 9), 1)}
     rows = [(key, value) for key in range(2000) for value in Counter(copies).elements()]
-    drawn = rows_of(sample_per_group(frame(spark, "key int, value int", rows), ["key"], 6, seed=1))
+    table = frame(spark, "key int, value int", rows)
+    drawn = rows_of(sample_per_group(table, ["key"], size=6, seed=1, buckets=buckets))
     assert Counter((key, size) for key, _, size in drawn) == {(key, 30): 6 for key in range(2000)}
     assert Counter(row[:2] for row in drawn) <= Counter(rows)
     expected = {value: 2000 * 6 * count / 30 for value, count in copies.items()}

@@ -51,7 +51,8 @@ def test_each_malformed_line_gets_its_first_reason(spark):
     reasons = {
         good: None,
         "," * 11: None,
-        csv_line(record(timestamp="junk", status="+200", request_time="-0", bytes_sent="007")): None,
+        csv_line(record(timestamp="junk")): None,
+        csv_line(record(status="+200", request_time="-0", bytes_sent="007")): None,
         csv_line(record(request_time=-(2**31), bytes_sent=2**31 - 1)): None,
         good + ",": "field_count",
         good[:-1]: "field_count",

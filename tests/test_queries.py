@@ -24,12 +24,13 @@ def data_dirs(sample_dir, hostile_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dirs, request):
-    """The results that the selected tests ask for. Small jobs mostly wait, so several run at once."""
+    """The results for the selected tests. Small jobs mostly wait, so several run at once."""
 
     def run(name, data):
         return QUERIES[name](spark, data_dirs[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.parent is request.node]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

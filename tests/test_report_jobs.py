@@ -99,8 +99,8 @@ def test_daily_audits_catch_up_and_redo_what_a_stop_left_half_written(spark, tmp
 
 
 def test_every_target_gets_a_report_and_a_clean_list_of_recipients(spark, tmp_path):
-    targets = [("busy", *LOGIN.values(), " a@x.org,,a@x.org,b@x.org"), ("idle", "a.org", None, None)]
-    targets = frame(spark, "audit_targets", targets)
+    pages = [("busy", *LOGIN.values(), " a@x.org,,a@x.org,b@x.org"), ("idle", "a.org", None, None)]
+    targets = frame(spark, "audit_targets", pages)
     requests = requests_of(spark, [record(at(9), **LOGIN), record(**LOGIN), record(host="a.org")])
     audits.audit_all_targets(requests, targets, str(tmp_path))
     busy, idle = sorted(audits.audit_all_targets(requests, targets, str(tmp_path)).collect())
