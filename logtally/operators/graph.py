@@ -81,19 +81,20 @@ def _rank_steps(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame
         links = lookup(links, numbers, ["graph", end]).withColumn(end, F.col("id")).drop("id")
     links = materialized(links.drop("graph"))
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    followed = lookup(links, outgoing, ["source"]).select(
+    along_links = lookup(links, outgoing, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("rate")
     )
-    places = nodes.select(F.col("id").alias("source"), "pool", "size")
+
+    arriving = along_links.groupBy("target").sum("rate").toDF("id", "arriving")
+    nodes = nodes.join(outgoing.toDF("id", "outgoing"), "id", "left")
+    node, pool, size = F.col("id"), F.col("pool"), F.col("size")
     unfollowed = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
-    source, pool, size = F.col("source"), F.col("pool"), F.col("size")
-    into_pool = places.join(outgoing, "source", "left").select(
-        F.stack(F.lit(2), source, pool, unfollowed, pool, pool, unfollowed / size)
+    within_pool = nodes.groupBy(pool, pool.alias("target")).agg(F.sum(unfollowed / size))
+    # A node that no link leads to never holds score of its own, and needs no steps.
+    to_and_from_pool = nodes.join(arriving, "id").select(
+        F.stack(F.lit(2), node, pool, unfollowed, pool, node, F.col("arriving") / size)
     )
-    arriving = followed.groupBy(F.col("target").alias("source")).agg(F.sum("rate").alias("rate"))
-    from_pool = places.join(arriving, "source").select(pool, source, F.col("rate") / size)
-    pooled = into_pool.toDF(*followed.columns).groupBy("source", "target").sum("rate")
-    return followed.union(pooled).union(from_pool)
+    return along_links.union(within_pool).union(to_and_from_pool)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

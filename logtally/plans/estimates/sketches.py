@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logtally.functions.clock import monday_of
 from logtally.functions.columns import labelled
 from logtally.functions.measures import request_count, summed
-from logtally.plans.traffic.volume import ALL_HOSTS
+from logtally.schema import ALL_HOSTS
 from logtally.sinks.stored_table import StoredTable
 
 # 2^14 registers: at most 8 KB a summary, and a standard error of 0.8%.

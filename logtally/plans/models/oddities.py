@@ -8,27 +8,28 @@ values, so a model has a bounded size and most requests collapse into a few patt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import labelled
 from logtally.functions.http import agent_kind
 from logtally.functions.measures import request_count, summed
 from logtally.operators.joins import lookup
 from logtally.operators.ranking import top_per_group
+from logtally.schema import ALL_HOSTS
 from logtally.workspace import materialized
 
 _METHODS = ("GET", "HEAD", "POST", "PUT", "PATCH", "DELETE", "OPTIONS")
 _PROTOCOLS = ("HTTP/1.0", "HTTP/1.1", "HTTP/2.0", "HTTP/3.0")
 _EXAMPLE = ("timestamp", "remote_ip", "method", "path", "params", "status", "user_agent")
 _ENDING_BUCKETS = 64
-# A host's histograms start out as this many requests like those of all hosts together.
-_PRIOR_REQUESTS = 20
 
 
-def unusual_requests(traffic: DataFrame, size: int = 20) -> DataFrame:
+def unusual_requests(traffic: DataFrame, size: int = 20, min_requests: int = 50) -> DataFrame:
     """Each host's most unusual patterns of request, ranked, each shown by its earliest request.
 
     ``score`` adds up, over the traits, how many halvings rarer the request's value is on this
     host than the host's most common one; a wholly typical request has 0. ``reason`` names the
     trait that adds the most, and ``request_count`` is how many requests share the pattern.
+
+    A host with fewer than ``min_requests`` has no normal of its own. Its ``baseline`` is '*', the
+    requests of all hosts together.
     """
     traits = _traits()
     patterns = materialized(
@@ -36,16 +37,21 @@ def unusual_requests(traffic: DataFrame, size: int = 20) -> DataFrame:
             request_count(), F.min(F.struct(*_EXAMPLE)).alias("example")
         )
     )
-    rarities = [F.col("model")[name][F.col("values")[index]] for index, name in enumerate(traits)]
-    rarest = F.array_position("rarities", F.array_max("rarities")).cast("int")
+    busy_hosts = patterns.groupBy("host").agg(*summed("request_count"))
+    busy_hosts = busy_hosts.where(F.col("request_count") >= min_requests)
+    baselines = materialized(busy_hosts.select("host", F.col("host").alias("baseline")))
+    patterns = lookup(patterns, baselines, ["host"]).fillna(ALL_HOSTS, "baseline")
+
+    rarities = [F.col("model")[index][F.col("values")[index]] for index in range(len(traits))]
     scored = (
-        lookup(patterns, _models(patterns, list(traits)), ["host"])
-        .select("host", "request_count", "example", F.array(*rarities).alias("rarities"))
+        lookup(patterns, materialized(_models(patterns)), ["baseline"])
+        .withColumn("rarities", F.array(*rarities))
         .withColumn("score", sum(F.col("rarities")[index] for index in range(len(traits))))
     )
+    rarest = F.array_position("rarities", F.array_max("rarities")).cast("int")
     reason = F.when(F.col("score") > 0, F.element_at(F.lit(list(traits)), rarest))
     return top_per_group(scored, ["host"], [F.desc("score"), "example", "rarities"], size).select(
-        "host", "rank", "score", reason.alias("reason"), "request_count", "example.*"
+        "host", "rank", "score", reason.alias("reason"), "baseline", "request_count", "example.*"
     )
 
 
@@ -78,28 +84,19 @@ def _traits() -> dict[str, Column]:
     return {trait: F.coalesce(value.cast("int"), F.lit(-1)) for trait, value in traits.items()}
 
 
-def _models(patterns: DataFrame, traits: list[str]) -> DataFrame:
-    """Each host's ``model``: a map from trait to value to that value's rarity in bits."""
-    values = labelled(**{name: F.col("values")[index] for index, name in enumerate(traits)})
-    counts = materialized(
-        patterns.select("host", "request_count", F.explode(values).alias("trait", "value"))
-        .groupBy("host", "trait", "value")
-        .agg(*summed("request_count"))
-    )
+def _models(patterns: DataFrame) -> DataFrame:
+    """Each baseline's ``model``: a map from a trait's position to value to rarity in bits."""
     count = F.col("request_count")
-    overall = (
-        counts.groupBy("trait", "value")
-        .agg(*summed("request_count"))
-        .withColumn("share", count / F.sum(count).over(Window.partitionBy("trait")))
-        .drop("request_count")
-    )
-    smoothed = count + _PRIOR_REQUESTS * F.col("share")
-    most_common = F.max(smoothed).over(Window.partitionBy("host", "trait"))
+    most_common = F.max(count).over(Window.partitionBy("baseline", "trait"))
+    own_and_shared = F.array_distinct(F.array("baseline", F.lit(ALL_HOSTS)))
     return (
-        lookup(counts, overall, ["trait", "value"])
-        .withColumn("rarity", F.log2(most_common / smoothed))
-        .groupBy("host", "trait")
+        patterns.withColumn("baseline", F.explode(own_and_shared))
+        .select("baseline", count, F.posexplode("values").alias("trait", "value"))
+        .groupBy("baseline", "trait", "value")
+        .agg(*summed("request_count"))
+        .withColumn("rarity", F.log2(most_common / count))
+        .groupBy("baseline", "trait")
         .agg(F.map_from_entries(F.collect_list(F.struct("value", "rarity"))).alias("rarities"))
-        .groupBy("host")
+        .groupBy("baseline")
         .agg(F.map_from_entries(F.collect_list(F.struct("trait", "rarities"))).alias("model"))
     )

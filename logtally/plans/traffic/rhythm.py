@@ -96,12 +96,15 @@ def quiet_hours(traffic: DataFrame, first_day: date, last_day: date, hours: int
     """Each host's quietest stretch of the week, the earliest if several are level.
 
     ``weekday`` (1 is Monday) and ``hour`` give its start. It may wrap from Sunday into Monday.
+    A stretch is quieter than the one before only if it has just left requests behind. So only
+    those starts are tried, with the week's first, and a rarely used host costs next to nothing.
     """
-    slots = F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))
-    week = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("counts", slot), F.lit(0)))
+    after_requests = F.transform(F.map_keys("counts"), lambda slot: (slot + 1) % _HOURS_PER_WEEK)
+    starts = F.array_prepend(after_requests, 0)
 
     def stretch(start: Column) -> Column:
-        counts = (F.get("week", (start + step) % _HOURS_PER_WEEK) for step in range(hours))
+        slots = ((start + step) % _HOURS_PER_WEEK for step in range(hours))
+        counts = (F.coalesce(F.try_element_at("counts", slot), F.lit(0)) for slot in slots)
         return F.struct(sum(counts).alias("count"), start.alias("start"))
 
     start = F.col("quietest.start")
@@ -114,8 +117,7 @@ def quiet_hours(traffic: DataFrame, first_day: date, last_day: date, hours: int
             F.map_from_entries(F.collect_list(F.struct("slot", "request_count"))).alias("counts"),
             *summed("request_count"),
         )
-        .withColumn("week", evaluated_once(week))
-        .withColumn("quietest", F.array_min(F.transform(slots, stretch)))
+        .withColumn("quietest", F.array_min(F.transform(starts, stretch)))
         .select(
             "host",
             (F.floor(start / 24) + 1).cast("int").alias("weekday"),

@@ -12,11 +12,10 @@ from logtally.functions.measures import request_count, summed
 from logtally.operators.filters import with_readable_time
 from logtally.operators.joins import lookup
 from logtally.operators.ranking import top_per_group
+from logtally.schema import ALL_HOSTS
 from logtally.settings import HOUSE_NOISE, Noise
 from logtally.workspace import materialized
 
-ALL_HOSTS = "*"
-
 
 def counts_rollup(traffic: DataFrame) -> DataFrame:
     """Counts by hour, day, month and overall, per host and for all hosts.
@@ -25,7 +24,7 @@ def counts_rollup(traffic: DataFrame) -> DataFrame:
     """
     day = F.col("date").cast("string")
     periods = labelled(
-        hour=F.format_string("%s %02d", day, "hour"),
+        hour=F.concat_ws(" ", day, F.lpad("hour", 2, "0")),
         day=day,
         month=F.substring_index(day, "-", 2),
         all=F.lit("all"),

@@ -32,6 +32,9 @@ NUMBER_COLUMNS = tuple(name for name, kind in RECORD_FIELDS.items() if kind == "
 # An hourly file is named by its hour, yyyyMMddHH, and this ending.
 FILE_SUFFIX = ".nginx.access.csv"
 
+# The host of a result row that covers all hosts. No valid host looks like it.
+ALL_HOSTS = "*"
+
 
 def ddl(fields: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a schema for Spark's readers."""

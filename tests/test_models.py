@@ -140,3 +140,10 @@ def test_a_request_is_unusual_by_the_standard_of_its_own_host(spark):
         ("www.example.org", 3, "GET", False),
     ]
     assert found[2].reason == "method"
+
+
+def test_a_rarely_used_host_is_judged_by_all_hosts_together(spark):
+    records = [record()] * 64 + [record(host="rare.org", method="TRACE")]
+    [rare, _] = sorted(oddities.unusual_requests(traffic_of(spark, records)).collect())
+    assert (rare.host, rare.baseline, rare.reason) == ("rare.org", "*", "method")
+    assert rare.score == pytest.approx(6)
