@@ -107,9 +107,7 @@ def all_audits(
 ) -> None:
     """Publish an audit of every page in the table audit_targets, and list its recipients."""
     requests = hourly_requests(read_lines(spark, logs), HourWindow.between(start, end))
-    targets = read_table(spark, data, "audit_targets")
-    for report in audits.audit_all_targets(requests, targets, out).toLocalIterator():
-        print(f"{report.row_count} rows in {report.location} for: {','.join(report.recipients)}")
+    _tell(audits.audit_all_targets(requests, read_table(spark, data, "audit_targets"), out))
 
 
 def all_hosts(

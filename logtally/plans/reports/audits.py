@@ -14,7 +14,7 @@ from logtally.operators.joins import lookup
 from logtally.plans.reports.contents import TIME_ORDER
 from logtally.schema import LOG_COLUMNS, REQUEST_FIELDS, ddl
 from logtally.settings import FINANCE_LOGIN, LoginPage
-from logtally.sinks.csv_reports import read_csv, write_reports
+from logtally.sinks.csv_reports import Report, read_csv, write_report, write_reports
 from logtally.sinks.ledger import Ledger
 from logtally.sources.log_files import hourly_requests
 from logtally.sources.uploads import first_uploads
@@ -70,18 +70,20 @@ def audited_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
     return requests.join(targets.select("audit_name", "host", "path"), ["host", "path"])
 
 
-def audit_all_targets(requests: DataFrame, targets: DataFrame, out_dir: str) -> DataFrame:
-    """Store one report per audit target, all in one pass over the requests.
+def audit_all_targets(requests: DataFrame, targets: DataFrame, out_dir: str) -> Report:
+    """Store one report per audit target, all in one pass over the requests, and a list of them.
 
-    Returns ``audit_name``, ``recipients`` (a clean array), ``row_count`` and ``location`` of
-    each report, which is all that a mailer needs. Nothing is sent.
+    The list has each report's ``audit_name``, ``row_count``, ``location`` and ``recipients``
+    (without blanks and repeats), which is all that a mailer needs. Nothing is sent.
     """
     report = safe_name("audit_name").alias("report")
-    addresses = F.transform(F.split(F.coalesce("recipients", F.lit("")), ","), lambda a: F.trim(a))
-    recipients = F.array_distinct(F.array_remove(addresses, "")).alias("recipients")
+    addresses = F.transform(F.split("recipients", ","), lambda address: F.trim(address))
+    recipients = F.array_join(F.array_distinct(F.array_remove(addresses, "")), ",")
     rows = audited_requests(requests, targets).select(report, *LOG_COLUMNS)
-    reports = targets.select(report, "audit_name", recipients)
-    return write_reports(rows, join(out_dir, "audits"), reports, TIME_ORDER).drop("report")
+    reports = targets.select(report, "audit_name", recipients.alias("recipients"))
+    written = write_reports(rows, join(out_dir, "audits"), reports, TIME_ORDER)
+    notices = written.select("audit_name", "row_count", "location", "recipients")
+    return write_report(notices, out_dir, "audit_notices.csv", ["audit_name"])
 
 
 def read_target_audits(targets: DataFrame, out_dir: str) -> DataFrame:

@@ -108,8 +108,9 @@ def login_audit_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_audit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is to be told of which stored audit report, and how many requests it lists."""
     targets, out_dir = read_table(spark, data_dir, "audit_targets"), run_folder(spark, "reports")
-    reports = audits.audit_all_targets(_recent_requests(spark, data_dir), targets, out_dir)
-    return reports.select("audit_name", F.explode("recipients").alias("recipient"), "row_count")
+    notices = audits.audit_all_targets(_recent_requests(spark, data_dir), targets, out_dir)
+    recipient = F.explode(F.split("recipients", ",")).alias("recipient")
+    return notices.read().fillna("", "audit_name").select("audit_name", recipient, "row_count")
 
 
 def login_audit_missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

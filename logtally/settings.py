@@ -1,5 +1,6 @@
 """What differs from one organisation to the next. Every job takes these as arguments."""
 
+import re
 from dataclasses import dataclass
 
 
@@ -24,6 +25,10 @@ class LoginPage:
     host: str
     path: str
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", self.audit_name):
+            raise ValueError(f"{self.audit_name!r} cannot name a stored audit")
+
 
 # The house vulnerability scanner, the uptime monitor and the finance system's login page.
 SCANNER_ADDRESS = "10.6.20.97"

@@ -13,6 +13,8 @@ from logtally.schema import FILE_SUFFIX
 
 HOUR = timedelta(hours=1)
 
+_MAX_LISTED_HOURS = 100 * 24
+
 
 def parse_hour(key: str) -> datetime:
     """The start of the hour ``yyyyMMddHH``. Raises ``ValueError`` unless it is a real hour."""
@@ -29,6 +31,10 @@ def format_hour(hour: datetime) -> str:
     return f"{hour.year:04}{hour:%m%d%H}"
 
 
+def file_of_hour(hour: datetime) -> str:
+    return format_hour(hour) + FILE_SUFFIX
+
+
 def hour_of_file(file_name: str) -> datetime | None:
     """The start of an hourly file's hour, or ``None`` for any other name."""
     if not file_name.endswith(FILE_SUFFIX):
@@ -92,10 +98,12 @@ class HourWindow:
     def holds_file(self) -> Column:
         """Whether ``file_name`` is one of the window's files.
 
-        Hourly names sort by time, so this is a range of text, which Spark applies to file
-        listings and to Parquet statistics before it reads anything.
+        Spark applies this to file listings and to Parquet statistics before it reads anything,
+        and again to every row. Looking a name up is much cheaper than checking its calendar, so
+        only a window too long to list is a range of valid names.
         """
-        names = F.col("file_name").between(
-            self.start_hour + FILE_SUFFIX, self.end_hour + FILE_SUFFIX
-        )
-        return names & is_hourly()
+        in_range = F.col("file_name").between(file_of_hour(self.first), file_of_hour(self.last))
+        if self.hour_count > _MAX_LISTED_HOURS:
+            return in_range & is_hourly()
+        hours = (self.first + number * HOUR for number in range(self.hour_count))
+        return in_range & among_files(map(file_of_hour, hours))

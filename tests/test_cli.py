@@ -70,7 +70,7 @@ def test_a_report_command_tells_where_its_report_is(run, command, column, value)
 )
 def test_the_commands_for_many_reports(run, tmp_path, command):
     run(command + " --logs {logs} --out {out}")
-    [part] = (tmp_path / "out").rglob("part-*.csv")
+    [part] = (tmp_path / "out").rglob("report=*/part-*.csv")
     assert len(report_rows(part.parent)) == 1
 
 

@@ -66,10 +66,11 @@ def test_the_file_and_not_the_time_puts_a_request_into_the_window(spark, tmp_pat
     assert rows_of(requests.select("path")) == [("/late",), ("/on-time",)]
 
 
-def test_files_outside_the_window_are_never_opened(spark, tmp_path):
+@pytest.mark.parametrize("end_hour", ["2024030223", "2100010100"])
+def test_files_outside_the_window_are_never_opened(spark, tmp_path, end_hour):
     stray = "2024030124" + FILE_SUFFIX
     folder = write_log_files(tmp_path, [record(), record(at(-1)), record(file_name=stray)])
-    requests = read_access_log(spark, folder, "2024030112", "2024030223")
+    requests = read_access_log(spark, folder, "2024030112", end_hour)
     # The folder is listed by now, so opening either of these files would fail the job.
     (tmp_path / file_of(at(-1))).unlink()
     (tmp_path / stray).unlink()

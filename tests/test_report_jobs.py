@@ -103,10 +103,10 @@ def test_every_target_gets_a_report_and_a_clean_list_of_recipients(spark, tmp_pa
     targets = frame(spark, "audit_targets", pages)
     requests = requests_of(spark, [record(at(9), **LOGIN), record(**LOGIN), record(host="a.org")])
     audits.audit_all_targets(requests, targets, str(tmp_path))
-    busy, idle = sorted(audits.audit_all_targets(requests, targets, str(tmp_path)).collect())
-    assert (busy.recipients, idle.recipients) == (["a@x.org", "b@x.org"], [])
-    assert column(busy.location, "timestamp") == [str(NOON), str(at(9))]
-    assert report_parts(idle.location) == [[list(LOG_COLUMNS)]]
+    busy, idle = report_rows(audits.audit_all_targets(requests, targets, str(tmp_path)).location)
+    assert (busy["recipients"], idle["recipients"]) == ("a@x.org,b@x.org", "")
+    assert column(busy["location"], "timestamp") == [str(NOON), str(at(9))]
+    assert report_parts(idle["location"]) == [[list(LOG_COLUMNS)]]
 
 
 def test_queued_runs_get_the_reports_that_their_jobs_would_write_alone(spark, tmp_path):
