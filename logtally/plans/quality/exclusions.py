@@ -16,10 +16,11 @@ RULE_FIELDS = ("remote_ip", "user_agent")
 
 def exclusion_funnel(requests: DataFrame, noise: Noise = HOUSE_NOISE) -> DataFrame:
     """Per day of the file names: how many requests each exclusion takes, and how many count."""
+    strict = F.lit(not noise.keep_unknown)
     outcome = (
-        F.when(F.isnull("remote_ip"), "null_ip")
+        F.when(strict & F.isnull("remote_ip"), "null_ip")
         .when(F.col("remote_ip").isin(list(noise.addresses)), "scanner")
-        .when(F.isnull("user_agent"), "null_agent")
+        .when(strict & F.isnull("user_agent"), "null_agent")
         .when(F.col("user_agent").isin(list(noise.agents)), "monitor")
         .when(F.isnull("host"), "null_host")
         .when(~has_valid_host(), "junk_host")

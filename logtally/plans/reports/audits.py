@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import date_of, hour_key, hours_after_day
+from logtally.functions.clock import date_of, hours_after_day
 from logtally.functions.files import file_date, file_day, safe_name
 from logtally.functions.http import is_page
 from logtally.functions.measures import time_range
@@ -16,6 +16,7 @@ from logtally.schema import LOG_COLUMNS, REQUEST_FIELDS, ddl
 from logtally.settings import FINANCE_LOGIN, LoginPage
 from logtally.sinks.csv_reports import Report, read_csv, write_report, write_reports
 from logtally.sinks.ledger import Ledger
+from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_requests
 from logtally.sources.uploads import first_uploads
 from logtally.storage import join
@@ -42,24 +43,13 @@ def run_daily_audits(
     folder = join(out_dir, page.audit_name, "daily")
     ledger = Ledger(spark, join(folder, "ledger"), _DAILY_LEDGER)
 
-    def hours_of(day: Column) -> tuple[Column, Column]:
-        return F.concat(day, F.lit("00")), F.concat(day, F.lit("23"))
-
-    midnight = F.date_add(F.lit(first_day), F.col("id").cast("int")).cast("timestamp_ntz")
-    hours = hours_of(file_day(hour_key(midnight)))
-    days = (
-        spark.range(max(0, (last_day - first_day).days + 1), numPartitions=1)
-        .select(*hours, audit_report_name(page, *hours))
-        .toDF("start_hour", "end_hour", "report")
-    )
+    days = _days(spark, first_day, last_day).select("day", *_daily_report(page, F.col("day")))
     pending = days.join(ledger.entries(), "start_hour", "left_anti")
-    pending_days = [row[0] for row in pending.select(file_day("start_hour")).collect()]
-    if pending_days:
-        rows = (
-            hourly_requests(lines.where(file_day().isin(pending_days)), mention=page.path)
-            .where(is_page(page))
-            .select(audit_report_name(page, *hours_of(file_day())).alias("report"), *LOG_COLUMNS)
-        )
+    if pending_days := [row.day for row in pending.collect()]:
+        span = HourWindow.between(min(pending_days) + "00", max(pending_days) + "23")
+        *_, report = _daily_report(page, file_day())
+        requests = hourly_requests(lines.where(file_day().isin(pending_days)), span, page.path)
+        rows = requests.where(is_page(page)).select(report, *LOG_COLUMNS)
         times = time_range("first_time", "last_time")
         ledger.record(write_reports(rows, join(folder, "reports"), pending, TIME_ORDER, times))
     return ledger.entries().join(days, "start_hour", "left_semi")
@@ -113,3 +103,17 @@ def missed_requests(
         .where(F.isnotnull("reason"))
         .select("file_name", "timestamp", "remote_ip", "email", "reason", "first_uploaded_at")
     )
+
+
+def _days(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
+    """Each ``day`` of a period, as ``yyyyMMdd``."""
+    numbers = spark.range(max(0, (last_day - first_day).days + 1), numPartitions=1)
+    day = F.date_add(F.lit(first_day), F.col("id").cast("int")).cast("string")
+    return numbers.select(F.replace(day, F.lit("-")).alias("day"))
+
+
+def _daily_report(page: LoginPage, day: Column) -> list[Column]:
+    """The ``start_hour``, the ``end_hour`` and the ``report`` name of a day's audit."""
+    start, end = F.concat(day, F.lit("00")), F.concat(day, F.lit("23"))
+    report = audit_report_name(page, start, end)
+    return [start.alias("start_hour"), end.alias("end_hour"), report.alias("report")]

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.sinks.appending import append_parquet
 from logtally.storage import Storage
 
 
@@ -21,4 +22,4 @@ class Ledger:
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
     def record(self, entries: DataFrame) -> None:
-        entries.hint("rebalance").write.mode("append").parquet(self.folder)
+        append_parquet(entries.hint("rebalance").write, self.folder)

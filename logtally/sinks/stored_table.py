@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.schema import ddl
+from logtally.sinks.appending import append_parquet
 from logtally.storage import Storage, join
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,7 +61,7 @@ class StoredTable:
         return {row[0] for row in values.select(values[0].cast("string")).collect()}
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.location)
+        append_parquet(self._writer(rows), self.location)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the content of their partitions; listed ones without rows become empty.
@@ -87,9 +88,8 @@ class StoredTable:
         """
         number = self.recover()
         with self._storage.scratch(self.folder) as scratch:
-            staged = join(scratch, "rows")
-            change(self.read(partitions)).select(*self.fields).write.parquet(staged)
-            note = {"rows": staged, "partitions": sorted(partitions)}
+            change(self.read(partitions)).select(*self.fields).write.parquet(join(scratch, "rows"))
+            note = {"scratch": scratch.rpartition("/")[2], "partitions": sorted(partitions)}
             self._storage.write_marker(self._marker(number, "staged"), json.dumps(note))
             self._publish(number)
 
@@ -141,7 +141,7 @@ class StoredTable:
 
     def _publish(self, number: int) -> None:
         note = json.loads(self._storage.read_marker(self._marker(number, "staged")))
-        self.overwrite(self._load(note["rows"]), note["partitions"])
+        self.overwrite(self._load(join(self.folder, note["scratch"], "rows")), note["partitions"])
         self._storage.write_marker(self._marker(number, "done"))
 
     def _marker(self, number: int, state: str) -> str:

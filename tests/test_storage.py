@@ -3,14 +3,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from logtally.functions.measures import summed
+from logtally.sinks.ledger import Ledger
 from logtally.sinks.stored_table import StoredTable
 from logtally.storage import Storage, join
 from logtally.workspace import materialized, run_folder, shared_folder, temporary_workspace
-from tests.builders import data_files, frame
+from tests.builders import arrow_table, data_files, frame
 from tests.compare import rows_of
 from tests.faults import stopped_before
 
@@ -94,6 +96,20 @@ def test_a_partition_lost_in_mid_overwrite_is_restored(spark, tmp_path):
     assert rows_of(table.read()) == [("mon", 111)]
 
 
+def test_an_append_does_not_publish_what_a_killed_append_left_behind(spark, tmp_path):
+    schema = "day string, total bigint"
+    table, ledger = open_table(spark, tmp_path), Ledger(spark, str(tmp_path / "ledger"), schema)
+    for folder in ("data", "ledger"):
+        finished_task = tmp_path / folder / "_temporary" / "0" / "task_1_0001_m_000000"
+        finished_task.mkdir(parents=True)
+        pq.write_table(arrow_table(schema, [("mon", 1)]), finished_task / "part-0.parquet")
+    rows = frame(spark, schema, [("mon", 1)])
+    table.append(rows)
+    ledger.record(rows)
+    assert rows_of(table.read()) == rows_of(ledger.entries()) == [("mon", 1)]
+    assert len(data_files(tmp_path)) == 2
+
+
 def test_changes_are_counted_right_whatever_their_number(spark, tmp_path):
     table = open_table(spark, tmp_path)
     (tmp_path / "changes").mkdir()
