@@ -6,6 +6,7 @@ a line, and be given as @file.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -92,13 +93,20 @@ _PAGE_OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, and only then start Spark and run the command."""
-    given = _parser().parse_args(argv)
+    parser = _parser()
+    given = parser.parse_args(argv)
     if given.command is None:
         print("\n".join(f"{name:31}{_summary(query)}" for name, query in QUERIES.items()))
         return
-    spark = open_session(f"logtally {given.command.__name__}", given.local_cores)
-    with temporary_workspace(spark):
-        given.command(spark, *(_value(given, name) for name in _parameters(given.command)))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("logtally").setLevel(logging.INFO)
+    try:
+        values = [_value(given, name) for name in _parameters(given.command)]
+        spark = open_session(f"logtally {given.command.__name__}", given.local_cores)
+        with temporary_workspace(spark):
+            given.command(spark, *values)
+    except (ValueError, FileExistsError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

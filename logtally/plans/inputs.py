@@ -1,12 +1,16 @@
 """The views of a data folder that most queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.filters import counted
 from logtally.sinks.log_files import restore_log_files
+from logtally.sources.log_files import hourly_requests
 from logtally.sources.parsing import with_time
 from logtally.sources.tables import read_table
-from logtally.workspace import run_folder
+from logtally.workspace import scratch_folder
 
 
 def archived_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +23,13 @@ def archived_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted(archived_requests(spark, data_dir))
 
 
-def restored_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    """``access_lines`` laid out as the files that it holds, for the jobs that read log folders."""
-    return restore_log_files(read_table(spark, data_dir, "access_lines"), run_folder(spark, "logs"))
+def recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests in all hourly files of ``access_lines``, with their ``file_name``."""
+    return hourly_requests(read_table(spark, data_dir, "access_lines"))
+
+
+@contextmanager
+def restored_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
+    """``access_lines`` laid out as the files that it holds, for a job that reads log folders."""
+    with scratch_folder(spark) as folder:
+        yield restore_log_files(read_table(spark, data_dir, "access_lines"), folder)

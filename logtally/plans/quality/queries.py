@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans.inputs import archived_requests
+from logtally.plans.inputs import archived_requests, recent_requests
 from logtally.plans.quality import arrivals, deliveries, exclusions
 from logtally.schema import LOG_COLUMNS
 from logtally.sources.hours import HourWindow
-from logtally.sources.log_files import hourly_lines, hourly_requests
+from logtally.sources.log_files import hourly_lines
 from logtally.sources.tables import read_table
 from logtally.workspace import run_folder
 
@@ -45,14 +45,14 @@ def missing_log_hours(
 
 def daily_report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's requests that a report sees 1, 5, 24 and 96 hours after the day."""
-    requests = hourly_requests(read_table(spark, data_dir, "access_lines"))
+    requests = recent_requests(spark, data_dir)
     return arrivals.day_completeness(requests, read_table(spark, data_dir, "log_uploads"))
 
 
 def report_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested reports came out short, because files of their window had not yet arrived."""
     runs, uploads = (read_table(spark, data_dir, name) for name in ("report_runs", "log_uploads"))
-    requests = hourly_requests(read_table(spark, data_dir, "access_lines"))
+    requests = recent_requests(spark, data_dir)
     return arrivals.run_coverage(runs, requests, uploads)
 
 

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import filters
-from logtally.plans.inputs import archived_requests, restored_folders
+from logtally.plans.inputs import archived_requests
 from logtally.schema import LOG_COLUMNS
+from logtally.sinks.log_files import restore_log_files
 from logtally.sources import log_files, parsing
 from logtally.sources.hours import HourWindow
 from logtally.sources.tables import read_table
+from logtally.workspace import run_folder
 
 
 def access_log_read(
     spark: SparkSession, data_dir: str, start_hour: str = "2024022600", end_hour: str = "2024031023"
 ) -> DataFrame:
     """An hour window of log files as one typed table of requests."""
-    return log_files.read_access_log(spark, restored_folders(spark, data_dir), start_hour, end_hour)
+    lines = read_table(spark, data_dir, "access_lines")
+    folders = restore_log_files(lines, run_folder(spark, "logs"))
+    return log_files.read_access_log(spark, folders, start_hour, end_hour)
 
 
 def access_log_read_wide(spark: SparkSession, data_dir: str) -> DataFrame:

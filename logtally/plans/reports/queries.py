@@ -1,11 +1,13 @@
 """The report jobs on a data folder. Each writes its reports and returns what was stored."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.plans.inputs import archived_requests, restored_folders
+from logtally.plans.inputs import archived_requests, recent_requests, restored_folders
 from logtally.plans.reports import audits, contents, exports, jobs, run_queue, run_windows
 from logtally.settings import FINANCE_LOGIN
 from logtally.sinks.csv_reports import write_report
@@ -22,8 +24,9 @@ def daily_host_counts(
     spark: SparkSession, data_dir: str, start_date: date = date(2024, 3, 10), days_ago: int = 12
 ) -> DataFrame:
     """Requests per day and host, from the hourly files to one CSV report."""
-    lines, out_dir = _files_and_out_dir(spark, data_dir)
-    return jobs.report_daily_counts(lines, out_dir, "daily.csv", days_ago, start_date).read()
+    with _files_and_out_dir(spark, data_dir) as (lines, out):
+        report = jobs.report_daily_counts(lines, out, "daily.csv", days_ago, start_date)
+    return report.read()
 
 
 def hourly_host_counts(
@@ -33,8 +36,9 @@ def hourly_host_counts(
     now: datetime = datetime(2024, 3, 10, 18, 20),
 ) -> DataFrame:
     """Requests per hour and host in the last full hours, from the hourly files to one report."""
-    lines, out_dir = _files_and_out_dir(spark, data_dir)
-    return jobs.report_hourly_counts(lines, out_dir, "hourly.csv", hours_ago, now).read()
+    with _files_and_out_dir(spark, data_dir) as (lines, out):
+        report = jobs.report_hourly_counts(lines, out, "hourly.csv", hours_ago, now)
+    return report.read()
 
 
 def requests_by_ip(
@@ -45,8 +49,8 @@ def requests_by_ip(
     end_hour: str = END_HOUR,
 ) -> DataFrame:
     """All requests from one address, from the hourly files to one report in time order."""
-    lines, out_dir = _files_and_out_dir(spark, data_dir)
-    report = jobs.report_requests_by_ip(lines, out_dir, "ip.csv", start_hour, end_hour, address)
+    with _files_and_out_dir(spark, data_dir) as (lines, out):
+        report = jobs.report_requests_by_ip(lines, out, "ip.csv", start_hour, end_hour, address)
     return report.read()
 
 
@@ -58,8 +62,8 @@ def requests_by_host(
     end_hour: str = END_HOUR,
 ) -> DataFrame:
     """All requests to one host, from the hourly files to one report."""
-    lines, out_dir = _files_and_out_dir(spark, data_dir)
-    report = jobs.report_requests_by_host(lines, out_dir, "host.csv", start_hour, end_hour, host)
+    with _files_and_out_dir(spark, data_dir) as (lines, out):
+        report = jobs.report_requests_by_host(lines, out, "host.csv", start_hour, end_hour, host)
     return report.read()
 
 
@@ -67,8 +71,9 @@ def login_audit(
     spark: SparkSession, data_dir: str, start_hour: str = START_HOUR, end_hour: str = END_HOUR
 ) -> DataFrame:
     """Every request to the finance login page, from the hourly files to a stored audit report."""
-    lines, out_dir = _files_and_out_dir(spark, data_dir)
-    return jobs.report_login_audit(lines, out_dir, start_hour, end_hour).read()
+    with _files_and_out_dir(spark, data_dir) as (lines, out):
+        report = jobs.report_login_audit(lines, out, start_hour, end_hour)
+    return report.read()
 
 
 def archive_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +106,14 @@ def login_audit_daily_runs(
 def login_audit_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit reports of all registered login pages."""
     targets, out_dir = read_table(spark, data_dir, "audit_targets"), run_folder(spark, "reports")
-    audits.audit_all_targets(_recent_requests(spark, data_dir), targets, out_dir)
+    audits.audit_all_targets(recent_requests(spark, data_dir), targets, out_dir)
     return audits.read_target_audits(targets, out_dir)
 
 
 def login_audit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is to be told of which stored audit report, and how many requests it lists."""
     targets, out_dir = read_table(spark, data_dir, "audit_targets"), run_folder(spark, "reports")
-    notices = audits.audit_all_targets(_recent_requests(spark, data_dir), targets, out_dir)
+    notices = audits.audit_all_targets(recent_requests(spark, data_dir), targets, out_dir)
     recipient = F.explode(F.split("recipients", ",")).alias("recipient")
     return notices.read().fillna("", "audit_name").select("audit_name", recipient, "row_count")
 
@@ -136,7 +141,7 @@ def report_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_by_host_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-host report of every host: one row per stored report."""
     out_dir = run_folder(spark, "reports")
-    exports.write_host_reports(_recent_requests(spark, data_dir), out_dir)
+    exports.write_host_reports(recent_requests(spark, data_dir), out_dir)
     return exports.describe_host_reports(spark, out_dir).drop("location")
 
 
@@ -147,9 +152,7 @@ def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_export(spark, out_dir)
 
 
-def _files_and_out_dir(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return read_lines(spark, restored_folders(spark, data_dir)), run_folder(spark, "reports")
-
-
-def _recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_requests(read_table(spark, data_dir, "access_lines"))
+@contextmanager
+def _files_and_out_dir(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, str]]:
+    with restored_folders(spark, data_dir) as folders:
+        yield read_lines(spark, folders), run_folder(spark, "reports")

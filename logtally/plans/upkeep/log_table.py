@@ -1,5 +1,6 @@
 """The requests as a typed table split by day, so that reports need not parse text again."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from logtally.sources.log_files import hourly_file_names, read_lines
 from logtally.sources.parsing import parse_lines, with_time
 from logtally.storage import Storage, join
 
+_log = logging.getLogger(__name__)
+
 FIELDS = {"file_name": "string", "origin": "string", **REQUEST_FIELDS}
 
 
@@ -74,3 +77,4 @@ class LogTable:
         self._table.replace_files(file_names, rows)
         listed = F.explode(F.split(F.lit("/".join(file_names)), "/")).alias("file_name")
         self._loaded.record(self._spark.range(1, numPartitions=1).select(listed))
+        _log.info("loaded %d files, %s to %s", len(file_names), file_names[0], file_names[-1])

@@ -16,7 +16,8 @@ from logtally.workspace import run_folder
 def log_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hourly files into the request table: what it then holds of each file."""
     table = LogTable(spark, run_folder(spark, "requests"))
-    table.load_new_files(restored_folders(spark, data_dir))
+    with restored_folders(spark, data_dir) as folders:
+        table.load_new_files(folders)
     return table.describe_files()
 
 

@@ -1,5 +1,6 @@
 """The stored archive and its ageing: personal fields go first, whole days later."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from logtally.functions.network import masked_address
 from logtally.schema import RECORD_FIELDS
 from logtally.sinks.stored_table import StoredTable
 
+_log = logging.getLogger(__name__)
+
 _FIELDS = {"file_name": "string", **RECORD_FIELDS, "masked": "boolean", "file_day": "string"}
 
 
@@ -40,6 +43,7 @@ class Archive:
         exposed = ~expired & (day < mask_before.strftime("%Y%m%d")) & ~F.col("masked")
         to_empty = self._table.partitions_of(rows.where(expired))
         to_mask = self._table.partitions_of(rows.where(exposed))
+        _log.info("emptying the days %s and masking %s", sorted(to_empty), sorted(to_mask))
         self._table.truncate(to_empty)
         if to_mask:
             self._table.rewrite(to_mask, without_personal_fields)

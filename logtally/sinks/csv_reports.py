@@ -4,6 +4,7 @@ A report is a folder. Up to ``ROWS_PER_PART`` rows it holds exactly one CSV file
 is written by many tasks as parts, each with the header, whose names sort in the report's order.
 """
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from logtally.storage import Storage, join
 from logtally.workspace import cached, materialized
 
+_log = logging.getLogger(__name__)
+
 # A part still opens in a spreadsheet.
 ROWS_PER_PART = 1_000_000
 
@@ -78,6 +81,7 @@ def write_report(
             parts = _ranges(rows, order_by, row_count / rows_per_part) if order_by else rows
         ordered = parts.sortWithinPartitions(*order_by) if order_by else parts
         _writer(ordered, rows_per_part).csv(location)
+    _log.info("wrote %d rows to %s", row_count, location)
     return Report(spark, location, rows.schema, order_by, row_count)
 
 
@@ -119,6 +123,7 @@ def write_reports(
         header = [F.lit(name).alias(name) for name in rows.columns if name != "report"]
         headers = written.where(F.col("row_count") == 0).select("report", *header)
         _report_writer(headers, rows_per_part).csv(folder, header=False)
+    _log.info("wrote %d rows to the reports in %s", row_count or 0, folder)
     return written
 
 

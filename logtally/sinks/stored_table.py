@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
@@ -18,6 +19,8 @@ from logtally.schema import ddl
 from logtally.sinks.appending import append_parquet
 from logtally.storage import Storage, join
 
+_log = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 _PARTITION_VALUE = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*")
@@ -113,6 +116,7 @@ class StoredTable:
         """Finish an interrupted change, if any, and return the number of changes made so far."""
         count = self._staged_count()
         if count and not self._storage.exists(self._marker(count - 1, "done")):
+            _log.warning("finishing the interrupted change %d of %s", count - 1, self.folder)
             self._publish(count - 1)
         return count
 
@@ -143,6 +147,7 @@ class StoredTable:
         note = json.loads(self._storage.read_marker(self._marker(number, "staged")))
         self.overwrite(self._load(join(self.folder, note["scratch"], "rows")), note["partitions"])
         self._storage.write_marker(self._marker(number, "done"))
+        _log.info("made change %d of %s", number, self.folder)
 
     def _marker(self, number: int, state: str) -> str:
         return join(self._changes, f"{number:010}.{state}")

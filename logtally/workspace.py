@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder for the files of one run."""
-    parent = spark.conf.get(_WORKSPACE_SETTING, None) or shared_folder(spark)
-    return join(parent, f"{label}-{uuid4().hex}")
+    return join(_workspace(spark), f"{label}-{uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, which goes when its block succeeds."""
+    return Storage(spark).scratch(_workspace(spark))
 
 
 @contextmanager
@@ -46,7 +50,7 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
     Results must be stored or collected inside the block, because they may read those folders.
     """
     outer = spark.conf.get(_WORKSPACE_SETTING, "")
-    with Storage(spark).scratch(shared_folder(spark)) as folder:
+    with scratch_folder(spark) as folder:
         spark.conf.set(_WORKSPACE_SETTING, folder)
         try:
             yield
@@ -76,3 +80,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _workspace(spark: SparkSession) -> str:
+    return spark.conf.get(_WORKSPACE_SETTING, None) or shared_folder(spark)

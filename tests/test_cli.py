@@ -96,12 +96,13 @@ def test_archiving_and_ageing(spark, run, tmp_path):
     assert sorted(row.remote_ip for row in stored) == ["10.6.20.0", "192.0.2.0"]
 
 
-def test_a_standing_query_takes_its_own_arguments(spark, run, tmp_path):
+def test_a_standing_query_takes_its_own_arguments(spark, run, tmp_path, capsys):
     window = "start_hour=2024030113 end_hour=2024030123"
     run(f"query hour_window_scan {window}" + " --data {data} --save {out}")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
-    with pytest.raises(ValueError, match="no argument 'hours'"):
+    with pytest.raises(SystemExit, match="1"):
         run("query hour_window_scan hours=3 --data {data}")
+    assert "no argument 'hours'" in capsys.readouterr().err
 
 
 def test_options_can_come_from_a_file(run, tmp_path):

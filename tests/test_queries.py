@@ -1,6 +1,7 @@
 """Every standing query on three data folders: realistic, hostile and empty."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from logtally.plain_sql import plain_sql
 from tests.builders import write_data_dir
 from tests.compare import assert_same_table, run_sql
 
+MANUAL = Path(__file__).parents[1] / "docs" / "queries.md"
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
 INEXACT = [name for name in QUERIES if name not in EXACT]
 
@@ -48,3 +50,10 @@ def test_query_equals_its_plain_sql(results, data_dirs, name, data):
 @pytest.mark.parametrize("data", ["hostile", "empty"])
 def test_estimate_or_model_copes(results, name, data):
     assert bool(results[name, data].result().num_rows) == (data == "hostile")
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_has_its_documented_columns(results, name, data):
+    [entry] = (line for line in MANUAL.read_text().splitlines() if line.startswith(f"| `{name}`"))
+    assert entry.split("|")[3].strip().split(", ") == results[name, data].result().column_names
