@@ -49,15 +49,17 @@ def _draw(holders: DataFrame, keys: Sequence[str], identity: Column, size: int)
     """Draw ``size`` of each group's ``_tickets``: a holder appears once per win, with its ``rank``.
 
     Each ticket has an exponential lot, and the least lots win. The gaps between one holder's
-    ordered lots are exponential again, so a billion tickets need no more than ``size`` of them.
+    ordered lots are exponential again. So each holder draws only its least lot, however many
+    tickets it has, and only the best holders draw their next ones.
     """
 
     def add_gap(lot: Column, number: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64("_identity", number), 11)
         return lot - F.ln((bits + 1) / 2**53) / (F.col("_tickets") - number + 1)
 
+    holders = holders.withColumn("_identity", identity)
     tickets = (
-        holders.withColumn("_identity", identity)
+        top_per_group(holders, keys, [add_gap(F.lit(0.0), F.lit(1)), "_identity"], size)
         .withColumn("_number", F.explode(F.sequence(F.lit(1), F.least("_tickets", F.lit(size)))))
         .withColumn("_lot", F.aggregate(F.sequence(F.lit(1), "_number"), F.lit(0.0), add_gap))
     )

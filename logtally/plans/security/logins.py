@@ -65,11 +65,12 @@ def attributed_logins(
     moments = (
         on_host.dropna(subset=caller)
         .groupBy(*caller, "timestamp")
-        .agg(F.min("account").alias("account"))
+        .agg(F.min("account").alias("account"), F.bool_or("login").alias("login"))
     )
     sighting = F.when(F.isnotnull("account"), F.struct("timestamp", "account"))
     soon_after = (
         with_earliest(moments, caller, sighting, "next")
+        .where("login")
         .where(F.col("next.timestamp") <= plus_seconds("timestamp", within_seconds))
         .select(*caller, "timestamp", F.col("next.account").alias("later"))
     )

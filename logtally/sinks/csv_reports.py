@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtally.functions.columns import total
 from logtally.storage import Storage, join
 from logtally.workspace import cached, materialized
 
@@ -21,6 +22,8 @@ _log = logging.getLogger(__name__)
 
 # A part still opens in a spreadsheet.
 ROWS_PER_PART = 1_000_000
+# An unordered report is not shuffled unless its tasks would write many more files than it needs.
+_MAX_SMALL_FILES_PER_PART = 10
 
 # The reports' CSV dialect: a header, doubled quotes, edge blanks kept, times without a zone.
 _DIALECT = {
@@ -74,11 +77,17 @@ def write_report(
     spark, location = rows.sparkSession, join(folder, name)
     _require_replaceable(spark, location)
     with cached(rows):
-        row_count = rows.count()
-        if row_count <= rows_per_part:
-            parts = rows.coalesce(1)
+        per_task = rows.groupBy(F.spark_partition_id()).count()
+        row_count, task_count = per_task.agg(total("count"), F.count("*")).first()
+        part_count = math.ceil(row_count / rows_per_part)
+        if part_count <= 1:
+            parts = rows.repartition(1)
+        elif order_by:
+            parts = _ranges(rows, order_by, part_count)
+        elif task_count > _MAX_SMALL_FILES_PER_PART * part_count:
+            parts = rows.repartition(part_count)
         else:
-            parts = _ranges(rows, order_by, row_count / rows_per_part) if order_by else rows
+            parts = rows
         ordered = parts.sortWithinPartitions(*order_by) if order_by else parts
         _writer(ordered, rows_per_part).csv(location)
     _log.info("wrote %d rows to %s", row_count, location)
@@ -116,7 +125,7 @@ def write_reports(
             if largest <= rows_per_part:
                 parts = rows.repartition("report")
             else:
-                parts = _ranges(rows, ["report", *order_by], row_count / rows_per_part)
+                parts = _ranges(rows, ["report", *order_by], math.ceil(row_count / rows_per_part))
             ordered = parts.sortWithinPartitions("report", *order_by)
             _report_writer(ordered, rows_per_part).csv(folder)
     if smallest == 0:
@@ -144,10 +153,10 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(location, schema, multiLine=line_breaks)
 
 
-def _ranges(rows: DataFrame, order_by: Sequence[Column | str], parts: float) -> DataFrame:
+def _ranges(rows: DataFrame, order_by: Sequence[Column | str], parts: int) -> DataFrame:
     """Cut rows into ordered ranges. Their origin breaks ties, so one hot value is cut as well."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(math.ceil(parts), *order_by, "_origin").drop("_origin")
+    return tagged.repartitionByRange(parts, *order_by, "_origin").drop("_origin")
 
 
 def _writer(rows: DataFrame, rows_per_part: int) -> DataFrameWriter:

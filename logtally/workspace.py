@@ -13,6 +13,8 @@ from logtally.storage import Storage, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WORKSPACE_SETTING = "spark.logtally.workspace"
+# Without this, even a small cached summary keeps as many partitions as the largest shuffle needs.
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,13 +51,8 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
 
     Results must be stored or collected inside the block, because they may read those folders.
     """
-    outer = spark.conf.get(_WORKSPACE_SETTING, "")
-    with scratch_folder(spark) as folder:
-        spark.conf.set(_WORKSPACE_SETTING, folder)
-        try:
-            yield
-        finally:
-            spark.conf.set(_WORKSPACE_SETTING, outer)
+    with scratch_folder(spark) as folder, _setting(spark, _WORKSPACE_SETTING, folder):
+        yield
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -75,7 +72,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    with _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -84,3 +82,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _workspace(spark: SparkSession) -> str:
     return spark.conf.get(_WORKSPACE_SETTING, None) or shared_folder(spark)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

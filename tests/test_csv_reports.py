@@ -37,6 +37,14 @@ def test_a_large_report_is_cut_into_ordered_parts_even_inside_one_value(spark, t
     assert [row.value for row in report.preview().collect()] == values[:20]
 
 
+@pytest.mark.parametrize(("tasks", "files"), [(5, 5), (40, 2)])
+def test_an_unordered_report_is_gathered_only_if_thinly_spread(spark, tmp_path, tasks, files):
+    rows = spark.range(600, numPartitions=tasks)
+    report = write_report(rows, str(tmp_path), "a.csv", rows_per_part=500)
+    assert len(report_parts(report.location)) == files
+    assert rows_of(report.read()) == rows_of(rows)
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../a.csv", "/a.csv", "_a.csv", "*", "a:b"])
 def test_a_name_cannot_lead_elsewhere(spark, tmp_path, name):
     with pytest.raises(ValueError, match="cannot name a report"):

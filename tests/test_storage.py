@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logtally.functions.measures import summed
 from logtally.sinks.ledger import Ledger
 from logtally.sinks.stored_table import StoredTable
 from logtally.storage import Storage, join
-from logtally.workspace import materialized, run_folder, shared_folder, temporary_workspace
+from logtally.workspace import cached, materialized, run_folder, shared_folder, temporary_workspace
 from tests.builders import arrow_table, data_files, frame
 from tests.compare import rows_of
 from tests.faults import stopped_before
@@ -58,6 +59,14 @@ def test_a_temporary_workspace_removes_what_was_made_in_it_and_nothing_else(spar
     assert earlier.count() == 3
 
 
+def test_a_small_summary_is_cached_in_one_piece_and_only_for_its_block(spark):
+    settings = spark.conf.getAll
+    with cached(spark.range(100).groupBy(F.col("id") % 50).count()) as summary:
+        assert summary.select(F.spark_partition_id()).distinct().count() == 1
+    assert not summary.is_cached
+    assert spark.conf.getAll == settings
+
+
 def test_a_merge_writes_only_the_partitions_that_it_touches(spark, tmp_path):
     table = open_table(spark, tmp_path)
     add(table, mon=1, tue=2)
