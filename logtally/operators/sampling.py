@@ -54,7 +54,7 @@ def _draw(holders: DataFrame, keys: Sequence[str], identity: Column, size: int)
     """
 
     def add_gap(lot: Column, number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_identity", number), 11)
+        bits = F.shiftrightunsigned(F.xxhash64("_identity", number.cast("bigint")), 11)
         return lot - F.ln((bits + 1) / 2**53) / (F.col("_tickets") - number + 1)
 
     holders = holders.withColumn("_identity", identity)
