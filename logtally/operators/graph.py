@@ -33,7 +33,7 @@ def hop_distances(edges: DataFrame, start: DataFrame, max_hops: int) -> DataFram
     is breadth-first. While a frontier is small, Spark broadcasts it and shuffles no edges.
     """
     edges = materialized(edges)
-    levels = [start]
+    levels = [materialized(start)]
     while len(levels) <= max_hops and not levels[-1].isEmpty():
         reached = edges.join(levels[-1], F.col("source") == F.col("node"), "left_semi")
         neighbours = reached.select(F.col("target").alias("node")).distinct()
