@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import period_number, to_seconds
+from logtally.functions.clock import to_seconds
 from logtally.operators.joins import lookup
 
 _SLICE_SECONDS = 3600
@@ -62,38 +62,6 @@ def with_trailing_total(
     )
 
 
-def consecutive(
-    rows: DataFrame, keys: Sequence[str], details: Sequence[str], slice_seconds: int = 300
-) -> DataFrame:
-    """Each key's distinct events, paired with the one before as ``previous`` and ``current``.
-
-    An event is a struct of ``timestamp`` and the ``details`` columns, and events are ordered by
-    those fields. Slices pair their own events; their first and last ones are then stitched.
-    """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("current")
-    across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    events = (
-        rows.select(*keys, "timestamp", *details)
-        .distinct()
-        .select(
-            *keys,
-            period_number("timestamp", slice_seconds).alias("_slice"),
-            F.struct("timestamp", *details).alias("current"),
-        )
-        .withColumns(
-            {"previous": F.lag("current").over(in_slice), "_next": F.lead("current").over(in_slice)}
-        )
-    )
-    stitches = (
-        events.where(F.isnull("previous") | F.isnull("_next"))
-        .groupBy(*keys, "_slice")
-        .agg(F.min("current").alias("current"), F.max("current").alias("_last"))
-        .withColumn("previous", F.lag("_last").over(across_slices))
-    )
-    columns = [*keys, "previous", "current"]
-    return events.select(columns).union(stitches.select(columns)).where(F.isnotnull("previous"))
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 

@@ -1,14 +1,14 @@
 """Visits and the moves between pages. A visitor is a host, an address and an agent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import plus_seconds
 from logtally.functions.measures import bytes_total, request_count, summed
 from logtally.operators.graph import page_rank
 from logtally.operators.joins import with_group_values
+from logtally.operators.neighbours import count_steps
 from logtally.operators.sessions import merge_spans, to_spans
-from logtally.operators.timeline import consecutive
 from logtally.settings import VISIT_GAP_SECONDS
 
 VISITOR = ("host", "remote_ip", "user_agent")
@@ -41,14 +41,15 @@ def page_views(traffic: DataFrame) -> DataFrame:
 
 def moves(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """How often visitors went from one page straight to another, as ``move_count``."""
-    before, after = F.col("previous"), F.col("current")
-    return (
-        consecutive(page_views(traffic), VISITOR, ["path"])
-        .where(before["path"] != after["path"])
-        .where(after["timestamp"] <= plus_seconds(before["timestamp"], gap_seconds))
-        .groupBy("host", before["path"].alias("from_path"), after["path"].alias("to_path"))
-        .agg(F.count("*").alias("move_count"))
-    )
+
+    def move(before: Column, after: Column) -> Column:
+        soon = after["timestamp"] <= plus_seconds(before["timestamp"], gap_seconds)
+        pages = before["path"].alias("from_path"), after["path"].alias("to_path")
+        moved = soon & (before["path"] != after["path"])
+        return F.when(moved, F.struct(before["host"].alias("host"), *pages))
+
+    steps = count_steps(page_views(traffic), VISITOR, ["timestamp", "path"], move)
+    return steps.select("step.*", F.col("count").alias("move_count"))
 
 
 def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from ipaddress import IPv4Address, IPv4Network
 
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logtally.operators import graph, timeline
 from logtally.operators.address_blocks import with_block
+from logtally.operators.neighbours import count_steps
 from logtally.operators.overlap import overlapping_sets
 from logtally.operators.sampling import sample_per_group
 from logtally.operators.sessions import merge_spans, to_spans
@@ -70,15 +72,20 @@ def test_lookups_backward_and_forward(spark, events):
     assert by_event(earliest) == brute_force(marked, min, lambda distance: distance >= 0)
 
 
-def test_consecutive_events_are_paired_across_slices(spark, events):
-    pairs = timeline.consecutive(frame(spark, EVENTS, events * 2), ["key"], ["second"])
+@pytest.mark.parametrize("ranges", ["1", "40"])
+def test_neighbours_are_paired_across_ranges(spark, events, configure, ranges):
+    def both(before: Column, after: Column) -> Column:
+        return F.struct(before["key"], before["second"].alias("a"), after["second"].alias("b"))
+
+    configure({"spark.sql.shuffle.partitions": ranges})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    steps = count_steps(frame(spark, EVENTS, events * 2), ["key"], ["timestamp", "second"], both)
     expected = {
-        (key, *pair)
+        (key, *pair, 1)
         for key in {row[0] for row in events}
         for pair in itertools.pairwise(sorted(s for k, _, s, _ in events if k == key))
     }
-    found = rows_of(pairs.select("key", "previous.second", "current.second").toDF(*"kab"))
-    assert Counter(found) == Counter(expected)
+    assert Counter(rows_of(steps.select("step.*", "count"))) == Counter(expected)
 
 
 def test_sessions(spark, events):
