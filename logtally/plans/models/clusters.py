@@ -1,14 +1,12 @@
 """Hosts grouped by their daily rhythm."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import request_count
+from logtally.session import side_by_side
 from logtally.workspace import materialized
 
 _HOURS = range(24)
@@ -48,12 +46,11 @@ def _best_means(profiles: DataFrame, clusters: int, restarts: int) -> list[list[
         return [row.profile for row in distinct]
     points = profiles.select(array_to_vector("profile").alias("features"))
 
-    @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=500, tol=1e-9).fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(profiles.sparkSession, fit, range(restarts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return [center.tolist() for center in best.clusterCenters()]
 
 

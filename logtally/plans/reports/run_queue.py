@@ -16,6 +16,7 @@ from logtally.plans.reports import contents
 from logtally.plans.reports.audits import audit_report_name
 from logtally.plans.reports.run_windows import in_run_windows, monthly_windows, plan_runs
 from logtally.schema import LOG_COLUMNS
+from logtally.session import side_by_side
 from logtally.settings import FINANCE_LOGIN, HOUSE_NOISE, LoginPage, Noise
 from logtally.sinks.csv_reports import write_reports
 from logtally.sinks.ledger import Ledger
@@ -55,15 +56,17 @@ def serve_runs(
     planned = materialized(_named(plan_runs(runs), page).join(ledger.entries(), "run_id", "left"))
     pending = planned.where(F.isnull("problem") & F.isnull("location"))
     windows = monthly_windows(pending.select("kind", "subject", "report", "first", "last"))
-    spans = windows.groupBy("month").agg(F.min("first_file"), F.max("last_file")).collect()
-    wanted = any_of(F.col("file_name").between(*span) for span in {row[1:] for row in spans})
+    requests = hourly_requests(lines.where(_near_any_window(windows)))
     kinds = {row.kind for row in pending.select("kind").distinct().collect()}
 
-    for family in _families(hourly_requests(lines.where(wanted)), windows, kinds, noise, page):
+    def write(family: _Family) -> DataFrame:
         reports = pending.where(F.col("kind").isin(*family.kinds)).select("report", "run_id")
         measures = [family.request_count.alias("request_count")]
         folder = join(out_dir, family.folder)
-        written = write_reports(family.rows, folder, reports, family.order_by, measures)
+        return write_reports(family.rows, folder, reports, family.order_by, measures)
+
+    families = _families(requests, windows, kinds, noise, page)
+    for written in side_by_side(runs.sparkSession, write, families):
         ledger.record(written.fillna(0, "request_count"))
 
     state = F.when(F.isnull("problem"), "done").otherwise("rejected").alias("state")
@@ -84,10 +87,19 @@ def _named(planned: DataFrame, page: LoginPage) -> DataFrame:
     )
 
 
+def _near_any_window(windows: DataFrame) -> Column:
+    """A filter that leaves the files far from all windows unopened: one range a month at most."""
+    spans = windows.groupBy("month").agg(F.min("first_file"), F.max("last_file")).drop("month")
+    return any_of(F.col("file_name").between(*span) for span in sorted(set(spans.collect())))
+
+
 def _families(
     requests: DataFrame, windows: DataFrame, kinds: set[str], noise: Noise, page: LoginPage
 ) -> Iterator[_Family]:
     """The rows of all reports of these kinds, each with the ``report`` that it belongs to."""
+    if kinds - _COUNT_KINDS:
+        rows = _extracts(requests, windows, noise, page)
+        yield _Family("requests", kinds - _COUNT_KINDS, rows, contents.TIME_ORDER, F.count("*"))
     if kinds & _COUNT_KINDS:
         per_file = counted(requests, noise).groupBy("file_name", "date", "hour", "host").count()
         counts = in_run_windows(materialized(per_file), windows)
@@ -100,9 +112,6 @@ def _families(
         hours = counts.where(F.col("kind") == "hourly_counts")
         rows = hours.groupBy("report", "date", "hour", "host").agg(*summed("count"))
         yield _Family("hourly", ["hourly_counts"], rows, contents.HOURLY_ORDER, F.sum("count"))
-    if kinds - _COUNT_KINDS:
-        rows = _extracts(requests, windows, noise, page)
-        yield _Family("requests", kinds - _COUNT_KINDS, rows, contents.TIME_ORDER, F.count("*"))
 
 
 def _extracts(requests: DataFrame, windows: DataFrame, noise: Noise, page: LoginPage) -> DataFrame:

@@ -1,7 +1,9 @@
 """A Spark session set up for the library's jobs. They also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -32,3 +34,10 @@ def open_session(
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> Iterator:
+    """Like ``map``, but each item's Spark jobs use the cores that the others leave idle."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        yield from (run.result() for run in runs)

@@ -63,11 +63,11 @@ def error_alerts(
             .withColumn("date", date_of("window_start"))
         )
 
-    def judge(windows: DataFrame) -> DataFrame:
+    def detect(windows: DataFrame) -> DataFrame:
         errors = F.col("error_count")
         return windows.where((errors >= min_errors) & (2 * errors >= F.col("request_count")))
 
-    return _start_alerting(requests, folder, _ERROR_FIELDS, summarise, add_up, judge, every)
+    return _start_alerting(requests, folder, _ERROR_FIELDS, summarise, add_up, detect, every)
 
 
 def login_guessing_alerts(
@@ -86,7 +86,7 @@ def login_guessing_alerts(
     def add_up(failures: DataFrame) -> DataFrame:
         return failures.groupBy("date", "remote_ip", "timestamp").agg(*summed("failure_count"))
 
-    def judge(seconds: DataFrame) -> DataFrame:
+    def detect(seconds: DataFrame) -> DataFrame:
         keys = ["date", "remote_ip", "window_start"]
         so_far = F.sum("failure_count").over(Window.partitionBy(*keys).orderBy("timestamp"))
         return (
@@ -100,7 +100,7 @@ def login_guessing_alerts(
     failures = with_readable_time(
         requests.where(is_page(page) & is_failed_login() & F.isnotnull("remote_ip"))
     ).withColumns({"date": date_of("timestamp"), "failure_count": F.lit(1)})
-    return _start_alerting(failures, folder, _FAILURE_FIELDS, add_up, add_up, judge, every)
+    return _start_alerting(failures, folder, _FAILURE_FIELDS, add_up, add_up, detect, every)
 
 
 def _start_alerting(
@@ -109,16 +109,16 @@ def _start_alerting(
     evidence_fields: Mapping[str, str],
     summarise: Transform,
     add_up: Transform,
-    judge: Transform,
+    detect: Transform,
     every: str | None,
 ) -> LiveTable:
     spark = rows.sparkSession
     evidence = StoredTable(spark, join(folder, "evidence"), evidence_fields, "date")
-    alerts = StoredTable(spark, folder, dict(judge(evidence.read([])).dtypes), "date")
+    alerts = StoredTable(spark, folder, dict(detect(evidence.read([])).dtypes), "date")
 
     def refresh_alerts(summary: DataFrame) -> None:
         dates = evidence.partitions_of(summary)
-        alerts.overwrite(judge(evidence.read(dates)), dates)
+        alerts.overwrite(detect(evidence.read(dates)), dates)
 
     query = start_merging(
         rows, evidence, summarise, lambda new: evidence.merge(new, add_up), every, refresh_alerts

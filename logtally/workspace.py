@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WORKSPACE_SETTING = "spark.logtally.workspace"
 # Without this, even a small cached summary keeps as many partitions as the largest shuffle needs.
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,7 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    with _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+    with _CACHING, _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
         rows.persist()
     try:
         yield rows
