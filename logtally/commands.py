@@ -106,8 +106,10 @@ def all_audits(
     spark: SparkSession, logs: list[str], data: str, out: str, start: str, end: str
 ) -> None:
     """Publish an audit of every page in the table audit_targets, and list its recipients."""
-    requests = hourly_requests(read_lines(spark, logs), HourWindow.between(start, end))
-    _tell(audits.audit_all_targets(requests, read_table(spark, data, "audit_targets"), out))
+    targets = read_table(spark, data, "audit_targets")
+    lines = audits.auditable_lines(read_lines(spark, logs), targets)
+    requests = hourly_requests(lines, HourWindow.between(start, end))
+    _tell(audits.audit_all_targets(requests, targets, out))
 
 
 def all_hosts(

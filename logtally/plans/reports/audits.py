@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import date_of, hours_after_day
+from logtally.functions.columns import any_of
 from logtally.functions.files import file_date, file_day, safe_name
 from logtally.functions.http import is_page
 from logtally.functions.measures import time_range
@@ -18,9 +19,11 @@ from logtally.sinks.csv_reports import Report, read_csv, write_report, write_rep
 from logtally.sinks.ledger import Ledger
 from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_requests
+from logtally.sources.parsing import may_hold
 from logtally.sources.uploads import first_uploads
 from logtally.storage import join
 
+_MAX_SEARCHED_PATHS = 10
 _DAILY_LEDGER = (
     "start_hour string, end_hour string, row_count bigint,"
     " first_time timestamp_ntz, last_time timestamp_ntz, location string"
@@ -55,6 +58,17 @@ def run_daily_audits(
     return ledger.entries().join(days, "start_hour", "left_semi")
 
 
+def auditable_lines(lines: DataFrame, targets: DataFrame) -> DataFrame:
+    """Leave out the lines that mention no audited path, so that they need not be parsed.
+
+    With many paths, searching would cost more than parsing, and all lines stay.
+    """
+    paths = targets.select("path").dropna().distinct().take(_MAX_SEARCHED_PATHS + 1)
+    if len(paths) > _MAX_SEARCHED_PATHS:
+        return lines
+    return lines.where(any_of(may_hold(row.path) for row in sorted(paths)))
+
+
 def audited_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
     """The requests to the targets' pages, once per audit of the page, with its ``audit_name``."""
     return requests.join(targets.select("audit_name", "host", "path"), ["host", "path"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.plans.inputs import archived_requests, recent_requests, restored_folders
 from logtally.plans.reports import audits, contents, exports, jobs, run_queue, run_windows
 from logtally.settings import FINANCE_LOGIN
-from logtally.sinks.csv_reports import write_report
+from logtally.sinks.csv_reports import Report, write_report
 from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_requests, read_lines
 from logtally.sources.tables import read_table
@@ -105,15 +105,14 @@ def login_audit_daily_runs(
 
 def login_audit_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit reports of all registered login pages."""
-    targets, out_dir = read_table(spark, data_dir, "audit_targets"), run_folder(spark, "reports")
-    audits.audit_all_targets(recent_requests(spark, data_dir), targets, out_dir)
-    return audits.read_target_audits(targets, out_dir)
+    out_dir = run_folder(spark, "reports")
+    _audit_all_targets(spark, data_dir, out_dir)
+    return audits.read_target_audits(read_table(spark, data_dir, "audit_targets"), out_dir)
 
 
 def login_audit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is to be told of which stored audit report, and how many requests it lists."""
-    targets, out_dir = read_table(spark, data_dir, "audit_targets"), run_folder(spark, "reports")
-    notices = audits.audit_all_targets(recent_requests(spark, data_dir), targets, out_dir)
+    notices = _audit_all_targets(spark, data_dir, run_folder(spark, "reports"))
     recipient = F.explode(F.split("recipients", ",")).alias("recipient")
     return notices.read().fillna("", "audit_name").select("audit_name", recipient, "row_count")
 
@@ -152,6 +151,12 @@ def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_export(spark, out_dir)
 
 
+def _audit_all_targets(spark: SparkSession, data_dir: str, out_dir: str) -> Report:
+    targets = read_table(spark, data_dir, "audit_targets")
+    lines = audits.auditable_lines(read_table(spark, data_dir, "access_lines"), targets)
+    return audits.audit_all_targets(hourly_requests(lines), targets, out_dir)
+
+
 @contextmanager
 def _files_and_out_dir(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, str]]:
     with restored_folders(spark, data_dir) as folders:

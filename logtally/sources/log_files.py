@@ -49,8 +49,7 @@ def hourly_requests(
     A caller who wants only requests with a certain value in some field passes it as ``mention``,
     which spares the parsing of all lines that do not contain it.
     """
-    lines = hourly_lines(lines, window)
-    return parse_lines(lines.where(may_hold(mention)) if mention else lines)
+    return parse_lines(hourly_lines(lines.where(may_hold(mention)) if mention else lines, window))
 
 
 def hourly_file_names(files: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.plans.reports.audits import auditable_lines
 from logtally.schema import LOG_COLUMNS
 from logtally.settings import FINANCE_LOGIN
 from logtally.sources.log_files import hourly_requests
@@ -20,7 +21,8 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_login_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running trail of requests to the audited login pages."""
     targets = read_table(spark, data_dir, "audit_targets")
-    live = trails.audit_trail(_recent(spark, data_dir), targets, run_folder(spark, "trail"))
+    lines = auditable_lines(stream_table(spark, data_dir, "access_lines"), targets)
+    live = trails.audit_trail(hourly_requests(lines), targets, run_folder(spark, "trail"))
     return live.result().select(
         "audit_name", "line_id", "timestamp", "remote_ip", "method", "status", "user_agent", "email"
     )

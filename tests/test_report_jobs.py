@@ -3,6 +3,8 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from logtally.plans.reports import audits, exports, jobs, run_queue
 from logtally.schema import LOG_COLUMNS
 from logtally.sinks.ledger import Ledger
@@ -109,6 +111,13 @@ def test_every_target_gets_a_report_and_a_clean_list_of_recipients(spark, tmp_pa
     assert report_parts(idle["location"]) == [[list(LOG_COLUMNS)]]
 
 
+@pytest.mark.parametrize(("pages", "kept"), [(3, 3), (20, 30)])
+def test_lines_are_searched_for_audited_paths_only_while_those_are_few(spark, pages, kept):
+    lines = lines_of(spark, [record(path=f"/{number}/login") for number in range(30)])
+    targets = frame(spark, "audit_targets", [(str(n), "a.b", f"/{n}/login") for n in range(pages)])
+    assert audits.auditable_lines(lines, targets).count() == kept
+
+
 def test_queued_runs_get_the_reports_that_their_jobs_would_write_alone(spark, tmp_path):
     records = [record(at(n * 2000), host=f"{n % 3}.org") for n in range(-30, 30)]
     lines = lines_of(spark, [*records, record(at(1), **LOGIN)])
