@@ -31,6 +31,7 @@ def count_steps(
     border = F.when(previous.isNull() | F.col("is_last"), ends).alias("border")
     # The ranges come from a random sample, so steps and borders must come from one evaluation.
     counts = materialized(_paired_in_ranges(rows, keys, order_by).groupBy(step, border).count())
+    # This window over everything sees one row per range.
     between_ranges = (
         counts.where(F.isnotnull("border"))
         .groupBy("border.range")

@@ -83,6 +83,7 @@ def heavy_urls(traffic: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     urls = traffic.where(F.isnotnull("path")).withColumn("url", F.xxhash64("host", "path"))
     is_candidate = F.col("url").isin(_frequent_values(urls, "url", min_share))
+    # This window sees one row per candidate, and one for all other URLs.
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         urls.groupBy(*(F.when(is_candidate, F.col(name)).alias(name) for name in ("host", "path")))
