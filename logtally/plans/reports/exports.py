@@ -46,5 +46,5 @@ def export_by_day(requests: DataFrame, out_dir: str) -> None:
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows that ``export_by_day`` wrote, with their ``file_day``."""
     schema = ddl({**REQUEST_FIELDS, "file_day": "string"})
-    stored = read_csv(spark, join(out_dir, "days"), schema, line_breaks=True)
+    stored = read_csv(spark, join(out_dir, "days"), schema, multiLine=True)
     return stored.select(folder_to_day("file_day").alias("file_day"), *LOG_COLUMNS)

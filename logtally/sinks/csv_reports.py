@@ -50,9 +50,10 @@ class Report:
     schema: StructType
     order_by: Sequence[Column | str]
     row_count: int
+    line_end: str
 
     def read(self) -> DataFrame:
-        return read_csv(self.spark, self.location, self.schema)
+        return read_csv(self.spark, self.location, self.schema, lineSep=self.line_end)
 
     def preview(self, rows: int = 20) -> DataFrame:
         """The report's first rows, taken from the stored file without reading the logs again."""
@@ -66,6 +67,7 @@ def write_report(
     name: str,
     order_by: Sequence[Column | str] = (),
     rows_per_part: int = ROWS_PER_PART,
+    line_end: str = "\n",
 ) -> Report:
     """Write the report ``folder/name``, in place of an earlier report of that name.
 
@@ -89,9 +91,9 @@ def write_report(
         else:
             parts = rows
         ordered = parts.sortWithinPartitions(*order_by) if order_by else parts
-        _writer(ordered, rows_per_part).csv(location)
+        _writer(ordered, rows_per_part).csv(location, lineSep=line_end)
     _log.info("wrote %d rows to %s", row_count, location)
-    return Report(spark, location, rows.schema, order_by, row_count)
+    return Report(spark, location, rows.schema, order_by, row_count, line_end)
 
 
 def write_reports(
@@ -144,13 +146,13 @@ def write_split(rows: DataFrame, folder: str, key: str, rows_per_part: int = ROW
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | str, line_breaks: bool = False
+    spark: SparkSession, location: str, schema: StructType | str, **options: str | bool
 ) -> DataFrame:
     """Read back what this module wrote. Empty text comes back as null.
 
-    Values may hold line breaks only with ``line_breaks``, which makes one task read each part.
+    Values may hold line breaks only with the option ``multiLine``; one task then reads each part.
     """
-    return spark.read.options(**_DIALECT).csv(location, schema, multiLine=line_breaks)
+    return spark.read.options(**_DIALECT).csv(location, schema, **options)
 
 
 def _ranges(rows: DataFrame, order_by: Sequence[Column | str], parts: int) -> DataFrame:

@@ -20,6 +20,14 @@ def test_the_dialect(spark, tmp_path):
     ]
 
 
+def test_lines_end_in_crlf_if_asked(spark, tmp_path):
+    rows = frame(spark, "name string", [("a",), ("b",)])
+    report = write_report(rows, str(tmp_path), "a.csv", ["name"], line_end="\r\n")
+    [part] = data_files(report.location)
+    assert part.read_bytes() == b"name\r\na\r\nb\r\n"
+    assert rows_of(report.read()) == rows_of(rows)
+
+
 def test_a_rerun_replaces_the_report_and_an_empty_one_has_its_header(spark, tmp_path):
     first = write_report(spark.range(50), str(tmp_path), "a.csv")
     assert len(report_rows(first.location)) == first.row_count == 50
