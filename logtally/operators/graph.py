@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import lookup, with_group_values
-from logtally.workspace import materialized
+from logtally.workspace import intermediate_tables, materialized
 
 _STEPS_PER_TABLE = 5
 
@@ -20,10 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = "source", "target"
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
-    links = materialized(links.where(F.col("child") != F.col("parent")).distinct())
-    while not _only_stars(links):
-        links = materialized(_small_star(_large_star(links)))
-    return links.select(F.col("child").alias("node"), F.col("parent").alias("component"))
+    with intermediate_tables(edges.sparkSession) as store:
+        links = store(links.where(F.col("child") != F.col("parent")).distinct())
+        while not _only_stars(links):
+            links = store(_small_star(_large_star(links)))
+        return materialized(links.toDF("node", "component"))
 
 
 def hop_distances(edges: DataFrame, start: DataFrame, max_hops: int) -> DataFrame:

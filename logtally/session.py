@@ -36,6 +36,11 @@ def open_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large job over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> Iterator:
     """Like ``map``, but each item's Spark jobs use the cores that the others leave idle."""
     with ThreadPoolExecutor() as pool:

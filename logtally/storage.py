@@ -77,6 +77,11 @@ class Storage:
         copier.copyBytes(system.open(target), content, self._conf, True)
         return content.toString("UTF-8")
 
+    def default_scratch_area(self) -> str:
+        """The URI of Hadoop's scratch area on the session's default file system."""
+        system, target = self._locate(self._conf.get("hadoop.tmp.dir"))
+        return system.makeQualified(target).toString()
+
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
         """Make a new folder below ``parent``, and remove that folder once the block succeeds.

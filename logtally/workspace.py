@@ -1,40 +1,41 @@
 """Intermediate results that survive the loss of executors."""
 
 import atexit
-import shutil
-import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.session import shuffle_partitions
 from logtally.storage import Storage, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FALLBACK_SETTING = "spark.logtally.fallbackFolder"
 _WORKSPACE_SETTING = "spark.logtally.workspace"
 # Without this, even a small cached summary keeps as many partitions as the largest shuffle needs.
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_CACHING = threading.Lock()
+# Without this, the shuffle files of a finished write stay until the next garbage collection.
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SETTINGS_LOCK = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_resets: dict[tuple[SparkSession, str], ExitStack] = {}
+
+Store = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a temporary folder, which lasts as long as
-    this process.
+    A session without that setting gets a new folder on its default file system, which lasts as
+    long as this process. A cluster whose default is each machine's own disk is refused.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="logtally-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(f"file:{temporary}")
-        folder = context.getCheckpointDir()
-    return folder
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return named or _fallback_folder(spark)
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -57,15 +58,36 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(
+    rows: DataFrame, bucket_by: str | None = None, parent: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now, as a table in the shared folder that is cut off from their lineage.
 
     Unlike a checkpoint, a written table has a true size, by which Spark decides on broadcasts.
+    Joins and groupings on the column ``bucket_by`` read the table in place, without a shuffle.
+    Each task writes a file per bucket that it has rows for, so a task should hold few values.
     """
-    spark = rows.sparkSession
-    folder = run_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    spark, name = rows.sparkSession, f"step_{uuid4().hex}"
+    folder = join(parent or _workspace(spark), name)
+    writer = rows.write.format("parquet").options(path=folder, compression="zstd")
+    with _switched_on(spark, _FREE_SHUFFLE_FILES):
+        if bucket_by:
+            writer.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name)
+        else:
+            writer.save()
+    if not bucket_by:
+        return spark.read.schema(rows.schema).parquet(folder)
+    # Only the catalogue can tell a scan about buckets. The files outlast this external entry.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
+    """A variant of ``materialized`` whose tables go when the block succeeds."""
+    with scratch_folder(spark) as folder:
+        yield partial(materialized, parent=folder)
 
 
 @contextmanager
@@ -74,7 +96,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    with _CACHING, _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+    with _switched_on(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
         rows.persist()
     try:
         yield rows
@@ -86,6 +108,39 @@ def _workspace(spark: SparkSession) -> str:
     return spark.conf.get(_WORKSPACE_SETTING, None) or shared_folder(spark)
 
 
+def _fallback_folder(spark: SparkSession) -> str:
+    with _SETTINGS_LOCK:
+        if spark.conf.get(_FALLBACK_SETTING, None) is None:
+            storage = Storage(spark)
+            parent = storage.default_scratch_area()
+            on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+            if parent.startswith("file:") and not on_one_machine:
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            until_exit = ExitStack()
+            spark.conf.set(_FALLBACK_SETTING, until_exit.enter_context(storage.scratch(parent)))
+            atexit.register(until_exit.close)
+        return spark.conf.get(_FALLBACK_SETTING)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, key: str) -> Iterator[None]:
+    """Hold a switch on. Of several threads that do so, the last to leave resets it."""
+    switch = spark, key
+    with _SETTINGS_LOCK:
+        if not _holders[switch]:
+            _resets[switch] = ExitStack()
+            _resets[switch].enter_context(_setting(spark, key, "true"))
+        _holders[switch] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _holders[switch] -= 1
+            if not _holders[switch]:
+                del _holders[switch]
+                _resets.pop(switch).close()
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key, None)
