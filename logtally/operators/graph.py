@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import lookup, with_group_values
-from logtally.workspace import intermediate_tables, materialized
+from logtally.workspace import Store, intermediate_tables, materialized
 
 _STEPS_PER_TABLE = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialized) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``; those least nodes get no row.
 
     ``edges`` has ``source`` and ``target`` and is undirected. Large-star and small-star steps
@@ -20,11 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = "source", "target"
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
-    with intermediate_tables(edges.sparkSession) as store:
-        links = store(links.where(F.col("child") != F.col("parent")).distinct())
+    with intermediate_tables(edges.sparkSession) as step:
+        links = step(links.where(F.col("child") != F.col("parent")).distinct())
         while not _only_stars(links):
-            links = store(_small_star(_large_star(links)))
-        return materialized(links.toDF("node", "component"))
+            links = step(_small_star(_large_star(links)))
+        return store(links.toDF("node", "component"))
 
 
 def hop_distances(edges: DataFrame, start: DataFrame, max_hops: int) -> DataFrame:
