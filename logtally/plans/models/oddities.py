@@ -1,62 +1,63 @@
 """The requests that are least like what their host normally gets, found without labels.
 
 A request is described by a few coarse traits, and each host's model is a histogram per trait
-(Goldstein and Dengel, "Histogram-based Outlier Score", 2012). The traits have small, fixed sets of
-values, so a model has a bounded size and most requests collapse into a few patterns.
+(Goldstein and Dengel, "Histogram-based Outlier Score", 2012). Most requests thus collapse into a
+few patterns. All traits but the file ending have small, fixed sets of values.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.http import agent_kind
 from logtally.functions.measures import request_count, summed
-from logtally.operators.joins import lookup
+from logtally.operators.joins import lookup, with_group_values
 from logtally.operators.ranking import top_per_group
-from logtally.schema import ALL_HOSTS
-from logtally.workspace import materialized
+from logtally.workspace import intermediate_tables, materialized
 
 _METHODS = ("GET", "HEAD", "POST", "PUT", "PATCH", "DELETE", "OPTIONS")
 _PROTOCOLS = ("HTTP/1.0", "HTTP/1.1", "HTTP/2.0", "HTTP/3.0")
 _EXAMPLE = ("timestamp", "remote_ip", "method", "path", "params", "status", "user_agent")
-_ENDING_BUCKETS = 64
+_ENDING = "file_type"
 
 
-def unusual_requests(traffic: DataFrame, size: int = 20, min_requests: int = 50) -> DataFrame:
+def unusual_requests(traffic: DataFrame, size: int = 20, prior_requests: int = 10) -> DataFrame:
     """Each host's most unusual patterns of request, ranked, each shown by its earliest request.
 
     ``score`` adds up, over the traits, how many halvings rarer the request's value is on this
     host than the host's most common one; a wholly typical request has 0. ``reason`` names the
     trait that adds the most, and ``request_count`` is how many requests share the pattern.
 
-    A host with fewer than ``min_requests`` has no normal of its own. Its ``baseline`` is '*', the
-    requests of all hosts together.
+    Every host's histograms start with ``prior_requests`` that are spread like those of all hosts
+    together. The more requests a host has of its own, the less these weigh.
     """
     traits = _traits()
-    patterns = materialized(
-        traffic.groupBy("host", F.array(*traits.values()).alias("values")).agg(
-            request_count(), F.min(F.struct(*_EXAMPLE)).alias("example")
+    name = F.substring_index("path", "/", -1)
+    ending = F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise("")
+    with intermediate_tables(traffic.sparkSession) as store:
+        patterns = store(
+            traffic.groupBy("host", F.array(*traits.values()).alias("values"), ending.alias("ending"))
+            .agg(request_count(), F.min(F.struct(*_EXAMPLE)).alias("example"))
+            .withColumn("values", F.col("values").cast("array<string>"))
+        )
+        rarities = store(_rarities(patterns, prior_requests))
+        is_ending = F.col("trait") == len(traits)
+        endings = rarities.where(is_ending).select("host", F.col("value").alias("ending"), "rarity")
+        scored = lookup(patterns, _models(rarities.where(~is_ending)), ["host"])
+        scored = lookup(scored, endings, ["host", "ending"])
+
+        parts = [F.col("model")[index][F.col("values")[index]] for index in range(len(traits))]
+        parts.append(F.col("rarity"))
+        scored = scored.withColumns({"rarities": F.array(*parts), "score": sum(parts)})
+        rarest = F.array_position("rarities", F.array_max("rarities")).cast("int")
+        reason = F.when(F.col("score") > 0, F.element_at(F.lit([*traits, _ENDING]), rarest))
+        top = top_per_group(scored, ["host"], [F.desc("score"), "example", "rarities"], size)
+        return materialized(
+            top.select("host", "rank", "score", reason.alias("reason"), "request_count", "example.*")
         )
-    )
-    busy_hosts = patterns.groupBy("host").agg(*summed("request_count"))
-    busy_hosts = busy_hosts.where(F.col("request_count") >= min_requests)
-    baselines = materialized(busy_hosts.select("host", F.col("host").alias("baseline")))
-    patterns = lookup(patterns, baselines, ["host"]).fillna(ALL_HOSTS, "baseline")
-
-    rarities = [F.col("model")[index][F.col("values")[index]] for index in range(len(traits))]
-    scored = (
-        lookup(patterns, materialized(_models(patterns)), ["baseline"])
-        .withColumn("rarities", F.array(*rarities))
-        .withColumn("score", sum(F.col("rarities")[index] for index in range(len(traits))))
-    )
-    rarest = F.array_position("rarities", F.array_max("rarities")).cast("int")
-    reason = F.when(F.col("score") > 0, F.element_at(F.lit(list(traits)), rarest))
-    return top_per_group(scored, ["host"], [F.desc("score"), "example", "rarities"], size).select(
-        "host", "rank", "score", reason.alias("reason"), "baseline", "request_count", "example.*"
-    )
 
 
 def _traits() -> dict[str, Column]:
-    """Each trait's value as a small number; -1 where the request does not have it."""
+    """Each fixed trait's value as a small number; -1 where the request does not have it."""
 
     def magnitude(amount: Column) -> Column:
         return F.floor(F.log(4.0, F.when(amount >= 0, amount.cast("bigint") + 1)))
@@ -65,8 +66,6 @@ def _traits() -> dict[str, Column]:
         return F.array_position(F.lit(list(known)), value)
 
     path, status = F.col("path"), F.col("status")
-    name = F.substring_index(path, "/", -1)
-    ending = F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise("")
     target = F.concat_ws("?", path, "params")
     traits = {
         "method": among(F.col("method"), _METHODS),
@@ -74,7 +73,6 @@ def _traits() -> dict[str, Column]:
         "status": F.when(status.between(100, 599), status),
         "agent": among(agent_kind(), ("desktop", "mobile", "tool", "robot")),
         "time_of_day": F.floor(F.col("hour") / 4),
-        "file_type": F.pmod(F.xxhash64(ending), _ENDING_BUCKETS),
         "odd_characters": target.rlike(r"""\.\.|/\.|//|[<>'"\;|`$]"""),
         "path_length": magnitude(F.octet_length(path)),
         "params_length": magnitude(F.octet_length("params")),
@@ -84,19 +82,32 @@ def _traits() -> dict[str, Column]:
     return {trait: F.coalesce(value.cast("int"), F.lit(-1)) for trait, value in traits.items()}
 
 
-def _models(patterns: DataFrame) -> DataFrame:
-    """Each baseline's ``model``: a map from a trait's position to value to rarity in bits."""
-    count = F.col("request_count")
-    most_common = F.max(count).over(Window.partitionBy("baseline", "trait"))
-    own_and_shared = F.array_distinct(F.array("baseline", F.lit(ALL_HOSTS)))
+def _rarities(patterns: DataFrame, prior_requests: int) -> DataFrame:
+    """The ``rarity`` in bits of each ``value`` that a host has for the ``trait`` at a position."""
+    count, prior = F.col("request_count"), F.col("prior")
+    values = F.posexplode(F.array_append("values", F.col("ending"))).alias("trait", "value")
+    own = patterns.select("host", count, values).groupBy("host", "trait", "value")
+    own = own.agg(*summed("request_count"))
+    everywhere = own.groupBy("trait", "value").agg(*summed("request_count"))
+    priors = with_group_values(everywhere, ["trait"], total=F.sum(count), most=F.max(count)).select(
+        "trait",
+        "value",
+        (prior_requests * count / F.col("total")).alias("prior"),
+        (prior_requests * F.col("most") / F.col("total")).alias("greatest_prior"),
+    )
+    smoothed = lookup(own, priors, ["trait", "value"])
+    # The most expected value may be one that the host has not had yet.
+    most = F.max(F.greatest(count + prior, "greatest_prior"))
+    return with_group_values(smoothed, ["host", "trait"], most=most).select(
+        "host", "trait", "value", F.log2(F.col("most") / (count + prior)).alias("rarity")
+    )
+
+
+def _models(rarities: DataFrame) -> DataFrame:
+    """Each host's ``model``, of bounded size: a map from a fixed trait to value to rarity."""
     return (
-        patterns.withColumn("baseline", F.explode(own_and_shared))
-        .select("baseline", count, F.posexplode("values").alias("trait", "value"))
-        .groupBy("baseline", "trait", "value")
-        .agg(*summed("request_count"))
-        .withColumn("rarity", F.log2(most_common / count))
-        .groupBy("baseline", "trait")
+        rarities.groupBy("host", "trait")
         .agg(F.map_from_entries(F.collect_list(F.struct("value", "rarity"))).alias("rarities"))
-        .groupBy("baseline")
+        .groupBy("host")
         .agg(F.map_from_entries(F.collect_list(F.struct("trait", "rarities"))).alias("model"))
     )

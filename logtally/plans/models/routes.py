@@ -5,12 +5,14 @@ is variable if the host serves many different values there. Only requests that s
 evidence, so a scanner's guesses teach nothing.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import first_peak, request_count, summed
 from logtally.operators.joins import lookup, with_group_values
-from logtally.workspace import materialized
+from logtally.workspace import intermediate_tables, materialized
 
 NO_ROUTE = "(no route)"
 
@@ -25,19 +27,16 @@ _SLOT = ["host", "slot"]
 
 
 def route_templates(
-    traffic: DataFrame,
-    min_numbered: int = 8,
-    min_named: int = 50,
-    max_share: float = 0.2,
-    passes: int = 2,
+    traffic: DataFrame, min_numbered: int = 8, min_named: int = 50, max_share: float = 0.2
 ) -> DataFrame:
     """One row per host and ``template``, with its requests, paths and most requested path.
 
     A slot needs ``min_numbered`` values with a digit to become ``{id}``, or ``min_named`` values
     without one to become ``{name}``. A value with over ``max_share`` of the slot's requests is a
     route of its own, like ``/people/search``. Each pass sees the templates of the one before, so
-    that slots behind a variable one pool their evidence. Templates that the host has never
-    served are guesses and typing errors, and share the one row ``NO_ROUTE``.
+    that slots behind a variable one pool their evidence. A host takes part until a pass leaves it
+    unchanged. Templates that the host has never served are guesses and typing errors, and share
+    the one row ``NO_ROUTE``.
     """
     routes = (
         traffic.where(F.isnotnull("path"))
@@ -46,14 +45,23 @@ def route_templates(
         .withColumns({"path_count": F.lit(1), "example_count": F.col("request_count")})
         .withColumn("template", F.regexp_replace("example_path", _IDENTIFIER, "{id}"))
     )
-    for _ in range(passes):
-        routes = materialized(_merged(routes).withColumn("route", F.unhex(F.md5("template"))))
-        segments = _segments(routes)
-        variables = _variable_values(segments, min_numbered, min_named, max_share)
-        routes = _with_variables(routes, lookup(segments, variables, [*_SLOT, "value"], "inner"))
-    known = F.when(F.col("served_count") > 0, F.col("template")).otherwise(NO_ROUTE)
-    routes = _merged(_merged(routes).withColumn("template", known))
-    return routes.select("host", "template", "request_count", "path_count", "example_path")
+    with intermediate_tables(traffic.sparkSession) as store:
+        settled = []
+        while True:
+            routes = store(_merged(routes).withColumn("route", F.unhex(F.md5("template"))))
+            segments = _segments(routes)
+            variables = _variable_values(segments, min_numbered, min_named, max_share)
+            changes = store(_changes(lookup(segments, variables, [*_SLOT, "value"], "inner")))
+            if changes.isEmpty():
+                break
+            changed_hosts = changes.select("host").distinct()
+            settled.append(lookup(routes, changed_hosts, ["host"], "left_anti"))
+            routes = _with_changes(lookup(routes, changed_hosts, ["host"], "left_semi"), changes)
+        known = F.when(F.col("served_count") > 0, F.col("template")).otherwise(NO_ROUTE)
+        routes = _merged(reduce(DataFrame.union, settled, routes).withColumn("template", known))
+        return materialized(
+            routes.select("host", "template", "request_count", "path_count", "example_path")
+        )
 
 
 def _merged(routes: DataFrame) -> DataFrame:
@@ -94,14 +102,16 @@ def _variable_values(
     )
 
 
-def _with_variables(routes: DataFrame, variable_segments: DataFrame) -> DataFrame:
-    """Put the placeholders of these segments into their routes' templates."""
+def _changes(variable_segments: DataFrame) -> DataFrame:
+    """For each route that has such segments, a map from their positions to their placeholders."""
+    placeholders = F.map_from_entries(F.collect_list(F.struct("position", "placeholder")))
+    return variable_segments.groupBy("host", "route").agg(placeholders.alias("placeholders"))
+
 
+def _with_changes(routes: DataFrame, changes: DataFrame) -> DataFrame:
     def replaced(value: Column, position: Column) -> Column:
         return F.coalesce(F.try_element_at("placeholders", position), value)
 
-    placeholders = F.map_from_entries(F.collect_list(F.struct("position", "placeholder")))
-    changes = variable_segments.groupBy("host", "route").agg(placeholders.alias("placeholders"))
     return routes.join(changes, ["host", "route"], "left").withColumn(
         "template", F.array_join(F.transform(F.split("template", "/"), replaced), "/")
     )

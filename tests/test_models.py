@@ -117,6 +117,20 @@ def test_ids_and_names_become_placeholders_but_fixed_pages_and_guesses_do_not(sp
     assert dict(rows_of(found)) == expected | {routes.NO_ROUTE: len(words)}
 
 
+def test_nested_named_slots_give_one_template_at_any_depth(spark):
+    chance = random.Random(5)
+
+    def path(depth: int) -> str:
+        names = ("".join(chance.choices("klmnopqrstuvwxyz", k=7)) for _ in range(depth))
+        return "".join(f"/in/{name}" for name in names)
+
+    records = [record(host=f"{n}.org", path=path(n)) for n in (1, 3, 5) for _ in range(100)]
+    found = routes.route_templates(traffic_of(spark, records))
+    assert rows_of(found.select("host", "template", "request_count")) == [
+        (f"{depth}.org", "/in/{name}" * depth, 100) for depth in (1, 3, 5)
+    ]
+
+
 def test_routes_account_for_every_request_in_far_fewer_rows(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
     statement = "SELECT count(*), count(DISTINCT (host, path)) FROM traffic WHERE path IS NOT NULL"
@@ -142,8 +156,18 @@ def test_a_request_is_unusual_by_the_standard_of_its_own_host(spark):
     assert found[2].reason == "method"
 
 
-def test_a_rarely_used_host_is_judged_by_all_hosts_together(spark):
-    records = [record()] * 64 + [record(host="rare.org", method="TRACE")]
-    [rare, _] = sorted(oddities.unusual_requests(traffic_of(spark, records)).collect())
-    assert (rare.host, rare.baseline, rare.reason) == ("rare.org", "*", "method")
-    assert rare.score == pytest.approx(6)
+def test_a_probe_ranks_first_and_scores_smoothly_on_hosts_of_any_size(spark):
+    sizes = (3, 48, 49, 50, 51, 2000)
+    records = [record(host=f"{size:04}.org", path="/a.html") for size in sizes for _ in range(size)]
+    records += [record(host=f"{size:04}.org", path="/a.bak") for size in sizes]
+    first = sorted(oddities.unusual_requests(traffic_of(spark, records), size=1).collect())
+    assert [(row.path, row.reason) for row in first] == [("/a.bak", "file_type")] * len(sizes)
+    share = len(sizes) / len(records)
+    expected = [math.log2((size + 10 * (1 - share)) / (1 + 10 * share)) for size in sizes]
+    assert [row.score for row in first] == pytest.approx(expected)
+
+
+def test_no_rare_file_ending_hides_behind_a_common_one(spark):
+    records = [record(path="/a.html")] * 100 + [record(path=f"/a.x{n}") for n in range(300)]
+    found = oddities.unusual_requests(traffic_of(spark, records), size=400)
+    assert found.where("score > 6 AND reason = 'file_type'").count() == 300
