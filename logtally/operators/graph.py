@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import lookup, with_group_values
+from logtally.session import shuffle_partitions
 from logtally.workspace import Store, intermediate_tables, materialized
 
 _STEPS_PER_TABLE = 5
@@ -33,18 +34,21 @@ def hop_distances(edges: DataFrame, start: DataFrame, max_hops: int) -> DataFram
     ``edges`` has ``source`` and ``target`` and lists every edge in both directions. The search
     is breadth-first. While a frontier is small, Spark broadcasts it and shuffles no edges.
     """
-    edges = materialized(edges)
-    levels = [materialized(start)]
-    while len(levels) <= max_hops and not levels[-1].isEmpty():
-        reached = edges.join(levels[-1], F.col("source") == F.col("node"), "left_semi")
-        neighbours = reached.select(F.col("target").alias("node")).distinct()
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialized(neighbours.join(known, "node", "left_anti")))
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
-
-
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    with intermediate_tables(edges.sparkSession) as store:
+        edges = store(edges)
+        levels = [store(start)]
+        while len(levels) <= max_hops and not levels[-1].isEmpty():
+            reached = edges.join(levels[-1], F.col("source") == F.col("node"), "left_semi")
+            neighbours = reached.select(F.col("target").alias("node")).distinct()
+            known = reduce(DataFrame.union, levels[-2:])
+            levels.append(store(neighbours.join(known, "node", "left_anti")))
+        numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        return materialized(reduce(DataFrame.union, numbered))
+
+
+def page_rank(
+    nodes: DataFrame, links: DataFrame, iterations: int, damping: float, lane_steps: int = 1_000_000
+) -> DataFrame:
     """Weighted PageRank of many graphs at once, as ``graph``, ``node`` and ``score``.
 
     ``nodes`` has ``graph`` and ``node``. ``links`` has ``graph``, ``source``, ``target`` and
@@ -53,34 +57,54 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     The score that lies evenly on all nodes of a graph (the start, the random jumps, and what
     dead ends hand out) is kept in one extra node, the graph's pool, which moves on as the average
     node does. An iteration is then one join and one sum, with no extra pass for dead ends.
+
+    The steps between nodes never change, so they are bucketed once and only scores are shuffled.
+    A node with more than ``lane_steps`` steps has them in several *lanes*, in different buckets.
     """
-    nodes = materialized(nodes.withColumn("id", F.monotonically_increasing_id()))
-    pools = nodes.groupBy("graph").agg((-1 - F.min("id")).alias("pool"), F.count("*").alias("size"))
-    nodes = materialized(lookup(nodes, pools, ["graph"]))
-    steps = materialized(_rank_steps(nodes, links, damping))
-
-    mass = nodes.select(F.col("pool").alias("source"), F.lit(1.0).alias("mass")).distinct()
-    for iteration in range(1, iterations + 1):
-        mass = (
-            lookup(steps, mass, ["source"], "inner")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("rate") * F.col("mass")).alias("mass"))
-        )
-        if iteration % _STEPS_PER_TABLE == 0 or iteration == iterations:
-            mass = materialized(mass)
-
-    scored = lookup(nodes, mass.toDF("id", "received"), ["id"])
-    scored = lookup(scored, mass.where(F.col("source") < 0).toDF("pool", "pooled"), ["pool"])
-    score = F.coalesce("received", F.lit(0)) + F.col("pooled") / F.col("size")
-    return scored.select("graph", "node", score.alias("score"))
-
-
-def _rank_steps(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    with intermediate_tables(nodes.sparkSession) as store:
+        nodes = store(nodes.withColumn("id", F.monotonically_increasing_id()))
+        nodes = store(with_group_values(nodes, ["graph"], pool=-1 - F.min("id"), size=F.count("*")))
+        steps = store(_rank_steps(nodes, links, damping, store))
+        widths = store(steps.groupBy("source").agg(F.ceil(F.count("*") / lane_steps).alias("lanes")))
+        buckets = min(steps.count() // lane_steps + 1, shuffle_partitions(nodes.sparkSession))
+        steps = store(_in_lanes(steps, widths).repartition(buckets, "lane"), "lane", buckets)
+
+        mass = widths.where(F.col("source") < 0).withColumn("mass", F.lit(1.0))
+        for iteration in range(1, iterations + 1):
+            mass = _moved(mass, steps)
+            if iteration % _STEPS_PER_TABLE == 0 or iteration == iterations:
+                mass = store(mass)
+
+        mass = mass.drop("lanes")
+        scored = lookup(nodes, mass.toDF("id", "received"), ["id"])
+        scored = lookup(scored, mass.where(F.col("source") < 0).toDF("pool", "pooled"), ["pool"])
+        score = F.coalesce("received", F.lit(0)) + F.col("pooled") / F.col("size")
+        return materialized(scored.select("graph", "node", score.alias("score")))
+
+
+def _in_lanes(steps: DataFrame, widths: DataFrame) -> DataFrame:
+    """Each step with its ``lane``, and the number of ``lanes`` that leave its target."""
+    number = F.pmod(F.xxhash64("target"), "lanes").alias("number")
+    placed = lookup(steps, widths, ["source"]).withColumn("lane", F.struct("source", number))
+    return lookup(placed.select("lane", "target", "rate"), widths.toDF("target", "lanes"), ["target"])
+
+
+def _moved(mass: DataFrame, steps: DataFrame) -> DataFrame:
+    """Send each ``source``'s ``mass`` into all its lanes, and add up what arrives."""
+    sent = mass.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return (
+        steps.join(sent.select(F.struct("source", "number").alias("lane"), "mass"), "lane")
+        .groupBy(F.col("target").alias("source"), "lanes")
+        .agg(F.sum(F.col("rate") * F.col("mass")).alias("mass"))
+    )
+
+
+def _rank_steps(nodes: DataFrame, links: DataFrame, damping: float, store: Store) -> DataFrame:
     """The ``rate`` at which score passes from each numbered ``source`` to each ``target``."""
     for end in ("source", "target"):
         numbers = nodes.select("graph", F.col("node").alias(end), "id")
         links = lookup(links, numbers, ["graph", end]).withColumn(end, F.col("id")).drop("id")
-    links = materialized(links.drop("graph"))
+    links = store(links.drop("graph"))
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     along_links = lookup(links, outgoing, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("rate")

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.workspace import materialized
+from logtally.session import shuffle_partitions
+from logtally.workspace import Store, materialized
 
 
 def count_steps(
@@ -13,11 +14,13 @@ def count_steps(
     keys: Sequence[str],
     order_by: Sequence[str],
     describe: Callable[[Column, Column], Column],
+    store: Store = materialized,
 ) -> DataFrame:
-    """The ``count`` of each ``step`` between the neighbours among a key's distinct events.
+    """The ``count`` of each ``step`` between the neighbours among a key's events.
 
     An event is a struct of the ``keys`` and ``order_by`` columns. ``describe`` turns an event and
-    the next one into their step, or into null if it does not count.
+    the next one into their step, or into null if it does not count. Repeated events are
+    neighbours too. ``rows`` is read twice, so it should be a stored table.
 
     All events are cut into equal ranges, through the middle of a key if need be, so even a key
     whose events share one second is spread out. Each range pairs its own events, and only its
@@ -30,7 +33,7 @@ def count_steps(
     ends = F.struct("range", first.alias("first"), last.alias("last"))
     border = F.when(previous.isNull() | F.col("is_last"), ends).alias("border")
     # The ranges come from a random sample, so steps and borders must come from one evaluation.
-    counts = materialized(_paired_in_ranges(rows, keys, order_by).groupBy(step, border).count())
+    counts = store(_paired_in_ranges(rows, keys, order_by).groupBy(step, border).count())
     # This window over everything sees one row per range.
     between_ranges = (
         counts.where(F.isnotnull("border"))
@@ -49,19 +52,17 @@ def count_steps(
 
 
 def _paired_in_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each distinct ``event`` with its ``range``, and the ``previous`` event in that range."""
-    max_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Each ``event`` with its ``range``, and the ``previous`` event in that range."""
     # Any order of the keys will do, and a number in front is quicker to compare than text.
     order = ["_key_hash", *keys, *order_by]
     in_range = Window.partitionBy("range").orderBy(*order)
     event = F.struct(*keys, *order_by)
     return (
         rows.select(*keys, *order_by)
-        .distinct()
-        .withColumn("_key_hash", F.xxhash64(*keys))
-        .repartitionByRange(*order)
+        .withColumns({"_key_hash": F.xxhash64(*keys), "_origin": F.spark_partition_id()})
+        .repartitionByRange(*order, "_origin")
         .withColumn("range", F.spark_partition_id())
-        .repartitionById(max_ranges, "range")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "range")
         .select(
             "range",
             event.alias("event"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.joins import lookup, with_group_values
 from logtally.operators.ranking import top_per_group
-from logtally.workspace import materialized
+from logtally.workspace import Store, intermediate_tables, materialized
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int, tile_size: int = 128) -> DataFrame:
@@ -20,39 +20,73 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, tile_size: int = 1
     nothing. If two sets share k members, the narrowest of those is not among the k - 1 widest
     members of either set. So those widest members propose no pairs, and are only looked up
     afterwards for the pairs that narrower members have proposed.
+
+    Sets that differ only in members which no other set has are *twins*, as are the host names
+    that the same few scanners try. Only one of them is compared, and the others are filled in last.
     """
-    sized = with_group_values(materialized(memberships.distinct()), ["set_id"], size=F.count("*"))
-    useful = materialized(
-        with_group_values(sized.where(F.col("size") >= min_shared), ["member"], reach=F.count("*"))
-        .where(F.col("reach") > 1)
+    with intermediate_tables(memberships.sparkSession) as store:
+        sized = with_group_values(store(memberships.distinct()), ["set_id"], size=F.count("*"))
+        large = sized.where(F.col("size") >= min_shared)
+        shared = store(with_group_values(large, ["member"], reach=F.count("*")).where("reach > 1"))
+        twins = materialized(_twins(shared, min_shared))
+        firsts = twins.where(F.col("set_id") == F.col("first")).select("set_id")
+        compared = store(lookup(shared, firsts, ["set_id"], "left_semi").select("set_id", "member"))
+        pairs = materialized(_shared_counts(compared, min_shared, tile_size, store))
+
+    twins = twins.withColumn("set", F.struct("set_id", "size"))
+    for side in "ab":
+        members = twins.select("first", "set").toDF(f"set_{side}", side)
+        pairs = lookup(pairs.hint("rebalance"), members, [f"set_{side}"], "inner")
+    alike = twins.where(F.col("twin_count") > 1).withColumn("set_id", F.col("set"))
+    alike = _tiled_pairs(alike, ["first", "shared_count"], "twin_count", tile_size)
+    return (
+        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared_count")
+        .union(alike.select("set_a", "set_b", "shared_count"))
+        .select("a.set_id", "b.set_id", "a.size", "b.size", "shared_count")
+        .toDF("set_a", "set_b", "size_a", "size_b", "shared_count")
     )
-    sets = materialized(
+
+
+def _twins(shared: DataFrame, min_shared: int) -> DataFrame:
+    """Each set with enough shared members, the ``first`` of its twins, and their ``twin_count``."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)))
+    sets = (
+        shared.groupBy("set_id", "size")
+        .agg(F.count("*").alias("shared_count"), digest.alias("digest"))
+        .where(F.col("shared_count") >= min_shared)
+    )
+    return with_group_values(sets, ["digest"], first=F.min("set_id"), twin_count=F.count("*"))
+
+
+def _shared_counts(
+    memberships: DataFrame, min_shared: int, tile_size: int, store: Store
+) -> DataFrame:
+    useful = store(with_group_values(memberships, ["member"], reach=F.count("*")).where("reach > 1"))
+    sets = store(
         top_per_group(useful, ["set_id"], [F.desc("reach"), "member"], min_shared)
-        .groupBy("set_id", "size")
+        .groupBy("set_id")
         .agg(F.collect_list(F.when(F.col("rank") < min_shared, F.col("member"))).alias("widest"))
     )
-    narrow = lookup(useful, sets.drop("size"), ["set_id"]).where(
-        ~F.array_contains("widest", F.col("member"))
+    narrow = lookup(useful, sets, ["set_id"]).where(~F.array_contains("widest", F.col("member")))
+    pairs = (
+        _tiled_pairs(narrow, ["member"], "reach", tile_size)
+        .groupBy("set_a", "set_b")
+        .agg(F.count("*").alias("narrow_count"))
     )
-    pairs = _proposed_pairs(narrow, tile_size)
     for side in "ab":
-        pairs = lookup(pairs, sets.toDF(f"set_{side}", f"size_{side}", side), [f"set_{side}"])
+        pairs = lookup(pairs, sets.toDF(f"set_{side}", side), [f"set_{side}"])
     return _with_widest_counted(pairs, useful).where(F.col("shared_count") >= min_shared)
 
 
-def _proposed_pairs(narrow: DataFrame, tile_size: int) -> DataFrame:
-    """Count the narrow members of each pair. A member in many sets is spread over many tiles."""
-    bands = F.ceil(F.col("reach") / tile_size)
+def _tiled_pairs(sets: DataFrame, keys: list[str], group_size: str, tile_size: int) -> DataFrame:
+    """The pairs of sets with equal ``keys``. A large group is spread over many tiles."""
+    bands = F.ceil(F.col(group_size) / tile_size)
     own = F.pmod(F.xxhash64("set_id"), bands)
     every = F.explode(F.sequence(F.lit(0), bands - 1))
-    left = narrow.select("set_id", "member", own, every).toDF("set_a", "member", "row", "column")
-    right = narrow.select("set_id", "member", every, own).toDF("set_b", "member", "row", "column")
-    return (
-        left.join(right.hint("merge"), ["member", "row", "column"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("narrow_count"))
-    )
+    tile = [*keys, "row", "column"]
+    left = sets.select("set_id", *keys, own, every).toDF("set_a", *tile)
+    right = sets.select("set_id", *keys, every, own).toDF("set_b", *tile)
+    return left.join(right.hint("merge"), tile).where(F.col("set_a") < F.col("set_b"))
 
 
 def _with_widest_counted(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -62,6 +96,6 @@ def _with_widest_counted(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
         "set_id", other_set.otherwise(F.col("set_a"))
     )
     found = lookup(probes, memberships.select("set_id", "member", "reach"), ["set_id", "member"])
-    return found.groupBy("set_a", "set_b", "size_a", "size_b").agg(
+    return found.groupBy("set_a", "set_b").agg(
         (F.max("narrow_count") + F.count("reach")).alias("shared_count")
     )

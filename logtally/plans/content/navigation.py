@@ -10,6 +10,7 @@ from logtally.operators.joins import with_group_values
 from logtally.operators.neighbours import count_steps
 from logtally.operators.sessions import merge_spans, to_spans
 from logtally.settings import VISIT_GAP_SECONDS
+from logtally.workspace import Store, intermediate_tables, materialized
 
 VISITOR = ("host", "remote_ip", "user_agent")
 
@@ -34,29 +35,16 @@ def visits(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFram
 
 def page_views(traffic: DataFrame) -> DataFrame:
     """The successful requests for pages. A path with a full stop is a file, not a page."""
-    return traffic.where(
-        (F.col("method") == "GET") & (F.col("status") == 200) & ~F.col("path").contains(".")
-    )
-
-
-def moves(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """How often visitors went from one page straight to another, as ``move_count``."""
-
-    def move(before: Column, after: Column) -> Column:
-        soon = after["timestamp"] <= plus_seconds(before["timestamp"], gap_seconds)
-        pages = before["path"].alias("from_path"), after["path"].alias("to_path")
-        moved = soon & (before["path"] != after["path"])
-        return F.when(moved, F.struct(before["host"].alias("host"), *pages))
-
-    steps = count_steps(page_views(traffic), VISITOR, ["timestamp", "path"], move)
-    return steps.select("step.*", F.col("count").alias("move_count"))
+    viewed = (F.col("method") == "GET") & (F.col("status") == 200) & ~F.col("path").contains(".")
+    return traffic.where(viewed).select(*VISITOR, "timestamp", "path")
 
 
 def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """The moves, each with its ``share`` of all moves from the same page."""
-    origin = ["host", "from_path"]
+    """How often visitors went from one page straight to another, and what ``share`` that is."""
+    with intermediate_tables(traffic.sparkSession) as store:
+        moves = materialized(_moves(store(page_views(traffic)), gap_seconds, store))
     return (
-        with_group_values(moves(traffic, gap_seconds), origin, departures=F.sum("move_count"))
+        with_group_values(moves, ["host", "from_path"], departures=F.sum("move_count"))
         .withColumn("share", F.col("move_count") / F.col("departures"))
         .drop("departures")
     )
@@ -64,6 +52,19 @@ def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
 
 def page_importance(traffic: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """Each viewed page's PageRank within its host, with the visitors' moves as weighted links."""
-    pages = page_views(traffic).select("host", "path").distinct().toDF("graph", "node")
-    links = moves(traffic).toDF("graph", "source", "target", "weight")
-    return page_rank(pages, links, iterations, damping).toDF("host", "path", "score")
+    with intermediate_tables(traffic.sparkSession) as store:
+        views = store(page_views(traffic))
+        pages = views.select("host", "path").distinct().toDF("graph", "node")
+        links = _moves(views, VISIT_GAP_SECONDS, store).toDF("graph", "source", "target", "weight")
+        return page_rank(pages, links, iterations, damping).toDF("host", "path", "score")
+
+
+def _moves(views: DataFrame, gap_seconds: int, store: Store) -> DataFrame:
+    def move(before: Column, after: Column) -> Column:
+        soon = after["timestamp"] <= plus_seconds(before["timestamp"], gap_seconds)
+        pages = before["path"].alias("from_path"), after["path"].alias("to_path")
+        moved = soon & (before["path"] != after["path"])
+        return F.when(moved, F.struct(before["host"].alias("host"), *pages))
+
+    steps = count_steps(views, VISITOR, ["timestamp", "path"], move, store)
+    return steps.select("step.*", F.col("count").alias("move_count"))

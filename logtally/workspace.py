@@ -59,7 +59,10 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
 
 
 def materialized(
-    rows: DataFrame, bucket_by: str | None = None, parent: str | None = None
+    rows: DataFrame,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
+    parent: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` now, as a table in the shared folder that is cut off from their lineage.
 
@@ -70,9 +73,9 @@ def materialized(
     spark, name = rows.sparkSession, f"step_{uuid4().hex}"
     folder = join(parent or _workspace(spark), name)
     writer = rows.write.format("parquet").options(path=folder, compression="zstd")
-    with _switched_on(spark, _FREE_SHUFFLE_FILES):
+    with held_setting(spark, _FREE_SHUFFLE_FILES, "true"):
         if bucket_by:
-            writer.bucketBy(shuffle_partitions(spark), bucket_by).saveAsTable(name)
+            writer.bucketBy(buckets or shuffle_partitions(spark), bucket_by).saveAsTable(name)
         else:
             writer.save()
     if not bucket_by:
@@ -96,7 +99,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    with _switched_on(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+    with held_setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
         rows.persist()
     try:
         yield rows
@@ -104,6 +107,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Of several threads that do so, the last to leave resets it."""
+    setting = spark, key
+    with _SETTINGS_LOCK:
+        if not _holders[setting]:
+            _resets[setting] = ExitStack()
+            _resets[setting].enter_context(_setting(spark, key, value))
+        _holders[setting] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _holders[setting] -= 1
+            if not _holders[setting]:
+                del _holders[setting]
+                _resets.pop(setting).close()
+
+
 def _workspace(spark: SparkSession) -> str:
     return spark.conf.get(_WORKSPACE_SETTING, None) or shared_folder(spark)
 
@@ -122,25 +144,6 @@ def _fallback_folder(spark: SparkSession) -> str:
         return spark.conf.get(_FALLBACK_SETTING)
 
 
-@contextmanager
-def _switched_on(spark: SparkSession, key: str) -> Iterator[None]:
-    """Hold a switch on. Of several threads that do so, the last to leave resets it."""
-    switch = spark, key
-    with _SETTINGS_LOCK:
-        if not _holders[switch]:
-            _resets[switch] = ExitStack()
-            _resets[switch].enter_context(_setting(spark, key, "true"))
-        _holders[switch] += 1
-    try:
-        yield
-    finally:
-        with _SETTINGS_LOCK:
-            _holders[switch] -= 1
-            if not _holders[switch]:
-                del _holders[switch]
-                _resets.pop(switch).close()
-
-
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key, None)

@@ -102,7 +102,8 @@ def test_a_visit_and_its_moves_survive_a_pause_of_exactly_half_an_hour(spark):
     traffic = traffic_of(spark, [record(at(second), path=path) for second, path in views])
     visits = navigation.visits(traffic).select("entry_path", "exit_path", "request_count")
     assert rows_of(visits) == [("/a", "/c", 5), ("/d", "/d", 1)]
-    assert rows_of(navigation.moves(traffic)) == [(HOST, "/a", "/b", 1), (HOST, "/b", "/c", 1)]
+    moves = rows_of(navigation.transitions(traffic))
+    assert moves == [(HOST, "/a", "/b", 1, 1.0), (HOST, "/b", "/c", 1, 1.0)]
 
 
 def test_folders_and_parameters_are_taken_as_logged(spark):

@@ -149,6 +149,7 @@ def test_page_rank_with_dead_ends_and_unlinked_graphs(spark, chance):
         frame(spark, "graph string, source int, target int, weight int", links),
         iterations=7,
         damping=0.8,
+        lane_steps=4,
     )
     assert [score for *_, score in rows_of(found)] == pytest.approx([1, *scores, *[1 / 3] * 3])
 
@@ -168,6 +169,17 @@ def test_overlapping_sets(spark, chance, min_shared):
     ]
 
 
+def test_twins_are_compared_once_and_still_all_paired(spark):
+    scanned = [(name, member) for name in range(30) for member in (-1, -2, -3, name)]
+    wider = [(name, member) for name in (15.5, 99) for member in range(-5, 0)]
+    found = overlapping_sets(frame(spark, "set_id double, member int", scanned + wider), 3, 8)
+    sizes = Counter(name for name, _ in scanned + wider)
+    assert rows_of(found) == [
+        (a, b, sizes[a], sizes[b], 5 if (a, b) == (15.5, 99) else 3)
+        for a, b in itertools.combinations(sorted(sizes), 2)
+    ]
+
+
 def test_members_of_every_set_do_not_pair_all_sets(spark):
     """Pairing the sets of the two scanners would make nearly a billion rows."""
     members = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2)))
