@@ -8,6 +8,7 @@ from logtally.operators.filters import signed_in, with_readable_time
 from logtally.plans.reports import contents
 from logtally.settings import HOUSE_NOISE, Noise
 from logtally.sinks.stored_table import StoredTable
+from logtally.sinks.tiered_table import TieredTable
 from logtally.streaming.runner import LiveTable, start_merging
 
 _COUNT_FIELDS = {"date": "date", "hour": "int", "host": "string", "count": "bigint"}
@@ -18,7 +19,6 @@ _ACCOUNT_FIELDS = {
     "last_seen": "timestamp_ntz",
     "last_ip": "string",
     "last_host": "string",
-    "bucket": "string",
 }
 
 
@@ -41,25 +41,19 @@ def hourly_counts(
     return LiveTable(query, table.read)
 
 
-def last_seen(
-    requests: DataFrame, folder: str, every: str | None = None, buckets: int = 16
-) -> LiveTable:
+def last_seen(requests: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each account's request count, first and last time, and last address and host.
 
     The latest request wins by its own time, not by its arrival; ties go to the greatest address
-    and then host. Accounts are split into hash ``buckets``, whose number a table must keep.
+    and then host. Any batch touches accounts all over the table, so the table is tiered.
     """
-    table = StoredTable(requests.sparkSession, folder, _ACCOUNT_FIELDS, "bucket")
-    if any(not name.endswith(f"-of-{buckets}") for name in table.partitions()):
-        raise ValueError(f"the table in {folder} does not have {buckets} buckets")
-    bucket = F.concat(F.pmod(F.xxhash64("account"), buckets), F.lit(f"-of-{buckets}"))
 
     def latest_per_account(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_seen", "last_ip", "last_host")).alias("latest")
         return (
             rows.groupBy("account")
             .agg(*summed("request_count"), F.min("first_seen").alias("first_seen"), latest)
-            .select("account", "request_count", "first_seen", "latest.*", bucket.alias("bucket"))
+            .select("account", "request_count", "first_seen", "latest.*")
         )
 
     sightings = with_readable_time(signed_in(requests)).select(
@@ -70,11 +64,6 @@ def last_seen(
         F.col("remote_ip").alias("last_ip"),
         F.col("host").alias("last_host"),
     )
-    query = start_merging(
-        sightings,
-        table,
-        latest_per_account,
-        lambda accounts: table.merge(accounts, latest_per_account),
-        every,
-    )
-    return LiveTable(query, lambda: table.read().drop("bucket"))
+    table = TieredTable(requests.sparkSession, folder, _ACCOUNT_FIELDS, latest_per_account)
+    query = start_merging(sightings, table, latest_per_account, table.upsert, every)
+    return LiveTable(query, table.current)

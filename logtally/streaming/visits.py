@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.functions.clock import date_of, plus_seconds
 from logtally.functions.measures import request_count, summed
 from logtally.operators.filters import counted
+from logtally.operators.joins import broadcast_if_small
 from logtally.operators.sessions import merge_spans, to_spans
 from logtally.plans.content.navigation import VISITOR
 from logtally.settings import HOUSE_NOISE, VISIT_GAP_SECONDS, Noise
@@ -41,19 +42,27 @@ def live_visits(
         return to_spans(counted(batch, noise), VISITOR, gap_seconds, request_count())
 
     def merge(spans: DataFrame) -> None:
-        def extended(stored: DataFrame) -> DataFrame:
-            both = stored.drop("dates").unionByName(spans)
-            merged = merge_spans(both, VISITOR, gap_seconds, *summed("request_count"))
-            dates = F.concat_ws("_", date_of("started_at"), date_of("ended_at"))
-            return table.clustered(merged.withColumn("dates", dates))
-
         reached = _dates_in_reach(spans, gap_seconds)
-        table.rewrite([name for name in table.partitions() if _covers(name, reached)], extended)
+        touched = [name for name in table.partitions() if _covers(name, reached)]
+        table.rewrite(touched, lambda stored: extended_visits(stored, spans, gap_seconds))
 
     query = start_merging(requests, table, summarise, merge, every)
     return LiveTable(query, lambda: table.read().drop("dates"))
 
 
+def extended_visits(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge new spans into stored visits. Those of other visitors pass by without a shuffle."""
+    stored = stored.withColumn("visitor", F.xxhash64(*VISITOR))
+    active = broadcast_if_small(spans.select(F.xxhash64(*VISITOR).alias("visitor")))
+    theirs, others = (
+        stored.join(active, "visitor", how).drop("visitor") for how in ("left_semi", "left_anti")
+    )
+    both = theirs.drop("dates").unionByName(spans)
+    merged = merge_spans(both, VISITOR, gap_seconds, *summed("request_count"))
+    dates = F.concat_ws("_", date_of("started_at"), date_of("ended_at"))
+    return others.unionByName(merged.withColumn("dates", dates).hint("rebalance", "dates"))
+
+
 def _dates_in_reach(spans: DataFrame, gap_seconds: int) -> list[str]:
     """The sorted dates that lie within a gap of any span."""
     first = date_of(plus_seconds("started_at", -gap_seconds))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 from logtally.functions.measures import summed
 from logtally.sinks.ledger import Ledger
 from logtally.sinks.stored_table import StoredTable
+from logtally.sinks.tiered_table import TieredTable
 from logtally.storage import Storage, join
-from logtally.workspace import cached, materialized, run_folder, shared_folder, temporary_workspace
+from logtally.workspace import (
+    cached,
+    intermediate_tables,
+    materialized,
+    run_folder,
+    shared_folder,
+    temporary_workspace,
+)
 from tests.builders import arrow_table, data_files, frame
 from tests.compare import rows_of
 from tests.faults import stopped_before
@@ -42,10 +51,56 @@ def test_intermediate_results_lie_in_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
-def test_a_cluster_never_gets_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_the_setting_only_one_machine_may_use_its_own_disk(spark):
+    def session(master: str) -> SimpleNamespace:
+        settings = {}
+        return SimpleNamespace(
+            conf=SimpleNamespace(get=settings.get, set=settings.__setitem__),
+            sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
+            _jvm=spark._jvm,
+            _jsparkSession=spark._jsparkSession,
+        )
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))
+    local = session("local[2]")
+    assert shared_folder(local) == shared_folder(local)
+    assert shared_folder(local).startswith(Storage(spark).default_scratch_area())
+
+
+def test_intermediate_tables_go_and_the_result_stays(spark):
+    settings = spark.conf.getAll
+    with intermediate_tables(spark) as store:
+        step = store(spark.range(3))
+        result = materialized(step)
+    assert not any(Path(urlparse(name).path).exists() for name in step.inputFiles())
+    assert result.count() == 3 and spark.conf.getAll == settings
+
+
+def test_a_bucketed_table_is_grouped_in_place_and_leaves_no_catalogue_entry(spark):
+    rows = spark.range(20, numPartitions=2).withColumn("key", F.col("id") % 2)
+    sizes = materialized(rows, bucket_by="key").groupBy("key").count()
+    assert rows_of(sizes) == [(0, 10), (1, 10)]
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables() == []
+
+
+def test_an_upsert_leaves_the_bulk_of_a_tiered_table_alone(spark, tmp_path):
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(*summed("total"))
+
+    def ones(count: int) -> DataFrame:
+        return frame(spark, "day string, total bigint", [(str(n), 1) for n in range(count)])
+
+    table = TieredTable(spark, str(tmp_path), FIELDS, add_up)
+    for count in (1000, 1, 1, 1):
+        table.upsert(ones(count))
+    assert table.read().count() == 1000
+    bulk = data_files(tmp_path / "data" / "tier=1-1")
+    for _ in range(5):
+        table.upsert(ones(1))
+    assert data_files(tmp_path / "data" / "tier=1-1") == bulk and table.read().count() == 1002
+    assert rows_of(table.current().where("total > 1")) == [("0", 9)]
 
 
 def test_a_temporary_workspace_removes_what_was_made_in_it_and_nothing_else(spark):

@@ -13,7 +13,7 @@ from logtally.sources.log_files import hourly_requests, stream_lines
 from logtally.sources.parsing import with_time
 from logtally.sources.tables import read_table, stream_table
 from logtally.streaming import alerts, tallies, trails, visits
-from tests.builders import LOGIN, NOON, at, file_of, record, write_log_files
+from tests.builders import LOGIN, NOON, at, data_files, file_of, record, write_log_files
 from tests.compare import assert_same_table, rows_of, run_sql
 
 # The stream behind each query, and the table that it follows.
@@ -99,10 +99,22 @@ def test_a_late_failure_moves_the_alert_forward(deliver):
     assert rows_of(alert) == [("192.0.2.1", NOON, 6, at(4))]
 
 
-def test_a_table_keeps_its_number_of_buckets(deliver):
-    deliver(tallies.last_seen, [record(email="ann@example.org")], buckets=4)
-    with pytest.raises(ValueError, match="8 buckets"):
-        deliver(tallies.last_seen, [record()], buckets=8)
+def test_a_batch_with_one_account_writes_one_row(deliver, tmp_path):
+    deliver(tallies.last_seen, [record(email=f"user{n}@example.org") for n in range(500)])
+    before = data_files(tmp_path / "live" / "data")
+    assert deliver(tallies.last_seen, [record(email="user7@example.org")]).count() == 500
+    after = data_files(tmp_path / "live" / "data")
+    assert before < after and sum(pq.read_metadata(part).num_rows for part in after - before) == 1
+
+
+def test_a_batch_with_one_visitor_merges_only_that_visitors_visits(deliver, monkeypatch):
+    deliver(visits.live_visits, [record(remote_ip=str(n)) for n in range(500)])
+    sizes, merge = [], visits.merge_spans
+    monkeypatch.setattr(
+        visits, "merge_spans", lambda spans, *rest: sizes.append(spans.count()) or merge(spans, *rest)
+    )
+    assert deliver(visits.live_visits, [record(at(60), remote_ip="7")]).count() == 500
+    assert sizes == [2]
 
 
 def test_a_running_stream_takes_a_late_copy_with_an_old_modification_time(spark, tmp_path):
