@@ -1,29 +1,31 @@
 """CSV reports.
 
-A report is a folder. Up to ``ROWS_PER_PART`` rows it holds exactly one CSV file. A larger report
-is written by many tasks as parts, each with the header, whose names sort in the report's order.
+A report is a folder of CSV parts, each with the header, and the ordered list of those files. Plan
+and layout are the same at every size: the rows are shuffled once, and adaptive execution cuts them
+into parts of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. A usual report thus has one
+part, and none passes through a single task.
 """
 
 import logging
-import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.functions.columns import total
 from logtally.storage import Storage, join
-from logtally.workspace import cached, materialized
+from logtally.workspace import cached, held_setting, intermediate_tables, materialized
 
 _log = logging.getLogger(__name__)
 
-# A part still opens in a spreadsheet.
-ROWS_PER_PART = 1_000_000
-# An unordered report is not shuffled unless its tasks would write many more files than it needs.
-_MAX_SMALL_FILES_PER_PART = 10
+# In a single report's folder: the names of its parts, one to a line. It is written last.
+FILE_LIST = "_files"
+
+# Otherwise, a small report would be cut into a part for every core.
+_SPREAD_SMALL_SHUFFLES = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
 
 # The reports' CSV dialect: a header, doubled quotes, edge blanks kept, times without a zone.
 _DIALECT = {
@@ -38,15 +40,16 @@ _DIALECT = {
 }
 # Spark hides names that start with "." or "_", and reads ":" and glob characters as syntax.
 _REPORT_NAME = re.compile(r"(?![._])[^/\\:*?\[\]{}]+")
-_WRITER_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+_WRITER_FILES = ("part-", "_SUCCESS", FILE_LIST, "_temporary", "spark-staging-")
 
 
 @dataclass(frozen=True)
 class Report:
-    """A written report."""
+    """A written report. Its ``files``, read in order, give its rows in order."""
 
     spark: SparkSession
     location: str
+    files: Sequence[str]
     schema: StructType
     order_by: Sequence[Column | str]
     row_count: int
@@ -56,7 +59,7 @@ class Report:
         return read_csv(self.spark, self.location, self.schema, lineSep=self.line_end)
 
     def preview(self, rows: int = 20) -> DataFrame:
-        """The report's first rows, taken from the stored file without reading the logs again."""
+        """The report's first rows, taken from the stored files without reading the logs again."""
         stored = self.read()
         return (stored.orderBy(*self.order_by) if self.order_by else stored).limit(rows)
 
@@ -66,7 +69,6 @@ def write_report(
     folder: str,
     name: str,
     order_by: Sequence[Column | str] = (),
-    rows_per_part: int = ROWS_PER_PART,
     line_end: str = "\n",
 ) -> Report:
     """Write the report ``folder/name``, in place of an earlier report of that name.
@@ -77,23 +79,18 @@ def write_report(
     if not _REPORT_NAME.fullmatch(name):
         raise ValueError(f"{name!r} cannot name a report")
     spark, location = rows.sparkSession, join(folder, name)
-    _require_replaceable(spark, location)
-    with cached(rows):
-        per_task = rows.groupBy(F.spark_partition_id()).count()
-        row_count, task_count = per_task.agg(total("count"), F.count("*")).first()
-        part_count = math.ceil(row_count / rows_per_part)
-        if part_count <= 1:
-            parts = rows.repartition(1)
-        elif order_by:
-            parts = _ranges(rows, order_by, part_count)
-        elif task_count > _MAX_SMALL_FILES_PER_PART * part_count:
-            parts = rows.repartition(part_count)
-        else:
-            parts = rows
-        ordered = parts.sortWithinPartitions(*order_by) if order_by else parts
-        _writer(ordered, rows_per_part).csv(location, lineSep=line_end)
+    require_replaceable(spark, location)
+    written = Observation()
+    with _in_parts(rows, order_by) as parts:
+        _writer(parts.observe(written, F.count("*").alias("rows"))).csv(location, lineSep=line_end)
+
+    storage = Storage(spark)
+    # Part numbers outgrow their padding, so a shorter name comes first.
+    names = sorted((part for part in storage.names(location) if part.startswith("part-")), key=len)
+    storage.write_marker(join(location, FILE_LIST), "".join(f"{part}\n" for part in names))
+    files, row_count = [join(location, part) for part in names], written.get["rows"]
     _log.info("wrote %d rows to %s", row_count, location)
-    return Report(spark, location, rows.schema, order_by, row_count, line_end)
+    return Report(spark, location, files, rows.schema, order_by, row_count, line_end)
 
 
 def write_reports(
@@ -102,7 +99,6 @@ def write_reports(
     reports: DataFrame,
     order_by: Sequence[Column | str] = (),
     measures: Sequence[Column] = (),
-    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Write many reports in one pass, each to ``folder/report=<name>``.
 
@@ -110,39 +106,28 @@ def write_reports(
     where a row belongs. A listed report without rows gets only its header. Earlier reports of
     the same names are replaced, and all others in the folder are left alone.
 
-    Returns ``reports`` with each one's ``row_count``, aggregated ``measures`` and ``location``.
+    Returns ``reports`` with each one's ``row_count``, aggregated ``measures``, ``location`` and
+    ordered ``files``, for the caller to record.
     """
-    Storage(rows.sparkSession).make_folder(folder)
-    with cached(rows):
-        figures = rows.groupBy("report").agg(F.count("*").alias("row_count"), *measures)
-        written = materialized(
-            reports.join(figures, "report", "left")
-            .fillna(0, "row_count")
-            .withColumn("location", F.concat(F.lit(join(folder, "report=")), "report"))
-        )
-        row_count, smallest, largest = written.agg(
-            F.sum("row_count"), F.min("row_count"), F.max("row_count")
-        ).first()
-        if row_count:
-            if largest <= rows_per_part:
-                parts = rows.repartition("report")
-            else:
-                parts = _ranges(rows, ["report", *order_by], math.ceil(row_count / rows_per_part))
-            ordered = parts.sortWithinPartitions("report", *order_by)
-            _report_writer(ordered, rows_per_part).csv(folder)
-    if smallest == 0:
+    spark = rows.sparkSession
+    with intermediate_tables(spark) as store:
+        with _in_parts(rows, ["report", *order_by]) as parts:
+            figures = rows.groupBy("report").agg(F.count("*").alias("row_count"), *measures)
+            written = store(reports.join(figures, "report", "left").fillna(0, "row_count"))
+            _report_writer(parts).csv(folder)
         header = [F.lit(name).alias(name) for name in rows.columns if name != "report"]
         headers = written.where(F.col("row_count") == 0).select("report", *header)
-        _report_writer(headers, rows_per_part).csv(folder, header=False)
-    _log.info("wrote %d rows to the reports in %s", row_count or 0, folder)
-    return written
+        _report_writer(headers).csv(folder, header=False)
+        _log.info("wrote the reports in %s", folder)
+        located = written.withColumn("location", F.concat(F.lit(join(folder, "report=")), "report"))
+        return materialized(located.join(_file_lists(spark, folder), "report", "left"))
 
 
-def write_split(rows: DataFrame, folder: str, key: str, rows_per_part: int = ROWS_PER_PART) -> None:
+def write_split(rows: DataFrame, folder: str, key: str, file_format: str = "csv") -> None:
     """Write ``rows`` unordered to ``folder/<key>=<value>``, in place of an earlier such split."""
-    _require_replaceable(rows.sparkSession, folder, f"{key}=")
-    writer = _writer(rows, rows_per_part).option("partitionOverwriteMode", "static")
-    writer.partitionBy(key).csv(folder)
+    require_replaceable(rows.sparkSession, folder, f"{key}=")
+    writer = _writer(rows).option("partitionOverwriteMode", "static")
+    writer.partitionBy(key).save(folder, file_format)
 
 
 def read_csv(
@@ -155,23 +140,40 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(location, schema, **options)
 
 
-def _ranges(rows: DataFrame, order_by: Sequence[Column | str], parts: int) -> DataFrame:
-    """Cut rows into ordered ranges. Their origin breaks ties, so one hot value is cut as well."""
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(parts, *order_by, "_origin").drop("_origin")
+def require_replaceable(spark: SparkSession, location: str, *prefixes: str) -> None:
+    """Refuse a location that holds anything but earlier output, so a slip cannot destroy it."""
+    for name in Storage(spark).names(location):
+        if not name.removeprefix(".").startswith(_WRITER_FILES + prefixes):
+            raise FileExistsError(f"{location} holds {name!r}, which is no part of a report")
 
 
-def _writer(rows: DataFrame, rows_per_part: int) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_part)
+@contextmanager
+def _in_parts(rows: DataFrame, order_by: Sequence[Column | str]) -> Iterator[DataFrame]:
+    """The rows in partitions of an even size, to be written within the block."""
+    with held_setting(rows.sparkSession, _SPREAD_SMALL_SHUFFLES, "false"):
+        if not order_by:
+            yield rows.hint("rebalance")
+            return
+        # Ranges come from a sample, which would run the query a second time. The rows' origin
+        # breaks ties, so that one hot value is cut as well.
+        with cached(rows):
+            tagged = rows.withColumn("_origin", F.spark_partition_id())
+            ranges = tagged.repartitionByRange(*order_by, "_origin").drop("_origin")
+            yield ranges.sortWithinPartitions(*order_by)
 
 
-def _report_writer(rows: DataFrame, rows_per_part: int) -> DataFrameWriter:
-    writer = _writer(rows, rows_per_part).option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy("report")
+def _file_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The ordered ``files`` of each ``report`` in a folder. No file is opened."""
+    Storage(spark).make_folder(folder)
+    fields = "path string, modificationTime timestamp, length bigint, content binary, report string"
+    listing = spark.read.load(folder, "binaryFile", fields)
+    ordered = F.sort_array(F.collect_list(F.struct(F.length("path"), "path")))
+    return listing.groupBy("report").agg(ordered["path"].alias("files"))
 
 
-def _require_replaceable(spark: SparkSession, location: str, *prefixes: str) -> None:
-    """Refuse a location that holds anything but earlier output, so a slip cannot destroy it."""
-    for name in Storage(spark).names(location):
-        if not name.startswith(_WRITER_FILES + prefixes):
-            raise FileExistsError(f"{location} holds {name!r}, which is no part of a report")
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(**_DIALECT)
+
+
+def _report_writer(rows: DataFrame) -> DataFrameWriter:
+    return _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy("report")

@@ -117,8 +117,14 @@ def write_data_dir(folder: Path, **tables: list) -> str:
 
 def report_parts(location: str | Path) -> list[list[list[str]]]:
     """The rows, header included, of each CSV file of a report, as Python's reader sees them."""
-    parts = sorted(Path(location).glob("part-*.csv"))
-    return [list(csv.reader(io.StringIO(part.read_bytes().decode(), ""))) for part in parts]
+    return [_csv_rows(part) for part in sorted(Path(location).glob("part-*.csv"))]
+
+
+def listed_rows(files: Iterable[str]) -> list[dict[str, str]]:
+    """The rows of a report, as someone gets them who follows its list of files."""
+    parts = [_csv_rows(Path(name.removeprefix("file:"))) for name in files]
+    assert parts and all(part[0] == parts[0][0] for part in parts)
+    return [dict(zip(header, row, strict=True)) for header, *rows in parts for row in rows]
 
 
 def report_rows(location: str | Path) -> list[dict[str, str]]:
@@ -130,3 +136,7 @@ def report_rows(location: str | Path) -> list[dict[str, str]]:
 def data_files(folder: str | Path) -> set[Path]:
     """The data files below a folder. Spark names every file that it writes differently."""
     return set(Path(folder).rglob("part-*"))
+
+
+def _csv_rows(part: Path) -> list[list[str]]:
+    return list(csv.reader(io.StringIO(part.read_bytes().decode(), "")))

@@ -1,12 +1,14 @@
 """The CSV writers: their bytes, their order, and what they may replace."""
 
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.sinks.csv_reports import write_report, write_reports, write_split
-from tests.builders import NOON, data_files, frame, report_parts, report_rows
+from logtally.sinks.csv_reports import FILE_LIST, write_report, write_reports, write_split
+from tests.builders import NOON, data_files, frame, listed_rows, report_parts
 from tests.compare import rows_of
 
 
@@ -28,29 +30,47 @@ def test_lines_end_in_crlf_if_asked(spark, tmp_path):
     assert rows_of(report.read()) == rows_of(rows)
 
 
-def test_a_rerun_replaces_the_report_and_an_empty_one_has_its_header(spark, tmp_path):
-    first = write_report(spark.range(50), str(tmp_path), "a.csv")
-    assert len(report_rows(first.location)) == first.row_count == 50
-    second = write_report(spark.range(50).where("id < 0"), str(tmp_path), "a.csv", ["id"])
-    assert report_parts(second.location) == [[["id"]]]
+@pytest.fixture
+def small_parts(configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+    )
 
 
-def test_a_large_report_is_cut_into_ordered_parts_even_inside_one_value(spark, tmp_path):
-    rows = spark.range(3000).select(F.greatest(F.col("id") * 7 % 3000, F.lit(2000)).alias("value"))
-    report = write_report(rows, str(tmp_path), "a.csv", [F.desc("value")], rows_per_part=500)
-    values = [int(value) for part in report_parts(report.location) for [value] in part[1:]]
-    assert values == [value for (value,) in reversed(rows_of(rows))]
-    assert max(map(len, report_parts(report.location))) <= 501
-    assert len({part.name.split("-")[1] for part in data_files(report.location)}) >= 5
-    assert [row.value for row in report.preview().collect()] == values[:20]
+def shuffled_values(spark, count: int) -> DataFrame:
+    """Values in no order, of which two thirds are the same."""
+    value = F.greatest(F.col("id") * 7 % max(count, 1), F.lit(count * 2 // 3))
+    return spark.range(count).select(value.alias("value"))
 
 
-@pytest.mark.parametrize(("tasks", "files"), [(5, 5), (40, 2)])
-def test_an_unordered_report_is_gathered_only_if_thinly_spread(spark, tmp_path, tasks, files):
-    rows = spark.range(600, numPartitions=tasks)
-    report = write_report(rows, str(tmp_path), "a.csv", rows_per_part=500)
-    assert len(report_parts(report.location)) == files
-    assert rows_of(report.read()) == rows_of(rows)
+def values_in(files: list[str]) -> list[tuple]:
+    return [(int(row["value"]),) for row in listed_rows(files)]
+
+
+@pytest.mark.parametrize("order_by", [["value"], []])
+def test_a_report_has_one_layout_at_every_size_and_replaces_the_last(
+    spark, tmp_path, small_parts, order_by
+):
+    for count, many_parts in ((30_000, True), (20, False), (0, False)):
+        rows = shuffled_values(spark, count)
+        report = write_report(rows, str(tmp_path), "a.csv", order_by)
+        found = values_in(report.files)
+        assert (found if order_by else sorted(found)) == rows_of(rows)
+        assert report.row_count == count and (len(report.files) > 1) == many_parts
+        assert set(map(Path, report.files)) == data_files(tmp_path)
+        listed = Path(report.location, FILE_LIST).read_text().split()
+        assert listed == [Path(name).name for name in report.files]
+    assert report_parts(report.location) == [[["value"]]]
+
+
+def test_one_hot_value_is_cut_into_parts_too(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    report = write_report(shuffled_values(spark, 3000), str(tmp_path), "a.csv", [F.desc("value")])
+    assert max(map(len, report_parts(report.location))) < 1000
+    assert [row.value for row in report.preview(3).collect()] == [2999, 2998, 2997]
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../a.csv", "/a.csv", "_a.csv", "*", "a:b"])
@@ -73,22 +93,18 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     assert precious.read_text() == "keep me"
 
 
-@pytest.mark.parametrize("rows_per_part", [1000, 7])
-def test_many_reports_in_one_pass(spark, tmp_path, rows_per_part):
-    def write(rows: list[tuple], names: str) -> list[tuple]:
-        listed = frame(spark, "report string", [(name,) for name in names])
-        rows = frame(spark, "report string, value int", rows)
-        return rows_of(write_reports(rows, str(tmp_path), listed, ["value"], (), rows_per_part))
-
-    def values(name: str) -> list[int]:
-        parts = report_parts(tmp_path / f"report={name}")
-        assert parts and all(part[0] == ["value"] for part in parts)
-        return [int(value) for part in parts for [value] in part[1:]]
-
-    write([("a", 99), ("b", 99), ("c", 99)], "abc")
-    written = write([("a", value) for value in range(30, 0, -1)], "ab")
-    assert [(name, count, Path(place).name) for name, count, place in written] == [
-        ("a", 30, "report=a"),
-        ("b", 0, "report=b"),
-    ]
-    assert [values(name) for name in "abc"] == [list(range(1, 31)), [], [99]]
+def test_a_large_a_small_and_an_empty_report_in_one_pass(spark, tmp_path, small_parts):
+    def write(**sizes: int) -> dict:
+        own = (shuffled_values(spark, n).withColumn("report", F.lit(k)) for k, n in sizes.items())
+        listed = frame(spark, "report string", zip(sizes))
+        written = write_reports(reduce(DataFrame.union, own), str(tmp_path), listed, ["value"])
+        return {row.report: row for row in written.collect()}
+
+    sizes = {"large": 30_000, "small": 5, "empty": 0}
+    written = write(large=1, empty=1, other=2) | write(**sizes)
+    for name, count in (sizes | {"other": 2}).items():
+        assert written[name].row_count == count
+        assert values_in(written[name].files) == rows_of(shuffled_values(spark, count))
+        assert len(written[name].files) == len(data_files(written[name].location))
+    assert [len(written[name].files) > 1 for name in sizes] == [True, False, False]
+    assert report_parts(written["empty"].location) == [[["value"]]]
