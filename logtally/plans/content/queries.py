@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans.content import navigation, paths
-from logtally.plans.inputs import archived_traffic
+from logtally.plans.content import caching, funnel, navigation, paths
+from logtally.plans.inputs import archived_requests, archived_traffic
 
 
 def top_paths_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,13 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's pages, scored by where the visitors' navigation leads."""
     return navigation.page_importance(archived_traffic(spark, data_dir))
+
+
+def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors get from each site's front page through its application forms."""
+    return funnel.funnel(archived_traffic(spark, data_dir), funnel.application_steps())
+
+
+def proxy_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that a cache in the proxy would have spared each host."""
+    return caching.cache_savings(archived_requests(spark, data_dir))

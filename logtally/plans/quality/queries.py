@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.plans.inputs import archived_requests, recent_requests
-from logtally.plans.quality import arrivals, deliveries, exclusions
+from logtally.plans.quality import arrivals, deliveries, drift, exclusions
 from logtally.schema import LOG_COLUMNS
 from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_lines
@@ -31,6 +31,11 @@ def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_quality(read_table(spark, data_dir, "access_lines"))
 
 
+def log_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log field's profile per day and its change from the day before, to catch new formats."""
+    return drift.column_drift(read_table(spark, data_dir, "access_records"))
+
+
 def missing_log_hours(
     spark: SparkSession, data_dir: str, start_hour: str = "2024012200", end_hour: str = "2024031023"
 ) -> DataFrame:

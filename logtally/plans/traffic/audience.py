@@ -1,5 +1,7 @@
 """Who uses each host. A visitor is an address."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,31 @@ def daily_visitors(traffic: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(traffic: DataFrame, first_day: date, weeks: int) -> DataFrame:
+    """Group each host's visitors by their first week, and count them in each week from then on.
+
+    Weeks count from ``first_day``, and requests outside them are ignored. Visitors with the same
+    set of weeks are counted together before those weeks are spread out.
+    """
+    last_day = first_day + timedelta(weeks=weeks, days=-1)
+    week = F.floor(F.datediff("date", F.lit(first_day)) / 7).cast("int")
+    first, visitors = F.col("weeks")[0], F.col("count")
+    returned = F.array_contains("weeks", first + F.col("weeks_later"))
+    return (
+        traffic.where(F.col("date").between(first_day, last_day))
+        .select("host", "remote_ip", week.alias("week"))
+        .distinct()
+        .groupBy("host", "remote_ip")
+        .agg(F.sort_array(F.collect_list("week")).alias("weeks"))
+        .groupBy("host", "weeks")
+        .count()
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), weeks - 1 - first)))
+        .groupBy("host", F.date_add(F.lit(first_day), 7 * first).alias("cohort_week"), "weeks_later")
+        .agg(F.sum(visitors).alias("cohort_size"), total(F.when(returned, visitors)).alias("active_count"))
+        .withColumn("share", F.col("active_count") / F.col("cohort_size"))
+    )
+
+
 def agent_kinds(traffic: DataFrame) -> DataFrame:
     """Each host's requests and addresses by the kind of agent that they declare."""
     host_total = F.sum("request_count").over(Window.partitionBy("host"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.plans.inputs import archived_requests, archived_traffic
-from logtally.plans.traffic import audience, rhythm, volume
+from logtally.plans.traffic import audience, pollers, rhythm, volume
 from logtally.sources.tables import read_table
 
 FIRST_DAY = date(2024, 1, 22)
@@ -75,3 +75,15 @@ def agent_kind_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hosts that the same callers use: sites that could merge or need each other."""
     return audience.audience_overlap(archived_traffic(spark, data_dir))
+
+
+def visitor_retention_cohorts(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 5
+) -> DataFrame:
+    """Each site's callers by the week they first came, and how many return in each later week."""
+    return audience.retention_cohorts(archived_traffic(spark, data_dir), first_day, weeks)
+
+
+def periodic_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The callers that keep a fixed beat and inflate the counts: candidates for the noise list."""
+    return pollers.periodic_callers(archived_traffic(spark, data_dir))
