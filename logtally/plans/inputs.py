@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.filters import counted
 from logtally.sinks.log_files import restore_log_files
-from logtally.sources.log_files import hourly_requests
+from logtally.sources.hours import HourWindow
+from logtally.sources.log_files import hourly_requests, read_split_lines
 from logtally.sources.parsing import with_time
 from logtally.sources.tables import read_table
+from logtally.storage import join
 from logtally.workspace import scratch_folder
 
 
@@ -28,8 +30,18 @@ def recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_requests(read_table(spark, data_dir, "access_lines"))
 
 
+def restored_lines(
+    spark: SparkSession, data_dir: str, folder: str, window: HourWindow | None = None
+) -> DataFrame:
+    """Lay the window's part of ``access_lines`` out as files in a new folder, and read those."""
+    restore_log_files(read_table(spark, data_dir, "access_lines"), folder, window)
+    return read_split_lines(spark, folder)
+
+
 @contextmanager
-def restored_folders(spark: SparkSession, data_dir: str) -> Iterator[list[str]]:
-    """``access_lines`` laid out as the files that it holds, for a job that reads log folders."""
-    with scratch_folder(spark) as folder:
-        yield restore_log_files(read_table(spark, data_dir, "access_lines"), folder)
+def temporary_log_files(
+    spark: SparkSession, data_dir: str, window: HourWindow | None = None
+) -> Iterator[DataFrame]:
+    """The ``restored_lines`` for a job that stores its own result. The files then go."""
+    with scratch_folder(spark) as scratch:
+        yield restored_lines(spark, data_dir, join(scratch, "logs"), window)

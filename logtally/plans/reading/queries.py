@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import filters
-from logtally.plans.inputs import archived_requests
+from logtally.plans.inputs import archived_requests, restored_lines
 from logtally.schema import LOG_COLUMNS
-from logtally.sinks.log_files import restore_log_files
 from logtally.sources import log_files, parsing
 from logtally.sources.hours import HourWindow
 from logtally.sources.tables import read_table
@@ -16,9 +15,9 @@ def access_log_read(
     spark: SparkSession, data_dir: str, start_hour: str = "2024022600", end_hour: str = "2024031023"
 ) -> DataFrame:
     """An hour window of log files as one typed table of requests."""
-    lines = read_table(spark, data_dir, "access_lines")
-    folders = restore_log_files(lines, run_folder(spark, "logs"))
-    return log_files.read_access_log(spark, folders, start_hour, end_hour)
+    window = HourWindow.between(start_hour, end_hour)
+    lines = restored_lines(spark, data_dir, run_folder(spark, "logs"), window)
+    return log_files.hourly_requests(lines, window).select(*LOG_COLUMNS)
 
 
 def access_log_read_wide(spark: SparkSession, data_dir: str) -> DataFrame:

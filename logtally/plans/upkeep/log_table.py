@@ -10,10 +10,11 @@ from logtally.functions.measures import bytes_total, time_range
 from logtally.schema import REQUEST_FIELDS
 from logtally.sinks.file_table import FileTable
 from logtally.sinks.ledger import Ledger
-from logtally.sources.hours import HourWindow, hour_of_file
-from logtally.sources.log_files import hourly_file_names, read_lines
+from logtally.sinks.stored_table import is_stored_table
+from logtally.sources.hours import HourWindow
+from logtally.sources.log_files import hourly_file_names, listed_file_names, read_lines
 from logtally.sources.parsing import parse_lines, with_time
-from logtally.storage import Storage, join
+from logtally.storage import join
 
 _log = logging.getLogger(__name__)
 
@@ -30,11 +31,7 @@ class LogTable:
 
     def read(self, window: HourWindow | None = None) -> DataFrame:
         """All requests, or those of a window's files, for which only its days are opened."""
-        if window is None:
-            return self._table.read()
-        first, last = window.first.date().isoformat(), window.last.date().isoformat()
-        days = [day for day in self._table.partitions() if first <= day <= last]
-        return self._table.read(days).where(window.holds_file())
+        return self._table.read_window(window) if window else self._table.read()
 
     def describe_files(self) -> DataFrame:
         """The rows, bytes and time range that the table holds of each file."""
@@ -52,16 +49,12 @@ class LogTable:
         """Fill the days that the archive covers with its records."""
         self._table.replace_days(with_time(records).withColumn("origin", F.lit("archive")))
 
-    def load_new_files(self, log_folders: Sequence[str], files_per_step: int = 744) -> list[str]:
-        """Load the hourly files that are not loaded yet, and return their names.
+    def load_new_files(self, lines: DataFrame, files_per_step: int = 744) -> list[str]:
+        """Of the lines of some log folders, load the hourly files that are not loaded yet.
 
-        Progress is recorded after each step, by default a month of files.
+        Progress is recorded after each step, by default a month of files. Returns their names.
         """
-        storage = Storage(self._spark)
-        names = {name for folder in log_folders for name in storage.names(folder)}
-        names -= set(hourly_file_names(self._loaded.entries()))
-        missing = sorted(filter(hour_of_file, names))
-        lines = read_lines(self._spark, log_folders)
+        missing = sorted(listed_file_names(lines) - set(hourly_file_names(self._loaded.entries())))
         for start in range(0, len(missing), files_per_step):
             self._store(missing[start : start + files_per_step], lines)
         return missing
@@ -78,3 +71,10 @@ class LogTable:
         listed = F.explode(F.split(F.lit("/".join(file_names)), "/")).alias("file_name")
         self._loaded.record(self._spark.range(1, numPartitions=1).select(listed))
         _log.info("loaded %d files, %s to %s", len(file_names), file_names[0], file_names[-1])
+
+
+def open_logs(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """What a report job reads: the lines of log folders, or the requests of one ingested table."""
+    if len(folders) == 1 and is_stored_table(spark, folders[0]):
+        return LogTable(spark, folders[0]).read()
+    return read_lines(spark, folders)

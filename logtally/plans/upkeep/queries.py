@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans.inputs import restored_folders
+from logtally.plans.inputs import temporary_log_files
 from logtally.plans.upkeep.daily_counts import DailyCountTable
 from logtally.plans.upkeep.log_table import LogTable
 from logtally.plans.upkeep.retention import Archive
+from logtally.plans.upkeep.search_index import SearchIndex
 from logtally.sources.tables import read_table
 from logtally.workspace import run_folder
 
@@ -16,8 +17,8 @@ from logtally.workspace import run_folder
 def log_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hourly files into the request table: what it then holds of each file."""
     table = LogTable(spark, run_folder(spark, "requests"))
-    with restored_folders(spark, data_dir) as folders:
-        table.load_new_files(folders)
+    with temporary_log_files(spark, data_dir) as lines:
+        table.load_new_files(lines)
     return table.describe_files()
 
 
@@ -29,6 +30,14 @@ def log_table_replace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("log_date")
 
 
+def log_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that hold each address and host, over the archive and the recent files."""
+    index = SearchIndex(spark, run_folder(spark, "index"))
+    index.index_archive(read_table(spark, data_dir, "access_records"))
+    index.index_delivery(read_table(spark, data_dir, "access_lines"))
+    return index.read()
+
+
 def daily_counts_incremental(
     spark: SparkSession,
     data_dir: str,

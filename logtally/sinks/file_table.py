@@ -1,19 +1,36 @@
 """A stored table of rows that come from hourly files, and go when their file is sent again."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from logtally.functions.files import file_date
 from logtally.sinks.stored_table import StoredTable
-from logtally.sources.hours import among_files, hour_of_file
+from logtally.sources.hours import HourWindow, among_files, hour_of_file
 
 
 class FileTable(StoredTable):
-    """A table with ``file_name`` among its ``fields``, split by that file's ``log_date``."""
-
-    def __init__(self, spark: SparkSession, folder: str, fields: Mapping[str, str]):
+    """A table with ``file_name`` among its ``fields``, split by that file's ``log_date``.
+
+    With ``sort_by``, each day's rows are gathered and sorted, so that a search for a value skips
+    most of what is stored.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fields: Mapping[str, str],
+        sort_by: Sequence[str] = (),
+    ):
         super().__init__(spark, folder, {**fields, "log_date": "date"}, "log_date")
+        self._sort_by = sort_by
+
+    def read_window(self, window: HourWindow) -> DataFrame:
+        """The rows of a window's files, for which only its days are listed."""
+        first, last = window.first.date().isoformat(), window.last.date().isoformat()
+        days = [day for day in self.partitions() if first <= day <= last]
+        return self.read(days).where(window.holds_file())
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days of their files."""
@@ -37,3 +54,8 @@ class FileTable(StoredTable):
             self.rewrite(stale_days, lambda old: old.where(~resent).unionByName(rows.where(resent)))
         if new_files := [name for name, day in days.items() if day not in stale_days]:
             self.append(rows.where(among_files(new_files)))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._sort_by:
+            rows = self.clustered(rows).sortWithinPartitions("log_date", *self._sort_by)
+        return super()._writer(rows)

@@ -1,44 +1,22 @@
-"""Lay out a table of raw lines as the files that it was taken from."""
-
-from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+"""Lay out a table of raw lines as the hourly files that it was taken from."""
 
 from pyspark.sql import DataFrame
 
-from logtally.functions.files import safe_name
-from logtally.storage import Storage, join
-
-_PARALLEL_RENAMES = 8
+from logtally.sources.hours import HourWindow
+from logtally.sources.log_files import hourly_lines
 
 
-def restore_log_files(lines: DataFrame, folder: str) -> list[str]:
-    """Write each ``file_name``'s lines, in ``line_id`` order, and return the log folders.
+def restore_log_files(lines: DataFrame, folder: str, window: HourWindow | None = None) -> None:
+    """Write the window's hourly files, or all of them, to a new folder for ``read_split_lines``.
 
-    Every task writes an equal share of the lines, however large one file is. A file that spans
-    tasks thus has pieces, which lie under the same name in further folders, as if several
-    proxies had shared that hour.
+    A file is the folder ``file_name=<name>``. A small one has one piece there, and a large one
+    is shared out among tasks. Each piece holds its lines in ``line_id`` order.
     """
-    storage = Storage(lines.sparkSession)
-    with storage.scratch(folder) as scratch:
-        (
-            lines.repartitionByRange("file_name", "line_id")
-            .select(safe_name("file_name").alias("file"), "line_id", "line_text")
-            .sortWithinPartitions("file", "line_id")
-            .drop("line_id")
-            .write.mode("append")
-            .partitionBy("file")
-            .text(scratch)
-        )
-        piece_counts: Counter[str] = Counter()
-        places = {}
-        for piece in storage.matching(join(scratch, "file=*", "part-*")):
-            name = piece.split("/")[-2].removeprefix("file=")
-            places[piece] = join(folder, f"logs-{piece_counts[name]}", name)
-            piece_counts[name] += 1
-        folder_count = max(piece_counts.values(), default=1)
-        log_folders = [join(folder, f"logs-{number}") for number in range(folder_count)]
-        for log_folder in log_folders:
-            storage.make_folder(log_folder)
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            list(pool.map(storage.move, places, places.values()))
-    return log_folders
+    (
+        hourly_lines(lines, window)
+        .hint("rebalance", "file_name")
+        .sortWithinPartitions("file_name", "line_id")
+        .select("file_name", "line_text")
+        .write.partitionBy("file_name")
+        .text(folder)
+    )

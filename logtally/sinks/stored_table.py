@@ -24,6 +24,11 @@ _log = logging.getLogger(__name__)
 Transform = Callable[[DataFrame], DataFrame]
 
 _PARTITION_VALUE = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*")
+_LAYOUT_FILE = "table.json"
+
+
+def is_stored_table(spark: SparkSession, folder: str) -> bool:
+    return Storage(spark).exists(join(folder, _LAYOUT_FILE))
 
 
 class StoredTable:
@@ -122,7 +127,7 @@ class StoredTable:
 
     def _claim_folder(self) -> None:
         """Make sure that the only files which this table can overwrite are its own."""
-        marker = join(self.folder, "table.json")
+        marker = join(self.folder, _LAYOUT_FILE)
         layout = {"fields": dict(self.fields), "partition_by": self.partition_by}
         if not self._storage.exists(marker):
             if self._storage.names(self.location):

@@ -25,6 +25,12 @@ def read_lines(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
     return _named_lines(spark.read.text(_listed(folders)))
 
 
+def read_split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a log folder in which each file is a folder of pieces, ``file_name=<name>``."""
+    pieces = spark.read.schema("line_text string, file_name string").text(folder)
+    return pieces.select("file_name", "line_text")
+
+
 def stream_lines(
     spark: SparkSession, folders: str | Sequence[str], files_per_batch: int = 24
 ) -> DataFrame:
@@ -41,15 +47,31 @@ def hourly_lines(lines: DataFrame, window: HourWindow | None = None) -> DataFram
     return lines.where(window.holds_file() if window else is_hourly())
 
 
+def is_parsed(logs: DataFrame) -> bool:
+    """Whether the logs are requests, as in the ingested table, rather than lines."""
+    return "line_text" not in logs.columns
+
+
 def hourly_requests(
-    lines: DataFrame, window: HourWindow | None = None, mention: str | None = None
+    logs: DataFrame, window: HourWindow | None = None, mention: str | None = None
 ) -> DataFrame:
     """The requests in the window's hourly files, or in all hourly files.
 
-    A caller who wants only requests with a certain value in some field passes it as ``mention``,
-    which spares the parsing of all lines that do not contain it.
+    ``logs`` are lines, or the requests of the ingested table, of which only the window's days are
+    opened. A caller who wants only requests with a certain value in some field passes it as
+    ``mention``, which spares the parsing of all lines that do not contain it.
     """
-    return parse_lines(hourly_lines(lines.where(may_hold(mention)) if mention else lines, window))
+    if not is_parsed(logs):
+        return parse_lines(hourly_lines(logs.where(may_hold(mention)) if mention else logs, window))
+    if window and "log_date" in logs.columns:
+        logs = logs.where(F.col("log_date").between(window.first.date(), window.last.date()))
+    return hourly_lines(logs, window).select("file_name", *LOG_COLUMNS)
+
+
+def listed_file_names(lines: DataFrame) -> set[str]:
+    """The hourly files, even empty ones, behind lines that are read from log folders."""
+    steps = (step for path in lines.inputFiles() for step in path.rsplit("/", 2)[1:])
+    return set(filter(hour_of_file, (step.removeprefix("file_name=") for step in steps)))
 
 
 def hourly_file_names(files: DataFrame) -> list[str]:

@@ -110,4 +110,50 @@ runs AS (
              WHEN lo IS NULL OR hi IS NULL THEN 'bad_argument'
         END AS problem
     FROM bounded_runs
+),
+-- The size of each run's report, unless it is empty.
+run_sizes AS (
+    SELECT run_id, count(*) AS request_count,
+        CASE report
+            WHEN 'daily_counts' THEN count(DISTINCT (r.timestamp::DATE, r.host))
+            WHEN 'hourly_counts' THEN count(DISTINCT (date_trunc('hour', r.timestamp), r.host))
+            ELSE count(*)
+        END AS row_count
+    FROM runs JOIN recent r ON r.file_hour BETWEEN lo AND hi
+    WHERE CASE WHEN report = 'login_audit'
+        THEN r.host = 'finance.example.org' AND r.path = '/OA_HTML/AppsLogin'
+        ELSE r.remote_ip <> '10.6.20.97' AND r.user_agent <> 'monitor-bot/1.0' AND CASE report
+            WHEN 'by_ip' THEN r.remote_ip = runs.remote_ip
+            WHEN 'by_host' THEN r.host = runs.host
+            ELSE contains(r.host, '.') AND r.timestamp IS NOT NULL END
+        END
+    GROUP BY run_id, report
+),
+-- What each morning's run finds for each audit and day, and the editions that it issues.
+audited_files AS (
+    SELECT audit_name, file_hour::DATE AS day, count(*) AS n,
+        (SELECT min(uploaded_at) FROM log_uploads u WHERE u.file_name = r.file_name) AS uploaded_at
+    FROM audit_targets JOIN recent r USING (host, path)
+    GROUP BY audit_name, file_hour, file_name
+),
+audit_days AS (
+    SELECT audit_name, DATE '2024-02-26' + n::INT AS day FROM audit_targets, range(14) days(n)
+),
+mornings AS (
+    SELECT day + INTERVAL 29 HOUR AS issued_at FROM audit_days
+    UNION SELECT uploaded_at::DATE + to_hours(unnest([5, 29])) FROM log_uploads
+),
+findings AS (
+    SELECT audit_name, day, issued_at,
+        coalesce(sum(n) FILTER (uploaded_at <= issued_at), 0)::BIGINT AS row_count
+    FROM audit_days JOIN mornings ON issued_at >= day + INTERVAL 29 HOUR
+    LEFT JOIN audited_files USING (audit_name, day)
+    GROUP BY ALL
+),
+editions AS (
+    SELECT *, (row_number() OVER (PARTITION BY audit_name, day ORDER BY issued_at))::INT AS edition,
+        row_count - coalesce(earlier, 0) AS added_count
+    FROM (SELECT *, lag(row_count) OVER (PARTITION BY audit_name, day ORDER BY issued_at) AS earlier
+          FROM findings)
+    WHERE earlier IS NULL OR row_count > earlier
 )

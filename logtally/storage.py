@@ -41,11 +41,6 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob pattern."""
-        system, target = self._locate(pattern)
-        return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
-
     def make_folder(self, folder: str) -> None:
         system, target = self._locate(folder)
         system.mkdirs(target)

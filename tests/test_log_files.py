@@ -1,17 +1,26 @@
 """Hour windows, and reading their files from storage."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from logtally.catalog import QUERIES
 from logtally.schema import FILE_SUFFIX, REQUEST_FIELDS
 from logtally.sinks.log_files import restore_log_files
 from logtally.sources.hours import HourWindow
-from logtally.sources.log_files import read_access_log
+from logtally.sources.log_files import read_access_log, read_split_lines
 from logtally.sources.parsing import WIDE_NUMBERS
-from tests.builders import NOON, at, csv_line, file_of, lines_of, record, write_log_files
+from tests.builders import (
+    NOON,
+    at,
+    csv_line,
+    data_files,
+    file_of,
+    lines_of,
+    record,
+    write_log_files,
+)
 from tests.compare import rows_of
 
 
@@ -94,17 +103,27 @@ def test_several_proxies_and_wide_numbers(spark, tmp_path):
     assert rows_of(requests.select("request_time")) == [(0.5,), (0.5,)]
 
 
-def test_a_large_file_is_restored_by_several_tasks_and_in_order(spark, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_large_file_is_restored_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
     records = [record(path=f"/{number}") for number in range(400)] + [record(at(3600))]
-    folders = restore_log_files(lines_of(spark, records), str(tmp_path))
-    pieces = [Path(folder, file_of(NOON)).read_text() for folder in folders]
-    assert len(pieces) > 4
-    assert "".join(pieces).splitlines() == [csv_line(row) for row in records[:-1]]
-    assert read_access_log(spark, folders, "2024030100", "2024030123").count() == len(records)
+    lines, folder = lines_of(spark, records), tmp_path / "logs"
+    restore_log_files(lines, str(folder))
+    assert len(data_files(folder / f"file_name={file_of(NOON)}")) > 2
+    assert rows_of(read_split_lines(spark, str(folder))) == rows_of(lines.drop("line_id"))
+
+
+def test_only_the_hourly_files_of_the_window_are_restored(spark, tmp_path):
+    records = [record(at(3600 * hour)) for hour in range(-2, 3)]
+    records += [record(file_name=name) for name in ("../../up", "/", "..", "")]
+    restore_log_files(lines_of(spark, records), str(tmp_path / "a" / "b"), HourWindow(NOON, NOON))
+    [piece] = data_files(tmp_path)
+    assert piece.parent == tmp_path / "a" / "b" / f"file_name={file_of(NOON)}"
+    assert piece.read_text() == csv_line(record()) + "\n"
 
 
-def test_no_file_name_is_restored_outside_the_folder(spark, tmp_path):
-    records = [record(file_name=name) for name in ("../../up", "/", "..", "")]
-    [folder] = restore_log_files(lines_of(spark, records), str(tmp_path / "a" / "b"))
-    assert {path.parent for path in tmp_path.rglob("*") if path.is_file()} == {Path(folder)}
+@pytest.mark.parametrize(
+    "name", ["access_log_read", "requests_by_ip", "requests_by_host", "login_audit"]
+)
+def test_bounds_are_checked_before_the_session_is_used(name):
+    with pytest.raises(ValueError, match="not a real hour"):
+        QUERIES[name](None, "/data", end_hour="2024023000")

@@ -12,6 +12,7 @@ from logtally.plans.upkeep.retention import Archive
 from logtally.sinks.ledger import Ledger
 from logtally.sinks.stored_table import StoredTable
 from logtally.sources.hours import HourWindow
+from logtally.sources.log_files import read_lines
 from logtally.storage import Storage
 from tests.builders import NOON, at, data_files, file_of, frame, lines_of, record, write_log_files
 from tests.compare import rows_of
@@ -28,13 +29,13 @@ def paths(requests) -> list[str]:
 def test_ingest_loads_only_what_is_missing_and_nothing_twice(spark, tmp_path):
     logs = [write_log_files(tmp_path / "logs", [record(path="/a")] * 2 + [record(file_name="x")])]
     table = LogTable(spark, str(tmp_path / "table"))
-    assert table.load_new_files(logs) == [file_of(NOON)]
+    assert table.load_new_files(read_lines(spark, logs)) == [file_of(NOON)]
 
     write_log_files(tmp_path / "logs", [record(at(HOUR), path="/b"), record(at(DAY), path="/c")])
     with stopped_before(Ledger, "record"):
-        table.load_new_files(logs, files_per_step=1)
-    assert table.load_new_files(logs) == [file_of(at(HOUR)), file_of(at(DAY))]
-    assert table.load_new_files(logs) == []
+        table.load_new_files(read_lines(spark, logs), files_per_step=1)
+    assert table.load_new_files(read_lines(spark, logs)) == [file_of(at(HOUR)), file_of(at(DAY))]
+    assert table.load_new_files(read_lines(spark, logs)) == []
     assert paths(table.read()) == ["/a", "/a", "/b", "/c"]
     assert paths(table.read(HourWindow(at(HOUR), at(2 * HOUR)))) == ["/b"]
 
