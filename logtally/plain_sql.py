@@ -10,12 +10,21 @@ from importlib.resources import files
 
 def plain_sql(query: Callable) -> str | None:
     """The statement that lies beside a query under the query's name, if it has one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+    return _statement(query, "sql")
+
+
+def partial_sql(query: Callable) -> str | None:
+    """For a query with locations or secret tokens, the statement of its other columns."""
+    return _statement(query, "partial.sql")
 
 
 def with_shared_views(statement: str) -> str:
     """A statement that can use ``archive``, ``traffic``, ``recent`` and the other shared views."""
     shared = files("logtally.sources") / "sql" / "shared_views.sql"
     return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"
+
+
+def _statement(query: Callable, ending: str) -> str | None:
+    package = query.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{query.__name__}.{ending}"
+    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None

@@ -18,7 +18,7 @@ from logtally.settings import FINANCE_LOGIN, LoginPage
 from logtally.sinks.csv_reports import Report, read_csv, write_report, write_reports
 from logtally.sinks.ledger import Ledger
 from logtally.sources.hours import HourWindow
-from logtally.sources.log_files import hourly_requests
+from logtally.sources.log_files import hourly_requests, is_parsed
 from logtally.sources.parsing import may_hold
 from logtally.sources.uploads import first_uploads
 from logtally.storage import join
@@ -26,23 +26,34 @@ from logtally.storage import join
 _MAX_SEARCHED_PATHS = 10
 _DAILY_LEDGER = (
     "start_hour string, end_hour string, row_count bigint,"
-    " first_time timestamp_ntz, last_time timestamp_ntz, location string"
+    " first_time timestamp_ntz, last_time timestamp_ntz, location string, files array<string>"
 )
 
 
-def audit_report_name(page: LoginPage, start_hour: Column, end_hour: Column) -> Column:
-    return F.format_string("%s_%s_%s.csv", F.lit(page.audit_name), start_hour, end_hour)
+def audit_report_name(audit_name: Column, start_hour: Column, end_hour: Column) -> Column:
+    return F.format_string("%s_%s_%s.csv", audit_name, start_hour, end_hour)
+
+
+def recipients() -> Column:
+    """A target's ``recipients`` as a list, without edge spaces, empty entries and repeats."""
+    addresses = F.transform(F.split("recipients", ","), lambda address: F.trim(address))
+    return F.array_distinct(F.array_remove(addresses, "")).alias("recipients")
+
+
+def subject() -> Column:
+    """The subject of the notices about an audit."""
+    return F.concat("audit_name", F.lit(" access logs report")).alias("subject")
 
 
 def run_daily_audits(
-    lines: DataFrame, out_dir: str, first_day: date, last_day: date, page: LoginPage = FINANCE_LOGIN
+    logs: DataFrame, out_dir: str, first_day: date, last_day: date, page: LoginPage = FINANCE_LOGIN
 ) -> DataFrame:
     """Store one audit report per day of a period, and describe them, one row per day.
 
     A day counts as done once it is in the ledger, which is written after the reports. All days
     that are not are audited in one pass over their files, so a restart catches up by itself.
     """
-    spark = lines.sparkSession
+    spark = logs.sparkSession
     folder = join(out_dir, page.audit_name, "daily")
     ledger = Ledger(spark, join(folder, "ledger"), _DAILY_LEDGER)
 
@@ -51,7 +62,7 @@ def run_daily_audits(
     if pending_days := [row.day for row in pending.collect()]:
         span = HourWindow.between(min(pending_days) + "00", max(pending_days) + "23")
         *_, report = _daily_report(page, file_day())
-        requests = hourly_requests(lines.where(file_day().isin(pending_days)), span, page.path)
+        requests = hourly_requests(logs.where(file_day().isin(pending_days)), span, page.path)
         rows = requests.where(is_page(page)).select(report, *LOG_COLUMNS)
         times = time_range("first_time", "last_time")
         ledger.record(write_reports(rows, join(folder, "reports"), pending, TIME_ORDER, times))
@@ -61,8 +72,11 @@ def run_daily_audits(
 def auditable_lines(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Leave out the lines that mention no audited path, so that they need not be parsed.
 
-    With many paths, searching would cost more than parsing, and all lines stay.
+    With many paths, searching would cost more than parsing, and all lines stay. So do requests
+    that are already parsed.
     """
+    if is_parsed(lines):
+        return lines
     paths = targets.select("path").dropna().distinct().take(_MAX_SEARCHED_PATHS + 1)
     if len(paths) > _MAX_SEARCHED_PATHS:
         return lines
@@ -74,27 +88,37 @@ def audited_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
     return requests.join(targets.select("audit_name", "host", "path"), ["host", "path"])
 
 
-def audit_all_targets(requests: DataFrame, targets: DataFrame, out_dir: str) -> Report:
-    """Store one report per audit target, all in one pass over the requests, and a list of them.
+def audit_all_targets(
+    logs: DataFrame, targets: DataFrame, out_dir: str, window: HourWindow | None = None
+) -> Report:
+    """Store one report per audit target, all in one pass over a window, and a list of them.
 
-    The list has each report's ``audit_name``, ``row_count``, ``location`` and ``recipients``
-    (without blanks and repeats), which is all that a mailer needs. Nothing is sent.
+    Reports and list are named after the window, so those of other windows stay. The list has each
+    report's ``audit_name``, ``row_count``, ``recipients``, ``subject``, ``location`` and ``files``
+    (as JSON), which is all that a mailer needs. Nothing is sent.
     """
-    report = safe_name("audit_name").alias("report")
-    addresses = F.transform(F.split("recipients", ","), lambda address: F.trim(address))
-    recipients = F.array_join(F.array_distinct(F.array_remove(addresses, "")), ",")
+    report = _target_report(window)
+    requests = hourly_requests(auditable_lines(logs, targets), window)
     rows = audited_requests(requests, targets).select(report, *LOG_COLUMNS)
-    reports = targets.select(report, "audit_name", recipients.alias("recipients"))
-    written = write_reports(rows, join(out_dir, "audits"), reports, TIME_ORDER)
-    notices = written.select("audit_name", "row_count", "location", "recipients")
-    return write_report(notices, out_dir, "audit_notices.csv", ["audit_name"])
+    reports = targets.select(report, "audit_name", recipients())
+    notices = write_reports(rows, join(out_dir, "audits"), reports, TIME_ORDER).select(
+        "audit_name",
+        "row_count",
+        F.array_join("recipients", ",").alias("recipients"),
+        subject(),
+        "location",
+        F.to_json("files").alias("files"),
+    )
+    return write_report(notices, out_dir, f"audit_notices_{_label(window)}.csv", ["audit_name"])
 
 
-def read_target_audits(targets: DataFrame, out_dir: str) -> DataFrame:
+def read_target_audits(
+    targets: DataFrame, out_dir: str, window: HourWindow | None = None
+) -> DataFrame:
     """The rows of the reports that ``audit_all_targets`` stored, with their ``audit_name``."""
     schema = ddl({**REQUEST_FIELDS, "report": "string"})
     stored = read_csv(targets.sparkSession, join(out_dir, "audits"), schema)
-    names = targets.select(safe_name("audit_name").alias("report"), "audit_name")
+    names = targets.select(_target_report(window), "audit_name")
     return stored.join(names, "report").select("audit_name", *LOG_COLUMNS)
 
 
@@ -119,6 +143,14 @@ def missed_requests(
     )
 
 
+def _label(window: HourWindow | None) -> str:
+    return f"{window.start_hour}_{window.end_hour}" if window else "all_hours"
+
+
+def _target_report(window: HourWindow | None) -> Column:
+    return F.concat(safe_name("audit_name"), F.lit(f"_{_label(window)}.csv")).alias("report")
+
+
 def _days(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """Each ``day`` of a period, as ``yyyyMMdd``."""
     numbers = spark.range(max(0, (last_day - first_day).days + 1), numPartitions=1)
@@ -129,5 +161,5 @@ def _days(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
 def _daily_report(page: LoginPage, day: Column) -> list[Column]:
     """The ``start_hour``, the ``end_hour`` and the ``report`` name of a day's audit."""
     start, end = F.concat(day, F.lit("00")), F.concat(day, F.lit("23"))
-    report = audit_report_name(page, start, end)
+    report = audit_report_name(F.lit(page.audit_name), start, end)
     return [start.alias("start_hour"), end.alias("end_hour"), report.alias("report")]

@@ -4,34 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.files import day_to_folder, file_day, folder_to_day, safe_name
+from logtally.functions.http import account
 from logtally.functions.measures import time_range
+from logtally.functions.pseudonyms import pseudonym
 from logtally.operators.filters import with_valid_host, without_noise
 from logtally.schema import LOG_COLUMNS, REQUEST_FIELDS, ddl
 from logtally.settings import HOUSE_NOISE, Noise
-from logtally.sinks.csv_reports import read_csv, write_split
+from logtally.sinks.csv_reports import read_csv, require_replaceable, write_split
 from logtally.storage import join
+from logtally.workspace import intermediate_tables
+
+_HOST_LIST = "host_list"
+_TOKENS = {"remote_ip": "address_token", "email": "account_token"}
+_PSEUDONYMISED_FIELDS = {
+    _TOKENS.get(name, name): kind for name, kind in REQUEST_FIELDS.items() if name != "params"
+}
 
 
 def write_host_reports(requests: DataFrame, out_dir: str, noise: Noise = HOUSE_NOISE) -> None:
     """Write the single-host report of every valid host to ``out_dir/hosts``, replacing all.
 
     Callers choose the host text, so folders are named through ``safe_name``. One shuffle
-    gathers each small host into one file and cuts each large one into several.
+    gathers each small host into one file and cuts each large one into several. The figures of
+    all reports are stored as a table beside them, so that no one need list or read them again.
     """
-    kept = with_valid_host(without_noise(requests, noise)).select(*LOG_COLUMNS)
-    rows = kept.hint("rebalance", "host").withColumn("report", safe_name("host"))
-    write_split(rows, join(out_dir, "hosts"), "report")
+    spark, folder = requests.sparkSession, join(out_dir, "hosts")
+    require_replaceable(spark, join(out_dir, _HOST_LIST))
+    with intermediate_tables(spark) as store:
+        kept = store(with_valid_host(without_noise(requests, noise)).select(*LOG_COLUMNS))
+        rows = kept.hint("rebalance", "host").withColumn("report", safe_name("host"))
+        write_split(rows, folder, "report")
+        (
+            kept.groupBy("host")
+            .agg(F.count("*").alias("row_count"), *time_range("first_time", "last_time"))
+            .withColumn("location", F.concat(F.lit(join(folder, "report=")), safe_name("host")))
+            .write.parquet(join(out_dir, _HOST_LIST), "overwrite")
+        )
 
 
 def describe_host_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each stored host report's ``row_count``, first and last time, and ``location``."""
-    folder = join(out_dir, "hosts")
-    return (
-        read_csv(spark, folder, ddl({**REQUEST_FIELDS, "report": "string"}))
-        .groupBy("host")
-        .agg(F.count("*").alias("row_count"), *time_range("first_time", "last_time"))
-        .withColumn("location", F.concat(F.lit(join(folder, "report=")), safe_name("host")))
-    )
+    return spark.read.parquet(join(out_dir, _HOST_LIST))
 
 
 def export_by_day(requests: DataFrame, out_dir: str) -> None:
@@ -48,3 +61,25 @@ def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ddl({**REQUEST_FIELDS, "file_day": "string"})
     stored = read_csv(spark, join(out_dir, "days"), schema, multiLine=True)
     return stored.select(folder_to_day("file_day").alias("file_day"), *LOG_COLUMNS)
+
+
+def export_pseudonymised(requests: DataFrame, out_dir: str, secret: str) -> None:
+    """Write all requests for outside analysts, as Parquet by day in ``out_dir/pseudonymised``.
+
+    Addresses and accounts become tokens that depend only on the value and the secret, so exports
+    with one secret can be joined. Query strings, which often hold personal data, are left out.
+    """
+    tokens = {
+        "address_token": pseudonym(F.col("remote_ip"), "address", secret),
+        "account_token": pseudonym(account(), "account", secret),
+    }
+    day = day_to_folder(file_day()).alias("file_day")
+    rows = requests.withColumns(tokens).select(day, *_PSEUDONYMISED_FIELDS)
+    write_split(rows, join(out_dir, "pseudonymised"), "file_day", "parquet")
+
+
+def read_pseudonymised(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that ``export_pseudonymised`` wrote, with their ``file_day``."""
+    reader = spark.read.schema(ddl({**_PSEUDONYMISED_FIELDS, "file_day": "string"}))
+    stored = reader.parquet(join(out_dir, "pseudonymised"))
+    return stored.select(folder_to_day("file_day").alias("file_day"), *_PSEUDONYMISED_FIELDS)

@@ -1,8 +1,8 @@
-"""The five report jobs: from log lines and arguments to one stored CSV report each.
+"""The five report jobs: from logs and arguments to one stored CSV report each.
 
-``lines`` comes from ``sources.log_files.read_lines``, or is any table with ``file_name`` and
-``line_text``. A job opens only the files of its window. The file's hour decides whether a request
-is in the window, not the request's own time. Running a job again replaces its report.
+``logs`` are lines, as from ``sources.log_files.read_lines``, or the requests of ``LogTable.read``,
+which need no parsing. A job opens only the files of its window. The file's hour decides whether a
+request is in the window, not the request's own time. Running a job again replaces its report.
 
 Malformed lines are dropped. The count reports can instead be ``lenient``, and count each line that
 still has a time, an address, a host and an agent, as a plain Spark CSV scan of those columns does.
@@ -16,13 +16,13 @@ from logtally.plans.reports import contents
 from logtally.settings import FINANCE_LOGIN, HOUSE_NOISE, LoginPage, Noise
 from logtally.sinks.csv_reports import Report, write_report
 from logtally.sources.hours import HourWindow
-from logtally.sources.log_files import hourly_lines, hourly_requests
-from logtally.sources.parsing import parse_lines, parse_lines_leniently
+from logtally.sources.log_files import hourly_lines, hourly_requests, is_parsed
+from logtally.sources.parsing import parse_lines_leniently
 from logtally.storage import join
 
 
 def report_daily_counts(
-    lines: DataFrame,
+    logs: DataFrame,
     out_dir: str,
     file_name: str,
     days_ago: int,
@@ -32,13 +32,13 @@ def report_daily_counts(
     lenient: bool = False,
 ) -> Report:
     """Requests per day and host, for the days before ``start_date`` or else before now."""
-    requests = _countable(lines, HourWindow.last_days(days_ago, start_date, now), lenient)
+    requests = _countable(logs, HourWindow.last_days(days_ago, start_date, now), lenient)
     counts = contents.daily_counts(requests, noise)
     return write_report(counts, out_dir, file_name, contents.daily_order())
 
 
 def report_hourly_counts(
-    lines: DataFrame,
+    logs: DataFrame,
     out_dir: str,
     file_name: str,
     hours_ago: int,
@@ -47,13 +47,13 @@ def report_hourly_counts(
     lenient: bool = False,
 ) -> Report:
     """Requests per hour and host, for the last full hours before now."""
-    requests = _countable(lines, HourWindow.last_hours(hours_ago, now), lenient)
+    requests = _countable(logs, HourWindow.last_hours(hours_ago, now), lenient)
     counts = contents.hourly_counts(requests, noise)
     return write_report(counts, out_dir, file_name, contents.HOURLY_ORDER)
 
 
 def report_requests_by_ip(
-    lines: DataFrame,
+    logs: DataFrame,
     out_dir: str,
     file_name: str,
     start_hour: str,
@@ -62,13 +62,13 @@ def report_requests_by_ip(
     noise: Noise = HOUSE_NOISE,
 ) -> Report:
     """All requests from one address, in time order."""
-    requests = hourly_requests(lines, HourWindow.between(start_hour, end_hour), mention=address)
+    requests = hourly_requests(logs, HourWindow.between(start_hour, end_hour), mention=address)
     rows = contents.requests_from(requests, address, noise)
     return write_report(rows, out_dir, file_name, contents.TIME_ORDER)
 
 
 def report_requests_by_host(
-    lines: DataFrame,
+    logs: DataFrame,
     out_dir: str,
     file_name: str,
     start_hour: str,
@@ -77,16 +77,16 @@ def report_requests_by_host(
     noise: Noise = HOUSE_NOISE,
 ) -> Report:
     """All requests to one host. They can be a large share of the logs, so they are not sorted."""
-    requests = hourly_requests(lines, HourWindow.between(start_hour, end_hour), mention=host)
+    requests = hourly_requests(logs, HourWindow.between(start_hour, end_hour), mention=host)
     return write_report(contents.requests_to(requests, host, noise), out_dir, file_name)
 
 
 def report_login_audit(
-    lines: DataFrame, out_dir: str, start_hour: str, end_hour: str, page: LoginPage = FINANCE_LOGIN
+    logs: DataFrame, out_dir: str, start_hour: str, end_hour: str, page: LoginPage = FINANCE_LOGIN
 ) -> Report:
     """All requests to a login page, in time order."""
     window = HourWindow.between(start_hour, end_hour)
-    requests = hourly_requests(lines, window, mention=page.path)
+    requests = hourly_requests(logs, window, mention=page.path)
     return store_login_audit(requests, out_dir, window, page)
 
 
@@ -102,6 +102,9 @@ def store_login_audit(
     return write_report(rows, join(out_dir, page.audit_name), name, contents.TIME_ORDER)
 
 
-def _countable(lines: DataFrame, window: HourWindow, lenient: bool) -> DataFrame:
-    parse = parse_lines_leniently if lenient else parse_lines
-    return parse(hourly_lines(lines, window))
+def _countable(logs: DataFrame, window: HourWindow, lenient: bool) -> DataFrame:
+    if not lenient:
+        return hourly_requests(logs, window)
+    if is_parsed(logs):
+        raise ValueError("a lenient count needs the log files, as tables have no damaged lines")
+    return parse_lines_leniently(hourly_lines(logs, window))

@@ -1,5 +1,7 @@
 """The report jobs on a data folder. Each writes its reports and returns what was stored."""
 
+import os
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -7,24 +9,31 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.plans.inputs import archived_requests, recent_requests, restored_folders
+from logtally.plans.inputs import archived_requests, recent_requests, temporary_log_files
 from logtally.plans.reports import audits, contents, exports, jobs, run_queue, run_windows
-from logtally.settings import FINANCE_LOGIN
+from logtally.plans.reports.catalogue import ReportCatalogue
+from logtally.plans.reports.editions import AuditRoutine
+from logtally.settings import FINANCE_LOGIN, SECRET_VARIABLE
 from logtally.sinks.csv_reports import Report, write_report
 from logtally.sources.hours import HourWindow
-from logtally.sources.log_files import hourly_requests, read_lines
+from logtally.sources.log_files import hourly_requests
 from logtally.sources.tables import read_table
 from logtally.workspace import run_folder
 
 START_HOUR = "2024022606"
 END_HOUR = "2024031017"
+FIRST_DAY = date(2024, 2, 26)
+LAST_DAY = date(2024, 3, 10)
+
+_PROCESS_SECRET = secrets.token_hex()
 
 
 def daily_host_counts(
     spark: SparkSession, data_dir: str, start_date: date = date(2024, 3, 10), days_ago: int = 12
 ) -> DataFrame:
     """Requests per day and host, from the hourly files to one CSV report."""
-    with _files_and_out_dir(spark, data_dir) as (lines, out):
+    window = HourWindow.last_days(days_ago, start_date)
+    with _files_and_out_dir(spark, data_dir, window) as (lines, out):
         report = jobs.report_daily_counts(lines, out, "daily.csv", days_ago, start_date)
     return report.read()
 
@@ -36,7 +45,8 @@ def hourly_host_counts(
     now: datetime = datetime(2024, 3, 10, 18, 20),
 ) -> DataFrame:
     """Requests per hour and host in the last full hours, from the hourly files to one report."""
-    with _files_and_out_dir(spark, data_dir) as (lines, out):
+    window = HourWindow.last_hours(hours_ago, now)
+    with _files_and_out_dir(spark, data_dir, window) as (lines, out):
         report = jobs.report_hourly_counts(lines, out, "hourly.csv", hours_ago, now)
     return report.read()
 
@@ -49,7 +59,8 @@ def requests_by_ip(
     end_hour: str = END_HOUR,
 ) -> DataFrame:
     """All requests from one address, from the hourly files to one report in time order."""
-    with _files_and_out_dir(spark, data_dir) as (lines, out):
+    window = HourWindow.between(start_hour, end_hour)
+    with _files_and_out_dir(spark, data_dir, window) as (lines, out):
         report = jobs.report_requests_by_ip(lines, out, "ip.csv", start_hour, end_hour, address)
     return report.read()
 
@@ -62,7 +73,8 @@ def requests_by_host(
     end_hour: str = END_HOUR,
 ) -> DataFrame:
     """All requests to one host, from the hourly files to one report."""
-    with _files_and_out_dir(spark, data_dir) as (lines, out):
+    window = HourWindow.between(start_hour, end_hour)
+    with _files_and_out_dir(spark, data_dir, window) as (lines, out):
         report = jobs.report_requests_by_host(lines, out, "host.csv", start_hour, end_hour, host)
     return report.read()
 
@@ -71,7 +83,8 @@ def login_audit(
     spark: SparkSession, data_dir: str, start_hour: str = START_HOUR, end_hour: str = END_HOUR
 ) -> DataFrame:
     """Every request to the finance login page, from the hourly files to a stored audit report."""
-    with _files_and_out_dir(spark, data_dir) as (lines, out):
+    window = HourWindow.between(start_hour, end_hour)
+    with _files_and_out_dir(spark, data_dir, window) as (lines, out):
         report = jobs.report_login_audit(lines, out, start_hour, end_hour)
     return report.read()
 
@@ -93,10 +106,7 @@ def archive_login_audit(
 
 
 def login_audit_daily_runs(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2024, 2, 26),
-    last_day: date = date(2024, 3, 10),
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The scheduled login audit of each day in a period: one row per stored report."""
     lines, out_dir = read_table(spark, data_dir, "access_lines"), run_folder(spark, "reports")
@@ -114,7 +124,31 @@ def login_audit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is to be told of which stored audit report, and how many requests it lists."""
     notices = _audit_all_targets(spark, data_dir, run_folder(spark, "reports"))
     recipient = F.explode(F.split("recipients", ",")).alias("recipient")
-    return notices.read().fillna("", "audit_name").select("audit_name", recipient, "row_count")
+    stored = notices.read().fillna("", "audit_name")
+    return stored.select("audit_name", recipient, "row_count", "subject")
+
+
+def login_audit_reissues(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    now: datetime = datetime.max,
+) -> DataFrame:
+    """Every edition of the registered audits' daily reports, reissued when late files add rows."""
+    editions = _audit_routine(spark, data_dir, first_day, last_day, now).editions()
+    return editions.drop("location", "files")
+
+
+def audit_notice_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    now: datetime = datetime.max,
+) -> DataFrame:
+    """The recipient, subject and link of a notice for every daily audit issued or reissued."""
+    return _audit_routine(spark, data_dir, first_day, last_day, now).outbox()
 
 
 def login_audit_missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +171,14 @@ def report_run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select("run_id", "state", "row_count", "request_count")
 
 
+def named_report_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the requested reports by name: the run that each name holds, and its files."""
+    catalogue = ReportCatalogue(spark, run_folder(spark, "reports"))
+    runs, lines = (read_table(spark, data_dir, name) for name in ("report_runs", "access_lines"))
+    catalogue.publish(runs, lines)
+    return catalogue.read()
+
+
 def requests_by_host_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-host report of every host: one row per stored report."""
     out_dir = run_folder(spark, "reports")
@@ -151,13 +193,36 @@ def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_export(spark, out_dir)
 
 
+def pseudonymised_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive exported with tokens in place of addresses and accounts, and read back.
+
+    The secret comes from the environment. Without one there, a random secret serves for the life
+    of this process, and the export cannot be joined with those of other processes.
+    """
+    out_dir = run_folder(spark, "export")
+    secret = os.environ.get(SECRET_VARIABLE, _PROCESS_SECRET)
+    exports.export_pseudonymised(archived_requests(spark, data_dir), out_dir, secret)
+    return exports.read_pseudonymised(spark, out_dir)
+
+
 def _audit_all_targets(spark: SparkSession, data_dir: str, out_dir: str) -> Report:
-    targets = read_table(spark, data_dir, "audit_targets")
-    lines = audits.auditable_lines(read_table(spark, data_dir, "access_lines"), targets)
-    return audits.audit_all_targets(hourly_requests(lines), targets, out_dir)
+    tables = (read_table(spark, data_dir, name) for name in ("access_lines", "audit_targets"))
+    return audits.audit_all_targets(*tables, out_dir)
+
+
+def _audit_routine(
+    spark: SparkSession, data_dir: str, first_day: date, last_day: date, now: datetime
+) -> AuditRoutine:
+    routine = AuditRoutine(spark, run_folder(spark, "audits"))
+    names = "access_lines", "log_uploads", "audit_targets"
+    tables = (read_table(spark, data_dir, name) for name in names)
+    routine.catch_up(*tables, first_day, last_day, now)
+    return routine
 
 
 @contextmanager
-def _files_and_out_dir(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, str]]:
-    with restored_folders(spark, data_dir) as folders:
-        yield read_lines(spark, folders), run_folder(spark, "reports")
+def _files_and_out_dir(
+    spark: SparkSession, data_dir: str, window: HourWindow
+) -> Iterator[tuple[DataFrame, str]]:
+    with temporary_log_files(spark, data_dir, window) as lines:
+        yield lines, run_folder(spark, "reports")

@@ -2,16 +2,18 @@
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import hour_key
-from logtally.functions.columns import any_of
+from logtally.functions.columns import any_of, evaluated_once
 from logtally.functions.files import safe_name
-from logtally.functions.http import is_page, is_real
+from logtally.functions.http import has_valid_host, is_page, is_real
 from logtally.functions.measures import summed
-from logtally.operators.filters import counted
+from logtally.operators.filters import dated
+from logtally.operators.joins import lookup
 from logtally.plans.reports import contents
 from logtally.plans.reports.audits import audit_report_name
 from logtally.plans.reports.run_windows import in_run_windows, monthly_windows, plan_runs
@@ -22,9 +24,11 @@ from logtally.sinks.csv_reports import write_reports
 from logtally.sinks.ledger import Ledger
 from logtally.sources.log_files import hourly_requests
 from logtally.storage import join
-from logtally.workspace import materialized
+from logtally.workspace import intermediate_tables, materialized
 
-_LEDGER = "run_id bigint, row_count bigint, request_count bigint, location string"
+_LEDGER = (
+    "run_id bigint, row_count bigint, request_count bigint, location string, files array<string>"
+)
 _COUNT_KINDS = frozenset({"daily_counts", "hourly_counts"})
 
 
@@ -41,22 +45,22 @@ class _Family:
 
 def serve_runs(
     runs: DataFrame,
-    lines: DataFrame,
+    logs: DataFrame,
     out_dir: str,
     noise: Noise = HOUSE_NOISE,
     page: LoginPage = FINANCE_LOGIN,
 ) -> DataFrame:
     """Write the report of every valid run that has none yet, and give the state of all runs.
 
-    However long the queue, the logs are read twice: once for the counts and once for the
-    extracts. A report's name starts with its ``run_id``, so equal names do not collide. Runs
-    enter the ledger once their report is stored, so a restart neither loses nor repeats one.
+    However long the queue, the logs are read and parsed once. A report's name starts with its
+    ``run_id``, so equal names do not collide. Runs enter the ledger once their report is stored,
+    so a restart neither loses nor repeats one.
     """
-    ledger = Ledger(runs.sparkSession, join(out_dir, "ledger"), _LEDGER)
+    spark = runs.sparkSession
+    ledger = _ledger(spark, out_dir)
     planned = materialized(_named(plan_runs(runs), page).join(ledger.entries(), "run_id", "left"))
     pending = planned.where(F.isnull("problem") & F.isnull("location"))
     windows = monthly_windows(pending.select("kind", "subject", "report", "first", "last"))
-    requests = hourly_requests(lines.where(_near_any_window(windows)))
     kinds = {row.kind for row in pending.select("kind").distinct().collect()}
 
     def write(family: _Family) -> DataFrame:
@@ -65,26 +69,44 @@ def serve_runs(
         folder = join(out_dir, family.folder)
         return write_reports(family.rows, folder, reports, family.order_by, measures)
 
-    families = _families(requests, windows, kinds, noise, page)
-    for written in side_by_side(runs.sparkSession, write, families):
+    if kinds:
+        with intermediate_tables(spark) as store:
+            requests = hourly_requests(logs.where(_near_any_window(windows)))
+            families = _families(store(_needed_parts(requests, pending, noise, page)), windows, kinds)
+            written = reduce(DataFrame.union, side_by_side(spark, write, families))
         ledger.record(written.fillna(0, "request_count"))
 
     state = F.when(F.isnull("problem"), "done").otherwise("rejected").alias("state")
     return planned.select("run_id", state, "problem").join(ledger.entries(), "run_id", "left")
 
 
+def stored_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts, ``location`` and ``files`` of each run that has been served."""
+    return _ledger(spark, out_dir).entries()
+
+
+def asked_name(page: LoginPage) -> Column:
+    """The file name that a planned run asks for. An audit is always named after its window."""
+    audit = audit_report_name(F.lit(page.audit_name), hour_key("first"), hour_key("last"))
+    return F.when(F.col("report") == "login_audit", audit).otherwise(F.col("out_name"))
+
+
+def _ledger(spark: SparkSession, out_dir: str) -> Ledger:
+    return Ledger(spark, join(out_dir, "ledger"), _LEDGER)
+
+
 def _named(planned: DataFrame, page: LoginPage) -> DataFrame:
     """Give each run its ``kind``, the ``subject`` that it asks about, and its ``report`` name."""
-    kind = F.col("kind")
+    kind = F.col("report")
+    name = F.concat_ws("-", "run_id", safe_name(asked_name(page)))
+    columns = kind.alias("kind"), _subject(kind).alias("subject"), name.alias("report")
+    return planned.select("run_id", "problem", "first", "last", *columns)
+
+
+def _subject(kind: Column) -> Column:
+    """What a run and a request must have in common, for an extract of this kind."""
     subject = F.when(kind == "by_ip", F.col("remote_ip")).when(kind == "by_host", F.col("host"))
-    audit_name = audit_report_name(page, hour_key("first"), hour_key("last"))
-    out_name = F.when(kind == "login_audit", audit_name).otherwise(F.col("out_name"))
-    return (
-        planned.withColumnRenamed("report", "kind")
-        .withColumns({"subject": subject.otherwise(""), "out_name": out_name})
-        .withColumn("report", F.concat_ws("-", "run_id", safe_name("out_name")))
-        .select("run_id", "kind", "subject", "problem", "first", "last", "report")
-    )
+    return subject.otherwise("")
 
 
 def _near_any_window(windows: DataFrame) -> Column:
@@ -93,16 +115,36 @@ def _near_any_window(windows: DataFrame) -> Column:
     return any_of(F.col("file_name").between(*span) for span in sorted(set(spans.collect())))
 
 
-def _families(
-    requests: DataFrame, windows: DataFrame, kinds: set[str], noise: Noise, page: LoginPage
-) -> Iterator[_Family]:
+def _needed_parts(requests: DataFrame, runs: DataFrame, noise: Noise, page: LoginPage) -> DataFrame:
+    """Whether each request is ``counted``, and the ``kinds`` of extract that ask for it.
+
+    A request that no extract asks for keeps only the fields that the counts need.
+    """
+    real = is_real(noise)
+    kinds = [F.when(is_page(page), "login_audit")]
+    for kind, field in (("by_ip", "remote_ip"), ("by_host", "host")):
+        asked = runs.where(F.col("kind") == kind).select("subject", "kind").distinct()
+        requests = lookup(requests, asked.toDF(field, kind), [field])
+        kinds.append(F.when(real, F.col(kind)))
+    details = (name for name in LOG_COLUMNS if name not in ("timestamp", "host"))
+    return requests.withColumn("kinds", evaluated_once(F.concat_ws(",", *kinds))).select(
+        "file_name",
+        "timestamp",
+        "host",
+        *(F.when(F.col("kinds") != "", F.col(name)).alias(name) for name in details),
+        (real & has_valid_host()).alias("counted"),
+        "kinds",
+    )
+
+
+def _families(requests: DataFrame, windows: DataFrame, kinds: set[str]) -> Iterator[_Family]:
     """The rows of all reports of these kinds, each with the ``report`` that it belongs to."""
     if kinds - _COUNT_KINDS:
-        rows = _extracts(requests, windows, noise, page)
+        rows = _extracts(requests, windows)
         yield _Family("requests", kinds - _COUNT_KINDS, rows, contents.TIME_ORDER, F.count("*"))
     if kinds & _COUNT_KINDS:
-        per_file = counted(requests, noise).groupBy("file_name", "date", "hour", "host").count()
-        counts = in_run_windows(materialized(per_file), windows)
+        per_file = dated(requests.where("counted")).groupBy("file_name", "date", "hour", "host")
+        counts = in_run_windows(per_file.count(), windows)
     if "daily_counts" in kinds:
         days = counts.where(F.col("kind") == "daily_counts").groupBy("report", "date", "host")
         rows = days.agg(F.sum("count").alias("request_count"))
@@ -114,15 +156,11 @@ def _families(
         yield _Family("hourly", ["hourly_counts"], rows, contents.HOURLY_ORDER, F.sum("count"))
 
 
-def _extracts(requests: DataFrame, windows: DataFrame, noise: Noise, page: LoginPage) -> DataFrame:
+def _extracts(requests: DataFrame, windows: DataFrame) -> DataFrame:
     """Each request once per run that asks for its address, its host or its login page."""
-    real = is_real(noise)
-    subjects = {
-        "by_ip": F.when(real, F.col("remote_ip")),
-        "by_host": F.when(real, F.col("host")),
-        "login_audit": F.when(is_page(page), ""),
-    }
-    offers = requests.withColumns(subjects).unpivot(
-        ["file_name", *LOG_COLUMNS], list(subjects), "kind", "subject"
+    offers = (
+        requests.where(F.col("kinds") != "")
+        .withColumn("kind", F.explode(F.split("kinds", ",")))
+        .withColumn("subject", _subject(F.col("kind")))
     )
     return in_run_windows(offers, windows, ["kind", "subject"]).select("report", *LOG_COLUMNS)

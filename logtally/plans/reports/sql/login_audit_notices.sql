@@ -3,6 +3,7 @@ WITH sizes AS (
     FROM audit_targets LEFT JOIN recent USING (host, path)
     GROUP BY ALL
 )
-SELECT DISTINCT audit_name, trim(piece, ' ') AS recipient, row_count
+SELECT DISTINCT audit_name, trim(piece, ' ') AS recipient, row_count,
+    audit_name || ' access logs report' AS subject
 FROM sizes, unnest(string_split(recipients, ',')) pieces(piece)
 WHERE trim(piece, ' ') <> ''

@@ -1,21 +1,4 @@
-WITH listed AS (
-    SELECT run_id, count(*) AS request_count,
-        CASE report
-            WHEN 'daily_counts' THEN count(DISTINCT (r.timestamp::DATE, r.host))
-            WHEN 'hourly_counts' THEN count(DISTINCT (date_trunc('hour', r.timestamp), r.host))
-            ELSE count(*)
-        END AS row_count
-    FROM runs JOIN recent r ON r.file_hour BETWEEN lo AND hi
-    WHERE CASE WHEN report = 'login_audit'
-        THEN r.host = 'finance.example.org' AND r.path = '/OA_HTML/AppsLogin'
-        ELSE r.remote_ip <> '10.6.20.97' AND r.user_agent <> 'monitor-bot/1.0' AND CASE report
-            WHEN 'by_ip' THEN r.remote_ip = runs.remote_ip
-            WHEN 'by_host' THEN r.host = runs.host
-            ELSE contains(r.host, '.') AND r.timestamp IS NOT NULL END
-        END
-    GROUP BY run_id, report
-)
 SELECT run_id, CASE WHEN problem IS NULL THEN 'done' ELSE 'rejected' END AS state,
     CASE WHEN problem IS NULL THEN coalesce(row_count, 0) END AS row_count,
     CASE WHEN problem IS NULL THEN coalesce(request_count, 0) END AS request_count
-FROM runs LEFT JOIN listed USING (run_id)
+FROM runs LEFT JOIN run_sizes USING (run_id)

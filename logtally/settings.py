@@ -38,3 +38,6 @@ FINANCE_LOGIN = LoginPage("finance_logins", "finance.example.org", "/OA_HTML/App
 
 # A visit ends when its caller has been silent for longer than this.
 VISIT_GAP_SECONDS = 1800
+
+# The environment variable that holds the secret of pseudonymised exports.
+SECRET_VARIABLE = "LOGTALLY_EXPORT_SECRET"

@@ -48,7 +48,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[str]:
-    return [f"{field.name} {field.type}" for field in table.schema]
+    def spelled(kind: pa.DataType) -> str:
+        return f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind)
+
+    return [f"{field.name} {spelled(field.type)}" for field in table.schema]
 
 
 def _close(left: object, right: object) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from logtally.session import open_session
 from tests.hostile import write_hostile_dir
@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +36,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The data folder of a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return lambda scale: str(root / scale)
 
@@ -60,3 +63,17 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, configure) -> list[str]:
+    """The physical plan of every table that the test stores."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, begin = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job copes with large data."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES
 from logtally.operators.joins import broadcast_if_small, with_group_values
+from logtally.workspace import run_folder, temporary_workspace
 
 # The JVM does not compile a larger method, and interpreting it is several times slower.
 COMPILED_METHOD_BYTES = 8000
@@ -73,3 +75,27 @@ def test_a_hot_key_is_split_when_its_table_is_too_large_to_broadcast(spark, expl
 def test_a_broadcast_is_forced_only_within_its_bound(spark, explain):
     assert "broadcast" in explain(broadcast_if_small(spark.range(10), 10), "extended")
     assert "broadcast" not in explain(broadcast_if_small(spark.range(11), 10), "extended")
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most_shuffles", "tables_left"),
+    [
+        ("page_transitions", "access_records", 6, 1),
+        ("host_audience_overlap", "access_records", 30, 2),
+        ("page_importance", "access_records", 60, 1),
+    ],
+)
+def test_a_heavy_query_scans_once_and_frees_its_steps(
+    spark, query, stored_plans, name, table, most_shuffles, tables_left
+):
+    with temporary_workspace(spark):
+        query(name)
+        assert len(list(Path(run_folder(spark, "any")).parent.iterdir())) == tables_left
+    plans = "".join(stored_plans)
+    assert plans.count(f"{table}.parquet") == 1
+    assert len(re.findall(r"\bExchange ", plans)) <= most_shuffles
+
+
+def test_the_queue_parses_each_line_once(query, stored_plans):
+    query("report_run_batch")
+    assert "".join(stored_plans).count("access_lines.parquet") == 1

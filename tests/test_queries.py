@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from logtally.catalog import QUERIES
-from logtally.plain_sql import plain_sql
+from logtally.plain_sql import partial_sql, plain_sql
 from tests.builders import write_data_dir
 from tests.compare import assert_same_table, run_sql
 
 MANUAL = Path(__file__).parents[1] / "docs" / "queries.md"
 EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
-INEXACT = [name for name in QUERIES if name not in EXACT]
+PARTLY_EXACT = [name for name, query in QUERIES.items() if partial_sql(query)]
+INEXACT = [name for name in QUERIES if name not in EXACT + PARTLY_EXACT]
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,14 @@ def test_query_equals_its_plain_sql(results, data_dirs, name, data):
     assert result.num_rows or data == "empty"
 
 
+@pytest.mark.parametrize("name", PARTLY_EXACT)
+@pytest.mark.parametrize("data", ["realistic", "hostile", "empty"])
+def test_the_fixed_columns_equal_their_plain_sql(results, data_dirs, name, data):
+    expected = run_sql(partial_sql(QUERIES[name]), data_dirs[data])
+    assert_same_table(results[name, data].result().select(expected.column_names), expected)
+    assert expected.num_rows or data == "empty"
+
+
 @pytest.mark.parametrize("name", INEXACT)
 @pytest.mark.parametrize("data", ["hostile", "empty"])
 def test_estimate_or_model_copes(results, name, data):

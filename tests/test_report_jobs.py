@@ -1,11 +1,13 @@
 """The report jobs: what lies in storage after a run, a rerun and a restart."""
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from logtally.plans.reports import audits, exports, jobs, run_queue
+from logtally.plans.upkeep.log_table import LogTable, open_logs
 from logtally.schema import LOG_COLUMNS
 from logtally.sinks.ledger import Ledger
 from logtally.sources.log_files import read_lines
@@ -16,6 +18,7 @@ from tests.builders import (
     data_files,
     frame,
     lines_of,
+    listed_rows,
     record,
     report_parts,
     report_rows,
@@ -103,14 +106,47 @@ def test_daily_audits_catch_up_and_redo_what_a_stop_left_half_written(spark, tmp
 def test_every_target_gets_a_report_and_a_clean_list_of_recipients(spark, tmp_path):
     pages = [("busy", *LOGIN.values(), " a@x.org,,a@x.org,b@x.org"), ("idle", "a.org", None, None)]
     targets = frame(spark, "audit_targets", pages)
-    requests = requests_of(spark, [record(at(9), **LOGIN), record(**LOGIN), record(host="a.org")])
-    audits.audit_all_targets(requests, targets, str(tmp_path))
-    busy, idle = report_rows(audits.audit_all_targets(requests, targets, str(tmp_path)).location)
+    lines = lines_of(spark, [record(at(9), **LOGIN), record(**LOGIN), record(host="a.org")])
+    audits.audit_all_targets(lines, targets, str(tmp_path))
+    busy, idle = report_rows(audits.audit_all_targets(lines, targets, str(tmp_path)).location)
     assert (busy["recipients"], idle["recipients"]) == ("a@x.org,b@x.org", "")
+    assert busy["subject"] == "busy access logs report"
+    assert listed_rows(json.loads(busy["files"])) == report_rows(busy["location"])
     assert column(busy["location"], "timestamp") == [str(NOON), str(at(9))]
     assert report_parts(idle["location"]) == [[list(LOG_COLUMNS)]]
 
 
+def test_files_and_the_ingested_table_give_the_same_reports_in_a_mounted_store(
+    spark, tmp_path, configure
+):
+    configure({"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri()})
+    store = "viewfs://store/data"
+    records = [record(at(seconds), **LOGIN) for seconds in (0, 9, DAY)] + [record(status="x")]
+    write_log_files(tmp_path / "logs", records)
+    files = open_logs(spark, [f"{store}/logs"])
+    LogTable(spark, f"{store}/table").load_new_files(files)
+    LogTable(spark, f"{store}/table").merge_delivery(files)
+    table = open_logs(spark, [f"{store}/table"])
+    # The next day is corrupted on purpose, so opening it would fail the job.
+    for part in data_files(tmp_path / "table" / "data" / "log_date=2024-03-02"):
+        part.write_text("not Parquet")
+
+    def reports(logs) -> list:
+        written = [
+            jobs.report_daily_counts(logs, f"{store}/out", "d", 1, date(2024, 3, 2)),
+            jobs.report_hourly_counts(logs, f"{store}/out", "h", 2, at(3600)),
+            jobs.report_requests_by_ip(logs, f"{store}/out", "i", *WINDOW, "192.0.2.1"),
+            jobs.report_requests_by_host(logs, f"{store}/out", "o", *WINDOW, LOGIN["host"]),
+            jobs.report_login_audit(logs, f"{store}/out", *WINDOW),
+        ]
+        assert [report.row_count for report in written] == [1, 1, 2, 2, 2]
+        return [rows_of(report.read()) for report in written]
+
+    assert reports(table) == reports(files)
+    with pytest.raises(ValueError, match="needs the log files"):
+        jobs.report_hourly_counts(table, f"{store}/out", "h", 2, lenient=True)
+
+
 @pytest.mark.parametrize(("pages", "kept"), [(3, 3), (20, 30)])
 def test_lines_are_searched_for_audited_paths_only_while_those_are_few(spark, pages, kept):
     lines = lines_of(spark, [record(path=f"/{number}/login") for number in range(30)])
