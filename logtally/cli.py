@@ -12,6 +12,7 @@ from datetime import date, datetime
 
 from logtally import commands
 from logtally.catalog import QUERIES
+from logtally.plans.upkeep.search_index import INDEXED_FIELDS
 from logtally.session import open_session
 from logtally.settings import FINANCE_LOGIN, HOUSE_NOISE, LoginPage, Noise
 from logtally.sources.hours import format_hour, parse_hour
@@ -25,8 +26,13 @@ _COMMANDS = (
     commands.login_audit,
     commands.daily_audits,
     commands.all_audits,
+    commands.morning_audits,
     commands.all_hosts,
     commands.serve_runs,
+    commands.publish,
+    commands.pseudonymise,
+    commands.index,
+    commands.find,
     commands.keep_malformed,
     commands.ingest,
     commands.reload,
@@ -54,7 +60,7 @@ def _needed(meaning: str, reader: Callable = str) -> dict:
 
 # The option that supplies each parameter of a command. Those without dashes are positional.
 _OPTIONS = {
-    "--logs": {**_needed("the folders of hourly log files, as paths or URIs"), "nargs": "+"},
+    "--logs": {**_needed("the folders of hourly log files; reports also take a table"), "nargs": "+"},
     "--data": _needed("the folder of Parquet tables"),
     "--out": _needed("the folder for reports"),
     "--table": _needed("the folder of the stored table"),
@@ -76,6 +82,8 @@ _OPTIONS = {
     "--every": {"help": "keep running and look this often, as in '1 minute'"},
     "--save": {"help": "store the result as Parquet in this new folder"},
     "stream": {"help": "what the table holds", "choices": commands.STREAMS},
+    "field": {"help": "what to look for", "choices": INDEXED_FIELDS},
+    "value": {"help": "the address or host, exactly as logged"},
     "name": {"help": "see the command 'list'", "choices": QUERIES, "metavar": "name"},
     "arguments": {"help": "the query's own arguments, as name=value", "nargs": "*"},
 }

@@ -1,18 +1,23 @@
 """What each command of the command line does. Its parameters are the command's options."""
 
 import inspect
+import os
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES, Query
 from logtally.plans.quality.deliveries import quarantine
 from logtally.plans.reports import audits, exports, jobs, run_queue
+from logtally.plans.reports.catalogue import ReportCatalogue
+from logtally.plans.reports.editions import AuditRoutine
 from logtally.plans.upkeep.daily_counts import DailyCountTable
-from logtally.plans.upkeep.log_table import LogTable
+from logtally.plans.upkeep.log_table import LogTable, open_logs
 from logtally.plans.upkeep.retention import Archive
-from logtally.settings import LoginPage, Noise
-from logtally.sinks.csv_reports import Report
+from logtally.plans.upkeep.search_index import SearchIndex
+from logtally.settings import SECRET_VARIABLE, LoginPage, Noise
+from logtally.sinks.csv_reports import Report, write_report
 from logtally.sources.hours import HourWindow
 from logtally.sources.log_files import hourly_lines, hourly_requests, read_lines, stream_lines
 from logtally.sources.parsing import parse_records
@@ -36,8 +41,8 @@ def daily_counts(
     noise: Noise,
 ) -> None:
     """Report the requests per day and host."""
-    lines = read_lines(spark, logs)
-    _tell(jobs.report_daily_counts(lines, out, filename, days_ago, start_date, now, noise, lenient))
+    source = open_logs(spark, logs)
+    _tell(jobs.report_daily_counts(source, out, filename, days_ago, start_date, now, noise, lenient))
 
 
 def hourly_counts(
@@ -51,8 +56,8 @@ def hourly_counts(
     noise: Noise,
 ) -> None:
     """Report the requests per hour and host."""
-    lines = read_lines(spark, logs)
-    _tell(jobs.report_hourly_counts(lines, out, filename, hours, now, noise, lenient))
+    source = open_logs(spark, logs)
+    _tell(jobs.report_hourly_counts(source, out, filename, hours, now, noise, lenient))
 
 
 def by_ip(
@@ -67,8 +72,8 @@ def by_ip(
     noise: Noise,
 ) -> None:
     """Extract all requests from one address, in time order."""
-    lines = read_lines(spark, logs)
-    _tell(jobs.report_requests_by_ip(lines, out, filename, start, end, ip, noise), preview)
+    source = open_logs(spark, logs)
+    _tell(jobs.report_requests_by_ip(source, out, filename, start, end, ip, noise), preview)
 
 
 def by_host(
@@ -83,23 +88,23 @@ def by_host(
     noise: Noise,
 ) -> None:
     """Extract all requests to one host."""
-    lines = read_lines(spark, logs)
-    _tell(jobs.report_requests_by_host(lines, out, filename, start, end, host, noise), preview)
+    source = open_logs(spark, logs)
+    _tell(jobs.report_requests_by_host(source, out, filename, start, end, host, noise), preview)
 
 
 def login_audit(
     spark: SparkSession, logs: list[str], out: str, start: str, end: str, page: LoginPage
 ) -> None:
     """Publish all requests to the login page, in time order."""
-    _tell(jobs.report_login_audit(read_lines(spark, logs), out, start, end, page))
+    _tell(jobs.report_login_audit(open_logs(spark, logs), out, start, end, page))
 
 
 def daily_audits(
     spark: SparkSession, logs: list[str], out: str, first_day: date, last_day: date, page: LoginPage
 ) -> None:
     """Publish the login audit of each day in a period that does not have one yet."""
-    done = audits.run_daily_audits(read_lines(spark, logs), out, first_day, last_day, page)
-    done.orderBy("start_hour", ascending=False).show(truncate=False)
+    done = audits.run_daily_audits(open_logs(spark, logs), out, first_day, last_day, page)
+    _tell_states(done, out, f"{page.audit_name}_days_{first_day}_{last_day}.csv", "start_hour")
 
 
 def all_audits(
@@ -107,16 +112,31 @@ def all_audits(
 ) -> None:
     """Publish an audit of every page in the table audit_targets, and list its recipients."""
     targets = read_table(spark, data, "audit_targets")
-    lines = audits.auditable_lines(read_lines(spark, logs), targets)
-    requests = hourly_requests(lines, HourWindow.between(start, end))
-    _tell(audits.audit_all_targets(requests, targets, out))
+    window = HourWindow.between(start, end)
+    _tell(audits.audit_all_targets(open_logs(spark, logs), targets, out, window))
+
+
+def morning_audits(
+    spark: SparkSession,
+    logs: list[str],
+    data: str,
+    out: str,
+    first_day: date,
+    last_day: date,
+    now: datetime | None,
+) -> None:
+    """Issue every page's daily audits that are due, reissue those that late files add to."""
+    routine = AuditRoutine(spark, out)
+    tables = (read_table(spark, data, name) for name in ("log_uploads", "audit_targets"))
+    routine.catch_up(open_logs(spark, logs), *tables, first_day, last_day, now or datetime.now())
+    _tell(write_report(routine.outbox(), out, "outbox.csv", ["issued_at", "report_name"]))
 
 
 def all_hosts(
     spark: SparkSession, logs: list[str], out: str, start: str, end: str, noise: Noise
 ) -> None:
     """Extract the requests of every host, each into a report of its own."""
-    requests = hourly_requests(read_lines(spark, logs), HourWindow.between(start, end))
+    requests = hourly_requests(open_logs(spark, logs), HourWindow.between(start, end))
     exports.write_host_reports(requests, out, noise)
 
 
@@ -125,8 +145,35 @@ def serve_runs(
 ) -> None:
     """Write every report that the table report_runs asks for and that is not there yet."""
     runs = read_table(spark, data, "report_runs")
-    served = run_queue.serve_runs(runs, read_lines(spark, logs), out, noise, page)
-    served.orderBy("run_id", ascending=False).show(truncate=False)
+    served = run_queue.serve_runs(runs, open_logs(spark, logs), out, noise, page)
+    _tell_states(served, out, "run_states.csv", "run_id")
+
+
+def publish(
+    spark: SparkSession, logs: list[str], data: str, out: str, noise: Noise, page: LoginPage
+) -> None:
+    """Give each name in the table report_runs its latest report, and list the files to link to."""
+    catalogue = ReportCatalogue(spark, out)
+    catalogue.publish(read_table(spark, data, "report_runs"), open_logs(spark, logs), noise, page)
+    _tell_states(catalogue.read(), out, "catalogue.csv", "report_name")
+
+
+def pseudonymise(spark: SparkSession, logs: list[str], out: str, start: str, end: str) -> None:
+    """Export requests with tokens for addresses and accounts, keyed by LOGTALLY_EXPORT_SECRET."""
+    requests = hourly_requests(open_logs(spark, logs), HourWindow.between(start, end))
+    exports.export_pseudonymised(requests, out, os.environ.get(SECRET_VARIABLE, ""))
+
+
+def index(spark: SparkSession, logs: list[str], table: str, start: str, end: str) -> None:
+    """Enter the addresses and hosts of a window's files in the search index."""
+    lines = hourly_lines(read_lines(spark, logs), HourWindow.between(start, end))
+    SearchIndex(spark, table).index_delivery(lines)
+
+
+def find(spark: SparkSession, field: str, value: str, table: str, start: str, end: str) -> None:
+    """List, from the search index, a window's files that hold an address or a host."""
+    for name in SearchIndex(spark, table).files_with(field, value, HourWindow.between(start, end)):
+        print(name)
 
 
 def keep_malformed(spark: SparkSession, logs: list[str], table: str, start: str, end: str) -> None:
@@ -137,7 +184,7 @@ def keep_malformed(spark: SparkSession, logs: list[str], table: str, start: str,
 
 def ingest(spark: SparkSession, logs: list[str], table: str) -> None:
     """Load the hourly files that are not loaded yet into the typed request table."""
-    print(f"loaded {len(LogTable(spark, table).load_new_files(logs))} files")
+    print(f"loaded {len(LogTable(spark, table).load_new_files(read_lines(spark, logs)))} files")
 
 
 def reload(spark: SparkSession, logs: list[str], table: str, start: str, end: str) -> None:
@@ -193,13 +240,14 @@ def watch(
 def query(
     spark: SparkSession, name: str, data: str, arguments: list[str], save: str | None
 ) -> None:
-    """Run a standing query on a data folder, and show or store its result."""
+    """Run a standing query on a data folder, and preview or store its result."""
     standing = QUERIES[name]
     result = standing(spark, data, **dict(_typed(standing, text) for text in arguments))
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=False)
+        print("This is a preview. Use --save for the whole result.")
 
 
 def _typed(standing: Query, assignment: str) -> tuple[str, object]:
@@ -212,6 +260,11 @@ def _typed(standing: Query, assignment: str) -> tuple[str, object]:
     return name, readers[name](text)
 
 
+def _tell_states(states: DataFrame, out: str, name: str, key: str) -> None:
+    """Store a table that describes reports as a report itself, with their ``files`` as JSON."""
+    _tell(write_report(states.withColumn("files", F.to_json("files")), out, name, [key]))
+
+
 def _tell(report: Report, preview: bool = False) -> None:
     if preview:
         report.preview().show()

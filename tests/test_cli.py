@@ -4,6 +4,7 @@ import pytest
 
 from logtally import cli
 from logtally.catalog import QUERIES
+from logtally.settings import SECRET_VARIABLE
 from tests.builders import (
     LOGIN,
     NOON,
@@ -66,6 +67,8 @@ def test_a_report_command_tells_where_its_report_is(run, command, column, value)
         f"all-hosts {WINDOW}",
         "all-audits --data {data} " + WINDOW,
         "serve-runs --data {data}",
+        "publish --data {data}",
+        "morning-audits --data {data} " + DAYS,
     ],
 )
 def test_the_commands_for_many_reports(run, tmp_path, command):
@@ -89,6 +92,36 @@ def test_the_commands_for_stored_tables(spark, run, tmp_path, command, row_count
     assert spark.read.parquet(str(tmp_path / "out" / "data")).count() == row_count
 
 
+def test_the_state_of_every_run_is_stored(run, tmp_path):
+    write_data_dir(tmp_path, report_runs=[(number, NOON, "by_ip") for number in range(45)])
+    states = report_rows(run("serve-runs --data {data} --logs {logs} --out {out}").split()[-1])
+    assert [(row["run_id"], row["problem"]) for row in states] == [
+        (str(number), "missing_argument") for number in range(45)
+    ]
+
+
+def test_the_audits_of_two_windows_lie_side_by_side(run):
+    command = "all-audits --data {data} --logs {logs} --out {out} "
+    lists = [run(command + own).split()[-1] for own in (WINDOW, WINDOW.replace("0301", "0302"))]
+    assert [len(report_rows(report_rows(place)[0]["location"])) for place in lists] == [1, 0]
+
+
+def test_indexing_and_finding(run):
+    run("index --logs {logs} --table {out} " + WINDOW)
+    assert run("find remote_ip 10.6.20.97 --table {out} " + WINDOW) == file_of(NOON) + "\n"
+
+
+def test_an_export_needs_its_secret(run, tmp_path, monkeypatch):
+    command = "pseudonymise --logs {logs} --out {out} " + WINDOW
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match="1"):
+        run(command)
+    # This secret is made up for the test.
+    monkeypatch.setenv(SECRET_VARIABLE, "pepper")
+    run(command)
+    assert (tmp_path / "out" / "pseudonymised" / "file_day=20240301").is_dir()
+
+
 def test_archiving_and_ageing(spark, run, tmp_path):
     run("archive --logs {logs} --table {out} " + DAYS)
     run("age --table {out} --delete-before 2024-03-01 --mask-before 2024-03-02")
