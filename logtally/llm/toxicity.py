@@ -1,7 +1,7 @@
 """A toxicity classifier that does not take the mention of a group for abuse.
 
-The model is a noisy-or: every *cue* in a text (a word, or five characters of one) adds evidence,
-and the score is 1 - exp(-evidence). Harmless text can thus never dilute an insult.
+The model is a noisy-or: every cue in a text (see ``cues``) adds evidence, and the score is
+1 - exp(-evidence). No word lowers it, so harmless text around an insult does not hide it.
 
 Abuse often names its target, so a plain classifier learns to flag the names of groups. Training
 therefore swaps identity terms in the labelled sentences and penalises the change in evidence
@@ -9,12 +9,10 @@ therefore swaps identity terms in the labelled sentences and penalises the chang
 """
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,13 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.blocks import byte_batches
+from logtally.llm.cues import Cue, CueFinder, count_cues
 from logtally.llm.identities import IDENTITY_TERMS, Swapper, TermGroups
 from logtally.llm.inputs import document_texts
 from logtally.llm.labelled import drawn, known_labels
 from logtally.workspace import intermediate_tables
 
-_NOT_WORD = re.compile(r"[^\w ]+")
-_PART_CHARS, _MAX_WORD_CHARS = 5, 40
 _COUNTED_BYTES = 4 << 20
 # A cue needs this log-likelihood ratio against chance, which one harmless cue in a thousand has.
 _MIN_SIGNIFICANCE = 5.0
@@ -41,10 +38,10 @@ _STEPS, _STEP_SIZE = 500, 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The evidence of any text, and the ``weights`` that cues add. Blanks mark a word's ends."""
+    """The evidence of any text, and the ``weights`` that cues add."""
 
     base: float
-    weights: dict[str, float]
+    weights: dict[Cue, float]
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, for a whole text of any length. Null and empty texts have no cues."""
@@ -52,7 +49,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def evidence(texts: pa.Array) -> pa.Array:
-            finder = _CueFinder(cues)
+            finder = CueFinder(cues)
             found = (finder.find(text.as_py()) for text in texts)
             return pa.array([math.fsum(weights[cue] for cue in own) for own in found], pa.float64())
 
@@ -88,7 +85,7 @@ def train_toxicity_model(
             return ToxicityModel(-math.log1p(-(toxic + 1) / (size + 2)), {})
 
         telling = _telling_cues(examples, toxic / size, max_cues)
-        cues = telling["cue"].to_pylist()
+        cues = [Cue(row["piece"], row["emphasis"]) for row in telling.to_pylist()]
         in_toxic = _cues_of(examples.where(F.col("label") == 1), cues)
         swaps = _swaps(examples, cues, Swapper(identity_terms))
     base, *weights = _fit(in_toxic, size - toxic, telling["harmless"].to_numpy(), swaps, fairness)
@@ -96,47 +93,14 @@ def train_toxicity_model(
     return ToxicityModel(base, kept)
 
 
-class _CueFinder:
-    """Finds all of some cues in one pass over a text."""
-
-    def __init__(self, cues: Sequence[str]):
-        self._automaton = ahocorasick.Automaton()
-        for number, cue in enumerate(cues):
-            self._automaton.add_word(cue, number)
-        self._automaton.make_automaton()
-
-    def find(self, text: str) -> set[int]:
-        if not len(self._automaton):
-            return set()
-        return {number for _, number in self._automaton.iter(_spaced(text))}
-
-
-def _spaced(text: str) -> str:
-    return f" {_NOT_WORD.sub(' ', text.lower())} "
-
-
-def _all_cues(text: str) -> set[str]:
-    words = [f" {word} " for word in set(_spaced(text).split())]
-    cues = {word for word in words if len(word) <= _MAX_WORD_CHARS}
-    return cues.union(
-        word[start : start + _PART_CHARS]
-        for word in words
-        for start in range(len(word) - _PART_CHARS + 1)
-    )
-
-
 def _telling_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
     """The cues most clearly tied to toxic texts, with the ``harmless`` texts that have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in byte_batches(batches, _COUNTED_BYTES):
-            counters = Counter(), Counter()
-            for row in rows.to_pylist():
-                counters[row["label"]].update(_all_cues(row["text"]))
-            for label, counts in enumerate(counters):
-                if counts:
-                    columns = list(counts), [label] * len(counts), list(counts.values())
-                    yield pa.record_batch(list(columns), ["cue", "label", "texts"])
+            for label in (0, 1):
+                counts = count_cues(rows.filter(pc.field("label") == label)["text"].to_pylist())
+                yield from counts.append_column("label", [np.full(len(counts), label)]).to_batches()
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * share))).otherwise(0.0)
@@ -144,39 +108,39 @@ def _telling_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.
     toxic, harmless = F.col("toxic"), F.col("texts") - F.col("toxic")
     significance = surprise(toxic, toxic_share) + surprise(harmless, 1 - toxic_share)
     return (
-        examples.mapInArrow(count, "cue string, label bigint, texts bigint")
-        .groupBy("cue")
+        examples.mapInArrow(count, "piece string, emphasis bigint, texts bigint, label bigint")
+        .groupBy("piece", "emphasis")
         .agg(F.sum(F.col("label") * F.col("texts")).alias("toxic"), F.sum("texts").alias("texts"))
         .where((toxic > F.col("texts") * toxic_share) & (significance >= _MIN_SIGNIFICANCE))
-        .orderBy(significance.desc(), "cue")
+        .orderBy(significance.desc(), "emphasis", "piece")
         .limit(max_cues)
-        .select("cue", harmless.alias("harmless"))
+        .select("piece", "emphasis", harmless.alias("harmless"))
         .toArrow()
     )
 
 
-def _cues_of(examples: DataFrame, cues: Sequence[str]) -> pa.ChunkedArray:
+def _cues_of(examples: DataFrame, cues: Sequence[Cue]) -> pa.ChunkedArray:
     """The numbers of the cues in each example, in an order that partitioning cannot change."""
 
     @F.arrow_udf("array<int>")
     def find(texts: pa.Array) -> pa.Array:
-        finder = _CueFinder(cues)
+        finder = CueFinder(cues)
         return pa.array([sorted(finder.find(t.as_py())) for t in texts], pa.list_(pa.int32()))
 
     found = examples.select(F.md5("text").alias("key"), find("text").alias("cues"))
     return found.toArrow().sort_by("key")["cues"]
 
 
-def _swaps(examples: DataFrame, cues: Sequence[str], swapper: Swapper) -> pa.Table:
+def _swaps(examples: DataFrame, cues: Sequence[Cue], swapper: Swapper) -> pa.Table:
     """The cues that swaps have ``lost`` and ``gained``, with the ``sentences`` that each is for.
 
-    Only cues within identity terms can change, so the list of terms bounds this table.
+    Only pieces of identity terms can change, so the list of terms bounds this table.
     """
     numbers = pa.list_(pa.int32())
     schema = pa.schema({"lost": numbers, "gained": numbers, "sentences": pa.float64()})
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, changes = _CueFinder(cues), Counter()
+        finder, changes = CueFinder(cues), Counter()
         for text in (text.as_py() for batch in batches for text in batch["text"]):
             for sentence, variants in swapper.counterfactuals(text):
                 before = finder.find(sentence)
