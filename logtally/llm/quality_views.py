@@ -29,6 +29,8 @@ _NOT_DIGITS = bytes(set(range(256)) - set(string.digits.encode() + _BLANKS))
 _BENEFIT_OF_DOUBT = 8
 # A metadata value starts out as if seen in so many documents of average quality.
 _PRIOR_DOCUMENTS = 20
+# The prior on an intercept is so much wider, or slopes would stand in for the share of good texts.
+_INTERCEPT_SPREAD = 10
 
 
 def text_view(text: Column) -> Column:
@@ -78,8 +80,8 @@ def learn_facts(facts: pa.Array, labels: np.ndarray) -> Scorer:
 
 
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """Log-odds as a linear function of the rows of a matrix, with a unit Gaussian prior."""
-    design = np.column_stack([inputs, np.ones(len(inputs))])
+    """Log-odds as a linear function of the rows of a matrix, with a unit prior on the slopes."""
+    design = np.column_stack([inputs, np.full(len(inputs), _INTERCEPT_SPREAD)])
     weights = np.zeros(design.shape[1])
 
     def loss(tried: np.ndarray) -> float:
@@ -94,7 +96,7 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    return lambda rows: rows @ weights[:-1] + weights[-1]
+    return lambda rows: rows @ weights[:-1] + _INTERCEPT_SPREAD * weights[-1]
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
