@@ -65,7 +65,8 @@ class SetIndex:
         cursors = zip(starts[short].tolist(), stops[short].tolist())
         for other, overlap in self._merge_skip(cursors, threshold - long_count, next_wanted):
             probes = long + other
-            overlap += np.count_nonzero(self._postings[self._postings.searchsorted(probes)] == probes)
+            found = self._postings[self._postings.searchsorted(probes)]
+            overlap += np.count_nonzero(found == probes)
             if overlap >= required_overlap(size, self._sizes[other], self._percent):
                 yield other, overlap
 

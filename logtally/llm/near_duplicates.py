@@ -96,7 +96,8 @@ class JaccardJoin:
         alone = sets.where(F.isnull("digest")).select("doc_id", "n_shingles", "doc_id")
 
         weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-        members = originals.select("doc_id", "shingles", weight, F.explode("leaders").alias("leader"))
+        leader = F.explode("leaders").alias("leader")
+        members = originals.select("doc_id", "shingles", weight, leader)
         groups = (
             members.groupBy("leader")
             .agg(F.sum("weight").alias("group_weight"), F.count("*").alias("size"))

@@ -106,7 +106,7 @@ class PositionalIndex:
             F.size("words").alias("length"),
             F.posexplode("words").alias("offset", "term"),
         )
-        by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset")
+        by_rarity = Window.partitionBy("phrase_id").orderBy("frequency", "offset")
         offset = F.col("offset")
         leeway = F.when(offset > 0, slop).otherwise(0)
         return (

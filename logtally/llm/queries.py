@@ -79,7 +79,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
     # Single blanks, which most gaps are, need no replacing.
     spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,8 +85,8 @@ def _name_pairs(level: _Symbols, step: int) -> tuple[_Symbols, np.ndarray]:
 
 def _reach(level: _Symbols, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The joint reach of the symbols ``first`` to ``last``, which may lie just beyond the ends."""
-    beyond = level.reach_last[-1] + 1
-    return np.append(level.reach_first, np.int32(-1))[first], np.append(level.reach_last, beyond)[last]
+    before, after = np.int32(-1), level.reach_last[-1] + 1
+    return np.append(level.reach_first, before)[first], np.append(level.reach_last, after)[last]
 
 
 def _name(left: np.ndarray, right: np.ndarray) -> np.ndarray:

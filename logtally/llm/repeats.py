@@ -1,7 +1,7 @@
 """Removing long passages that an earlier document already has.
 
 1. Recompression gives every window a high-level symbol that all equal windows share. Consecutive
-   windows with one symbol form a *stretch*, so only one row for every eight or nine words is shuffled.
+   windows with one symbol form a *stretch*, so one row is shuffled for some eight words.
 2. A symbol that lies in one document alone clears all its windows. Shared symbols reveal repeats.
 3. They are verified by fingerprints of their words: whole stretches first, which settles the
    inside of a repeat, then single windows where the stretches of one symbol differ.

@@ -74,8 +74,8 @@ def top_k(
     )
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        sides = (_Block.of(rows, padded, segment_lengths) for rows in (some_queries, some_candidates))
-        return _search(*sides, k)
+        sides = some_queries, some_candidates
+        return _search(*(_Block.of(rows, padded, segment_lengths) for rows in sides), k)
 
     def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         return rows.select(

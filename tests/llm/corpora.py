@@ -33,6 +33,10 @@ def prose(chance: random.Random, length: int, vocabulary: int = 500) -> str:
     return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(length))
 
 
+def lettered_words(chance: random.Random, count: int = 60) -> list[str]:
+    return ["".join(chance.choices("aeioulmnrst", k=chance.randint(2, 8))) for _ in range(count)]
+
+
 def edited(chance: random.Random, text: str, edits: int) -> str:
     """The text with some words replaced, inserted or deleted."""
     words = text.split()
@@ -50,7 +54,7 @@ def documents(spark: SparkSession, texts: Mapping | Iterable[tuple], tasks: int
 
 
 def untidy_documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
-    """Rows that stand for exactly ``texts``: with repeats, lesser rivals and a row without an id."""
+    """Rows that stand for ``texts``, with repeats, lesser rivals and a row without an id."""
     some = list(texts.items())[::3]
     rivals = [(doc_id, None) for doc_id, _ in some]
     return documents(spark, [*texts.items(), *some, *rivals, (None, some[-1][1])])

@@ -33,7 +33,9 @@ def test_hostile_roles_and_texts_come_back_exactly(spark, chance):
     talks[201] = [("user", "a"), ("user", "\nb"), ("next", "c")]
     rows = [(n, turn, *said) for n, talk in talks.items() for turn, said in enumerate(talk)]
     formatted = format_conversations(turns_of(spark, chance.sample(rows, len(rows))))
-    read_back = formatted.select("conv_id", "text", parsed_turns("text"), text_under("loss_spans", "text"))
+    read_back = formatted.select(
+        "conv_id", "text", parsed_turns("text"), text_under("loss_spans", "text")
+    )
     found = read_back.collect()
     assert {conv_id: list(map(tuple, turns)) for conv_id, _, turns, _ in found} == talks
     for conv_id, text, _, trained in found:

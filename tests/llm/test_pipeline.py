@@ -7,13 +7,19 @@ from logtally.llm import bpe
 from logtally.llm.inputs import tokenizer_file
 from logtally.llm.queries import ENCODING_VOCABULARY
 from logtally.session import side_by_side
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, untidy_documents, write_table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lettered_words,
+    untidy_documents,
+    write_table,
+)
 
 
 def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, chance, tmp_path):
     def text(length: int = 120) -> str:
-        words = ("".join(chance.choices("aeioulmnrst", k=chance.randint(2, 8))) for _ in range(length))
-        return " ".join(words)
+        return " ".join(lettered_words(chance, length))
 
     clean, item, own = [text() for _ in range(30)], text(20), text(200)
     planted = {
@@ -48,6 +54,6 @@ def test_every_stage_copes_on_its_own(spark, tmp_path, texts):
     filtered, *unchanged, encoded = side_by_side(spark, apply, corpus_pipeline.STAGES)
     for kept in (filtered, *unchanged):
         assert kept.dtypes == docs.select(*corpus_pipeline.DOCUMENT_COLUMNS).dtypes
-    assert by_id(filtered, "text") == {n: text for n, text in texts.items() if text and text.strip()}
+    assert by_id(filtered, "text") == {n: own for n, own in texts.items() if own and own.strip()}
     assert all(by_id(kept, "text") == texts for kept in unchanged)
     assert by_id(encoded, "n_tokens").keys() == texts.keys()

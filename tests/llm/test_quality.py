@@ -6,11 +6,15 @@ from logtally.llm.inputs import CORPUS_SCHEMAS
 from logtally.llm.quality import score_quality
 from logtally.llm.queries import quality_scores
 from tests.builders import frame
-from tests.llm.corpora import ODD_TEXTS, by_id, cluttered, documents, table_column, untidy_documents
-
-
-def sentence(chance) -> list[str]:
-    return ["".join(chance.choices("aeioulmnrst", k=chance.randint(2, 8))) for _ in range(60)]
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    cluttered,
+    documents,
+    lettered_words,
+    table_column,
+    untidy_documents,
+)
 
 
 def labels_of(spark, rows):
@@ -29,9 +33,9 @@ def test_held_out_accuracy_and_calibration(spark, sample_dir):
 
 def test_the_metadata_view_teaches_a_kind_of_junk_that_no_one_labelled(spark, chance):
     kinds = {
-        "prose": lambda: " ".join(sentence(chance)),
-        "shouted": lambda: " ".join(sentence(chance)).upper(),
-        "hashed": lambda: "### ".join(sentence(chance)),
+        "prose": lambda: " ".join(lettered_words(chance)),
+        "shouted": lambda: " ".join(lettered_words(chance)).upper(),
+        "hashed": lambda: "### ".join(lettered_words(chance)),
     }
     labelled = [("prose", "news"), ("shouted", "farm")] * 150
     unlabelled = [("prose", "news"), ("hashed", "farm")] * 150
@@ -49,7 +53,7 @@ def test_the_metadata_view_teaches_a_kind_of_junk_that_no_one_labelled(spark, ch
 
 
 def test_odd_rows_get_a_score_and_blank_ones_are_rejected(spark, chance):
-    good = [" ".join(sentence(chance)) for _ in range(30)]
+    good = [" ".join(lettered_words(chance)) for _ in range(30)]
     texts = [*ODD_TEXTS, *good, *(text.upper() for text in good), good[0] + " BUY!!" * 50_000]
     labels = [(n, int(n < 40)) for n in range(10, 70)] + [(10, 0), (3, None), (4, 9), (None, 1)]
     docs = untidy_documents(spark, dict(enumerate(texts)))

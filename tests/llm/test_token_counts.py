@@ -22,7 +22,7 @@ def counter(name: str):
 def test_cutting_at_every_safe_boundary_changes_no_count(spark, chance, name):
     texts = ODD_TEXTS + ["".join(chance.choices(FRAGMENTS, k=60)) for _ in range(200)]
     rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, "no id")]
-    found = count_tokens(documents(spark, rows), tokenizer_file(name), batch_bytes=99, piece_chars=1)
+    found = count_tokens(documents(spark, rows), tokenizer_file(name), 99, piece_chars=1)
     count = counter(name)
     assert rows_of(found) == [(n, len((text or "").encode()), count(text)) for n, text in rows]
 

@@ -24,7 +24,8 @@ from tests.llm.corpora import (
 
 def trained(spark, examples: list[tuple], **options):
     docs = untidy_documents(spark, {n: text for n, (text, _) in enumerate(examples)})
-    labels = [(n, None, label) for n, (_, label) in enumerate(examples)] + [(None, 1, 1), (-5, 1, 1)]
+    labels = [(n, None, label) for n, (_, label) in enumerate(examples)]
+    labels += [(None, 1, 1), (-5, 1, 1)]
     labels = cluttered(frame(spark, CORPUS_SCHEMAS["labels"], labels * 2))
     return train_toxicity_model(docs, labels, **options)
 
@@ -84,7 +85,7 @@ def test_examples_without_a_telling_cue_give_their_share(spark):
     assert scores(spark, model, ["one"]) == pytest.approx([2 / 6], abs=0.01)
 
 
-@pytest.mark.parametrize("text", [*filter(None, ODD_TEXTS), "ha ha bananana", "so so " + "x" * 4000])
+@pytest.mark.parametrize("text", [*filter(None, ODD_TEXTS), "ha ha bananana", "o o " + "x" * 4000])
 def test_training_and_scoring_see_the_same_cues(text):
     counted = {Cue(row["piece"], row["emphasis"]) for row in count_cues([text]).to_pylist()}
     cues = sorted({Cue(cue.piece, emphasis) for cue in counted for emphasis in range(4)})

@@ -42,7 +42,8 @@ def test_results_equal_brute_force_despite_ties_and_copies(spark, chance, block_
 
 def test_odd_vectors(spark):
     usable = {1: [1, 2], 2: [], 3: [0, 0, 0], 4: [5], 5: [2**62, 1], 6: [-(2**62), 3], 7: [1, 3]}
-    rows = table(spark, [*usable.items(), (1, [1, 1]), (4, [5]), (8, None), (9, [None]), (None, [9])])
+    ignored = [(1, [1, 1]), (4, [5]), (8, None), (9, [None]), (None, [9])]
+    rows = table(spark, [*usable.items(), *ignored])
     for k in (2, 50):
         assert rows_of(top_k(rows, rows, k)) == brute_force(usable, usable, k)
     assert top_k(rows, table(spark, [])).count() == top_k(table(spark, []), rows).count() == 0
