@@ -60,7 +60,7 @@ def _needed(meaning: str, reader: Callable = str) -> dict:
 
 # The option that supplies each parameter of a command. Those without dashes are positional.
 _OPTIONS = {
-    "--logs": {**_needed("the folders of hourly log files; reports also take a table"), "nargs": "+"},
+    "--logs": {**_needed("folders of hourly log files; reports also take a table"), "nargs": "+"},
     "--data": _needed("the folder of Parquet tables"),
     "--out": _needed("the folder for reports"),
     "--table": _needed("the folder of the stored table"),

@@ -42,7 +42,10 @@ def daily_counts(
 ) -> None:
     """Report the requests per day and host."""
     source = open_logs(spark, logs)
-    _tell(jobs.report_daily_counts(source, out, filename, days_ago, start_date, now, noise, lenient))
+    report = jobs.report_daily_counts(
+        source, out, filename, days_ago, start_date, now, noise, lenient
+    )
+    _tell(report)
 
 
 def hourly_counts(

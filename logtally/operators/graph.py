@@ -65,7 +65,8 @@ def page_rank(
         nodes = store(nodes.withColumn("id", F.monotonically_increasing_id()))
         nodes = store(with_group_values(nodes, ["graph"], pool=-1 - F.min("id"), size=F.count("*")))
         steps = store(_rank_steps(nodes, links, damping, store))
-        widths = store(steps.groupBy("source").agg(F.ceil(F.count("*") / lane_steps).alias("lanes")))
+        lanes = F.ceil(F.count("*") / lane_steps).alias("lanes")
+        widths = store(steps.groupBy("source").agg(lanes))
         buckets = min(steps.count() // lane_steps + 1, shuffle_partitions(nodes.sparkSession))
         steps = store(_in_lanes(steps, widths).repartition(buckets, "lane"), "lane", buckets)
 
@@ -86,7 +87,7 @@ def _in_lanes(steps: DataFrame, widths: DataFrame) -> DataFrame:
     """Each step with its ``lane``, and the number of ``lanes`` that leave its target."""
     number = F.pmod(F.xxhash64("target"), "lanes").alias("number")
     placed = lookup(steps, widths, ["source"]).withColumn("lane", F.struct("source", number))
-    return lookup(placed.select("lane", "target", "rate"), widths.toDF("target", "lanes"), ["target"])
+    return lookup(placed.drop("source", "lanes"), widths.toDF("target", "lanes"), ["target"])
 
 
 def _moved(mass: DataFrame, steps: DataFrame) -> DataFrame:

@@ -16,11 +16,11 @@ def count_steps(
     describe: Callable[[Column, Column], Column],
     store: Store = materialized,
 ) -> DataFrame:
-    """The ``count`` of each ``step`` between the neighbours among a key's events.
+    """The ``count`` of each ``step`` between the neighbours among a key's distinct events.
 
     An event is a struct of the ``keys`` and ``order_by`` columns. ``describe`` turns an event and
-    the next one into their step, or into null if it does not count. Repeated events are
-    neighbours too. ``rows`` is read twice, so it should be a stored table.
+    the next one into their step, or into null if it does not count. ``rows`` is read twice, so it
+    should be a stored table.
 
     All events are cut into equal ranges, through the middle of a key if need be, so even a key
     whose events share one second is spread out. Each range pairs its own events, and only its
@@ -28,7 +28,7 @@ def count_steps(
     """
     previous, event = F.col("previous"), F.col("event")
     same_key = previous.dropFields(*order_by) == event.dropFields(*order_by)
-    step = F.when(same_key, describe(previous, event)).alias("step")
+    step = F.when(same_key & (previous != event), describe(previous, event)).alias("step")
     first, last = F.when(previous.isNull(), event), F.when(F.col("is_last"), event)
     ends = F.struct("range", first.alias("first"), last.alias("last"))
     border = F.when(previous.isNull() | F.col("is_last"), ends).alias("border")

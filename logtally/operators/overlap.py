@@ -26,8 +26,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, tile_size: int = 1
     """
     with intermediate_tables(memberships.sparkSession) as store:
         sized = with_group_values(store(memberships.distinct()), ["set_id"], size=F.count("*"))
-        large = sized.where(F.col("size") >= min_shared)
-        shared = store(with_group_values(large, ["member"], reach=F.count("*")).where("reach > 1"))
+        shared = store(_shared_members(sized.where(F.col("size") >= min_shared)))
         twins = materialized(_twins(shared, min_shared))
         firsts = twins.where(F.col("set_id") == F.col("first")).select("set_id")
         compared = store(lookup(shared, firsts, ["set_id"], "left_semi").select("set_id", "member"))
@@ -47,6 +46,12 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, tile_size: int = 1
     )
 
 
+def _shared_members(memberships: DataFrame) -> DataFrame:
+    """The memberships of the members whose ``reach`` is more than one set."""
+    reached = with_group_values(memberships, ["member"], reach=F.count("*"))
+    return reached.where(F.col("reach") > 1)
+
+
 def _twins(shared: DataFrame, min_shared: int) -> DataFrame:
     """Each set with enough shared members, the ``first`` of its twins, and their ``twin_count``."""
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)))
@@ -61,7 +66,7 @@ def _twins(shared: DataFrame, min_shared: int) -> DataFrame:
 def _shared_counts(
     memberships: DataFrame, min_shared: int, tile_size: int, store: Store
 ) -> DataFrame:
-    useful = store(with_group_values(memberships, ["member"], reach=F.count("*")).where("reach > 1"))
+    useful = store(_shared_members(memberships))
     sets = store(
         top_per_group(useful, ["set_id"], [F.desc("reach"), "member"], min_shared)
         .groupBy("set_id")

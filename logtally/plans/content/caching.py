@@ -29,11 +29,12 @@ def cache_savings(requests: DataFrame, lifetimes: Sequence[int] = LIFETIMES) ->
     limit, and a hit prolongs nothing. Within a second, the largest response comes first.
     """
     cacheable = (F.col("method") == "GET") & (F.col("status") == 200) & account().isNull()
-    url = F.concat_ws(" ", F.length("path"), "path", F.coalesce("params", F.lit("")))
+    target = F.concat_ws(" ", F.length("path"), "path", F.coalesce("params", F.lit("")))
+    url = F.unhex(F.sha2(target, 256)).alias("url")
     seconds = (
         with_readable_time(with_valid_host(requests.where(cacheable & F.isnotnull("path"))))
         .fillna(0, "bytes_sent")
-        .groupBy("host", F.unhex(F.sha2(url, 256)).alias("url"), to_seconds("timestamp").alias("at"))
+        .groupBy("host", url, to_seconds("timestamp").alias("at"))
         .agg(request_count(), bytes_total(), F.max("bytes_sent").alias("first_bytes"))
     )
     # A pause that outlasts every lifetime stands before each URL, so one clock serves them all.
@@ -41,6 +42,7 @@ def cache_savings(requests: DataFrame, lifetimes: Sequence[int] = LIFETIMES) ->
     seconds = seconds.withColumn("pause", F.least(pause, F.lit(max(lifetimes)))).drop("url", "at")
 
     missed = F.col("missed")
+    fetched = total(F.when(missed, F.col("first_bytes")))
     return (
         _with_misses(seconds, lifetimes)
         .select("*", F.posexplode("misses").alias("lifetime", "missed"))
@@ -49,7 +51,7 @@ def cache_savings(requests: DataFrame, lifetimes: Sequence[int] = LIFETIMES) ->
             *summed("request_count"),
             (F.sum("request_count") - F.count_if(missed)).alias("hit_count"),
             *summed("bytes_total"),
-            (F.sum("bytes_total") - total(F.when(missed, F.col("first_bytes")))).alias("bytes_saved"),
+            (F.sum("bytes_total") - fetched).alias("bytes_saved"),
         )
     )
 

@@ -33,12 +33,11 @@ def unusual_requests(traffic: DataFrame, size: int = 20, prior_requests: int = 1
     traits = _traits()
     name = F.substring_index("path", "/", -1)
     ending = F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise("")
+    values = F.array(*traits.values()).cast("array<string>")
+    example = F.min(F.struct(*_EXAMPLE)).alias("example")
     with intermediate_tables(traffic.sparkSession) as store:
-        patterns = store(
-            traffic.groupBy("host", F.array(*traits.values()).alias("values"), ending.alias("ending"))
-            .agg(request_count(), F.min(F.struct(*_EXAMPLE)).alias("example"))
-            .withColumn("values", F.col("values").cast("array<string>"))
-        )
+        alike = traffic.groupBy("host", values.alias("values"), ending.alias("ending"))
+        patterns = store(alike.agg(request_count(), example))
         rarities = store(_rarities(patterns, prior_requests))
         is_ending = F.col("trait") == len(traits)
         endings = rarities.where(is_ending).select("host", F.col("value").alias("ending"), "rarity")
@@ -51,9 +50,8 @@ def unusual_requests(traffic: DataFrame, size: int = 20, prior_requests: int = 1
         rarest = F.array_position("rarities", F.array_max("rarities")).cast("int")
         reason = F.when(F.col("score") > 0, F.element_at(F.lit([*traits, _ENDING]), rarest))
         top = top_per_group(scored, ["host"], [F.desc("score"), "example", "rarities"], size)
-        return materialized(
-            top.select("host", "rank", "score", reason.alias("reason"), "request_count", "example.*")
-        )
+        columns = "host", "rank", "score", reason.alias("reason"), "request_count", "example.*"
+        return materialized(top.select(*columns))
 
 
 def _traits() -> dict[str, Column]:

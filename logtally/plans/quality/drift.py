@@ -27,11 +27,9 @@ def column_drift(records: DataFrame) -> DataFrame:
     cells = F.explode(labelled(**fields)).alias("column_name", "value")
     counts = records.select(file_day().alias("file_day"), cells).groupBy(*_PROFILE, "value").count()
     counts = materialized(counts)
-    days = (
-        counts.groupBy(*_PROFILE)
-        .agg(F.sum("count").alias("row_count"))
-        .withColumn("day", F.row_number().over(Window.partitionBy("column_name").orderBy("file_day")))
-    )
+    calendar = Window.partitionBy("column_name").orderBy("file_day")
+    days = counts.groupBy(*_PROFILE).agg(F.sum("count").alias("row_count"))
+    days = days.withColumn("day", F.row_number().over(calendar))
 
     # Even the most common value has only one row a day here.
     history = Window.partitionBy("column_name", "value").orderBy("day")

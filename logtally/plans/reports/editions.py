@@ -85,7 +85,7 @@ class AuditRoutine:
         return issued.withColumn("files", F.when(F.col("latest"), F.col("files")))
 
     def outbox(self) -> DataFrame:
-        """One notice per edition and recipient, for a mailer. Its ``link`` is the report's folder."""
+        """One notice per edition and recipient, whose ``link`` is the report's folder."""
         return self._outbox.entries()
 
     def _sightings(self, uploads: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def serve_runs(
     if kinds:
         with intermediate_tables(spark) as store:
             requests = hourly_requests(logs.where(_near_any_window(windows)))
-            families = _families(store(_needed_parts(requests, pending, noise, page)), windows, kinds)
+            needed = store(_needed_parts(requests, pending, noise, page))
+            families = _families(needed, windows, kinds)
             written = reduce(DataFrame.union, side_by_side(spark, write, families))
         ledger.record(written.fillna(0, "request_count"))
 

@@ -46,7 +46,8 @@ def retention_cohorts(traffic: DataFrame, first_day: date, weeks: int) -> DataFr
     last_day = first_day + timedelta(weeks=weeks, days=-1)
     week = F.floor(F.datediff("date", F.lit(first_day)) / 7).cast("int")
     first, visitors = F.col("weeks")[0], F.col("count")
-    returned = F.array_contains("weeks", first + F.col("weeks_later"))
+    cohort_week = F.date_add(F.lit(first_day), 7 * first).alias("cohort_week")
+    returned = F.when(F.array_contains("weeks", first + F.col("weeks_later")), visitors)
     return (
         traffic.where(F.col("date").between(first_day, last_day))
         .select("host", "remote_ip", week.alias("week"))
@@ -56,8 +57,8 @@ def retention_cohorts(traffic: DataFrame, first_day: date, weeks: int) -> DataFr
         .groupBy("host", "weeks")
         .count()
         .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), weeks - 1 - first)))
-        .groupBy("host", F.date_add(F.lit(first_day), 7 * first).alias("cohort_week"), "weeks_later")
-        .agg(F.sum(visitors).alias("cohort_size"), total(F.when(returned, visitors)).alias("active_count"))
+        .groupBy("host", cohort_week, "weeks_later")
+        .agg(F.sum(visitors).alias("cohort_size"), total(returned).alias("active_count"))
         .withColumn("share", F.col("active_count") / F.col("cohort_size"))
     )
 

@@ -29,13 +29,14 @@ def periodic_callers(traffic: DataFrame, min_period: int = 5, min_gaps: int = 10
     gap, period, gap_count = F.col("gap"), F.col("period_seconds"), F.col("gap_count")
     own = Window.partitionBy(*VISITOR)
     past_middle = 2 * F.sum("count").over(own.orderBy(gap)) >= gap_count
+    regular = 10 * F.abs(gap - period) <= period
     steady = (
         gaps.withColumn("gap_count", F.sum("count").over(own))
         .where(gap_count >= min_gaps)
         .withColumn("upper_gap", F.when(past_middle, gap))
         .withColumn("period_seconds", F.min("upper_gap").over(own))
         .groupBy(*VISITOR, period, gap_count)
-        .agg(total(F.when(10 * F.abs(gap - period) <= period, F.col("count"))).alias("regular_count"))
+        .agg(total(F.when(regular, F.col("count"))).alias("regular_count"))
         .where((period >= min_period) & (5 * F.col("regular_count") >= 4 * gap_count))
     )
     callers = times.groupBy(*VISITOR).agg(*summed("request_count"))

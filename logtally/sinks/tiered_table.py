@@ -1,4 +1,4 @@
-"""A stored table of summaries, in which an upsert costs what it holds and not what the table does."""
+"""A stored table of summaries, in which an upsert costs only as much as it holds."""
 
 from collections.abc import Mapping
 

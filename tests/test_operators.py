@@ -170,12 +170,12 @@ def test_overlapping_sets(spark, chance, min_shared):
 
 
 def test_twins_are_compared_once_and_still_all_paired(spark):
-    scanned = [(name, member) for name in range(30) for member in (-1, -2, -3, name)]
-    wider = [(name, member) for name in (15.5, 99) for member in range(-5, 0)]
-    found = overlapping_sets(frame(spark, "set_id double, member int", scanned + wider), 3, 8)
+    scanned = [(name, member) for name in range(0, 60, 2) for member in (-1, -2, -3, name)]
+    wider = [(name, member) for name in (15, 99) for member in range(-5, 0)]
+    found = overlapping_sets(frame(spark, "set_id int, member int", scanned + wider), 3, 8)
     sizes = Counter(name for name, _ in scanned + wider)
     assert rows_of(found) == [
-        (a, b, sizes[a], sizes[b], 5 if (a, b) == (15.5, 99) else 3)
+        (a, b, sizes[a], sizes[b], 5 if (a, b) == (15, 99) else 3)
         for a, b in itertools.combinations(sorted(sizes), 2)
     ]
 

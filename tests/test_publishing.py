@@ -40,7 +40,8 @@ def morning(day: int) -> datetime:
 def test_late_files_reissue_only_their_day_with_one_notice_each(spark, tmp_path, interrupted):
     arrivals = {0: morning(2), -HOUR: at(2 * DAY), HOUR: morning(4), DAY: at(DAY + HOUR)}
     lines = lines_of(spark, [record(at(second), **LOGIN) for second in arrivals])
-    uploads = [(0, file_of(at(second)), time) for second, time in [*arrivals.items(), (0, morning(4))]]
+    uploads = [(0, file_of(at(second)), time) for second, time in arrivals.items()]
+    uploads.append((1, file_of(NOON), morning(4)))
     tables = (
         frame(spark, "log_uploads", uploads),
         frame(spark, "audit_targets", [("pay", *LOGIN.values(), "a@x.org, b@x.org,a@x.org")]),

@@ -194,7 +194,7 @@ def test_host_reports_stay_apart_and_inside_their_folder(spark, tmp_path):
     assert {report.host: column(report.location, "host") for report in reports} == {
         host: [host] for host in hosts
     }
-    assert {part.parents[1] for part in data_files(tmp_path)} == {out_dir / "hosts"}
+    assert {part.parents[1] for part in tmp_path.rglob("*.csv")} == {out_dir / "hosts"}
 
 
 def test_the_export_gives_back_any_text(spark, tmp_path):

@@ -110,9 +110,12 @@ def test_a_batch_with_one_account_writes_one_row(deliver, tmp_path):
 def test_a_batch_with_one_visitor_merges_only_that_visitors_visits(deliver, monkeypatch):
     deliver(visits.live_visits, [record(remote_ip=str(n)) for n in range(500)])
     sizes, merge = [], visits.merge_spans
-    monkeypatch.setattr(
-        visits, "merge_spans", lambda spans, *rest: sizes.append(spans.count()) or merge(spans, *rest)
-    )
+
+    def counting(spans, *arguments):
+        sizes.append(spans.count())
+        return merge(spans, *arguments)
+
+    monkeypatch.setattr(visits, "merge_spans", counting)
     assert deliver(visits.live_visits, [record(at(60), remote_ip="7")]).count() == 500
     assert sizes == [2]
 

@@ -39,7 +39,8 @@ def test_run_windows(answer):
         {"report": "daily_counts", "days_ago": "1", "start_date": "2023-02-29"},
         {"report": "daily_counts", "days_ago": "0"},
     ]
-    runs = [{"run_id": n, "submitted_at": NOON, "out_name": "a"} | own for n, own in enumerate(asked)]
+    usual = {"submitted_at": NOON, "out_name": "a"}
+    runs = [{"run_id": number} | usual | own for number, own in enumerate(asked)]
     assert answer("report_run_windows", report_runs=runs) == [
         (0, None, "2024022800", "2024022923", 48),
         (1, None, "2024022912", "2024030111", 24),
@@ -143,7 +144,8 @@ def test_a_series_tells_quiet_hours_from_missing_files(answer):
 
 def test_an_anomaly_is_beyond_five_spreads_of_its_kind_of_day(answer):
     counts = {day: 30 for day in range(36) if day % 7 < 5} | {1: 0, 2: 55, 3: 56, 5: 30}
-    assert answer("host_traffic_anomalies", [on(d) for d, n in counts.items() for _ in range(n)]) == [
+    records = [on(day) for day, count in counts.items() for _ in range(count)]
+    assert answer("host_traffic_anomalies", records) == [
         (HOST, date(2024, 1, 23), 0, 30.0, -6.0),
         (HOST, date(2024, 1, 25), 56, 30.0, 5.2),
         (HOST, date(2024, 1, 27), 30, 0.0, 6.0),
@@ -169,7 +171,7 @@ def test_the_first_kind_of_agent_that_applies_counts(answer):
 
 
 def test_top_paths_break_ties_by_code_point(answer):
-    records = [record(path=f"/{letter}") for letter in "abcdefghijklmnopqrstZ"] + [record(path=None)]
+    records = [record(path=f"/{own}") for own in "abcdefghijklmnopqrstZ"] + [record(path=None)]
     records += [record(path="/z", remote_ip=address, bytes_sent=None) for address in "aab"]
     found = answer("top_paths_by_host", records)
     assert len(found) == 20 and found[0] == (HOST, "/Z", 2, 1, 1, 512)
@@ -242,7 +244,7 @@ def test_access_is_dormant_only_before_the_cut_off(answer):
 
 def test_an_incident_does_not_spread_through_a_gateway(answer):
     accounts_at = {"203.0.113.66": "a", "home": "Ab", "gateway": "bcdefg"}
-    records = [record(remote_ip=own, email=name) for own in accounts_at for name in accounts_at[own]]
+    records = [record(remote_ip=ip, email=name) for ip in accounts_at for name in accounts_at[ip]]
     assert answer("incident_reach", records) == [
         ("account", "a", 1),
         ("account", "b", 3),
