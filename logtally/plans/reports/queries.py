@@ -110,7 +110,7 @@ def login_audit_daily_runs(
 ) -> DataFrame:
     """The scheduled login audit of each day in a period: one row per stored report."""
     lines, out_dir = read_table(spark, data_dir, "access_lines"), run_folder(spark, "reports")
-    return audits.run_daily_audits(lines, out_dir, first_day, last_day).drop("location")
+    return audits.run_daily_audits(lines, out_dir, first_day, last_day).drop("location", "files")
 
 
 def login_audit_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:

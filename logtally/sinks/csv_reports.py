@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logtally.sources.tables import read_split
 from logtally.storage import Storage, join
 from logtally.workspace import cached, held_setting, intermediate_tables, materialized
 
@@ -165,8 +166,8 @@ def _in_parts(rows: DataFrame, order_by: Sequence[Column | str]) -> Iterator[Dat
 def _file_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered ``files`` of each ``report`` in a folder. No file is opened."""
     Storage(spark).make_folder(folder)
-    fields = "path string, modificationTime timestamp, length bigint, content binary, report string"
-    listing = spark.read.load(folder, "binaryFile", fields)
+    fields = "path string, modificationTime timestamp, length bigint, content binary"
+    listing = read_split(spark, folder, "binaryFile", fields, "report")
     ordered = F.sort_array(F.collect_list(F.struct(F.length("path"), "path")))
     return listing.groupBy("report").agg(ordered["path"].alias("files"))
 

@@ -11,6 +11,7 @@ from logtally.functions.files import is_hourly
 from logtally.schema import FILE_SUFFIX, LOG_COLUMNS
 from logtally.sources.hours import HourWindow, hour_of_file
 from logtally.sources.parsing import STANDARD_NUMBERS, may_hold, parse_lines
+from logtally.sources.tables import read_split
 
 # By default a stream skips a file that is a week older than the newest, as a late copy may be.
 _FOREVER = "36500d"
@@ -27,7 +28,7 @@ def read_lines(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
 
 def read_split_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a log folder in which each file is a folder of pieces, ``file_name=<name>``."""
-    pieces = spark.read.schema("line_text string, file_name string").text(folder)
+    pieces = read_split(spark, folder, "text", "line_text string", "file_name")
     return pieces.select("file_name", "line_text")
 
 

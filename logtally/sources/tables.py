@@ -27,6 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(join(data_dir, f"{name}.parquet"))
 
 
+def read_split(
+    spark: SparkSession, folder: str, file_format: str, fields: str, key: str
+) -> DataFrame:
+    """The files in ``folder/<key>=<value>``, with the value as text; no rows if there are none."""
+    rows = spark.read.load(folder, file_format, f"{fields}, {key} string")
+    # Without any such folder, Spark would expect the key inside the files.
+    return rows if Storage(spark).has_match(join(folder, f"{key}=*")) else rows.limit(0)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -41,6 +41,11 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(target))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path matches a glob pattern."""
+        system, target = self._locate(pattern)
+        return bool(system.globStatus(target))
+
     def make_folder(self, folder: str) -> None:
         system, target = self._locate(folder)
         system.mkdirs(target)

@@ -20,6 +20,8 @@ _WORKSPACE_SETTING = "spark.logtally.workspace"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Without this, the shuffle files of a finished write stay until the next garbage collection.
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark refuses a table with more buckets.
+_MAX_BUCKETS = 100_000
 
 _SETTINGS_LOCK = threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -75,7 +77,8 @@ def materialized(
     writer = rows.write.format("parquet").options(path=folder, compression="zstd")
     with held_setting(spark, _FREE_SHUFFLE_FILES, "true"):
         if bucket_by:
-            writer.bucketBy(buckets or shuffle_partitions(spark), bucket_by).saveAsTable(name)
+            buckets = min(buckets or shuffle_partitions(spark), _MAX_BUCKETS)
+            writer.bucketBy(buckets, bucket_by).saveAsTable(name)
         else:
             writer.save()
     if not bucket_by:

@@ -57,6 +57,8 @@ def write_hostile_dir(folder: Path, seed: int = 7) -> str:
     archive = _requests(chance, datetime(2024, 1, 21), days=38, bursts=520) + _account_chain(chance)
     archive += [record(datetime(2024, 2, 20, 9), remote_ip="10.6.20.42")] * (len(archive) // 2)
     chance.shuffle(archive)
+    beat = (datetime(2024, 1, 31, 23, 50) + timedelta(minutes=n // 2) for n in range(40))
+    archive += [record(time, remote_ip="192.0.2.200") for time in beat]
     recent = _requests(chance, datetime(2024, 2, 25), days=16, bursts=70)
     recent += [record(datetime(2024, 3, 10, 2, 30), method="POST", status=401, **LOGIN)] * 600
     recent = [row | {"line_text": _damaged(chance, row)} for row in recent]
