@@ -34,8 +34,8 @@ def format_conversations(
     ``trained_role`` lie, in code points (``start`` from 0, ``stop`` exclusive).
 
     A usual conversation is one segment. So that none has to fit into one task or row, a new
-    segment begins at every multiple of ``segment_turns`` and after ``segment_bytes``. Segments
-    sort in the order of the conversation and never cut a turn, however long it is.
+    segment begins at every multiple of ``segment_turns``, and after so many turns or
+    ``segment_bytes``. Segments sort in the order of the conversation and never cut a turn.
 
     A null role or text is empty, and a null turn number stands just before 0. Tied turns are
     ordered by role, then text, and repeated rows all stay. Rows without ``conv_id`` form one
@@ -49,6 +49,7 @@ def format_conversations(
     )
     in_order = Window.partitionBy("conv_id", "range").orderBy("turn", "role", "text")
     size = F.octet_length("role") + F.octet_length("text") + len(NEXT_TURN)
+    size = F.greatest(size, F.lit(segment_bytes // segment_turns))
     before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     segments = (
         rows.withColumn("part", F.floor(before / segment_bytes))

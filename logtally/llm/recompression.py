@@ -16,6 +16,8 @@ import numpy as np
 
 from logtally.llm.blocks import run_starts
 
+# However long the text, the arrays of so many windows stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 15
 _SERIAL_BITS = 40
 
 
@@ -33,9 +35,13 @@ def window_symbols(words: np.ndarray, window: int) -> np.ndarray:
     A symbol is interior if its reach lies in the window, so equal windows get equal symbols
     whatever surrounds them. Of equally long symbols, the one formed last wins.
     """
+    starts = range(0, len(words) - window + 1, _WINDOWS_AT_ONCE)
+    pieces = (words[start : start + _WINDOWS_AT_ONCE + window - 1] for start in starts)
+    return np.concatenate([words[:0], *(_longest_symbols(piece, window) for piece in pieces)])
+
+
+def _longest_symbols(words: np.ndarray, window: int) -> np.ndarray:
     count = len(words) - window + 1
-    if count <= 0:
-        return words[:0]
     parts = [(words[:0], *[np.arange(0, dtype=np.int32)] * 3), *_formed_symbols(words, window)]
     names, sizes, first, last = map(np.concatenate, zip(*parts))
     preference = sizes.astype(np.int64) << _SERIAL_BITS | np.arange(len(names)) + len(words)

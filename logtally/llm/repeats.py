@@ -36,8 +36,7 @@ from logtally.workspace import Store, intermediate_tables, materialized
 
 # The words from ``start`` to before ``stop`` of a document.
 _PASSAGE = "block bigint, doc_id bigint, start bigint, stop bigint, symbol bigint, words bigint"
-# The arrays of so much text stay in the processor's cache during the passes.
-_PARSE_BYTES = 1 << 18
+_PARSE_BYTES = 1 << 20
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
