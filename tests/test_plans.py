@@ -78,22 +78,22 @@ def test_a_broadcast_is_forced_only_within_its_bound(spark, explain):
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "most_shuffles", "tables_left"),
+    ("name", "shuffles", "tables_left"),
     [
-        ("page_transitions", "access_records", 6, 1),
-        ("host_audience_overlap", "access_records", 30, 2),
-        ("page_importance", "access_records", 60, 1),
+        ("page_transitions", 6, 1),
+        ("host_audience_overlap", 12, 2),
+        ("page_importance", 31, 1),
     ],
 )
 def test_a_heavy_query_scans_once_and_frees_its_steps(
-    spark, query, stored_plans, name, table, most_shuffles, tables_left
+    spark, query, stored_plans, name, shuffles, tables_left
 ):
     with temporary_workspace(spark):
         query(name)
         assert len(list(Path(run_folder(spark, "any")).parent.iterdir())) == tables_left
     plans = "".join(stored_plans)
-    assert plans.count(f"{table}.parquet") == 1
-    assert len(re.findall(r"\bExchange ", plans)) <= most_shuffles
+    assert plans.count("access_records.parquet") == 1
+    assert len(re.findall(r"\bExchange ", plans)) == shuffles
 
 
 def test_the_queue_parses_each_line_once(query, stored_plans):
