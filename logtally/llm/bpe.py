@@ -6,7 +6,8 @@
    once per block. Each bucket encodes its distinct words and joins their ids to the requests.
 3. The ids are shuffled back to the stored blocks, which lay them out by position.
 
-Decoding joins the ids to the broadcast token-byte table, and so needs no shuffle.
+Decoding joins the ids to the token-byte table. That table has a fixed size and travels with the
+tasks, so the join needs neither a shuffle nor Python.
 """
 
 import base64
@@ -19,9 +20,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -36,6 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Vocabularies are broadcast. The largest public ones have a quarter of these tokens.
 MAX_TOKENS = 1 << 20
 
+_NOT_HEX = "??"
 _BLOCK = "block bigint, doc_ids array<bigint>, word_counts binary, slots binary, words binary"
 _REQUEST = "block bigint, bucket bigint, words binary"
 _REPLY = "block bigint, bucket bigint, id_counts binary, ids binary"
@@ -89,21 +90,14 @@ def encode(
     return answered.applyInArrow(reassemble, "doc_id bigint, token_ids array<int>")
 
 
-def decoded(spark: SparkSession, token_ids: Column | str, ranks: Ranks) -> Column:
+def decoded(token_ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that a list of ids stands for; null for null, or if any id is null or unknown."""
-    token_bytes = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    shared_table = spark.sparkContext.broadcast(token_bytes)
-
-    @F.arrow_udf("binary")
-    def join_bytes(lists: pa.Array) -> pa.Array:
-        table = shared_table.value
-        rows = pc.index_in(lists.flatten(), table["id"])
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        pieces = table["bytes"].combine_chunks().take(rows)
-        texts = pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null())
-        return pc.binary_join(texts, b"")
-
-    return join_bytes(token_ids)
+    in_hex = {rank: token.hex() for token, rank in ranks.items()}
+    rows = (in_hex.get(rank, _NOT_HEX) for rank in range(max(in_hex) + 1))
+    # Spark folds this into one constant array, in which an id is the position of its row.
+    token_bytes = F.split(F.lit(",".join(rows)), ",")
+    joined = F.transform(token_ids, lambda token_id: F.get(token_bytes, token_id))
+    return F.unhex(F.array_join(joined, "", _NOT_HEX))
 
 
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:

@@ -15,12 +15,11 @@ def sha256_of(values: Column | str, separator: str) -> Column:
 
 def with_token_digests(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``n_tokens``, and the digests of ``token_ids`` and of the bytes that they decode to."""
-    restored = decoded(encoded.sparkSession, "token_ids", ranks)
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         sha256_of(F.col("token_ids").cast("array<string>"), ",").alias("ids_sha256"),
-        F.sha2(restored, 256).alias("decoded_sha256"),
+        F.sha2(decoded("token_ids", ranks), 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -35,7 +35,7 @@ def test_merges_follow_the_ranks(ranks, library, word):
 def test_odd_texts_are_encoded_and_decoded_exactly(spark, chance, ranks, library, block_bytes):
     texts = dict(enumerate([*ODD_TEXTS, prose(chance, 50_000), *[prose(chance, 300)] * 5]))
     encoded = bpe.encode(untidy_documents(spark, texts), ranks, block_bytes=block_bytes)
-    both = encoded.withColumn("decoded", bpe.decoded(spark, "token_ids", ranks))
+    both = encoded.withColumn("decoded", bpe.decoded("token_ids", ranks))
     assert by_id(both, "token_ids", "decoded") == {
         doc_id: (library(text or ""), (text or "").encode()) for doc_id, text in texts.items()
     }
@@ -65,7 +65,7 @@ def test_realistic_documents(spark, sample_dir, library):
 def test_ids_that_stand_for_nothing_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"]], [], None, [None], [ranks[b"a"], -1], [len(ranks)]]
     rows = pa.table({"doc_id": range(6), "ids": pa.array(lists, pa.list_(pa.int32()))})
-    found = spark.createDataFrame(rows).withColumn("text", bpe.decoded(spark, "ids", ranks))
+    found = spark.createDataFrame(rows).withColumn("text", bpe.decoded("ids", ranks))
     assert by_id(found, "text") == dict(enumerate([b"a", b"", None, None, None, None]))
 
 

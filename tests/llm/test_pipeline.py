@@ -38,7 +38,7 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, chanc
 
     ranks = bpe.read_ranks(tokenizer_file(ENCODING_VOCABULARY))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    restored = encoded.withColumn("text", bpe.decoded(spark, "token_ids", ranks).cast("string"))
+    restored = encoded.withColumn("text", bpe.decoded("token_ids", ranks).cast("string"))
     assert by_id(restored, "text") == dict(enumerate(clean)) | {103: own}
 
 
