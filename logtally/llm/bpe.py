@@ -16,6 +16,7 @@ import itertools
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from logtally.llm import packing
 from logtally.llm.blocks import BLOCK_BYTES, numbered_blocks, offsets_of, run_starts, utf8_texts
 from logtally.llm.inputs import document_texts
-from logtally.llm.packing import pack_numbers, pack_words, unpack_numbers, unpack_words
 from logtally.workspace import materialized
 
 # The pre-tokens of the public byte-level vocabularies: contractions, letters, digits, other
@@ -39,7 +40,7 @@ MAX_TOKENS = 1 << 20
 _NOT_HEX = "??"
 _BLOCK = "block bigint, doc_ids array<bigint>, word_counts binary, slots binary, words binary"
 _REQUEST = "block bigint, bucket bigint, words binary"
-_REPLY = "block bigint, bucket bigint, id_counts binary, ids binary"
+_REPLY = "block bigint, bucket bigint, ids binary"
 
 Ranks = Mapping[bytes, int]
 
@@ -74,15 +75,16 @@ def encode(
     # A bucket thus receives as many words as one block sends, at any size of corpus.
     bucket_count = blocks.count()
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    id_type = np.min_scalar_type(max(ranks.values()) + 1)
 
     def request(block: pa.Table) -> pa.Table:
         return _requests(block, bucket_count)
 
     def reply(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _replies(requests, shared_ranks.value)
+        return _replies(requests, shared_ranks.value, id_type)
 
     def reassemble(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _reassembled(block, replies, bucket_count)
+        return _reassembled(block, replies, bucket_count, id_type)
 
     requests = blocks.select("block", "words").groupBy("block").applyInArrow(request, _REQUEST)
     replies = requests.groupBy("bucket").applyInArrow(reply, _REPLY)
@@ -134,9 +136,9 @@ def _exploded(block: int, rows: pa.Table, split: Callable[[str], list[str]]) ->
     cells = {
         "block": block,
         "doc_ids": rows["doc_id"].to_pylist(),
-        "word_counts": pack_numbers(np.array([len(text) for text in slots])),
-        "slots": pack_numbers(np.concatenate(slots)),
-        "words": pack_words(word.encode() for word in slot_of),
+        "word_counts": packing.pack_numbers(np.array([len(text) for text in slots])),
+        "slots": packing.pack_numbers(np.concatenate(slots)),
+        "words": packing.pack_words([map(str.encode, slot_of)])[0],
     }
     return pa.RecordBatch.from_pylist([cells])
 
@@ -150,45 +152,51 @@ def _routes(words: list[bytes], bucket_count: int) -> tuple[np.ndarray, np.ndarr
 
 def _requests(block: pa.Table, bucket_count: int) -> pa.Table:
     [cells] = block.to_pylist()
-    words = unpack_words(cells["words"])
+    [words] = packing.unpack_words([cells["words"]])
     slots, buckets = _routes(words, bucket_count)
     starts = run_starts(buckets)
-    parts = (map(words.__getitem__, part.tolist()) for part in np.split(slots, starts)[1:])
+    routed = list(map(words.__getitem__, slots.tolist()))
+    parts = (routed[start:stop] for start, stop in itertools.pairwise([*starts.tolist(), None]))
     return pa.table(
         {
             "block": np.full(len(starts), cells["block"]),
             "bucket": buckets[starts],
-            "words": pa.array(map(pack_words, parts), pa.binary()),
+            "words": pa.array(packing.pack_words(parts), pa.binary()),
         }
     )
 
 
-def _replies(requests: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
-    """Answer a bucket's requests as they stream by. Only its distinct words are held."""
-    ids_of: dict[bytes, bytes] = {}
+def _replies(
+    requests: Iterator[pa.RecordBatch], ranks: Ranks, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Answer a bucket's requests as they stream by. Only its distinct words are held.
+
+    A reply lists the ids of each word, followed by the greatest number of their type.
+    """
+    word_end = np.iinfo(id_type).max
+
+    @cache
+    def ids_of(word: bytes) -> bytes:
+        return array(id_type.char, [*encode_word(word, ranks), word_end]).tobytes()
+
     for batch in requests:
-        id_counts, ids = [], []
-        for cell in batch["words"]:
-            words = unpack_words(cell.as_py())
-            for word in itertools.filterfalse(ids_of.__contains__, words):
-                ids_of[word] = array("i", encode_word(word, ranks)).tobytes()
-            found = list(map(ids_of.__getitem__, words))
-            id_counts.append(pack_numbers(np.fromiter(map(len, found), np.int64) // 4))
-            ids.append(pack_numbers(np.frombuffer(b"".join(found), np.int32)))
-        routes = {"block": batch["block"], "bucket": batch["bucket"]}
-        yield pa.record_batch({**routes, "id_counts": id_counts, "ids": ids})
-
-
-def _reassembled(block: pa.Table, replies: pa.Table, bucket_count: int) -> pa.Table:
+        asked = packing.unpack_words(batch["words"].to_pylist())
+        ids = packing.compressed(b"".join(map(ids_of, words)) for words in asked)
+        yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], "ids": ids})
+
+
+def _reassembled(
+    block: pa.Table, replies: pa.Table, bucket_count: int, id_type: np.dtype
+) -> pa.Table:
     [cells] = block.to_pylist()
-    replies = replies.sort_by("bucket")
-    id_counts, ids = (
-        np.concatenate([np.arange(0), *map(unpack_numbers, replies[name].to_pylist())])
-        for name in ("id_counts", "ids")
-    )
-    routed, _ = _routes(unpack_words(cells["words"]), bucket_count)
-    replied = pa.ListArray.from_arrays(offsets_of(id_counts), ids.astype(np.int32))
-    by_position = replied.take(np.argsort(routed)).take(unpack_numbers(cells["slots"]))
-    bounds = by_position.offsets.take(offsets_of(unpack_numbers(cells["word_counts"])))
+    replied = packing.decompressed(replies.sort_by("bucket")["ids"].to_pylist())
+    ids = np.frombuffer(b"".join(replied), id_type)
+    ends = np.flatnonzero(ids == np.iinfo(id_type).max)
+    id_counts = np.diff(ends, prepend=-1) - 1
+    lists = pa.ListArray.from_arrays(offsets_of(id_counts), np.delete(ids, ends).astype(np.int32))
+
+    routed, _ = _routes(*packing.unpack_words([cells["words"]]), bucket_count)
+    by_position = lists.take(np.argsort(routed)).take(packing.unpack_numbers(cells["slots"]))
+    bounds = by_position.offsets.take(offsets_of(packing.unpack_numbers(cells["word_counts"])))
     token_ids = pa.ListArray.from_arrays(bounds, by_position.values)
     return pa.table({"doc_id": cells["doc_ids"], "token_ids": token_ids})

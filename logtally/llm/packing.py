@@ -1,10 +1,6 @@
-"""Compact cells for lists of numbers and words.
+"""Compressed cells for long lists of numbers and words, at a quarter of the size of arrays."""
 
-A shuffled row costs some fifteen bytes besides its content. Sending one packed list in place of
-a row per word makes the shuffles of words and shingles about four times smaller.
-"""
-
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import zstandard
@@ -26,9 +22,18 @@ def unpack_numbers(cell: bytes) -> np.ndarray:
     return planes.T.ravel().view(f"<u{width}").astype(np.int64)
 
 
-def pack_words(words: Iterable[bytes]) -> bytes:
-    return zstandard.compress(_WORD_END.join([*words, b""]))
+def pack_words(lists: Iterable[Iterable[bytes]]) -> list[bytes]:
+    """One cell for each list. A cell costs little, even if its list has only one word."""
+    return compressed(_WORD_END.join([*words, b""]) for words in lists)
+
+
+def unpack_words(cells: Iterable[bytes]) -> Iterator[list[bytes]]:
+    return (content.split(_WORD_END)[:-1] for content in decompressed(cells))
+
+
+def compressed(contents: Iterable[bytes]) -> list[bytes]:
+    return list(map(zstandard.ZstdCompressor().compress, contents))
 
 
-def unpack_words(cell: bytes) -> list[bytes]:
-    return zstandard.decompress(cell).split(_WORD_END)[:-1]
+def decompressed(cells: Iterable[bytes]) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, cells)

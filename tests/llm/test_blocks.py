@@ -27,9 +27,9 @@ def test_numbers_survive_packing(numbers):
 
 
 @quick
-@given(st.lists(st.text().map(str.encode)))
-def test_words_survive_packing(words):
-    assert unpack_words(pack_words(words)) == words
+@given(st.lists(st.lists(st.text().map(str.encode))))
+def test_words_survive_packing(lists):
+    assert list(unpack_words(pack_words(lists))) == lists
 
 
 def test_the_greatest_row_stands_for_a_repeated_id(spark):
