@@ -10,16 +10,18 @@ both. Boilerplate makes long lists and so brings no documents together.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from logtally.llm.blocks import offsets_of, run_starts, utf8_texts
 from logtally.llm.divide_skip import least_overlap
-from logtally.llm.packing import pack_numbers, unpack_numbers
 from logtally.llm.shingles import shingle_set
 
-_REPORT = "block bigint, bucket bigint, key_steps binary, lengths binary, first_rows binary"
-_REPLY = "block bigint, bucket bigint, lengths binary, leaders binary"
+# A row carries all lists between one block and one bucket, which spares the overhead of a row each.
+_ROUTE = "block bigint, bucket bigint"
+_REPORT = f"{_ROUTE}, keys array<int>, lengths array<int>, first_rows array<int>"
+_REPLY = f"{_ROUTE}, lengths array<bigint>, leaders array<bigint>"
 _SET = "doc_id bigint, n_shingles bigint, digest binary, shingles binary, leaders array<bigint>"
 # Within its bucket a list is known by 32 bits. Lists that collide count as one longer list,
 # which can add candidates but loses none.
@@ -63,25 +65,21 @@ class _BlockLists:
         first_rows = lists.reduce(np.minimum, np.repeat(np.arange(len(self._sets)), self._sizes))
         buckets = lists.keys >> _KEY_BITS
         starts = run_starts(buckets)
-        keys, lengths, first_rows = (
-            np.split(values, starts)[1:]
-            for values in (lists.keys & _KEY_MASK, lists.sizes, first_rows)
-        )
+        bounds = np.append(starts, len(buckets))
+        entries = {"keys": lists.keys, "lengths": lists.sizes, "first_rows": first_rows}
         return pa.table(
             {
                 "block": np.full(len(starts), self._rows["block"][0].as_py()),
                 "bucket": buckets[starts],
-                "key_steps": _packed([np.diff(part, prepend=0) for part in keys]),
-                "lengths": _packed(lengths),
-                "first_rows": _packed(first_rows),
+                **{name: _cut(values.astype(np.int32), bounds) for name, values in entries.items()},
             }
         )
 
     def sets(self, replies: pa.Table, percent: int) -> pa.Table:
         replies = replies.sort_by("bucket")
-        lengths = _unpacked(replies["lengths"])
+        lengths = _flat(replies["lengths"])
         leaders = np.zeros_like(lengths)
-        leaders[lengths > 1] = _unpacked(replies["leaders"])
+        leaders[lengths > 1] = _flat(replies["leaders"])
 
         own_lists = np.split(self._lists.numbers(), offsets_of(self._sizes)[1:-1])
         own_leaders, contents = [], []
@@ -132,26 +130,26 @@ def _short_shared_lists(lists: np.ndarray, lengths: np.ndarray, percent: int) ->
 
 def _replies(reports: pa.Table) -> pa.Table:
     """For each report, the whole length of its lists and the leaders of the shared ones."""
-    keys = [np.cumsum(unpack_numbers(cell)) for cell in reports["key_steps"].to_pylist()]
-    counts = [len(part) for part in keys]
-    lists = _Groups(np.concatenate(keys))
-    blocks = np.repeat(reports["block"].to_numpy(), counts)
-    leaders = lists.reduce(np.minimum, blocks << _ROW_BITS | _unpacked(reports["first_rows"]))
-    lengths = lists.reduce(np.add, _unpacked(reports["lengths"]))
-    asked = np.split(lists.numbers(), offsets_of(counts)[1:-1])
+    counts = pc.list_value_length(reports["keys"]).to_numpy()
+    lists = _Groups(_flat(reports["keys"]))
+    firsts = np.repeat(reports["block"].to_numpy(), counts) << _ROW_BITS
+    asked = lists.numbers()
+    leaders = lists.reduce(np.minimum, firsts | _flat(reports["first_rows"]))[asked]
+    lengths = lists.reduce(np.add, _flat(reports["lengths"]))[asked]
+    bounds, shared = offsets_of(counts), np.flatnonzero(lengths > 1)
     return pa.table(
         {
             "block": reports["block"],
             "bucket": reports["bucket"],
-            "lengths": _packed([lengths[own] for own in asked]),
-            "leaders": _packed([leaders[own[lengths[own] > 1]] for own in asked]),
+            "lengths": _cut(lengths, bounds),
+            "leaders": _cut(leaders[shared], shared.searchsorted(bounds)),
         }
     )
 
 
-def _packed(parts: list[np.ndarray]) -> pa.Array:
-    return pa.array(map(pack_numbers, parts), pa.binary())
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds, values)
 
 
-def _unpacked(cells: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.arange(0), *map(unpack_numbers, cells.to_pylist())])
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(np.int64, copy=False)
