@@ -35,9 +35,17 @@ class SetIndex:
         self._percent = percent
         self._sizes = [len(members) for members in sets]
         self._bounds = offsets_of(self._sizes)
+        _, lists, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # A set is only found by one at least as large, which needs more of it than it may share.
+        sizes = np.array(self._sizes)
+        shared = np.add.reduceat(lengths[lists] > 1, self._bounds[:-1], dtype=np.int64)
+        findable = shared >= required_overlap(sizes, sizes, percent)
+
         # All lists lie end to end in one sorted array, as list number * set count + set number.
-        self._lists = np.unique(np.concatenate(sets), return_inverse=True)[1] * len(sets)
-        self._postings = np.sort(self._lists + np.repeat(np.arange(len(sets)), self._sizes))
+        self._lists = lists * len(sets)
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        postings = np.sort((self._lists + owners)[findable[owners]])
+        self._postings = np.append(postings, len(lengths) * len(sets))
         self._owners = (self._postings % len(sets)).data
 
     def earlier_partners(

@@ -19,7 +19,7 @@ from logtally.llm.divide_skip import SetIndex, merged_classes
 from logtally.llm.inputs import document_texts
 from logtally.llm.shingle_lists import shingle_sets
 from logtally.operators.graph import connected_components
-from logtally.operators.joins import lookup
+from logtally.operators.joins import lookup, with_group_values
 from logtally.workspace import Store, intermediate_tables, materialized
 
 # Besides its shingles, a set counts as so many towards a tile.
@@ -88,22 +88,35 @@ class JaccardJoin:
             blocks = stored_blocks(document_texts(docs), briefly, self.block_bytes)
             sets = store(shingle_sets(blocks, self.width, self.percent))
         undecided = sets.where(F.isnotnull("digest"))
-        alike = (F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "leaders"))
+        own = ("n_shingles", "n_shared", "shingles", "leaders")
+        alike = (F.any_value(name).alias(name) for name in own)
         originals = store(undecided.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
 
         firsts = originals.select("digest", F.col("doc_id").alias("original_id"))
         copies = lookup(undecided, firsts, ["digest"]).select("doc_id", "n_shingles", "original_id")
         alone = sets.where(F.isnull("digest")).select("doc_id", "n_shingles", "doc_id")
+        return copies.union(alone), self._members(originals, store)
 
-        weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
-        leader = F.explode("leaders").alias("leader")
-        members = originals.select("doc_id", "shingles", weight, leader)
-        groups = (
-            members.groupBy("leader")
-            .agg(F.sum("weight").alias("group_weight"), F.count("*").alias("size"))
-            .where(F.col("size") > 1)
+    def _members(self, originals: DataFrame, store: Store) -> DataFrame:
+        """Each set under those of its leaders where it shares enough to have a partner."""
+        size = F.col("n_shingles")
+
+        def shares_enough(other_size: Column) -> Column:
+            return (100 + self.percent) * F.col("n_shared") >= self.percent * (size + other_size)
+
+        members = originals.withColumn("weight", size + _SET_WEIGHT)
+        members = members.withColumn("leader", F.explode("leaders"))
+        groups = members.groupBy("leader").agg(
+            F.min(F.when(shares_enough(size), size)).alias("least_size")
+        )
+        least = F.col("least_size")
+        hopeful = lookup(members.drop("shingles", "leaders", "digest"), groups, ["leader"], "inner")
+        hopeful = store(hopeful.where((size >= least) & shares_enough(least)))
+        return (
+            with_group_values(hopeful, ["leader"], group_weight=F.sum("weight"))
+            .where(F.col("group_weight") > F.col("weight"))
+            .join(originals.select("doc_id", "shingles"), "doc_id")
         )
-        return copies.union(alone), lookup(members, store(groups), ["leader"], "inner")
 
     def _components(self, members: DataFrame, store: Store) -> DataFrame:
         """Search within tiles first, then only between the sets that this left unconnected."""

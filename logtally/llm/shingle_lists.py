@@ -22,7 +22,10 @@ from logtally.llm.shingles import shingle_set
 _ROUTE = "block bigint, bucket bigint"
 _REPORT = f"{_ROUTE}, keys array<int>, lengths array<int>, first_rows array<int>"
 _REPLY = f"{_ROUTE}, lengths array<bigint>, leaders array<bigint>"
-_SET = "doc_id bigint, n_shingles bigint, digest binary, shingles binary, leaders array<bigint>"
+_SET = (
+    "doc_id bigint, n_shingles bigint, n_shared bigint, digest binary, shingles binary,"
+    " leaders array<bigint>"
+)
 # Within its bucket a list is known by 32 bits. Lists that collide count as one longer list,
 # which can add candidates but loses none.
 _KEY_BITS, _KEY_MASK = 32, (1 << 32) - 1
@@ -30,7 +33,7 @@ _ROW_BITS = 23
 
 
 def shingle_sets(blocks: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document of stored ``blocks`` with its ``n_shingles``.
+    """Each stored document with its ``n_shingles``, of which others have ``n_shared``.
 
     One that may have a partner also gets its sorted ``shingles``, their ``digest``, and the
     ``leaders``: the first documents of its short lists. Two similar documents share a leader.
@@ -92,6 +95,7 @@ class _BlockLists:
             {
                 "doc_id": self._rows["doc_id"],
                 "n_shingles": self._sizes,
+                "n_shared": [np.count_nonzero(lengths[lists] > 1) for lists in own_lists],
                 "digest": pa.array(digests, pa.binary()),
                 "shingles": pa.array(contents, pa.binary()),
                 "leaders": pa.array(own_leaders, pa.list_(pa.int64())),
