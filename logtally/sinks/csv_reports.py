@@ -11,8 +11,9 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,9 +54,15 @@ class Report:
     files: Sequence[str]
     schema: StructType
     order_by: Sequence[Column | str]
-    row_count: int
     line_end: str
 
+    @cached_property
+    def row_count(self) -> int:
+        """Counted in the stored files, when first asked for."""
+        # An Observation on the write would be cheaper, but in Spark 4.1 it leaves the session
+        # unable to send MLlib models to its executors.
+        return self.read().count()
+
     def read(self) -> DataFrame:
         return read_csv(self.spark, self.location, self.schema, lineSep=self.line_end)
 
@@ -81,17 +88,16 @@ def write_report(
         raise ValueError(f"{name!r} cannot name a report")
     spark, location = rows.sparkSession, join(folder, name)
     require_replaceable(spark, location)
-    written = Observation()
     with _in_parts(rows, order_by) as parts:
-        _writer(parts.observe(written, F.count("*").alias("rows"))).csv(location, lineSep=line_end)
+        _writer(parts).csv(location, lineSep=line_end)
 
     storage = Storage(spark)
     # Part numbers outgrow their padding, so a shorter name comes first.
     names = sorted((part for part in storage.names(location) if part.startswith("part-")), key=len)
     storage.write_marker(join(location, FILE_LIST), "".join(f"{part}\n" for part in names))
-    files, row_count = [join(location, part) for part in names], written.get["rows"]
-    _log.info("wrote %d rows to %s", row_count, location)
-    return Report(spark, location, files, rows.schema, order_by, row_count, line_end)
+    _log.info("wrote %d parts to %s", len(names), location)
+    files = [join(location, part) for part in names]
+    return Report(spark, location, files, rows.schema, order_by, line_end)
 
 
 def write_reports(
