@@ -1,20 +1,26 @@
 """Blocks of documents: the bounded unit of work of the operators that run Python."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logtally.workspace import Store
+from logtally.workspace import Store, held_setting
 
 BLOCK_BYTES = 8 << 20
 # Counted for each row besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python 4 MB at a time. Several copies of a batch lie outside the JVM's heap."""
+    return held_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def byte_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.Table]:
     """Regroup rows into tables that end with the first ``text`` to reach ``batch_bytes``."""
     held, room = [], batch_bytes
@@ -52,7 +58,8 @@ def stored_blocks(texts: DataFrame, store: Store, block_bytes: int) -> DataFrame
             yield from rows.append_column("block", [np.full(len(rows), block)]).to_batches()
 
     numbered = texts.mapInArrow(number, "doc_id bigint, text string, block bigint")
-    return store(numbered, bucket_by="block")
+    with small_batches(texts.sparkSession):
+        return store(numbered, bucket_by="block")
 
 
 def utf8_texts(rows: pa.Table) -> list[bytes]:

@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from logtally.llm import packing
-from logtally.llm.blocks import BLOCK_BYTES, numbered_blocks, offsets_of, run_starts, utf8_texts
+from logtally.llm.blocks import (
+    BLOCK_BYTES,
+    numbered_blocks,
+    offsets_of,
+    run_starts,
+    small_batches,
+    utf8_texts,
+)
 from logtally.llm.inputs import document_texts
 from logtally.workspace import materialized
 
@@ -71,7 +78,8 @@ def encode(
         for block, rows in numbered_blocks(batches, block_bytes):
             yield _exploded(block, rows, split)
 
-    blocks = materialized(document_texts(docs).mapInArrow(explode, _BLOCK), bucket_by="block")
+    with small_batches(docs.sparkSession):
+        blocks = materialized(document_texts(docs).mapInArrow(explode, _BLOCK), bucket_by="block")
     # A bucket thus receives as many words as one block sends, at any size of corpus.
     bucket_count = blocks.count()
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.blocks import small_batches
 from logtally.llm.inputs import one_row_per_id
 from logtally.llm.labelled import drawn, known_labels
 from logtally.llm.quality_views import (
@@ -62,7 +63,7 @@ def score_quality(
     greatest counts. Other columns are ignored. No documents give no rows.
     """
     pages = one_row_per_id(docs.select("doc_id", "text", "lang", "source", "n_chars"))
-    with intermediate_tables(docs.sparkSession) as store:
+    with intermediate_tables(docs.sparkSession) as store, small_batches(docs.sparkSession):
         views = pages.select(
             "doc_id",
             text_view(pages.text).alias("text"),

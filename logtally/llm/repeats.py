@@ -25,6 +25,7 @@ from logtally.llm.blocks import (
     byte_batches,
     offsets_of,
     run_starts,
+    small_batches,
     stored_blocks,
     utf8_texts,
 )
@@ -75,7 +76,8 @@ def _repeated_passages(blocks: DataFrame, window: int, store: Store) -> DataFram
     def split(rows: pa.Table, stretches: pa.Table) -> pa.Table:
         return _windows(rows, stretches, window)
 
-    stretches = store(blocks.mapInArrow(parse, _PASSAGE))
+    with small_batches(blocks.sparkSession):
+        stretches = store(blocks.mapInArrow(parse, _PASSAGE))
     symbols = stretches.groupBy("symbol").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("shared"),
         (F.min("words") < F.max("words")).alias("varied"),
