@@ -21,7 +21,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -36,11 +35,9 @@ from logtally.llm.blocks import (
     utf8_texts,
 )
 from logtally.llm.inputs import document_texts
+from logtally.llm.pre_tokens import SPLIT_PATTERN, splitter
 from logtally.workspace import materialized
 
-# The pre-tokens of the public byte-level vocabularies: contractions, letters, digits, other
-# signs (each with one leading blank) and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Vocabularies are broadcast. The largest public ones have a quarter of these tokens.
 MAX_TOKENS = 1 << 20
 
@@ -74,7 +71,7 @@ def encode(
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern).findall
+        split = splitter(pattern)
         for block, rows in numbered_blocks(batches, block_bytes):
             yield _exploded(block, rows, split)
 

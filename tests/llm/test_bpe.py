@@ -1,5 +1,6 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from logtally.llm import bpe
 from logtally.llm.inputs import tokenizer_file
+from logtally.llm.pre_tokens import SPLIT_PATTERN, splitter
 from logtally.llm.queries import ENCODING_VOCABULARY, bpe_round_trip
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table_column, untidy_documents
 
@@ -21,7 +23,7 @@ def ranks() -> bpe.Ranks:
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -31,6 +33,22 @@ def test_merges_follow_the_ranks(ranks, library, word):
     assert bpe.encode_word(word.encode(), ranks) == library(word)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_the_library_gives_it(pattern):
+    code_points = *range(0xD800), *range(0xE000, sys.maxunicode + 1)
+    text = "".join(map(chr, code_points))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    options = {"pat_str": pattern, "mergeable_ranks": single_bytes, "special_tokens": {}}
+    matched = bytes(tiktoken.Encoding("test", **options).encode_ordinary(text)).decode()
+    assert set(splitter(pattern)(text)) ^ set(matched) == set()
+
+
+def test_recent_letters_and_digits_end_a_word_as_in_the_library(spark, ranks, library):
+    texts = dict(enumerate(["the \U000323b0's name", "12\U00011de0't é\u088f're"]))
+    encoded = bpe.encode(documents(spark, texts), ranks)
+    assert by_id(encoded, "token_ids") == {n: library(text) for n, text in texts.items()}
+
+
 @pytest.mark.parametrize("block_bytes", [1, 5000])
 def test_odd_texts_are_encoded_and_decoded_exactly(spark, chance, ranks, library, block_bytes):
     texts = dict(enumerate([*ODD_TEXTS, prose(chance, 50_000), *[prose(chance, 300)] * 5]))
