@@ -3,9 +3,10 @@
 A day's first edition is issued by the next morning's run. If a late file then adds requests, the
 next run issues another edition in its place. Which run first sees a file follows from the file's
 upload time, so one pass can catch up on any number of runs, with the same result as each alone.
+An upload that is recorded only after the edition that should have had it goes to the current run.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ _LEDGERS = {
         " files array<string>"
     ),
     "outbox": f"{_EDITION}, recipient string, subject string, report_name string, link string",
-    "examined": "audit_name string, day date, last_run timestamp_ntz",
+    "examined": "audit_name string, day date, file_count bigint",
 }
 
 
@@ -74,8 +75,8 @@ class AuditRoutine:
                 wanted = audits.auditable_lines(logs.where(among_files(seen)), targets)
                 requests = audits.audited_requests(hourly_requests(wanted), targets)
                 requests = store(lookup(requests, files, ["file_name"]))
-                self._issue(store(self._new_editions(pending, requests)), requests)
-                self._examined.record(pending.select(*_REPORT, "last_run"))
+                self._issue(store(self._new_editions(pending, requests, now)), requests)
+                self._examined.record(pending.select(*_REPORT, "file_count"))
         self._notify()
 
     def editions(self) -> DataFrame:
@@ -107,26 +108,43 @@ class AuditRoutine:
             .withColumn("issued_at", hours_after_day("day", self._run_hour))
         )
 
+    def _current_run(self, now: datetime) -> Column:
+        delay = timedelta(hours=self._run_hour)
+        return wall_clock(datetime.combine((now - delay).date(), time()) + delay)
+
     def _unexamined(self, reports: DataFrame, files: DataFrame) -> DataFrame:
-        """The reports that have not been looked at since the ``last_run`` to bring them a file."""
-        arrivals = files.groupBy("day").agg(F.max("issued_at").alias("last_run"))
+        """The reports that have not been looked at with their day's present ``file_count``."""
+        arrivals = files.groupBy("day").agg(F.count("*").alias("file_count"))
         return (
             reports.join(arrivals, "day", "left")
-            .withColumn("last_run", F.coalesce("last_run", "issued_at"))
-            .join(self._examined.entries(), [*_REPORT, "last_run"], "left_anti")
+            .fillna(0, "file_count")
+            .join(self._examined.entries(), [*_REPORT, "file_count"], "left_anti")
         )
 
-    def _new_editions(self, pending: DataFrame, requests: DataFrame) -> DataFrame:
+    def _new_editions(self, pending: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
+        """The editions that follow each report's ``last`` one: one for each run that gains rows."""
         run = [*_REPORT, "issued_at"]
-        gains = requests.select(*run, F.lit(1).alias("rows")).union(pending.select(*run, F.lit(0)))
+        issued = self._editions.entries()
+        last = F.max(F.struct("edition", "issued_at", "row_count")).alias("last")
+        reports = pending.join(issued.groupBy(*_REPORT).agg(last), _REPORT, "left")
+        gains = (
+            requests.groupBy(*run)
+            .count()
+            .union(pending.select(*run, F.lit(0)))
+            .union(issued.select(*run, -F.col("added_count")))
+        )
+        is_over = F.col("issued_at") <= F.col("last.issued_at")
+        issued_at = F.when(is_over, self._current_run(now)).otherwise(F.col("issued_at"))
+        editions, rows = (F.coalesce(f"last.{name}", F.lit(0)) for name in ("edition", "row_count"))
         in_order = Window.partitionBy(*_REPORT).orderBy("issued_at")
         return (
-            gains.groupBy(*run)
-            .agg(F.sum("rows").alias("added_count"))
-            .withColumn("edition", F.row_number().over(in_order))
-            .withColumn("row_count", F.sum("added_count").over(in_order))
-            .join(pending.select(*_REPORT, "recipients"), _REPORT)
-            .join(self._editions.entries(), [*_REPORT, "edition"], "left_anti")
+            gains.join(reports.drop("issued_at"), _REPORT)
+            .groupBy(*_REPORT, "recipients", "last", issued_at.alias("issued_at"))
+            .agg(F.sum("count").alias("added_count"))
+            .where(F.isnull("last") | (F.col("added_count") > 0))
+            .withColumn("edition", editions + F.row_number().over(in_order))
+            .withColumn("row_count", rows + F.sum("added_count").over(in_order))
+            .drop("last")
         )
 
     def _issue(self, editions: DataFrame, requests: DataFrame) -> None:

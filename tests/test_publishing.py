@@ -72,6 +72,22 @@ def test_late_files_reissue_only_their_day_with_one_notice_each(spark, tmp_path,
     assert listed_rows(routine.editions().where("edition = 2").first().files) == reissued
 
 
+def test_an_upload_recorded_after_its_run_is_issued_by_the_current_one(spark, tmp_path):
+    lines = lines_of(spark, [record(at(second), **LOGIN) for second in (0, HOUR, HOUR)])
+    uploads = [(n, file_of(at(n * HOUR)), at(3 * HOUR)) for n in (0, 1)]
+    targets = frame(spark, "audit_targets", [("pay", *LOGIN.values(), "a@x.org")])
+    routine = AuditRoutine(spark, str(tmp_path))
+    for known, now in ((uploads[:1], morning(2)), (uploads, datetime(2024, 3, 5, 4))):
+        routine.catch_up(lines, frame(spark, "log_uploads", known), targets, FRIDAY, FRIDAY, now)
+
+    assert rows_of(routine.editions().drop("location", "files")) == [
+        ("pay", FRIDAY, 1, morning(2), 1, 1, False),
+        ("pay", FRIDAY, 2, morning(4), 3, 2, True),
+    ]
+    first, second = sorted(routine.outbox().collect())
+    assert (first.edition, second.edition, len(report_rows(second.link))) == (1, 2, 3)
+
+
 def test_a_name_holds_its_latest_run_in_whatever_order_runs_come(spark, tmp_path):
     def run(run_id: int, second: int, host: str | None, name: str) -> dict:
         window = {"start_hour": "2024030100", "end_hour": "2024030123"}
