@@ -10,6 +10,7 @@ from logtally.operators.joins import with_group_values
 from logtally.operators.neighbours import count_steps
 from logtally.operators.sessions import merge_spans, to_spans
 from logtally.settings import VISIT_GAP_SECONDS
+from logtally.task_sizes import bounded_tasks
 from logtally.workspace import Store, intermediate_tables, materialized
 
 VISITOR = ("host", "remote_ip", "user_agent")
@@ -23,7 +24,7 @@ def visits(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFram
     step = F.struct("timestamp", "path")
     ends = F.min(step).alias("entry"), F.max(step).alias("exit")
     spans = to_spans(traffic, VISITOR, gap_seconds, *ends, request_count(), bytes_total())
-    return merge_spans(
+    merged = merge_spans(
         spans,
         VISITOR,
         gap_seconds,
@@ -31,6 +32,9 @@ def visits(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFram
         F.max("exit")["path"].alias("exit_path"),
         *summed("request_count", "bytes_total"),
     )
+    # To find the least and greatest of a struct, each task sorts all that it reads.
+    with bounded_tasks(traffic):
+        return materialized(merged)
 
 
 def page_views(traffic: DataFrame) -> DataFrame:
