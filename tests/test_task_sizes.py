@@ -4,6 +4,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES
 from logtally.task_sizes import TASK_BYTES, bounded_tasks
@@ -45,6 +47,12 @@ def shuffle_widths(plans: list[str]) -> set[int]:
     return set(map(int, re.findall(shuffle, "".join(plans))))
 
 
+def rows_per_file(stored: DataFrame) -> list[int]:
+    """With a single day, each file holds all that one task has sorted."""
+    files = stored.select(F.input_file_name().alias("file"))
+    return [row["count"] for row in files.groupBy("file").count().collect()]
+
+
 @pytest.mark.parametrize(
     ("size", "held"), [("1g", TASK_BYTES), ("2MB", 2 * 1024**2), ("900b", 900), ("900", 900)]
 )
@@ -63,3 +71,8 @@ def test_visits_are_sorted_in_bounded_tasks(query, stored_plans):
     visits = query("visit_sessions").groupBy("entry_path", "exit_path", "request_count").count()
     assert visits.collect() == [(PAGES[0], PAGES[-1], len(PAGES), VISITORS)]
     assert shuffle_widths(stored_plans) == {SPLITS}
+
+
+def test_the_pseudonymised_export_is_written_in_bounded_tasks(query):
+    sizes = rows_per_file(query("pseudonymised_log_export"))
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
