@@ -51,6 +51,7 @@ def export_by_day(requests: DataFrame, out_dir: str) -> None:
     """Write all requests as CSV to ``out_dir/days``, one folder per day of their file names.
 
     The archive already lies in file order, so each task writes what it reads, without a shuffle.
+    Tasks read small splits. That also bounds the files, each of which is read back by one task.
     """
     rows = requests.select(day_to_folder(file_day()).alias("file_day"), *LOG_COLUMNS)
     write_split(rows, join(out_dir, "days"), "file_day")

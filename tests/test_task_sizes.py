@@ -76,3 +76,8 @@ def test_visits_are_sorted_in_bounded_tasks(query, stored_plans):
 def test_the_pseudonymised_export_is_written_in_bounded_tasks(query):
     sizes = rows_per_file(query("pseudonymised_log_export"))
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_the_csv_export_is_written_in_bounded_tasks(query):
+    sizes = rows_per_file(query("archive_csv_export"))
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
