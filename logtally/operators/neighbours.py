@@ -24,7 +24,8 @@ def count_steps(
 
     All events are cut into equal ranges, through the middle of a key if need be, so even a key
     whose events share one second is spread out. Each range pairs its own events, and only its
-    first and last one are kept to pair it with the ranges beside it.
+    first and last one are kept to pair it with the ranges beside it. A task sorts one range, and
+    there is at most one per shuffle partition; ``bounded_tasks`` makes those follow the input.
     """
     previous, event = F.col("previous"), F.col("event")
     same_key = previous.dropFields(*order_by) == event.dropFields(*order_by)

@@ -45,7 +45,7 @@ def page_views(traffic: DataFrame) -> DataFrame:
 
 def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """How often visitors went from one page straight to another, and what ``share`` that is."""
-    with intermediate_tables(traffic.sparkSession) as store:
+    with bounded_tasks(traffic), intermediate_tables(traffic.sparkSession) as store:
         moves = materialized(_moves(store(page_views(traffic)), gap_seconds, store))
     return (
         with_group_values(moves, ["host", "from_path"], departures=F.sum("move_count"))
@@ -57,9 +57,11 @@ def transitions(traffic: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Dat
 def page_importance(traffic: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """Each viewed page's PageRank within its host, with the visitors' moves as weighted links."""
     with intermediate_tables(traffic.sparkSession) as store:
-        views = store(page_views(traffic))
+        with bounded_tasks(traffic):
+            views = store(page_views(traffic))
+            moves = _moves(views, VISIT_GAP_SECONDS, store)
         pages = views.select("host", "path").distinct().toDF("graph", "node")
-        links = _moves(views, VISIT_GAP_SECONDS, store).toDF("graph", "source", "target", "weight")
+        links = moves.toDF("graph", "source", "target", "weight")
         return page_rank(pages, links, iterations, damping).toDF("host", "path", "score")
 
 

@@ -1,6 +1,7 @@
 """A larger input makes more tasks, not larger ones, even in a session that asks for just one."""
 
 import re
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,3 +82,15 @@ def test_the_pseudonymised_export_is_written_in_bounded_tasks(query):
 def test_the_csv_export_is_written_in_bounded_tasks(query):
     sizes = rows_per_file(query("archive_csv_export"))
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_page_views_are_paired_in_bounded_tasks(query, stored_plans):
+    moves = query("page_transitions").select("from_path", "to_path", "move_count", "share")
+    assert sorted(moves.collect()) == sorted((*pair, VISITORS, 1.0) for pair in pairwise(PAGES))
+    assert shuffle_widths(stored_plans) == {SPLITS}
+
+
+@pytest.mark.parametrize("name", ["page_importance", "periodic_callers"])
+def test_other_neighbours_are_paired_in_bounded_tasks(query, stored_plans, name):
+    query(name)
+    assert shuffle_widths([plan for plan in stored_plans if "_key_hash" in plan]) == {SPLITS}
