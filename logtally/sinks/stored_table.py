@@ -3,7 +3,8 @@
 ``<folder>/data`` is plain partitioned Parquet that any reader can use. Spark cannot overwrite
 partitions atomically, so a change that depends on the stored rows is first written aside and
 noted in ``<folder>/changes``, and only then copied in. A restart finishes an interrupted copy.
-A table has one writer at a time.
+A table has one writer at a time. A writing task sorts its rows by partition, so all writes read
+their input in small splits.
 """
 
 import json
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from logtally.schema import ddl
 from logtally.sinks.appending import append_parquet
 from logtally.storage import Storage, join
+from logtally.task_sizes import small_splits
 
 _log = logging.getLogger(__name__)
 
@@ -69,7 +71,8 @@ class StoredTable:
         return {row[0] for row in values.select(values[0].cast("string")).collect()}
 
     def append(self, rows: DataFrame) -> None:
-        append_parquet(self._writer(rows), self.location)
+        with small_splits(rows.sparkSession):
+            append_parquet(self._writer(rows), self.location)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the content of their partitions; listed ones without rows become empty.
@@ -78,7 +81,8 @@ class StoredTable:
         """
         replaced = self.partitions().intersection(partitions)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.location)
+        with small_splits(rows.sparkSession):
+            writer.mode("overwrite").parquet(self.location)
         if replaced:
             self.truncate(replaced - self.partitions_of(rows))
 
@@ -96,7 +100,10 @@ class StoredTable:
         """
         number = self.recover()
         with self._storage.scratch(self.folder) as scratch:
-            change(self.read(partitions)).select(*self.fields).write.parquet(join(scratch, "rows"))
+            changed = change(self.read(partitions)).select(*self.fields)
+            # Large tasks would leave large row groups, which the copy could not split again.
+            with small_splits(changed.sparkSession):
+                changed.write.parquet(join(scratch, "rows"))
             note = {"scratch": scratch.rpartition("/")[2], "partitions": sorted(partitions)}
             self._storage.write_marker(self._marker(number, "staged"), json.dumps(note))
             self._publish(number)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES
+from logtally.sinks.stored_table import StoredTable
 from logtally.task_sizes import TASK_BYTES, bounded_tasks
 from tests.builders import arrow_table, at, record
 
@@ -94,3 +95,24 @@ def test_page_views_are_paired_in_bounded_tasks(query, stored_plans):
 def test_other_neighbours_are_paired_in_bounded_tasks(query, stored_plans, name):
     query(name)
     assert shuffle_widths([plan for plan in stored_plans if "_key_hash" in plan]) == {SPLITS}
+
+
+def test_the_archive_is_stored_in_bounded_tasks(query):
+    sizes = rows_per_file(query("log_retention"))
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_a_table_is_filled_and_rewritten_in_bounded_tasks(spark, bulky_dir, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.parquet.compression.codec": "none",
+            "parquet.enable.dictionary": "false",
+        }
+    )
+    table = StoredTable(spark, str(tmp_path), {"params": "string", "method": "string"}, "method")
+    table.append(spark.read.parquet(f"{bulky_dir}/access_records.parquet"))
+    appended = rows_per_file(table.read())
+    table.rewrite(["GET"], lambda rows: rows.withColumn("params", F.upper("params")))
+    for sizes in appended, rows_per_file(table.read()):
+        assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
