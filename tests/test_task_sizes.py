@@ -116,3 +116,9 @@ def test_a_table_is_filled_and_rewritten_in_bounded_tasks(spark, bulky_dir, conf
     table.rewrite(["GET"], lambda rows: rows.withColumn("params", F.upper("params")))
     for sizes in appended, rows_per_file(table.read()):
         assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
+
+
+def test_request_patterns_are_sorted_in_bounded_tasks(query, stored_plans):
+    patterns = query("unusual_request_scores").collect()
+    assert sum(row.request_count for row in patterns) == ROWS
+    assert shuffle_widths(stored_plans) == {SPLITS}
