periodic_callers: shuffle times and gaps under a caller number

Symptom: On 56 MB of archive the query wrote and read 597 MB of shuffle data, over ten times its input.
Evidence: Seven shuffles of 52 to 118 MB each carried host, address and agent on every row, also for callers with too few requests to ever qualify.
Fix: Count and number the callers first, and pair only the times of those with enough requests, under that number. A shuffled hash join hands out the numbers and splits a busy caller's partition; nothing new is broadcast. count_steps keeps one range per partition, so that short rows do not crowd a task.
Effect: at 1 GB of input CPU 810 -> 502 s, shuffle 7.41 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 485 -> 243 MB; at 6 GB of input CPU 4129 -> 1784 s, shuffle 42.90 -> 8.66 GB, spill 6.32 -> 0.00 GB, read 7.84 -> 5.06 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 1007 -> 436 MB; with hot keys, at 1 GB of input CPU 795 -> 400 s, shuffle 7.41 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.84 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 485 -> 243 MB.

@@ -58,12 +58,14 @@ def _paired_in_ranges(rows: DataFrame, keys: Sequence[str], order_by: Sequence[s
     order = ["_key_hash", *keys, *order_by]
     in_range = Window.partitionBy("range").orderBy(*order)
     event = F.struct(*keys, *order_by)
+    # Left open, the number would follow compressed bytes, and short events would crowd a range.
+    ranges = shuffle_partitions(rows.sparkSession)
     return (
         rows.select(*keys, *order_by)
         .withColumns({"_key_hash": F.xxhash64(*keys), "_origin": F.spark_partition_id()})
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(ranges, *order, "_origin")
         .withColumn("range", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), "range")
+        .repartitionById(ranges, "range")
         .select(
             "range",
             event.alias("event"),

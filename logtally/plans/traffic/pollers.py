@@ -9,8 +9,8 @@ from logtally.functions.measures import request_count, summed
 from logtally.operators.joins import lookup
 from logtally.operators.neighbours import count_steps
 from logtally.plans.content.navigation import VISITOR
-from logtally.task_sizes import bounded_tasks
-from logtally.workspace import materialized
+from logtally.task_sizes import bounded_tasks, even_joins
+from logtally.workspace import intermediate_tables, materialized
 
 
 def periodic_callers(traffic: DataFrame, min_period: int = 5, min_gaps: int = 10) -> DataFrame:
@@ -18,33 +18,49 @@ def periodic_callers(traffic: DataFrame, min_period: int = 5, min_gaps: int = 10
 
     Gaps are the seconds between a visitor's distinct times, and of two middle gaps the shorter is
     the period. Only a visitor's histogram of gaps is ever sorted in one task, and a year has room
-    for fewer than 8,000 different gaps.
+    for fewer than 8,000 different gaps. Requests without an address or an agent count only towards
+    their host's total.
+
+    ``traffic`` is read twice: to count and number the visitors, and for the times of those with
+    enough requests. Times and gaps are then shuffled under that number, not under three texts.
     """
 
     def pause(before: Column, after: Column) -> Column:
         return after.withField("gap", after["second"] - before["second"]).dropFields("second")
 
-    with bounded_tasks(traffic):
-        times = traffic.groupBy(*VISITOR, to_seconds("timestamp").alias("second"))
-        times = materialized(times.agg(request_count()))
-        gaps = count_steps(times, VISITOR, ["second"], pause).select("step.*", "count")
+    spark = traffic.sparkSession
+    with bounded_tasks(traffic), even_joins(spark), intermediate_tables(spark) as store:
+        callers = traffic.groupBy(*VISITOR).agg(request_count())
+        callers = store(callers.withColumn("caller_id", F.monotonically_increasing_id()))
+        frequent = callers.where(F.col("request_count") > min_gaps).dropna(subset=VISITOR)
+
+        times = traffic.select(*VISITOR, to_seconds("timestamp").alias("second"))
+        # A task holds only its share of the callers, and never sorts the requests of a busy one.
+        times = lookup(times, frequent.hint("shuffle_hash"), VISITOR, "inner")
+        times = store(times.select("caller_id", "second"))
+        gaps = count_steps(times, ["caller_id"], ["second"], pause, store).select("step.*", "count")
+
+        steady = _steady_beats(gaps, min_period, min_gaps).join(frequent, "caller_id")
+        hosts = callers.groupBy("host").agg(*summed("request_count")).toDF("host", "host_count")
+        figures = "period_seconds", "gap_count", "regular_count", "request_count"
+        share = (F.col("request_count") / F.col("host_count")).alias("host_share")
+        return materialized(lookup(steady, hosts, ["host"]).select(*VISITOR, *figures, share))
+
+
+def _steady_beats(gaps: DataFrame, min_period: int, min_gaps: int) -> DataFrame:
+    """The period of each ``caller_id`` that keeps one, from the ``count`` of each ``gap``."""
     gap, period, gap_count = F.col("gap"), F.col("period_seconds"), F.col("gap_count")
-    own = Window.partitionBy(*VISITOR)
-    past_middle = 2 * F.sum("count").over(own.orderBy(gap)) >= gap_count
+    own = Window.partitionBy("caller_id")
+    past_middle = 2 * F.col("so_far") >= gap_count
     regular = 10 * F.abs(gap - period) <= period
-    steady = (
-        gaps.withColumn("gap_count", F.sum("count").over(own))
+    # With the ordered window first, one sort serves all three.
+    return (
+        gaps.withColumn("so_far", F.sum("count").over(own.orderBy(gap)))
+        .withColumn("gap_count", F.sum("count").over(own))
         .where(gap_count >= min_gaps)
         .withColumn("upper_gap", F.when(past_middle, gap))
         .withColumn("period_seconds", F.min("upper_gap").over(own))
-        .groupBy(*VISITOR, period, gap_count)
+        .groupBy("caller_id", period, gap_count)
         .agg(total(F.when(regular, F.col("count"))).alias("regular_count"))
         .where((period >= min_period) & (5 * F.col("regular_count") >= 4 * gap_count))
     )
-    callers = times.groupBy(*VISITOR).agg(*summed("request_count"))
-    hosts = times.groupBy("host").agg(F.sum("request_count").alias("host_count"))
-    return (
-        lookup(steady.join(callers, list(VISITOR)), hosts, ["host"])
-        .withColumn("host_share", F.col("request_count") / F.col("host_count"))
-        .drop("host_count")
-    )

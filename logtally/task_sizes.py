@@ -48,6 +48,19 @@ def bounded_tasks(rows: DataFrame) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def even_joins(spark: SparkSession) -> Iterator[None]:
+    """Split a join's partition once it exceeds both ``TASK_BYTES`` and twice the median one.
+
+    The rows of a hot key compress so well that Spark's own limits leave millions in one task.
+    """
+    with (
+        _at_most(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", TASK_BYTES),
+        held_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+    ):
+        yield
+
+
 def _at_most(spark: SparkSession, key: str, limit: int) -> AbstractContextManager[None]:
     """Hold a size setting, such as ``128m``, at ``limit`` bytes unless it is lower already."""
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()

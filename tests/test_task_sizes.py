@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES
 from logtally.sinks.stored_table import StoredTable
-from logtally.task_sizes import TASK_BYTES, bounded_tasks
+from logtally.task_sizes import TASK_BYTES, bounded_tasks, even_joins
 from tests.builders import arrow_table, at, record
 
 VISITORS, PAGES = 1500, ("/", "/news", "/fees", "/apply")
@@ -69,6 +69,17 @@ def test_sizes_are_only_lowered_and_come_back_after_a_failure(spark, configure,
     assert spark.conf.getAll == before
 
 
+def test_a_join_key_with_a_fifth_of_the_rows_is_split(spark, configure):
+    keys = "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"
+    configure({f"spark.sql.adaptive.{key}": "20k" for key in keys})
+    key = F.when(F.col("id") % 5 > 0, F.col("id") % 1000).otherwise(0).alias("id")
+    rows = spark.range(40_000, numPartitions=8).select(key, F.md5(F.bin("id")))
+    joined = rows.join(spark.range(1000).hint("shuffle_hash"), "id")
+    with even_joins(spark):
+        assert len(joined.collect()) == 40_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_visits_are_sorted_in_bounded_tasks(query, stored_plans):
     visits = query("visit_sessions").groupBy("entry_path", "exit_path", "request_count").count()
     assert visits.collect() == [(PAGES[0], PAGES[-1], len(PAGES), VISITORS)]
