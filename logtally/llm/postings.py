benchmark_contamination: fold and split each text once

Symptom: Finding benchmark quotes took 274 CPU seconds per GB of documents.
Evidence: The stage that cuts and posts the words took 102 of 140 CPU seconds. It matched every word with a regular expression and lower-cased it twice, because Spark copied that expression into the join's null filter.
Fix: One translate per text lowers A to Z and turns separators into blanks, and a plain split then gives the words. The pipeline's decontamination stage uses the same code.
Effect: at 0.6 GB of input CPU 519 -> 335 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 3476 -> 1501 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 10.83 GB, longest task 64 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 292 -> 232 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -13,7 +13,7 @@ from logtally.functions.columns import total
 from logtally.operators.joins import broadcast_if_small, lookup
 from logtally.workspace import Store, intermediate_tables, materialized
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 # Posted after each document's last word, so that its position is the document's length.
 _END, _END_ID = "", -1
 _BROADCAST_BYTES, _BYTES_PER_TERM = 32 << 20, 48
@@ -21,7 +21,7 @@ _BROADCAST_BYTES, _BYTES_PER_TERM = 32 << 20, 48
 
 def words_of(text: Column | str) -> Column:
     """The words of a text as the index knows them; none for null."""
-    return F.transform(_raw_words(text), _folded)
+    return _raw_words(_folded(text))
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class PositionalIndex:
         """
         tokens = texts.select(
             "doc_id",
-            F.posexplode(F.array_append(_raw_words("text"), _END)).alias("position", "term"),
-        ).withColumn("term", _folded(F.col("term")))
+            F.posexplode(F.array_append(words_of("text"), _END)).alias("position", "term"),
+        )
         end = texts.sparkSession.range(1).select(F.lit(_END))
         vocabulary = (tokens if terms is None else terms).select("term").union(end).distinct()
         number = F.when(F.col("term") == _END, _END_ID).otherwise(F.monotonically_increasing_id())
@@ -131,12 +131,12 @@ def _broadcast_if_short(vocabulary: DataFrame) -> DataFrame:
     return F.broadcast(vocabulary) if size <= _BROADCAST_BYTES else vocabulary
 
 
-def _raw_words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+def _raw_words(text: Column) -> Column:
+    """What stands between blanks. Splitting at one character runs no regular expression."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
 
 
-def _folded(word: Column) -> Column:
-    """A to Z in lower case. For the usual, pure ASCII word, ``lower`` does so much faster."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    letter_by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(word)).otherwise(letter_by_letter)
+def _folded(text: Column | str) -> Column:
+    """A to Z in lower case, and a blank for each separator, in one pass over the text."""
+    blanks = " " * len(_SEPARATORS)
+    return F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + blanks)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.llm.decontamination import benchmark_overlap
 from logtally.llm.postings import PositionalIndex, words_of
@@ -31,6 +32,32 @@ def overlap(text: str | None, items: list[tuple]) -> tuple:
     return len(own), len(hit), sorted(sources - {None}), bool(hit) and 20 * len(hit) >= len(own)
 
 
+def test_odd_characters_are_cut_and_posted_alike(spark):
+    # These texts are made up for the test, and the last ones are deliberately not valid UTF-8.
+    raw = [f"{char}A{char}{char}z{char}".encode() for char in map(chr, range(256))]
+    raw += [None, b"", "ÉCOLE İI \u212aK ΟΔΟΣ \U00010400X a\u2028B\u3000c".encode()]
+    raw += [b"A\xffB C", b"A\xe2\x82 B\xc3", b"\xf0,A\x80"]
+    texts = spark.createDataFrame(list(enumerate(raw)), "doc_id bigint, text binary")
+    texts = texts.withColumn("text", F.col("text").cast("string"))
+    expected = [words((text or b"").decode(errors="replace")) for text in raw]
+    assert rows_of(texts.select("doc_id", words_of("text"))) == list(enumerate(expected))
+
+    index = PositionalIndex.build(texts)
+    posted = index.postings.join(index.lexicon, "term_id").where("term != ''")
+    assert rows_of(posted.select("doc_id", "position", "term")) == [
+        (doc_id, *place) for doc_id, own in enumerate(expected) for place in enumerate(own)
+    ]
+    assert rows_of(index.lengths()) == list(enumerate(map(len, expected)))
+
+
+def test_a_text_is_folded_once_and_not_word_by_word(spark, stored_plans):
+    PositionalIndex.build(documents(spark, {1: "Two words"}))
+    [posting] = (plan for plan in stored_plans if "posexplode" in plan and "Join" in plan)
+    per_word, _, per_text = posting.partition("posexplode")
+    assert not re.search(r"(translate|lower)\(", per_word)
+    assert per_text.count("translate(") == 1 and "regexp" not in per_text
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_search_finds_what_a_scan_finds(spark, chance, slop):
     texts = {doc_id: prose(chance, 60, vocabulary=7) for doc_id in range(8)}
